@@ -1,0 +1,138 @@
+"""Flight stars over many run dates: one per day, or one that grows from day to day."""
+
+import datetime as dt
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightmart import schemas
+from flightmart.execution import concurrently
+from flightmart.operators import star
+from flightmart.operators.joins import lookup
+from flightmart.operators.star import Dimension
+from flightmart.plans.flights.cleaning import clean, read_records
+from flightmart.plans.flights.ingest import with_run_date
+from flightmart.plans.flights.loads import fetched_between, successive_loads
+from flightmart.plans.flights.star import DIMENSIONS, FACT_TABLE, keyed_members, position
+from flightmart.schemas import CLEAN_FEED, DATE, LONG
+from flightmart.sources import files
+from flightmart.sources.partitioned import PartitionedTable, partition_values
+from flightmart.sources.scratch import new_folder, scratch_scope
+from flightmart.sources.tables import overwrite
+
+_DATED_FACT = schemas.concat(
+    schemas.struct(run_date=DATE),
+    CLEAN_FEED,
+    schemas.struct(**{dimension.key: LONG for dimension in DIMENSIONS}),
+)
+
+
+def rebuild_daily_stars(
+    records: DataFrame, stars_dir: str, between: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
+    """Rebuild the star of every run date in ``records``, or of those ``between`` two dates.
+
+    Each date has its own members and keys, as if it had been built alone, yet all are built in
+    one pass. Other stored dates stay intact. Returns all stored daily facts.
+    """
+    spark, scope = records.sparkSession, ["run_date"]
+    dated = with_run_date(fetched_between(records, *between) if between else records)
+    run_dates = partition_values(dated, "run_date")
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        table = PartitionedTable.like(rows, f"{stars_dir}/{name}", "run_date")
+        table.replace(rows, run_dates)
+        return table.read(run_dates)
+
+    cleaned = clean(dated)
+    with scratch_scope():
+        members = keyed_members(cleaned, scope=scope)
+        writes = [partial(store, d.of(members, scope), d.table) for d in DIMENSIONS]
+        stored = dict(zip(DIMENSIONS, concurrently(spark, writes)))
+    facts = PartitionedTable(spark, f"{stars_dir}/{FACT_TABLE}", _DATED_FACT, "run_date")
+    facts.replace(star.attach_keys(cleaned, stored, scope).select(_DATED_FACT.names), run_dates)
+    return facts.read()
+
+
+class GrowingStar:
+    """One flight star that is added to in run date order, while stored keys never change.
+
+    A load writes its new members to a ``load=<n>`` folder of each dimension and its facts to
+    their run dates. It counts only once ``loads/`` names its last date. Until then readers
+    ignore its files, and the next load overwrites them.
+    """
+
+    def __init__(self, spark: SparkSession, star_dir: str):
+        self._spark = spark
+        self._star_dir = star_dir
+        self._facts = PartitionedTable(spark, f"{star_dir}/{FACT_TABLE}", _DATED_FACT, "run_date")
+
+    def append(self, records: DataFrame) -> None:
+        """Load uncleaned records of whole run dates. Dates that are already loaded are skipped."""
+        cleaned = clean(with_run_date(records))
+        loaded = self._loaded_dates()
+        dates = [date for date in partition_values(cleaned, "run_date") if date not in loaded]
+        if not dates:
+            return
+        if loaded and dates[0] < loaded[-1]:
+            raise ValueError(f"Run date {dates[0]} cannot be loaded after {loaded[-1]}.")
+        fresh = cleaned.where(F.col("run_date") >= dates[0])
+        load = len(self._loads())
+        with scratch_scope():
+            members = self._unseen_members(fresh, load)
+            concurrently(self._spark, [partial(self._extend, d, members, load) for d in DIMENSIONS])
+        facts = star.attach_keys(fresh, {d: self._members(d, load + 1) for d in DIMENSIONS})
+        unfinished = set(self._facts.partitions()).difference(loaded)
+        self._facts.replace(facts.select(_DATED_FACT.names), unfinished)
+        files.write_text(self._spark, f"{self._star_dir}/loads/{dates[-1]}")
+
+    def fact(self) -> DataFrame:
+        """The facts of all finished loads."""
+        return self._facts.read(self._loaded_dates())
+
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        """A dimension's members of all finished loads."""
+        return self._members(dimension, len(self._loads()))
+
+    def _loads(self) -> list[str]:
+        return files.child_names(self._spark, f"{self._star_dir}/loads")
+
+    def _loaded_dates(self) -> list[str]:
+        last = max(self._loads(), default="")
+        return [date for date in self._facts.partitions() if date <= last]
+
+    def _members(self, dimension: Dimension, loads: int) -> DataFrame:
+        """The members that the first ``loads`` loads added."""
+        types = {name: _DATED_FACT[name].dataType for name in (*dimension.columns, dimension.key)}
+        path = f"{self._star_dir}/{dimension.table}"
+        table = PartitionedTable(self._spark, path, schemas.struct(**types, load=LONG), "load")
+        return table.read({str(load) for load in range(loads)}).drop("load")
+
+    def _unseen_members(self, records: DataFrame, load: int) -> DataFrame:
+        members = star.distinct_members(records, DIMENSIONS, position(by_run_date=True))
+        seen = star.as_members({d: self._members(d, load) for d in DIMENSIONS})
+        return star.assign_keys(lookup(members, seen, seen.columns, "left_anti"), ["first_seen"])
+
+    def _extend(self, dimension: Dimension, members: DataFrame, load: int) -> None:
+        # Keys have no gaps, so the number of stored members is also the last key in use.
+        key = F.col(dimension.key) + self._members(dimension, load).count()
+        added = dimension.of(members).withColumn(dimension.key, key)
+        overwrite(added, f"{self._star_dir}/{dimension.table}/load={load}")
+
+
+def flights_daily_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the daily flight star of every run date and return all the daily facts."""
+    return rebuild_daily_stars(read_records(spark, data_dir), output_dir or new_folder(spark))
+
+
+def flights_star_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the records to one growing flight star, load by load, and return its fact."""
+    growing = GrowingStar(spark, output_dir or new_folder(spark))
+    for records in successive_loads(read_records(spark, data_dir)):
+        growing.append(records)
+    return growing.fact()

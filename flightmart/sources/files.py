@@ -1,0 +1,79 @@
+"""Folder listings and small marker files, on any file system that Spark can write to.
+
+PySpark has no public interface for these, so this module alone reaches into the JVM.
+"""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full URI of a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def has_children(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file, creating its folders."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if it does not exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+class OwnFolder:
+    """A folder that this process creates under a fresh name: the only kind the library removes.
+
+    It goes at ``remove()``, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/flightmart-{uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder and everything written into it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -1,0 +1,58 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmart.sources.files import OwnFolder
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if root := configured or spark.sparkContext.getCheckpointDir():
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A fresh shared folder. It lasts as long as the enclosing scope, or else the application."""
+    folder = OwnFolder(spark, shared_root(spark))
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    Jobs that store their whole result use this, so that a long-lived session does not pile up
+    intermediate tables. No DataFrame over such a table may leave the block.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to scratch space and read them back.
+
+    This computes them once, cuts their lineage and tells the planner their real size, so a
+    later join broadcasts them only if they are in fact small.
+    """
+    path = f"{new_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
