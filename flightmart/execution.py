@@ -41,12 +41,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_stage(name: str, stage: Callable[[], T], retry_delay: float = RETRY_DELAY_SECONDS) -> T:
+def run_stage(name: str, stage: Callable[[], T]) -> T:
     """Run a repeatable stage of a job. It is tried once more after a failure, and then raises."""
     _log.info("Starting stage: %s", name)
     try:
         return stage()
     except Exception:
-        _log.warning("Stage %s failed; retrying in %.0f s", name, retry_delay, exc_info=True)
-    time.sleep(retry_delay)
+        _log.warning("Stage %s failed and will be tried again", name, exc_info=True)
+    time.sleep(RETRY_DELAY_SECONDS)
     return stage()

@@ -54,6 +54,19 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def two_places(value: Column) -> Column:
+    """The value as printed, rounded half up to two decimal places: 1.005 gives 1.01.
+
+    Spark's ``round`` goes through decimal text, which costs more than all the rest of the
+    cleaning. It is only needed next to a tie; elsewhere plain arithmetic gives the same double.
+    """
+    hundredths = value * 100
+    nearest = F.rint(hundredths)
+    is_clear = (F.abs(hundredths - nearest) < 0.499) & (F.abs(value) < 1e9)
+    # Adding 0.0 turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / 100 + 0.0).otherwise(F.round(value, 2))
+
+
 def percent(part: Column, whole: Column | str) -> Column:
     """``part * 100 / whole``, null when ``whole`` is 0. Multiplying first keeps ties exact."""
     return F.try_divide(part * 100, whole)

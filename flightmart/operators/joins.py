@@ -1,24 +1,79 @@
-"""The many-to-one join that every job uses."""
+"""The many-to-one join that every job uses, and its defences against hot keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is worth spreading over several tasks.
+HOT_KEY_ROWS = 50_000
+# At most this many keys are salted. Any other holds under a thousandth of the rows, and adaptive
+# execution splits it if that is still too much for one task.
+SALTED_KEYS = 1000
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] = (),
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key. Null matches null.
 
     Nothing is broadcast by hint. Spark broadcasts the table if its size is under the session's
-    threshold, and otherwise shuffles both sides.
+    threshold, and otherwise shuffles both sides. The rows of the ``hot`` keys, as found by
+    ``hot_keys``, are then spread over all tasks, and their table rows copied to each.
 
-    A hash of the key leads the condition for two reasons. The sort before a merge join then
-    compares one number instead of several strings. And no aggregate or window next to the join
-    can share its shuffles, which is the shape that adaptive execution needs in order to split
-    the rows of a hot key over many tasks.
+    Rows meet by a hash of the key, and the columns themselves only weed out collisions. A merge
+    join then sorts one number instead of several strings. And no aggregate or window next to the
+    join can share its shuffles, which adaptive execution needs in order to split a skewed key.
     """
-    theirs = {name: f"_lookup_{name}" for name in on}
+    theirs = {name: f"_their_{name}" for name in on}
     keys = [F.col(theirs[name]).cast(rows.schema[name].dataType) for name in on]
-    condition = [F.xxhash64(*on) == F.xxhash64(*keys)]
-    condition += [F.col(name).eqNullSafe(key) for name, key in zip(on, keys)]
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    rows = rows.withColumn("_hash", F.xxhash64(*on))
+    table = table.withColumnsRenamed(theirs).withColumn("_hash", F.xxhash64(*keys))
+    if hot:
+        rows, table = _salted(rows, table, hot)
+    # The least of some booleans is their AND, in a form that Spark does not turn into join keys.
+    same_key = F.least(F.lit(True), *[key.eqNullSafe(F.col(name)) for name, key in zip(on, keys)])
+    matches = (F.col("_hash") == F.col("_their_hash")) & same_key
+    joined = rows.join(table.withColumnRenamed("_hash", "_their_hash"), matches, how)
+    return joined.drop("_hash", "_their_hash", *theirs.values())
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys that are hot in ``rows``. Only hashes and counts are shuffled."""
+    return hottest(rows.groupBy(F.xxhash64(*on).alias("hash")).count())
+
+
+def hottest(sizes: DataFrame) -> list[int]:
+    """Like ``hot_keys``, for a table that already has each key's ``hash`` and ``count``."""
+    return [row["hash"] for row in sizes.where(is_hot()).orderBy(F.desc("count")).take(SALTED_KEYS)]
+
+
+def is_hot() -> Column:
+    """Whether a key's ``count`` of rows is too much for one task."""
+    return F.col("count") > HOT_KEY_ROWS
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the facts, so that a join always shuffles it.
+
+    Spark judges a Parquet table by its compressed size, which can be a tiny part of the memory
+    that broadcasting it would take.
+    """
+    return table.hint("merge")
+
+
+def _salted(rows: DataFrame, table: DataFrame, hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    ways = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.col("_hash")
+    copies = F.when(key_hash.isin(*hot), ways).otherwise(1)
+    # The partition tells exact copies apart, and unlike a random salt it is the same on a retry.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), copies)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return (
+        rows.withColumn("_hash", key_hash.bitwiseXOR(salt)),
+        copied.withColumn("_hash", key_hash.bitwiseXOR(F.col("_salt"))).drop("_salt"),
+    )

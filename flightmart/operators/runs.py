@@ -5,35 +5,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import is_hot, lookup, never_broadcast
 from flightmart.operators.ranking import number_rows
 from flightmart.sources.scratch import materialize
 
-# The most rows of one group that a window may sort in a single task.
-WINDOW_ROWS = 100_000
-
 # Adds _place, the row's number in its group, and _neighbour, a struct holding one column of the
 # row that lies a given offset away; null if there is no such row.
 _Neighbours = Callable[[DataFrame, Sequence[str], Sequence[str], str, int], DataFrame]
 
 
-def run_starts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    window_rows: int = WINDOW_ROWS,
-) -> DataFrame:
+def run_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """The first row of every run of equal ``value``, null being a value of its own.
 
     Each comes with ``run``, its number in the group from 1, ``previous``, the value of the run
     before, and ``until``, the first ``order`` column of the run after.
 
-    Ordinary groups go through a window. Groups of more than ``window_rows`` rows are numbered in
-    slices and find their neighbours by a join, which gives the same result on many tasks.
+    Ordinary groups go through a window. Hot ones are numbered in slices and find their
+    neighbours by a join, which gives the same result on many tasks.
     """
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).count()
-    large = materialize(sizes.where(F.col("count") > window_rows).select("_group"))
+    large = materialize(sizes.where(is_hot()).select("_group"))
     if large.isEmpty():
         return _run_starts(rows, keys, order, value, _neighbours_by_window)
     grouped = rows.withColumn("_group", F.xxhash64(*keys))
@@ -77,4 +68,4 @@ def _neighbours_by_join(
     shifted = numbered.select(
         *keys, (F.col("_place") - offset).alias("_place"), F.struct(column).alias("_neighbour")
     )
-    return lookup(numbered, shifted, [*keys, "_place"], "left")
+    return lookup(numbered, never_broadcast(shifted), [*keys, "_place"], "left")

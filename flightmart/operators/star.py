@@ -12,18 +12,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hottest, lookup, never_broadcast
 from flightmart.operators.ranking import number_rows
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension: its short name, its stored table, its columns and its key, if it has one."""
+    """A dimension: its short name, its stored table, its columns and its key, if it has one.
+
+    A dimension is ``large`` if its members become more numerous with every fact that is added.
+    """
 
     name: str
     table: str
     columns: tuple[str, ...]
     key: str | None = None
+    large: bool = False
 
     def of(self, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """This dimension's table, cut from the keyed members of its star."""
@@ -42,7 +46,7 @@ def distinct_members(
     position: Column | None = None,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """The members that occur in ``rows``, each with its least ``position`` as ``first_seen``.
+    """The members in ``rows``, with their row ``count`` and least ``position`` as ``first_seen``.
 
     Null is a value like any other. Each combination of the ``scope`` columns is a star of its own.
     """
@@ -54,7 +58,11 @@ def distinct_members(
     return (
         rows.withColumn("first_seen", F.lit(0) if position is None else position)
         .groupingSets([[*scope, *dimension.columns] for dimension in dimensions], *scope, *columns)
-        .agg(F.coalesce(*names).alias("dimension"), F.min("first_seen").alias("first_seen"))
+        .agg(
+            F.coalesce(*names).alias("dimension"),
+            F.count("*").alias("count"),
+            F.min("first_seen").alias("first_seen"),
+        )
     )
 
 
@@ -72,13 +80,31 @@ def as_members(tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def hot_members(
+    members: DataFrame, dimensions: Sequence[Dimension], scope: Sequence[str] = ()
+) -> list[int]:
+    """The members of large dimensions that so many rows point to that their join needs salt."""
+    hashes = [
+        F.when(F.col("dimension") == dimension.name, F.xxhash64(*scope, *dimension.columns))
+        for dimension in dimensions
+        if dimension.large
+    ]
+    return hottest(members.select(F.coalesce(*hashes).alias("hash"), "count").dropna())
+
+
 def attach_keys(
-    rows: DataFrame, tables: Mapping[Dimension, DataFrame], scope: Sequence[str] = ()
+    rows: DataFrame,
+    tables: Mapping[Dimension, DataFrame],
+    scope: Sequence[str] = (),
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Add to each row the key of its member in every dimension that has keys."""
     for dimension, table in tables.items():
-        if dimension.key:
-            rows = lookup(rows, table, [*scope, *dimension.columns])
+        on = [*scope, *dimension.columns]
+        if dimension.large:
+            rows = lookup(rows, never_broadcast(table), on, hot=hot)
+        elif dimension.key:
+            rows = lookup(rows, table, on)
     return rows
 
 

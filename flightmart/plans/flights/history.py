@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightmart import schemas
 from flightmart.execution import concurrently
 from flightmart.operators import star
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import lookup, never_broadcast
 from flightmart.operators.star import Dimension
 from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.ingest import with_run_date
@@ -18,7 +18,7 @@ from flightmart.plans.flights.star import DIMENSIONS, FACT_TABLE, keyed_members,
 from flightmart.schemas import CLEAN_FEED, DATE, LONG
 from flightmart.sources import files
 from flightmart.sources.partitioned import PartitionedTable, partition_values
-from flightmart.sources.scratch import new_folder, scratch_scope
+from flightmart.sources.scratch import materialize, new_folder, scratch_scope
 from flightmart.sources.tables import overwrite
 
 _DATED_FACT = schemas.concat(
@@ -50,8 +50,9 @@ def rebuild_daily_stars(
         members = keyed_members(cleaned, scope=scope)
         writes = [partial(store, d.of(members, scope), d.table) for d in DIMENSIONS]
         stored = dict(zip(DIMENSIONS, concurrently(spark, writes)))
+        keyed = star.attach_keys(cleaned, stored, scope, star.hot_members(members, DIMENSIONS, scope))
     facts = PartitionedTable(spark, f"{stars_dir}/{FACT_TABLE}", _DATED_FACT, "run_date")
-    facts.replace(star.attach_keys(cleaned, stored, scope).select(_DATED_FACT.names), run_dates)
+    facts.replace(keyed.select(_DATED_FACT.names), run_dates)
     return facts.read()
 
 
@@ -80,9 +81,12 @@ class GrowingStar:
         fresh = cleaned.where(F.col("run_date") >= dates[0])
         load = len(self._loads())
         with scratch_scope():
-            members = self._unseen_members(fresh, load)
-            concurrently(self._spark, [partial(self._extend, d, members, load) for d in DIMENSIONS])
-        facts = star.attach_keys(fresh, {d: self._members(d, load + 1) for d in DIMENSIONS})
+            place = position(by_run_date=True)
+            members = materialize(star.distinct_members(fresh, DIMENSIONS, place))
+            unseen = self._unseen(members, load)
+            concurrently(self._spark, [partial(self._extend, d, unseen, load) for d in DIMENSIONS])
+            hot = star.hot_members(members, DIMENSIONS)
+        facts = star.attach_keys(fresh, {d: self._members(d, load + 1) for d in DIMENSIONS}, hot=hot)
         unfinished = set(self._facts.partitions()).difference(loaded)
         self._facts.replace(facts.select(_DATED_FACT.names), unfinished)
         files.write_text(self._spark, f"{self._star_dir}/loads/{dates[-1]}")
@@ -109,9 +113,8 @@ class GrowingStar:
         table = PartitionedTable(self._spark, path, schemas.struct(**types, load=LONG), "load")
         return table.read({str(load) for load in range(loads)}).drop("load")
 
-    def _unseen_members(self, records: DataFrame, load: int) -> DataFrame:
-        members = star.distinct_members(records, DIMENSIONS, position(by_run_date=True))
-        seen = star.as_members({d: self._members(d, load) for d in DIMENSIONS})
+    def _unseen(self, members: DataFrame, load: int) -> DataFrame:
+        seen = never_broadcast(star.as_members({d: self._members(d, load) for d in DIMENSIONS}))
         return star.assign_keys(lookup(members, seen, seen.columns, "left_anti"), ["first_seen"])
 
     def _extend(self, dimension: Dimension, members: DataFrame, load: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.dates import FIXED_OFFSET, leading_date, run_date_of
 from flightmart.functions.measures import any_of, is_missing, sums
 from flightmart.functions.text import ascii_only, has_non_ascii, is_known
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.parallelism import fill_cores
 from flightmart.plans.flights import cleaning
 from flightmart.plans.flights.cleaning import read_records
@@ -73,7 +73,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
     repeat_of = F.nullif(F.col("original"), F.col("response_id"))
     return (
-        lookup(audited, originals, ["digest"], "left")
+        lookup(audited, originals, ["digest"], "left", hot_keys(audited, ["digest"]))
         .withColumn("repeat_of", repeat_of)
         .drop("digest", "original", "copies")
     )

@@ -3,6 +3,7 @@
 These state each result in the plainest way, with no thought for scale. Only tests run them.
 """
 
+from flightmart.plans.monthly.sql import number
 from flightmart.schemas import FEED
 
 COLUMNS = ", ".join(FEED.names)
@@ -15,6 +16,7 @@ _TUPLES = {
     "arr_key": "arrival_airport, arrival_icao, arrival_delay, arrival_scheduled",
     "airline_key": "airline_name, airline_icao",
 }
+_REPORTED = f"({number('departure_delay')} + {number('arrival_delay')} IS NOT NULL)"
 _KEPT = """flight_status IS DISTINCT FROM 'unknown'
     AND departure_airport IS NOT NULL AND arrival_airport IS NOT NULL"""
 
@@ -44,8 +46,8 @@ def clean_records_of(table: str) -> str:
     """A query for the clean records of a table or subquery."""
     return f"""
     SELECT * REPLACE (
-        coalesce(if(isnan(departure_delay), NULL, departure_delay), 0) AS departure_delay,
-        coalesce(if(isnan(arrival_delay), NULL, arrival_delay), 0) AS arrival_delay,
+        coalesce({number("departure_delay")}, 0) AS departure_delay,
+        coalesce({number("arrival_delay")}, 0) AS arrival_delay,
         {date_of("left(departure_scheduled, 10)")} AS departure_scheduled,
         {date_of("left(arrival_scheduled, 10)")} AS arrival_scheduled,
         if(airline_name IN ('', 'empty'), 'Unknown', airline_name) AS airline_name,
@@ -138,8 +140,8 @@ FROM {_DOCUMENTS}"""
 
 DAILY_EXTRACTS = f"""
 SELECT * EXCLUDE (fetched_at) REPLACE (
-           if(isnan(departure_delay), NULL, departure_delay) AS departure_delay,
-           if(isnan(arrival_delay), NULL, arrival_delay) AS arrival_delay),
+           {number("departure_delay")} AS departure_delay,
+           {number("arrival_delay")} AS arrival_delay),
        row_number() OVER (
            PARTITION BY run_date ORDER BY flight_date NULLS FIRST, page_id, pos)::INT AS place
 FROM {_DATED} QUALIFY place <= 100"""
@@ -147,7 +149,7 @@ FROM {_DATED} QUALIFY place <= 100"""
 _WITH_UNCLEANED_VALUES = f"""(
     SELECT *, {_seconds_of("departure_scheduled")} AS departs,
            {_seconds_of("arrival_scheduled")} AS arrives, departure_scheduled AS departure_text,
-           NOT isnan(departure_delay) AND NOT isnan(arrival_delay) AS reported
+           {_REPORTED} AS reported
     FROM flight_records)"""
 
 FLIGHT_POLLS = f"""
@@ -166,8 +168,7 @@ SELECT run_date, count(*) AS records, count(*) - count(DISTINCT (page_id, pos))
        count(*) FILTER (NOT is_kept AND flight_status IS DISTINCT FROM 'unknown')
            AS missing_airport,
        count(*) FILTER (is_kept) AS kept,
-       count(*) FILTER (is_kept AND coalesce(isnan(departure_delay) OR isnan(arrival_delay), true))
-           AS filled_delay,
+       count(*) FILTER (is_kept AND NOT {_REPORTED}) AS filled_delay,
        count(*) FILTER (is_kept AND (airline_name IN ('', 'empty')
            OR '' IN (flight_icao, departure_icao, arrival_icao))) AS placeholder,
        count(*) FILTER (is_kept AND regexp_matches(

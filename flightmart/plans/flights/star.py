@@ -19,14 +19,15 @@ from flightmart.sources.scratch import new_folder, scratch_scope
 from flightmart.sources.tables import overwrite, table_path
 from flightmart.sources.warehouse import Warehouse
 
+_FLIGHT = ("flight_date", "flight_status", "flight_icao")
 _DEPARTURE = ("departure_airport", "departure_icao", "departure_delay", "departure_scheduled")
 _ARRIVAL = ("arrival_airport", "arrival_icao", "arrival_delay", "arrival_scheduled")
 
 # Table names, column names and their order are the interface that dashboards read.
 DIMENSIONS = (
-    Dimension("flight", "flight_tab_dim", ("flight_date", "flight_status", "flight_icao"), "flight_key"),
-    Dimension("departure", "dep_tab_dim", _DEPARTURE, "dep_key"),
-    Dimension("arrival", "av_arr_tab_dim", _ARRIVAL, "arr_key"),
+    Dimension("flight", "flight_tab_dim", _FLIGHT, "flight_key", large=True),
+    Dimension("departure", "dep_tab_dim", _DEPARTURE, "dep_key", large=True),
+    Dimension("arrival", "av_arr_tab_dim", _ARRIVAL, "arr_key", large=True),
     Dimension("airline", "airline_tab_dim", ("airline_name", "airline_icao"), "airline_key"),
 )
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
@@ -60,7 +61,8 @@ def write_star(snapshot: DataFrame, star_dir: str, page: str = "page_id") -> Non
         cleaned, members = concurrently(spark, [write_clean, partial(keyed_members, records, page)])
         writes = [partial(overwrite, d.of(members), f"{star_dir}/{d.table}") for d in DIMENSIONS]
         stored = dict(zip(DIMENSIONS, concurrently(spark, writes)))
-    overwrite(star.attach_keys(cleaned, stored), f"{star_dir}/{FACT_TABLE}")
+        hot = star.hot_members(members, DIMENSIONS)
+    overwrite(star.attach_keys(cleaned, stored, hot=hot), f"{star_dir}/{FACT_TABLE}")
 
 
 def build_star(

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.functions.measures import PERCENTAGE_COUNTS, percentage
+from flightmart.functions.measures import PERCENTAGE_COUNTS, percentage, two_places
 from flightmart.functions.text import label_parts
 from flightmart.schemas import MONTHLY_DELAYS
 from flightmart.sources.tables import read_table
@@ -25,7 +25,8 @@ def fact_rows(snapshot: DataFrame) -> DataFrame:
 
 def with_percentages(rows: DataFrame) -> DataFrame:
     """Add the eight percentages, rounded half up to two places; null where no flight arrived."""
-    return rows.withColumns({name: F.round(percentage(name), 2) for name in PERCENTAGE_COUNTS})
+    exact = rows.withColumns({name: percentage(name) for name in PERCENTAGE_COUNTS})
+    return exact.withColumns({name: two_places(F.col(name)) for name in PERCENTAGE_COUNTS})
 
 
 def clean(snapshot: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:

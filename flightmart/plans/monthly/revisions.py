@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart import schemas
 from flightmart.functions.measures import any_of, nan_as_null
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.ranking import last_per_group
 from flightmart.schemas import MONTHLY_DELAYS, MONTHLY_REVISIONS, REPORT_KEY
 from flightmart.sources.merged import MergedTable
@@ -73,9 +73,9 @@ def _as_stored(rows: DataFrame, in_snapshot: bool) -> DataFrame:
 def _apply(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """Reduce every revised report to its newest row. A snapshot row is older than any revision."""
     values = [name for name in _STORED.names if name not in (*REPORT_KEY, "in_snapshot")]
-    keys = revisions.select(*REPORT_KEY)
+    keys, hot = revisions.select(*REPORT_KEY), hot_keys(stored, REPORT_KEY)
     revised = (
-        lookup(stored, keys, REPORT_KEY, "left_semi")
+        lookup(stored, keys, REPORT_KEY, "left_semi", hot)
         .unionByName(revisions)
         .groupBy(*REPORT_KEY)
         .agg(
@@ -84,7 +84,7 @@ def _apply(stored: DataFrame, revisions: DataFrame) -> DataFrame:
         )
         .select(*REPORT_KEY, "newest.*", "in_snapshot")
     )
-    return lookup(stored, keys, REPORT_KEY, "left_anti").unionByName(revised)
+    return lookup(stored, keys, REPORT_KEY, "left_anti", hot).unionByName(revised)
 
 
 def monthly_revision_merge(

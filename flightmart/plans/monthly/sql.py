@@ -10,7 +10,6 @@ _COLUMNS = ", ".join(MONTHLY_DELAYS.names)
 _KEY = "year, month, carrier, airport"
 _HAS_KEY = "year IS NOT NULL AND month IS NOT NULL AND carrier IS NOT NULL AND airport IS NOT NULL"
 _COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in MONTHLY_DELAYS.names)
-_NAN_AS_NULL = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASURES)
 _STATE_AND_NAME = "string_split(string_split(airport_name, ', ')[2], ': ')"
 
 PERCENTAGES = {
@@ -30,8 +29,18 @@ _ROUNDED = ", ".join(
 )
 
 
+def number(column: str) -> str:
+    """The column with NaN as null.
+
+    This looks at the text because Parquet statistics leave NaN out, and DuckDB trusts them so far
+    as to drop a plain test for it.
+    """
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
+
 def _without_nan(table: str) -> str:
-    return f"(SELECT * REPLACE ({_NAN_AS_NULL}) FROM {table})"
+    numbers = ", ".join(f"{number(name)} AS {name}" for name in MEASURES)
+    return f"(SELECT * REPLACE ({numbers}) FROM {table})"
 
 
 def _clean(table: str) -> str:

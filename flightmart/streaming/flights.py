@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from flightmart import schemas
 from flightmart.functions.dates import HOUR
 from flightmart.functions.flights import flight_day, has_status, identifies_flight
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.ranking import first_per_group
 from flightmart.operators.runs import run_starts
 from flightmart.plans.flights.cleaning import clean
@@ -52,7 +52,8 @@ def confirmations(polls: DataFrame) -> DataFrame:
     airborne = polls.where(has_status("active")).groupBy(*FLIGHT_KEY)
     airborne = airborne.agg(F.min("fetched_at").alias("active_at"))
     waited = F.unix_micros("fetched_at") - F.unix_micros("active_at")
-    reports = lookup(polls.where(has_status("landed", "diverted")), airborne, FLIGHT_KEY)
+    reports = polls.where(has_status("landed", "diverted"))
+    reports = lookup(reports, airborne, FLIGHT_KEY, hot=hot_keys(reports, FLIGHT_KEY))
     in_time = reports.where(waited.between(0, CONFIRMATION_HOURS * HOUR * 1_000_000))
     first = first_per_group(in_time, FLIGHT_KEY, POLL_ORDER).select(
         *FLIGHT_KEY,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.execution import cached
 from flightmart.functions.flights import flight_day
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import lookup, never_broadcast
 from flightmart.operators.parallelism import fill_cores
 from flightmart.operators.ranking import first_per_group
 from flightmart.plans.flights.cleaning import clean
@@ -45,7 +45,8 @@ def pass_new_records(records: DataFrame, state_dir: str, every: str | None = Non
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         seen = passed.read(partition_values(batch, "flight_day"), before=batch_id)
         distinct = first_per_group(batch, FEED.names, ["page_id", "pos"])
-        passed.append(lookup(distinct, seen.select(FEED.names), FEED.names, "left_anti"), batch_id)
+        unseen = lookup(distinct, never_broadcast(seen.select(FEED.names)), FEED.names, "left_anti")
+        passed.append(unseen, batch_id)
 
     for_each_batch(cleaned, append_unseen, state_dir, every)
     return passed.read().drop("flight_day")
