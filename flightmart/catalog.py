@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from flightmart.plans.flights import backfill, growing_star, latest
 from flightmart.plans.flights import cleaning as flights_cleaning
-from flightmart.plans.flights import history, latest
 from flightmart.plans.flights import ingest as flights_ingest
 from flightmart.plans.flights import job as flights_job
 from flightmart.plans.flights import quality as flights_quality
@@ -21,6 +21,7 @@ from flightmart.plans.network import journeys, structure, trips
 from flightmart.plans.reports import (
     competition,
     connections,
+    dashboard,
     flight_numbers,
     live,
     operations,
@@ -54,8 +55,8 @@ _QUERIES = (
     flights_star.flights_star_build,
     flights_star.flights_warehouse_load,
     flights_job.flights_end_to_end,
-    history.flights_daily_backfill,
-    history.flights_star_append,
+    backfill.flights_daily_backfill,
+    growing_star.flights_star_append,
     latest.flights_latest_merge,
     flights_quality.flights_quality_report,
     flights_quality.response_audit,
@@ -67,7 +68,7 @@ _QUERIES = (
     scorecards.delay_causes,
     scorecards.best_carriers,
     scorecards.destination_best_months,
-    scorecards.dashboard_totals,
+    dashboard.dashboard_totals,
     trends.carrier_yearly_trend,
     trends.airport_rolling_ontime,
     trends.disrupted_months,

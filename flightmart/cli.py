@@ -20,7 +20,6 @@ from flightmart.plans.monthly import star as monthly_star
 from flightmart.plans.network.trips import trip_recommendations
 from flightmart.session import build_session
 from flightmart.sources.feed_json import read_responses
-from flightmart.sources.tables import overwrite
 from flightmart.sources.warehouse import Warehouse
 
 
@@ -100,7 +99,7 @@ def _warehouse(args: Namespace) -> Warehouse:
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
-        overwrite(result, args.save)
+        result.write.parquet(args.save)
     else:
         result.show(truncate=40)
 
@@ -132,7 +131,7 @@ def _arguments() -> dict[str, dict]:
         "--csv": required("file, folder or glob of monthly CSV files"),
         "--json": required("file, folder or glob of feed responses, one to a file"),
         "--data": required("folder of the input tables"),
-        "--landing": required("folder for snapshots/ and quarantine/"),
+        "--landing": required("folder for area=snapshots and area=quarantine"),
         "--snapshots": required("folder of the run_date=... snapshots"),
         "--star": required("folder of the star's tables"),
         "--lake": required("folder for this job's landing/ and star/"),
@@ -144,7 +143,7 @@ def _arguments() -> dict[str, dict]:
             "help": f"YYYY-MM-DD; today in {RUN_ZONE} by default",
         },
         "--preview": {"action": "store_true", "help": "show some cleaned rows first"},
-        "--save": {"help": "store the result here as Parquet, instead of showing its first rows"},
+        "--save": {"help": "a new folder for the result; without it the first rows are shown"},
         "--output-dir": {"help": "where a job or stream keeps its tables; scratch by default"},
         "--every": {"help": "keep a stream running at this interval, such as '30 minutes'"},
     }

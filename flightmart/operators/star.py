@@ -72,10 +72,10 @@ def assign_keys(members: DataFrame, order: Sequence[str], scope: Sequence[str] =
 
 
 def as_members(tables: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Dimension tables stacked back into members, without their keys."""
+    """The tables of keyed dimensions, stacked back into members."""
     parts = [
-        table.select(F.lit(dimension.name).alias("dimension"), *dimension.columns)
-        for dimension, table in tables.items()
+        table.withColumnRenamed(d.key, "dim_key").withColumn("dimension", F.lit(d.name))
+        for d, table in tables.items()
     ]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 

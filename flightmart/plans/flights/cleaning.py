@@ -27,9 +27,10 @@ def has_unknown_status() -> Column:
     return F.col("flight_status").eqNullSafe("unknown")
 
 
-def names_both_airports() -> Column:
-    """Whether neither airport name is null. An empty name counts as a name."""
-    return F.col("departure_airport").isNotNull() & F.col("arrival_airport").isNotNull()
+def is_usable() -> Column:
+    """Whether the status is not ``unknown`` and neither airport name is null."""
+    named = F.col("departure_airport").isNotNull() & F.col("arrival_airport").isNotNull()
+    return ~has_unknown_status() & named
 
 
 def is_placeholder(name: str) -> Column:
@@ -37,23 +38,22 @@ def is_placeholder(name: str) -> Column:
     return F.col(name).isin(*PLACEHOLDERS[name])
 
 
-def clean(records: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Drop unusable records and tidy the rest, with columns optionally renamed.
+def tidy(records: DataFrame) -> DataFrame:
+    """Tidy the values of every record, leaving further columns as they are.
 
     An unreported delay becomes 0, a scheduled time its local date, a placeholder ``Unknown``,
-    and airport names lose their non-ASCII characters. Repeats and further columns are kept.
+    and airport names lose their non-ASCII characters.
     """
-    tidied = {
-        **{name: leading_date(name) for name in SCHEDULES},
-        **{name: ascii_only(name) for name in AIRPORT_NAMES},
-        **{name: F.when(is_placeholder(name), UNKNOWN).otherwise(F.col(name)) for name in PLACEHOLDERS},
-    }
-    return (
-        records.where(~has_unknown_status() & names_both_airports())
-        .fillna(0.0, subset=list(DELAYS))
-        .withColumns(tidied)
-        .withColumnsRenamed(dict(renames or {}))
-    )
+    tidied = {name: leading_date(name) for name in SCHEDULES}
+    tidied |= {name: ascii_only(name) for name in AIRPORT_NAMES}
+    for name in PLACEHOLDERS:
+        tidied[name] = F.when(is_placeholder(name), UNKNOWN).otherwise(F.col(name))
+    return records.fillna(0.0, subset=list(DELAYS)).withColumns(tidied)
+
+
+def clean(records: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """The usable records, tidied and with columns optionally renamed. Repeats stay."""
+    return tidy(records.where(is_usable())).withColumnsRenamed(dict(renames or {}))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.execution import cached
 from flightmart.functions.dates import run_date_of
 from flightmart.functions.measures import nan_as_null
 from flightmart.operators.parallelism import fill_cores
@@ -15,6 +14,8 @@ from flightmart.sources.partitioned import partition_values
 from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import read_table
 
+LANDED_COLUMNS = ("response_id", "pos", *FEED.names)
+
 # The number of records in a daily extract.
 EXTRACT_SIZE = 100
 
@@ -24,31 +25,16 @@ def with_run_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", run_date_of("fetched_at"))
 
 
-def dated_envelopes(responses: DataFrame) -> DataFrame:
-    """The opened responses with their run date. Only unusable ones keep their ``body``."""
-    envelopes = feed_json.open_envelopes(with_run_date(responses))
-    return envelopes.withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
-
-
-def records_of(envelopes: DataFrame) -> DataFrame:
-    """The flat, uncleaned records, each with its response and its place in it."""
-    return feed_json.flatten(envelopes, "run_date", "response_id")
-
-
-def unusable(envelopes: DataFrame) -> DataFrame:
-    """The responses without a data array, with the ``reason``."""
-    rejected = envelopes.where(~F.col("outcome").isin(*feed_json.USABLE))
-    return rejected.drop("records").withColumnRenamed("outcome", "reason")
-
-
 def land_responses(responses: DataFrame, landing_dir: str) -> Landed:
     """Land the responses. They must be all those of their run dates, which they replace."""
     run_dates = partition_values(with_run_date(responses), "run_date")
-    with cached(dated_envelopes(fill_cores(responses, "response_id"))) as envelopes:
-        return land(records_of(envelopes), unusable(envelopes), run_dates, landing_dir)
+    rows = feed_json.flatten(with_run_date(fill_cores(responses, "response_id")))
+    return land(rows, LANDED_COLUMNS, run_dates, landing_dir)
 
 
-def bounded_extract(records: DataFrame, limit: int = EXTRACT_SIZE, order: str = "flight_date") -> DataFrame:
+def bounded_extract(
+    records: DataFrame, limit: int = EXTRACT_SIZE, order: str = "flight_date"
+) -> DataFrame:
     """The first ``limit`` uncleaned records of each run date by ``order``, then by their place."""
     dated = with_run_date(records).withColumns(nan_as_null(FEED))
     first = top_per_group(dated, ["run_date"], [order, "page_id", "pos"], limit)

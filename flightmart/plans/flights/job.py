@@ -26,6 +26,6 @@ def flights_end_to_end(
 ) -> DataFrame:
     """Run the flight job on the saved responses and return the published fact."""
     root = output_dir or new_folder(spark)
-    warehouse = Warehouse.fresh(spark, root)
+    warehouse = Warehouse.inside(spark, root)
     run(read_table(spark, data_dir, "flight_responses"), root, warehouse)
     return warehouse.table(star.FACT_TABLE)

@@ -35,12 +35,11 @@ def cleaning_report(records: DataFrame) -> DataFrame:
 
 
 def _cleaning_effects() -> dict[str, Column]:
-    unknown, named = cleaning.has_unknown_status(), cleaning.names_both_airports()
-    kept = ~unknown & named
+    unknown, kept = cleaning.has_unknown_status(), cleaning.is_usable()
     unreadable = [(F.col(name) != "") & leading_date(name).isNull() for name in cleaning.SCHEDULES]
     return {
         "unknown_status": unknown,
-        "missing_airport": ~unknown & ~named,
+        "missing_airport": ~unknown & ~kept,
         "kept": kept,
         "filled_delay": kept & any_of(is_missing(FEED[name]) for name in cleaning.DELAYS),
         "placeholder": kept & any_of(map(cleaning.is_placeholder, cleaning.PLACEHOLDERS)),

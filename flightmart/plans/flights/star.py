@@ -34,6 +34,13 @@ DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 FACT_TABLE = "aviation_fact_tab"
 CLEAN_TABLE = "rawdata_tab"
 
+# The fact of a star that spans several run dates.
+DATED_FACT = schemas.concat(
+    schemas.struct(run_date=schemas.DATE),
+    schemas.CLEAN_FEED,
+    schemas.struct(**{dimension.key: schemas.LONG for dimension in DIMENSIONS}),
+)
+
 
 def position(page: str = "page_id", by_run_date: bool = False) -> Column:
     """A number that orders records by page and ``pos``, optionally by run date before those.
@@ -47,7 +54,9 @@ def position(page: str = "page_id", by_run_date: bool = False) -> Column:
     return place
 
 
-def keyed_members(records: DataFrame, page: str = "page_id", scope: Sequence[str] = ()) -> DataFrame:
+def keyed_members(
+    records: DataFrame, page: str = "page_id", scope: Sequence[str] = ()
+) -> DataFrame:
     """The members of all four dimensions in clean records, keyed by first appearance."""
     members = star.distinct_members(records, DIMENSIONS, position(page), scope)
     return star.assign_keys(members, ["first_seen"], scope)
@@ -114,7 +123,7 @@ def flights_warehouse_load(
 ) -> DataFrame:
     """Store and publish the flight star, and report the size of each warehouse table."""
     root = output_dir or new_folder(spark)
-    warehouse = Warehouse.fresh(spark, root)
+    warehouse = Warehouse.inside(spark, root)
     build_star(spark, table_path(data_dir, "flight_records"), None, f"{root}/star", "page_id")
     publish(f"{root}/star", warehouse)
     return warehouse.describe([*DIMENSION_TABLES, FACT_TABLE])

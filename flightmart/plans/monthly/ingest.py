@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.execution import cached
 from flightmart.functions.dates import run_date_of
 from flightmart.schemas import MONTHLY_DELAYS
 from flightmart.sources import monthly_csv
@@ -39,10 +38,7 @@ def land_csv(spark: SparkSession, path: str, run_date: dt.date, landing_dir: str
 
 
 def _land_lines(lines: DataFrame, run_dates: Sequence[str], landing_dir: str) -> Landed:
-    with cached(monthly_csv.parse_lines(lines)) as parsed:
-        accepted = parsed.where("reason IS NULL").select("run_date", *MONTHLY_DELAYS.names)
-        rejected = parsed.where("reason IS NOT NULL").select("run_date", "file_id", "reason", "line")
-        return land(accepted, rejected, run_dates, landing_dir)
+    return land(monthly_csv.parse_lines(lines), MONTHLY_DELAYS.names, run_dates, landing_dir)
 
 
 def monthly_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ def monthly_end_to_end(
 ) -> DataFrame:
     """Run the monthly job on the downloaded files and return the published fact, resolved."""
     root = output_dir or new_folder(spark)
-    warehouse = Warehouse.fresh(spark, root)
+    warehouse = Warehouse.inside(spark, root)
     csv_files = read_table(spark, data_dir, "monthly_files")
     run_date = run(partial(ingest.land_downloads, csv_files), root, warehouse)
     fact = star.resolved_fact(warehouse.table)

@@ -55,10 +55,11 @@ def _repeats(rows: DataFrame, rule: str) -> DataFrame:
     )
 
 
-def reconcile(snapshot: DataFrame, quarantine_dir: str) -> DataFrame:
+def reconcile(snapshot: DataFrame, output_dir: str) -> DataFrame:
     """Account for every row and flight by year and carrier, and quarantine the dropped rows.
 
-    The cleaning drops ``incomplete`` rows and the star those with an ``unparsed`` label.
+    The cleaning drops ``incomplete`` rows and the star those with an ``unparsed`` label. Both
+    go to ``quarantine/`` with that ``reason``.
     """
     reason = F.col("reason")
     rows = snapshot.withColumn(
@@ -67,7 +68,7 @@ def reconcile(snapshot: DataFrame, quarantine_dir: str) -> DataFrame:
             _names_no_airport(), "unparsed"
         ),
     )
-    overwrite(rows.where(reason.isNotNull()), quarantine_dir)
+    overwrite(rows.where(reason.isNotNull()), f"{output_dir}/quarantine")
     flights = F.nanvl("arr_flights", F.lit(0.0))
     return rows.groupBy("year", "carrier").agg(
         F.count("*").alias("raw_rows"),
@@ -88,5 +89,4 @@ def monthly_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How many monthly rows and flights reach the fact, and why the others do not."""
-    quarantine_dir = f"{output_dir or new_folder(spark)}/quarantine"
-    return reconcile(read_table(spark, data_dir, "monthly_delays"), quarantine_dir)
+    return reconcile(read_table(spark, data_dir, "monthly_delays"), output_dir or new_folder(spark))

@@ -128,7 +128,7 @@ def monthly_warehouse_load(
 ) -> DataFrame:
     """Store and publish the monthly star, and report the size of each warehouse table."""
     root = output_dir or new_folder(spark)
-    warehouse = Warehouse.fresh(spark, root)
+    warehouse = Warehouse.inside(spark, root)
     build_star(spark, table_path(data_dir, "monthly_delays"), None, f"{root}/star")
     publish(f"{root}/star", warehouse)
     return warehouse.describe([*DIMENSION_TABLES, FACT_TABLE])

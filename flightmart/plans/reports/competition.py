@@ -8,14 +8,14 @@ from flightmart.operators.joins import lookup
 from flightmart.plans.monthly.cleaning import read_fact_rows
 
 
-def carrier_versus_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_with_peers(facts: DataFrame) -> DataFrame:
     """Each carrier's late flights per year, against those it would have at its peers' rates.
 
     Peers are the other carriers at the same airport in the same month, so serving difficult
     airports or seasons does not count against a carrier. A ``late_index`` below 1 beats them.
     """
     market, counts = ["airport", "year", "month"], ("arr_flights", "arr_del15")
-    cells = read_fact_rows(spark, data_dir).groupBy(*market, "carrier").agg(*sums(*counts))
+    cells = facts.groupBy(*market, "carrier").agg(*sums(*counts))
     markets = cells.groupBy(market).agg(*[F.sum(name).alias(f"all_{name}") for name in counts])
     peer_flights, peer_late = (F.col(f"all_{name}") - F.col(name) for name in counts)
     return (
@@ -31,13 +31,12 @@ def carrier_versus_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_shares(facts: DataFrame) -> DataFrame:
     """Per airport and year: the number of carriers, the largest, and the sum of squared shares."""
     flights = F.col("flights")
     total = F.sum(flights)
     return (
-        read_fact_rows(spark, data_dir)
-        .groupBy("airport", "year", "carrier")
+        facts.groupBy("airport", "year", "carrier")
         .agg(F.sum("arr_flights").alias("flights"))
         .where(flights > 0)
         .groupBy("airport", "year")
@@ -49,3 +48,13 @@ def airport_carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.sum(flights * flights) / total / total).alias("concentration"),
         )
     )
+
+
+def carrier_versus_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers judged against the others at the same airports in the same months."""
+    return compare_with_peers(read_fact_rows(spark, data_dir))
+
+
+def airport_carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much choice of carriers each airport offers, and which one dominates it."""
+    return market_shares(read_fact_rows(spark, data_dir))

@@ -8,7 +8,6 @@ from flightmart.functions.dates import exact_date
 from flightmart.functions.flights import has_status, is_late
 from flightmart.functions.measures import percent, sums
 from flightmart.operators.joins import lookup
-from flightmart.operators.parallelism import fill_cores
 from flightmart.plans.monthly.cleaning import read_fact_rows
 from flightmart.schemas import DOUBLE, STRING
 from flightmart.sources import feed_json
@@ -26,9 +25,8 @@ _LANDING = schemas.struct(
 def compare_with_history(responses: DataFrame, facts: DataFrame) -> DataFrame:
     """Late arrivals per carrier, airport and calendar month, in the feed and in all past years."""
     keys = ["carrier", "airport", "month"]
-    envelopes = feed_json.open_envelopes(fill_cores(responses, "response_id"))
     live = (
-        feed_json.flatten(envelopes, columns=_LANDING)
+        feed_json.usable_records(responses, _LANDING)
         .fillna(0.0, subset=["arrival_delay"])
         .withColumnsRenamed({"airline_iata": "carrier", "arrival_iata": "airport"})
         .withColumn("month", F.month(exact_date("flight_date")).cast("long"))

@@ -15,9 +15,8 @@ STATUSES = ("scheduled", "active", "landed", "cancelled", "diverted")
 _ENDS = ("departure", "arrival")
 
 
-def airline_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_by_airline(records: DataFrame) -> DataFrame:
     """Each airline's flights per day by status, with the late and the mean delay of the landed."""
-    records = read_records(spark, data_dir)
     flights = latest_flights(records, "airline_icao", "flight_status", "arrival_delay")
     landed = has_status("landed")
     return flights.groupBy("airline_icao", "flight_date").agg(
@@ -29,7 +28,7 @@ def airline_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_by_airport(records: DataFrame) -> DataFrame:
     """Departures and arrivals per airport and local day, with the cancelled and the late ones."""
     parts = ("icao", "scheduled", "delay")
     columns = [f"{end}_{part}" for end in _ENDS for part in parts]
@@ -45,7 +44,7 @@ def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         for end in _ENDS
     ]
     return (
-        latest_flights(read_records(spark, data_dir), "flight_status", *columns)
+        latest_flights(records, "flight_status", *columns)
         .select("flight_status", F.inline(F.array(*movements)))
         .where(is_known("icao") & F.col("scheduled").isNotNull())
         .groupBy("icao", F.col("scheduled").alias("day"))
@@ -53,20 +52,20 @@ def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def departure_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_by_hour(records: DataFrame) -> DataFrame:
     """Lateness of the flights that took off, per airport, local weekday (1 is Monday) and hour."""
     flights = latest_flights(
-        read_records(spark, data_dir),
+        records,
         "flight_status",
         "departure_delay",
         "departure_scheduled",
         scheduled_text=F.col("departure_scheduled"),
     )
-    weekday = F.weekday("departure_scheduled") + 1
+    weekday, hour = F.weekday("departure_scheduled") + 1, local_hour("scheduled_text")
     return (
         flights.where(has_status("active", "landed", "diverted"))
         .where(epoch_seconds("scheduled_text").isNotNull())
-        .groupBy("departure_icao", weekday.alias("weekday"), local_hour("scheduled_text").alias("hour"))
+        .groupBy("departure_icao", weekday.alias("weekday"), hour.alias("hour"))
         .agg(
             F.count("*").alias("flights"),
             percent(F.count_if(is_late("departure_delay")), F.count("*")).alias("late_per"),
@@ -75,9 +74,7 @@ def departure_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chronically_late_flights(
-    spark: SparkSession, data_dir: str, min_flights: int = 10
-) -> DataFrame:
+def unreliable_services(records: DataFrame, min_flights: int = 10) -> DataFrame:
     """Flight numbers that are late, cancelled or diverted more often than not, per airport.
 
     The window sees one row per day, since a number leaves an airport once on each date.
@@ -86,7 +83,7 @@ def chronically_late_flights(
     # Bad flights in a row have the same number of good flights before them.
     streak = F.count_if(landed_on_time()).over(Window.partitionBy(*service).orderBy("flight_date"))
     return (
-        latest_flights(read_records(spark, data_dir), "flight_status", "arrival_delay")
+        latest_flights(records, "flight_status", "arrival_delay")
         .where(is_finished())
         .withColumn("streak", streak)
         .groupBy(*service, "streak")
@@ -95,3 +92,23 @@ def chronically_late_flights(
         .agg(*sums("flights", "bad_flights"), F.max("bad_flights").alias("longest_streak"))
         .where((F.col("flights") >= min_flights) & (F.col("bad_flights") * 2 > F.col("flights")))
     )
+
+
+def airline_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's daily operating result."""
+    return status_by_airline(read_records(spark, data_dir))
+
+
+def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's departures and arrivals side by side, per local day."""
+    return traffic_by_airport(read_records(spark, data_dir))
+
+
+def departure_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which weekdays and hours the departures from each airport run late."""
+    return lateness_by_hour(read_records(spark, data_dir))
+
+
+def chronically_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight numbers that travellers should be warned of."""
+    return unreliable_services(read_records(spark, data_dir))

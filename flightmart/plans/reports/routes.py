@@ -1,4 +1,4 @@
-"""Traffic and punctuality per route, from the flight-status feed."""
+"""Traffic and punctuality per route, from uncleaned records of the flight-status feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from flightmart.functions.flights import has_status, is_finished, landed_on_time
 from flightmart.functions.measures import percent
 from flightmart.functions.text import is_known
 from flightmart.operators.ranking import top_per_group
-from flightmart.plans.flights.cleaning import flights_clean, read_records
+from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.latest import latest_flights
 from flightmart.schemas import ROUTE
 
@@ -19,12 +19,12 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1000
 
 
-def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarize_routes(records: DataFrame) -> DataFrame:
     """Records, cancellations and mean delays per route.
 
     Every poll of a flight counts, and an unreported delay counts as 0, which lowers the means.
     """
-    routes = flights_clean(spark, data_dir).groupBy(*ROUTE)
+    routes = clean(records).groupBy(*ROUTE)
     return routes.agg(
         F.count("*").alias("records"),
         F.count_if(has_status("cancelled")).alias("cancellations"),
@@ -33,11 +33,8 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_best_airlines(
-    spark: SparkSession, data_dir: str, top: int = 3, min_flights: int = 10
-) -> DataFrame:
+def pick_airlines(records: DataFrame, top: int = 3, min_flights: int = 10) -> DataFrame:
     """The airlines on each route with the highest share of finished flights landing on time."""
-    records = read_records(spark, data_dir)
     airlines = (
         latest_flights(records, "flight_status", "arrival_icao", "airline_icao", "arrival_delay")
         .where(is_finished() & is_known("arrival_icao") & is_known("airline_icao"))
@@ -51,12 +48,11 @@ def route_best_airlines(
     return best.select(*ROUTE, "place", "airline_icao", "flights", "ontime_flights", "ontime_per")
 
 
-def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_quantiles(records: DataFrame) -> DataFrame:
     """The typical and the bad-day arrival delay of each route's landed flights.
 
     The quantiles come from mergeable summaries, so no task holds a whole route's delays.
     """
-    records = read_records(spark, data_dir)
     quantiles = F.percentile_approx("arrival_delay", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         latest_flights(records, "flight_status", "arrival_icao", "arrival_delay")
@@ -69,18 +65,38 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def busiest_routes(spark: SparkSession, data_dir: str, share: float = BUSY_SHARE) -> DataFrame:
+def busy_routes(records: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     """The routes with at least ``share`` of all records between known airports.
 
     The counts are exact. Tasks count their own routes before the shuffle, which leaves so little
     to move that a sketch would only add error.
     """
     routes = (
-        flights_clean(spark, data_dir)
+        clean(records)
         .where(is_known("departure_icao") & is_known("arrival_icao"))
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("estimated_records"))
     )
     total = routes.agg(F.sum("estimated_records")).scalar()
-    is_busy = F.col("estimated_records") >= share * F.col("total_records")
+    is_busy = F.col("estimated_records") / F.col("total_records") >= share
     return routes.withColumn("total_records", total).where(is_busy)
+
+
+def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, cancellations and mean departure and arrival delay per route."""
+    return summarize_routes(read_records(spark, data_dir))
+
+
+def route_best_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most reliable airlines on each route."""
+    return pick_airlines(read_records(spark, data_dir))
+
+
+def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slack to plan on each route, on a typical day and on a bad one."""
+    return delay_quantiles(read_records(spark, data_dir))
+
+
+def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that make up a notable share of the feed."""
+    return busy_routes(read_records(spark, data_dir))

@@ -1,7 +1,8 @@
 """Punctuality and delay causes by carrier, place and month, over the whole monthly history.
 
-Every report counts the monthly fact rows. A rate is always a quotient of summed counts, never a
-mean of the rows' own percentages, and it is null where no flight arrived.
+Every report takes monthly fact rows: those of a snapshot, or a published fact with its keys
+resolved. A rate is always a quotient of summed counts, never a mean of the rows' own percentages,
+and it is null where no flight arrived.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,8 +13,6 @@ from flightmart.functions.measures import PERCENTAGE_COUNTS, percent, percentage
 from flightmart.operators.ranking import top_per_group
 from flightmart.plans.monthly.cleaning import read_fact_rows
 from flightmart.schemas import CAUSE_FLIGHTS, CAUSE_MINUTES, CAUSES
-from flightmart.sources.scratch import new_folder
-from flightmart.sources.tables import overwrite
 
 # The counts behind the eight percentages.
 COUNTS = ("arr_flights", "arr_del15", *CAUSE_FLIGHTS, "arr_cancelled", "arr_diverted")
@@ -38,17 +37,8 @@ def ontime_rank(*groups: str) -> Column:
     return F.when(F.col("ontime_per").isNotNull(), F.rank().over(window))
 
 
-def _scores() -> list[Column]:
-    return [F.col("arr_flights"), *[percentage(name).alias(name) for name in PERCENTAGE_COUNTS]]
-
-
-def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights, on-time rate, delay causes, cancellations and diversions per carrier and name."""
-    return scorecard(read_fact_rows(spark, data_dir), "carrier", "carrier_name")
-
-
-def location_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard per airport, city and state, and overall."""
+def score_locations(facts: DataFrame) -> DataFrame:
+    """The scorecard at each ``level`` of place. Columns finer than the level are null."""
     place = ("state", "city", "airport")
     level = (
         F.when(F.grouping("state") == 1, "total")
@@ -57,19 +47,19 @@ def location_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("airport")
     )
     # Summing first lets the roll-up copy one row per airport instead of every fact row.
-    airports = read_fact_rows(spark, data_dir).groupBy(*place).agg(*sums(*COUNTS))
+    airports = facts.groupBy(*place).agg(*sums(*COUNTS))
     levels = airports.rollup(*place).agg(level.alias("level"), *sums(*COUNTS))
     return levels.select("level", *place, *_scores())
 
 
-def travel_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard of the twelve calendar months, ranked by on-time rate."""
-    months = scorecard(read_fact_rows(spark, data_dir).where(is_calendar_month()), "month")
+def rank_months(facts: DataFrame) -> DataFrame:
+    """The scorecard per calendar month, with its rank among the at most twelve rows."""
+    months = scorecard(facts.where(is_calendar_month()), "month")
     return months.withColumn("ontime_rank", ontime_rank())
 
 
-def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late flights and minutes per year and cause, and each cause's share of the minutes."""
+def split_by_cause(facts: DataFrame) -> DataFrame:
+    """Late flights and minutes per year and cause, and the cause's share of the year's minutes."""
     causes = [
         F.struct(
             F.lit(cause).alias("cause"),
@@ -79,30 +69,24 @@ def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for cause, flights, minutes in zip(CAUSES, CAUSE_FLIGHTS, CAUSE_MINUTES)
     ]
-    facts = read_fact_rows(spark, data_dir)
     years = facts.groupBy("year").agg(*sums(*CAUSE_FLIGHTS, *CAUSE_MINUTES))
     return years.select("year", F.inline(F.array(*causes)))
 
 
-def best_carriers(
-    spark: SparkSession, data_dir: str, top: int = 3, min_flights: int = MIN_FLIGHTS
-) -> DataFrame:
-    """The most punctual carriers for each destination airport and calendar month."""
+def pick_carriers(facts: DataFrame, top: int = 3, min_flights: int = MIN_FLIGHTS) -> DataFrame:
+    """The ``top`` carriers by on-time rate per airport and month. Ties go by code, then name."""
     group, carrier = ["airport", "month"], ["carrier", "carrier_name"]
-    facts = read_fact_rows(spark, data_dir).where(is_calendar_month())
-    rates = ontime_rates(facts, *group, *carrier).where(F.col("arr_flights") >= min_flights)
-    best = top_per_group(rates, group, [F.desc("ontime_per"), *carrier], top)
+    rates = ontime_rates(facts.where(is_calendar_month()), *group, *carrier)
+    established = rates.where(F.col("arr_flights") >= min_flights)
+    best = top_per_group(established, group, [F.desc("ontime_per"), *carrier], top)
     return best.select(*group, "place", *carrier, "arr_flights", "ontime_per")
 
 
-def destination_best_months(
-    spark: SparkSession, data_dir: str, min_flights: int = MIN_FLIGHTS
-) -> DataFrame:
-    """The best and the worst calendar month for flying to each city. Ties go to the earlier."""
-    facts = read_fact_rows(spark, data_dir).where(is_calendar_month())
+def pick_months(facts: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
+    """Each city's months of the highest and the lowest on-time rate. Ties go to the earlier."""
     rate = F.col("ontime_per")
     return (
-        ontime_rates(facts, "state", "city", "month")
+        ontime_rates(facts.where(is_calendar_month()), "state", "city", "month")
         .where(F.col("arr_flights") >= min_flights)
         .groupBy("state", "city")
         .agg(
@@ -115,21 +99,35 @@ def destination_best_months(
     )
 
 
-def dashboard_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store and return the totals for every combination of year, month, carrier and state.
-
-    A null in one of the four means "all".
-    """
-    filters = ("year", "month", "carrier", "state")
-    measures = ("arr_flights", "arr_del15", "arr_cancelled", "arr_diverted", "arr_delay")
-    totals = (
-        read_fact_rows(spark, data_dir)
-        .groupBy(*filters, "airport")
-        .agg(*sums(*measures))
-        .cube(*filters)
-        .agg(F.count_distinct("airport").alias("airports"), *sums(*measures))
-        .withColumn("ontime_per", percentage("ontime_per"))
-    )
-    return overwrite(totals, f"{output_dir or new_folder(spark)}/dashboard_totals")
+def _scores() -> list[Column]:
+    return [F.col("arr_flights"), *[percentage(name).alias(name) for name in PERCENTAGE_COUNTS]]
+
+
+def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, on-time rate, delay causes, cancellations and diversions per carrier and name."""
+    return scorecard(read_fact_rows(spark, data_dir), "carrier", "carrier_name")
+
+
+def location_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality and delay causes per airport, city and state, and overall."""
+    return score_locations(read_fact_rows(spark, data_dir))
+
+
+def travel_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar months ranked by on-time rate, with their delay causes."""
+    return rank_months(read_fact_rows(spark, data_dir))
+
+
+def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's late flights and delay minutes, broken down by cause."""
+    return split_by_cause(read_fact_rows(spark, data_dir))
+
+
+def best_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most punctual carriers for each destination airport and calendar month."""
+    return pick_carriers(read_fact_rows(spark, data_dir))
+
+
+def destination_best_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best and the worst calendar month for flying to each city."""
+    return pick_months(read_fact_rows(spark, data_dir))

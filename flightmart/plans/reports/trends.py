@@ -18,22 +18,21 @@ DISRUPTION_FACTOR = 2
 MIN_SEASONS = 3
 
 
-def carrier_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_on_year(facts: DataFrame) -> DataFrame:
     """Each carrier code's on-time rate per year, its change on the year before, and its rank."""
     year_before = Window.partitionBy("carrier").orderBy("year").rangeBetween(-1, -1)
     return (
-        ontime_rates(read_fact_rows(spark, data_dir), "carrier", "year")
+        ontime_rates(facts, "carrier", "year")
         .withColumn("change_points", F.col("ontime_per") - F.max("ontime_per").over(year_before))
         .withColumn("ontime_rank", ontime_rank("year"))
     )
 
 
-def airport_rolling_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_year(facts: DataFrame) -> DataFrame:
     """Each airport's on-time rate and delay minutes over the trailing twelve calendar months."""
     keys, measures = ("airport", "year", "month"), ("arr_flights", "arr_del15", "arr_delay")
     trailing = Window.partitionBy("airport").orderBy(month_index()).rangeBetween(-11, 0)
-    facts = read_fact_rows(spark, data_dir).where(is_calendar_month())
-    months = facts.groupBy(*keys).agg(*sums(*measures))
+    months = facts.where(is_calendar_month()).groupBy(*keys).agg(*sums(*measures))
     periods = months.select(
         *keys,
         F.count("*").over(trailing).alias("months_reported"),
@@ -48,7 +47,7 @@ def airport_rolling_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def disrupted_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_outliers(facts: DataFrame) -> DataFrame:
     """The months in which an airport ran far later than its median for that calendar month."""
     keys = ("airport", "year", "month")
     season = Window.partitionBy("airport", "month")
@@ -57,8 +56,7 @@ def disrupted_months(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.when(F.col(name) == most_minutes, cause) for cause, name in zip(CAUSES, CAUSE_MINUTES)]
     )
     return (
-        read_fact_rows(spark, data_dir)
-        .where(is_calendar_month())
+        facts.where(is_calendar_month())
         .groupBy(*keys)
         .agg(*sums("arr_flights", "arr_del15", *CAUSE_MINUTES))
         .where(F.col("arr_flights") >= MIN_FLIGHTS)
@@ -72,13 +70,12 @@ def disrupted_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreported_months(facts: DataFrame) -> DataFrame:
     """The runs of months missing between two reports of a carrier at an airport."""
     in_time = Window.partitionBy("carrier", "airport").orderBy("reported")
     reported, before = F.col("reported"), F.col("before")
     return (
-        read_fact_rows(spark, data_dir)
-        .where(is_calendar_month())
+        facts.where(is_calendar_month())
         .select("carrier", "airport", month_index().alias("reported"))
         .distinct()
         .withColumn("before", F.lag("reported").over(in_time))
@@ -91,3 +88,23 @@ def monthly_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             (reported - before - 1).alias("missing_months"),
         )
     )
+
+
+def carrier_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each carrier's on-time rate and standing change from year to year."""
+    return year_on_year(read_fact_rows(spark, data_dir))
+
+
+def airport_rolling_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's punctuality over a trailing year, free of seasonal swings."""
+    return trailing_year(read_fact_rows(spark, data_dir))
+
+
+def disrupted_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which an airport ran far later than usual, with the main cause."""
+    return seasonal_outliers(read_fact_rows(spark, data_dir))
+
+
+def monthly_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each carrier's reporting at each airport, which distort trends."""
+    return unreported_months(read_fact_rows(spark, data_dir))

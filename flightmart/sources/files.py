@@ -25,10 +25,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def has_children(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists and holds anything."""
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """The path of something inside a folder, without listing all of it; None if there is none."""
     file_system, location = _resolve(spark, folder)
-    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+    if not file_system.exists(location):
+        return None
+    children = file_system.listStatusIterator(location)
+    return children.next().getPath().toString() if children.hasNext() else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,19 +1,27 @@
-"""Landing areas: a Parquet snapshot per run date, and a quarantine for what could not be read."""
+"""Landing folders: a Parquet snapshot per run date, and a quarantine for what could not be read.
+
+Both are partitions of one folder, ``area=snapshots`` and ``area=quarantine``. So a single write
+fills them, and a delivery is parsed once without being cached.
+"""
 
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightmart.sources.partitioned import PartitionedTable
+from flightmart.sources.partitioned import PartitionedTable, write_partitions
 from flightmart.sources.tables import read_parquet
 
+SNAPSHOTS, QUARANTINE = "snapshots", "quarantine"
+PARTITIONING = ("area", "run_date")
+
 
 @dataclass(frozen=True)
 class Landed:
-    """What one run put into a landing area."""
+    """What one run put into a landing folder."""
 
     snapshots: PartitionedTable
     quarantine: PartitionedTable
@@ -28,17 +36,28 @@ class Landed:
         return self.quarantine.read(self.run_dates)
 
 
+def with_area(rows: DataFrame) -> DataFrame:
+    """Add each row's ``area``: the quarantine if it has a ``reason``, otherwise the snapshots."""
+    return rows.withColumn("area", F.nvl2("reason", F.lit(QUARANTINE), F.lit(SNAPSHOTS)))
+
+
+def area(landing_dir: str, name: str, like: DataFrame) -> PartitionedTable:
+    """One area of a landing folder, read with the columns of ``like``."""
+    return PartitionedTable.like(like, f"{landing_dir}/area={name}", "run_date")
+
+
 def land(
-    accepted: DataFrame, rejected: DataFrame, run_dates: Sequence[str], landing_dir: str
+    rows: DataFrame, columns: Sequence[str], run_dates: Sequence[str], landing_dir: str
 ) -> Landed:
-    """Replace ``run_dates`` in ``snapshots/`` and ``quarantine/``, leaving other dates intact.
+    """Replace ``run_dates`` in both areas, leaving other dates intact.
 
-    A delivery without an accepted row still lands, as an empty snapshot.
+    ``columns`` are those that make up a snapshot. A delivery without an accepted row still lands,
+    as an empty snapshot.
     """
-    snapshots = PartitionedTable.like(accepted, f"{landing_dir}/snapshots", "run_date")
-    quarantine = PartitionedTable.like(rejected, f"{landing_dir}/quarantine", "run_date")
-    quarantine.replace(rejected, run_dates)
-    snapshots.replace(accepted, run_dates)
+    snapshots = area(landing_dir, SNAPSHOTS, like=rows.select("run_date", *columns))
+    quarantine = area(landing_dir, QUARANTINE, like=rows)
+    with snapshots.replacing(run_dates), quarantine.replacing(run_dates):
+        write_partitions(with_area(rows), landing_dir, PARTITIONING)
     snapshots.create_missing(run_dates)
     return Landed(snapshots, quarantine, run_dates)
 

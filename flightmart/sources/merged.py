@@ -33,7 +33,7 @@ class MergedTable:
 
     def is_started(self) -> bool:
         """Whether the table holds a whole batch yet."""
-        return files.has_children(self._spark, self._applied)
+        return files.any_child(self._spark, self._applied) is not None
 
     def merge(
         self,

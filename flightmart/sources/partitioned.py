@@ -1,6 +1,7 @@
 """Parquet folders that are written a few partitions at a time, repeatably."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
+def write_partitions(
+    rows: DataFrame, path: str, columns: Sequence[str], keep_others: bool = True
+) -> None:
+    """Overwrite the partitions that ``rows`` fall into.
+
+    Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+    """
+    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
+
+
+def append_batch(rows: DataFrame, path: str, columns: Sequence[str], batch_id: int) -> None:
+    """Add rows to their partitions, in subfolders that a replay of the batch overwrites."""
+    write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, [*columns, "batch_id"])
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder with one subfolder per value of ``column``, which is never null."""
@@ -56,19 +73,26 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the whole table hold exactly ``rows``."""
-        _write(rows, self.path, [self.column], "static")
+        write_partitions(rows, self.path, [self.column], keep_others=False)
 
     def replace(self, rows: DataFrame, values: Collection[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave the others intact.
+        """Replace the partitions that ``rows`` fall into and those in ``values``, and no others."""
+        with self.replacing(values):
+            write_partitions(rows, self.path, [self.column])
+
+    @contextmanager
+    def replacing(self, values: Collection[str]) -> Iterator[None]:
+        """Empty those of the given partitions that a write inside the block passes over.
 
-        ``values`` names partitions that are replaced even if no row falls into them. Spark's own
-        overwrite would let those keep their old rows.
+        Spark only overwrites partitions that get new rows, and lets the rest keep their old ones.
+        It never reuses a file name, so a partition was passed over if an old file is still there.
         """
-        stale = set(values).intersection(self.partitions())
-        if stale:
-            stale.difference_update(partition_values(rows, self.column))
-        _write(rows, self.path, [self.column], "dynamic")
-        self._write_empty(stale)
+        stored = set(values).intersection(self.partitions())
+        old_files = {value: files.any_child(self.spark, self._folder(value)) for value in stored}
+        yield
+        self._write_empty(
+            value for value, path in old_files.items() if path and files.exists(self.spark, path)
+        )
 
     def create_missing(self, values: Collection[str]) -> None:
         """Store an empty partition for each value without one: it arrived, but had no rows."""
@@ -77,14 +101,14 @@ class PartitionedTable:
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.column}={value}"
 
-    def _write_empty(self, values: Collection[str]) -> None:
+    def _write_empty(self, values: Iterable[str]) -> None:
         for value in values:
             empty = no_rows(self.spark, self.schema).drop(self.column)
             empty.write.mode("overwrite").parquet(self._folder(value))
 
 
 class BatchLog:
-    """An append-only table. Each batch has its own folders, which a replay of it overwrites."""
+    """A partitioned table that grows by numbered batches, each of which may be replayed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
         with_batch = schemas.concat(schema, schemas.struct(batch_id=schemas.LONG))
@@ -92,8 +116,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        batch = rows.withColumn("batch_id", F.lit(batch_id))
-        _write(batch, self._table.path, [self._table.column, "batch_id"], "dynamic")
+        append_batch(rows, self._table.path, [self._table.column], batch_id)
 
     def read(self, values: Collection[str] | None = None, before: int | None = None) -> DataFrame:
         """The rows of the given partitions, optionally only from batches before one."""
@@ -101,9 +124,3 @@ class BatchLog:
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         return rows.drop("batch_id")
-
-
-def _write(rows: DataFrame, path: str, columns: list[str], overwrite_mode: str) -> None:
-    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    writer = rows.hint("rebalance", columns[0]).write.partitionBy(columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)

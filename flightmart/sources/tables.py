@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightmart import schemas
+from flightmart.sources import files
 
 INPUT_SCHEMAS = {
     "monthly_files": schemas.MONTHLY_FILES,
@@ -41,10 +42,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables as a stream of the files that have not been processed yet."""
-    # A stream refuses the path of a single file, but takes a glob that matches it.
-    glob = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(glob)
+    if not files.exists(spark, path := table_path(data_dir, name)):
+        raise FileNotFoundError(path)
+    return (
+        spark.readStream.schema(INPUT_SCHEMAS[name])
+        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        # By default Spark would pass over a late file that is a week older than the newest.
+        .option("maxFileAge", "36500d")
+        # A stream refuses the path of a single file, but takes a glob that matches it.
+        .parquet(table_path(data_dir, f"{{{name}}}"))
+    )
 
 
 def overwrite(rows: DataFrame, path: str) -> DataFrame:

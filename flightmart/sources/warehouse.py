@@ -1,10 +1,10 @@
 """The catalog tables that dashboards read."""
 
+import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,10 @@ class Warehouse:
             raise ValueError(f"Not a database name: {self.database!r}")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        """A warehouse under a new name, for a run that must not touch published tables."""
-        return cls(spark, f"flightmart_{uuid4().hex}", f"{folder}/warehouse")
+    def inside(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """The warehouse of one output folder. Runs with other folders do not share its tables."""
+        digest = hashlib.sha256(files.absolute(spark, folder).encode()).hexdigest()
+        return cls(spark, f"flightmart_{digest[:16]}", f"{folder}/warehouse")
 
     def table(self, name: str) -> DataFrame:
         """A published table."""

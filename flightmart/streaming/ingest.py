@@ -1,37 +1,41 @@
 """Streams that append clean records: every response once, or every distinct record once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightmart.execution import cached
 from flightmart.functions.flights import flight_day
 from flightmart.operators.joins import lookup, never_broadcast
 from flightmart.operators.parallelism import fill_cores
 from flightmart.operators.ranking import first_per_group
-from flightmart.plans.flights.cleaning import clean
-from flightmart.plans.flights.ingest import dated_envelopes, records_of, unusable
+from flightmart.plans.flights.cleaning import clean, is_usable, tidy
+from flightmart.plans.flights.ingest import LANDED_COLUMNS, with_run_date
 from flightmart.schemas import FEED
-from flightmart.sources.partitioned import BatchLog, partition_values
+from flightmart.sources import feed_json, landing
+from flightmart.sources.partitioned import BatchLog, append_batch, partition_values
 from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import stream_table
 from flightmart.streaming.batches import for_each_batch
 
 
 def ingest_responses(responses: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:
-    """Append the clean records of each response to ``records/``, by run date.
+    """Append the clean records of each response to a landing folder, by run date.
 
-    Unusable bodies go to ``quarantine/`` and do not stop the stream.
+    Unusable bodies go to its quarantine and do not stop the stream.
     """
-    spark, opened = responses.sparkSession, dated_envelopes(responses)
-    records = BatchLog(spark, f"{state_dir}/records", clean(records_of(opened)).schema, "run_date")
-    quarantine = BatchLog(spark, f"{state_dir}/quarantine", unusable(opened).schema, "run_date")
+    landing_dir = f"{state_dir}/landing"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(dated_envelopes(fill_cores(batch, "response_id"))) as envelopes:
-            quarantine.append(unusable(envelopes), batch_id)
-            records.append(clean(records_of(envelopes)), batch_id)
+        rows = _clean_or_rejected(fill_cores(batch, "response_id"))
+        append_batch(landing.with_area(rows), landing_dir, landing.PARTITIONING, batch_id)
 
     for_each_batch(responses, append, state_dir, every)
-    return records.read()
+    records = _clean_or_rejected(responses).select("run_date", *LANDED_COLUMNS)
+    return landing.area(landing_dir, landing.SNAPSHOTS, like=records).read()
+
+
+def _clean_or_rejected(responses: DataFrame) -> DataFrame:
+    rows = feed_json.flatten(with_run_date(responses))
+    return tidy(rows.where(is_usable() | F.col("reason").isNotNull()))
 
 
 def pass_new_records(records: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from tests.failures import Stopped, stopped_at
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse.fresh(spark, str(tmp_path))
+    return Warehouse.inside(spark, str(tmp_path))
 
 
 def store(spark, folder, **sizes: int) -> str:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from flightmart.catalog import QUERIES
 from flightmart.operators.joins import lookup
 from flightmart.plans.flights.cleaning import clean, read_records
-from flightmart.plans.flights.ingest import dated_envelopes, records_of
 from flightmart.plans.flights.loads import successive_loads
-from flightmart.sources import monthly_csv
+from flightmart.sources import feed_json, monthly_csv
 from flightmart.sources.tables import read_table
 
 # The shuffles that each single-scan report needs.
@@ -70,8 +69,8 @@ def test_the_extract_is_cut_down_before_its_shuffle(spark, tiny_dir, plan_of):
 
 
 def test_filters_do_not_make_spark_parse_a_text_again(spark, tiny_dir, plan_of):
-    records = clean(records_of(dated_envelopes(read_table(spark, tiny_dir, "flight_responses"))))
-    assert plan_of(records).count("from_json(") == 2
+    records = clean(feed_json.flatten(read_table(spark, tiny_dir, "flight_responses")))
+    assert plan_of(records.drop("reason")).count("from_json(") == 2
     lines = monthly_csv.lines_of(read_table(spark, tiny_dir, "monthly_files"))
     accepted = monthly_csv.parse_lines(lines).where("reason IS NULL")
     assert plan_of(accepted).count("regexp_extract_all(") == 2

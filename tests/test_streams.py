@@ -58,7 +58,7 @@ def test_an_unusable_body_is_quarantined_and_the_stream_goes_on(spark, tmp_path)
         write_table(tmp_path, "flight_responses", [row])
         stored = ingest.stream_flights_ingest(spark, str(tmp_path), f"{tmp_path}/state")
     assert values(stored, "response_id") == [1]
-    quarantine = spark.read.parquet(f"{tmp_path}/state/quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/state/landing/area=quarantine")
     assert values(quarantine, "response_id", "reason") == [(0, "malformed")]
 
 
