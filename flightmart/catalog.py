@@ -36,6 +36,7 @@ from flightmart.streaming import scorecard as scorecard_stream
 
 _QUERIES = (
     monthly_ingest.monthly_ingest,
+    monthly_ingest.monthly_rejected_lines,
     monthly_cleaning.monthly_clean,
     monthly_cleaning.monthly_preview,
     monthly_star.monthly_dimensions,
@@ -85,6 +86,7 @@ _QUERIES = (
     operations.chronically_late_flights,
     connections.connections_at_risk,
     connections.cancellation_next_flight,
+    connections.delay_propagation,
     flight_numbers.airport_distinct_flights,
     live.live_versus_history,
     structure.route_network_components,

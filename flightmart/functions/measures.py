@@ -1,5 +1,6 @@
 """Missing values, sums and the delay percentages."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 from operator import add, or_
@@ -34,6 +35,11 @@ def nan_as_null(schema: StructType) -> dict[str, Column]:
     return {name: F.when(~F.isnan(name), F.col(name)) for name in doubles}
 
 
+def is_positive(value: Column) -> Column:
+    """Whether the value is above 0 and finite. One infinite value would spoil a whole model."""
+    return (value > 0) & (value < math.inf)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(or_, conditions)

@@ -1,13 +1,13 @@
-"""Graph algorithms as repeated joins and aggregates over a table of links.
+"""PageRank and path searches, as messages passed along a table of links until nothing changes.
 
-Links have a ``source`` and a ``target``. No node's neighbours are ever gathered in one row:
-messages to a hub are combined before the shuffle, and its links are joined with ``lookup``.
-Every algorithm runs until nothing changes, storing its state as it goes to cut the lineage.
+Links have a ``source`` and a ``target``, and should be stored since they are read many times. A
+step joins them to the state of their sources and aggregates by target, so messages to a hub are
+combined before the shuffle. The state is stored after every few steps, which cuts its lineage.
 """
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.measures import any_of
@@ -16,31 +16,16 @@ from flightmart.sources.scratch import materialize
 
 # Steps chained into one query before the state is stored. They share one shuffle of the links.
 STEPS_PER_PASS = 8
+# Where links can be pruned, the first pass is short, because it alone reads all of them.
+STEPS_BEFORE_PRUNING = 2
 
 # The arrival time of a traveller at the start of the journey: early enough for any leg.
 _LONG_AGO = -(2**62)
 
+# A function of the state and the links.
 _Step = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node that a chain of links joins it to.
-
-    Direction is ignored, and so are links from a node to itself. Alternating large-star and
-    small-star steps (Kiveris et al., 2014) turn each component into a star around its least
-    node, in a number of passes that grows with the logarithm of its size, not with its diameter.
-    """
-    edges = materialize(
-        links.where(~_stays())
-        .select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-        .distinct()
-    )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    nodes = F.explode(F.array("high", "low"))
-    return edges.select(nodes.alias("node"), F.col("low").alias("component")).distinct()
-
-
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``node`` and ``score`` for links with a ``weight``, none from a node to itself.
 
@@ -48,23 +33,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
 
     This iterates ``score = 1 + damping * received`` and scales the result, which equals letting
     nodes without links pass their score to all. If no score moved by more than some amount, none
-    is further than that fraction from its limit. Scaling can double the error.
+    is further than that fraction from its limit. Scaling can a little more than double the error.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(links, totals, ["source"]).select(
-        "source", "target", (F.col("weight") / F.col("total")).alias("share")
-    )
-    shares = _with_stays(shares)
-
-    def step(state: DataFrame, shares: DataFrame) -> DataFrame:
-        score = 1 + damping * F.zeroifnull(F.sum(F.col("score") * F.col("share")))
-        moved = F.abs(score - F.max(F.when(_stays(), F.col("score"))))
-        return _by_target(state, shares).agg(
-            score.alias("score"), (moved > tolerance / 2.5).alias("changed")
-        )
-
-    start = _nodes(shares).withColumn("score", F.lit(1 / (1 - damping)))
-    scores = _until_settled(start, shares, step)
+    share = (F.col("weight") / F.col("total")).alias("share")
+    shares = lookup(links, totals, ["source"]).select("source", "target", share)
+    shares = materialize(_with_stays(shares))
+
+    score = 1 + damping * F.zeroifnull(F.sum(F.col("score") * F.col("share")))
+    changed = F.abs(score - _held("score")) > tolerance / 2.5
+    start = _nodes(links).withColumn("score", F.lit(1 / (1 - damping)))
+    scores = _until_settled(start, shares, _step({"score": score}, changed, sends=F.lit(True)))
     total = scores.agg(F.sum("score")).scalar()
     return scores.select("node", (F.col("score") / total).alias("score"))
 
@@ -72,23 +51,22 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
 def cheapest_paths(links: DataFrame, origin: str | None) -> DataFrame:
     """Paths from ``origin`` over links with a ``cost`` of 0 or more.
 
-    One row per reachable ``node``, with its least ``total_cost``, the ``previous`` node on a
-    path of that cost, and the ``fewest_links`` of any path. Among equal costs the shorter path
-    wins, so ``previous`` leads back to the origin even through cycles that cost nothing.
+    One row per reachable ``node``, with its least ``total`` cost, the ``fewest_links`` of any
+    path, and the ``previous`` node on a cheapest one. Among equal costs the shorter path wins, so
+    ``previous`` leads back to the origin even through cycles that cost nothing.
     """
 
-    def path(cost: Column, length: Column, previous: Column) -> Column:
-        return F.struct(cost.alias("total_cost"), length.alias("length"), previous.alias("previous"))
+    def path(total: Column, length: Column, previous: Column) -> Column:
+        return F.struct(total.alias("total"), length.alias("length"), previous.alias("previous"))
 
-    offers = {
-        "path": path(F.col("path.total_cost") + F.col("cost"), F.col("path.length") + 1, F.col("source")),
-        "fewest_links": F.col("fewest_links") + 1,
-    }
     no_path = path(F.lit(0.0), F.lit(0), F.lit(None).cast("string"))
-    links = _with_stays(links)
+    extended = path(F.col("path.total") + F.col("cost"), F.col("path.length") + 1, F.col("source"))
+    step = _relaxation(path=extended, fewest_links=F.col("fewest_links") + 1)
+
+    links = materialize(_with_stays(links))
     start = _start_at(links, origin, path=no_path, fewest_links=F.lit(0))
-    reached = _until_settled(start, links, _relaxation(offers))
-    return reached.select("node", "path.total_cost", "fewest_links", "path.previous")
+    reached = _until_settled(start, links, step)
+    return reached.select("node", "path.total", "fewest_links", "path.previous")
 
 
 def earliest_arrival_times(legs: DataFrame, origin: str | None, layover: int) -> DataFrame:
@@ -104,88 +82,73 @@ def earliest_arrival_times(legs: DataFrame, origin: str | None, layover: int) ->
         too_late = F.coalesce(F.col("arrives") >= F.col("arrival"), F.lit(False))
         return materialize(lookup(legs, best, ["target"], "left").where(~too_late).drop("arrival"))
 
-    offers = {"arrival": F.when(F.col("departs") >= F.col("arrival") + layover, F.col("arrives"))}
+    connects = F.col("departs") >= F.col("arrival") + layover
+    step = _relaxation(arrival=F.when(connects, F.col("arrives")))
+
     legs = _with_stays(legs)
     start = _start_at(legs, origin, arrival=F.lit(_LONG_AGO))
-    reached = _until_settled(start, legs, _relaxation(offers), still_useful)
+    reached = _until_settled(start, legs, step, prune=still_useful)
     return reached.where(F.col("arrival") > _LONG_AGO).select("node", "arrival")
 
 
-def _stays() -> Column:
-    return F.col("source") == F.col("target")
-
-
 def _with_stays(links: DataFrame) -> DataFrame:
-    """The stored links between different nodes, plus a bare link from every node to itself.
+    """The links between different nodes, plus a bare link from every node to itself.
 
     A node's own value then reaches it like any other message. So a step reads the state only
     once, and a chain of steps is a plan of linear size.
     """
-    nodes = links.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    stays = nodes.withColumn("target", F.col("source"))
-    return materialize(links.where(~_stays()).unionByName(stays, allowMissingColumns=True))
+    stays = _nodes(links).select(F.col("node").alias("source"), F.col("node").alias("target"))
+    return links.where(~_stays()).unionByName(stays, allowMissingColumns=True)
 
 
-def _nodes(links_with_stays: DataFrame) -> DataFrame:
-    return links_with_stays.where(_stays()).select(F.col("source").alias("node"))
+def _stays() -> Column:
+    return F.col("source") == F.col("target")
+
 
+def _held(label: str) -> Column:
+    """The aggregate that gives a node's own label from before the step."""
+    return F.min(F.when(_stays(), F.col(label)))
 
-def _start_at(links_with_stays: DataFrame, origin: str | None, **labels: Column) -> DataFrame:
-    start = _nodes(links_with_stays).where(F.col("node") == F.lit(origin))
-    return start.withColumns({**labels, "changed": F.lit(True)})
 
+def _nodes(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
-def _by_target(state: DataFrame, links: DataFrame, sends: Column | None = None) -> GroupedData:
-    """The links with the state of their source, grouped by the node that they lead to."""
-    messages = lookup(links, state.withColumnRenamed("node", "source"), ["source"])
-    if sends is not None:
-        messages = messages.where(sends)
-    return messages.groupBy(F.col("target").alias("node"))
 
+def _start_at(links: DataFrame, origin: str | None, **labels: Column) -> DataFrame:
+    start = {"node": F.lit(origin).cast("string"), **labels, "changed": F.lit(True)}
+    return links.sparkSession.range(1).withColumns(start).drop("id")
 
-def _relaxation(offers: Mapping[str, Column]) -> _Step:
+
+def _step(labels: Mapping[str, Column], changed: Column, sends: Column) -> _Step:
+    """A step that aggregates each node's new ``labels`` over the links where ``sends`` holds."""
+    results = [*[label.alias(name) for name, label in labels.items()], changed.alias("changed")]
+
+    def step(state: DataFrame, links: DataFrame) -> DataFrame:
+        messages = lookup(links, state.withColumnRenamed("node", "source"), ["source"])
+        return messages.where(sends).groupBy(F.col("target").alias("node")).agg(*results)
+
+    return step
+
+
+def _relaxation(**offers: Column) -> _Step:
     """A step in which each node keeps the least of its own labels and those it is offered."""
     best = {
-        name: F.min(F.when(_stays(), F.col(name)).otherwise(offer)) for name, offer in offers.items()
+        name: F.min(F.when(_stays(), F.col(name)).otherwise(offer))
+        for name, offer in offers.items()
     }
-    changed = any_of(~best[name].eqNullSafe(F.min(F.when(_stays(), F.col(name)))) for name in best)
-    labels = [label.alias(name) for name, label in best.items()]
-    sends = _stays() | F.col("changed")
-    return lambda state, links: _by_target(state, links, sends).agg(*labels, changed.alias("changed"))
+    changed = any_of(~label.eqNullSafe(_held(name)) for name, label in best.items())
+    return _step(best, changed, sends=_stays() | F.col("changed"))
 
 
 def _until_settled(
     state: DataFrame, links: DataFrame, step: _Step, prune: _Step | None = None
 ) -> DataFrame:
+    steps = STEPS_BEFORE_PRUNING if prune else STEPS_PER_PASS
     while True:
-        for _ in range(STEPS_PER_PASS):
+        for _ in range(steps):
             state = step(state, links)
-        state = materialize(state)
+        state, steps = materialize(state), STEPS_PER_PASS
         if state.where("changed").isEmpty():
             return state
         if prune:
             links = prune(state, links)
-
-
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low")).toDF(name, "least")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand every node's greater neighbours over to its least neighbour."""
-    joined = lookup(edges, _least_neighbours(edges, "low"), ["low"], "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand every node's lesser neighbours over to the least of them."""
-    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = lookup(edges, _least_neighbours(edges, "high"), ["high"])
-    return joined.select(high.alias("high"), F.col("least").alias("low"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return degrees.where("is_high = 1 AND edges > 1").isEmpty()

@@ -60,8 +60,8 @@ def is_hot() -> Column:
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a table that grows with the facts, so that a join always shuffles it.
 
-    Spark judges a Parquet table by its compressed size, which can be a tiny part of the memory
-    that broadcasting it would take.
+    Spark goes by a Parquet table's compressed size, which can be a tiny part of the memory that
+    broadcasting it would take.
     """
     return table.hint("merge")
 

@@ -46,11 +46,10 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     numbers its own rows. Only the slices' row counts pass through a window, to find where each
     slice starts. The sorted rows are stored first, so no retry can move a row to another slice.
     """
-    sliced = materialize(
-        rows.orderBy(*keys, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    # Ties are broken by the partition a row comes from, so even equal rows span several slices.
+    in_order = rows.orderBy(*keys, *order, F.spark_partition_id())
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places))
     slices = sliced.groupBy(*keys, "_slice").agg(
         F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial")
     )

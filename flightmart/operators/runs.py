@@ -29,7 +29,7 @@ def run_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
         return _run_starts(rows, keys, order, value, _neighbours_by_window)
     grouped = rows.withColumn("_group", F.xxhash64(*keys))
     small_groups = lookup(grouped, large, ["_group"], "left_anti").drop("_group")
-    large_groups = lookup(grouped, large, ["_group"], "left_semi").drop("_group")
+    large_groups = lookup(grouped, large, ["_group"], "left_semi").drop("_group").distinct()
     return _run_starts(small_groups, keys, order, value, _neighbours_by_window).unionByName(
         _run_starts(large_groups, keys, order, value, _neighbours_by_join)
     )
@@ -45,7 +45,9 @@ def _run_starts(
         .select(*rows.columns, neighbour[value].alias("previous"))
     )
     return neighbours(starts, keys, order, order[0], 1).select(
-        *starts.columns, F.col("_place").cast("long").alias("run"), neighbour[order[0]].alias("until")
+        *starts.columns,
+        F.col("_place").cast("long").alias("run"),
+        neighbour[order[0]].alias("until"),
     )
 
 

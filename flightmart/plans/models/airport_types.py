@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.functions.measures import sums, total_of
+from flightmart.functions.measures import is_positive, sums, total_of
 from flightmart.operators.clustering import k_means
 from flightmart.plans.monthly.cleaning import read_fact_rows
 from flightmart.schemas import CAUSE_MINUTES, CAUSES
@@ -17,7 +17,7 @@ def cause_shares(facts: DataFrame) -> DataFrame:
     total = total_of(CAUSE_MINUTES)
     shares = [(F.col(minutes) / total).alias(name) for minutes, name in zip(CAUSE_MINUTES, SHARES)]
     airports = facts.groupBy("airport").agg(*sums(*CAUSE_MINUTES))
-    return airports.where(total > 0).select("airport", *shares)
+    return airports.where(is_positive(total)).select("airport", *shares)
 
 
 def airport_delay_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:

@@ -15,14 +15,14 @@ from flightmart.functions.measures import any_of, is_missing
 from flightmart.functions.text import is_known
 from flightmart.plans.flights.cleaning import DELAYS, read_records
 from flightmart.plans.flights.latest import latest_flights
-from flightmart.schemas import FEED, FLIGHT_KEY
+from flightmart.schemas import FEED, FLIGHT_KEY, ROUTE
 from flightmart.sources.scratch import materialize
 
 FIRST_PREDICTED_DAY = dt.date(2023, 11, 10)
 
 # All that is known at booking. Hashing keeps the model's size fixed however many codes there are,
 # and lets it pass over a code that is null or new.
-BOOKING_FEATURES = ("airline_icao", "flight_icao", "departure_icao", "arrival_icao", "weekday", "hour")
+BOOKING_FEATURES = ("airline_icao", "flight_icao", *ROUTE, "weekday", "hour")
 HASHED_FEATURES = 2**16
 # The penalty on a weight, in flights: a code needs many times this many to move its prediction.
 PENALTY_FLIGHTS = 30.0
@@ -54,15 +54,19 @@ def _with_late_probability(past: DataFrame, coming: DataFrame) -> DataFrame:
     if late in (0, flights):
         # With one outcome or none there is nothing to tell apart, so use the smoothed base rate.
         return coming.withColumn("late_probability", F.lit((late + 1) / (flights + 2)))
-    features = list(BOOKING_FEATURES)
     hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=features, categoricalCols=features, outputCol="features"
+        numFeatures=HASHED_FEATURES,
+        inputCols=BOOKING_FEATURES,
+        categoricalCols=BOOKING_FEATURES,
+        outputCol="features",
     )
     regression = LogisticRegression(
-        regParam=PENALTY_FLIGHTS / flights, standardization=False, maxIter=50, tol=1e-4
+        regParam=PENALTY_FLIGHTS / flights, standardization=False, tol=1e-4, weightCol="count"
     )
-    labelled = past.withColumn("label", F.col("is_late").cast("double"))
-    model = Pipeline(stages=[hasher, regression]).fit(labelled)
+    # A timetable repeats every week, so counting equal flights keeps a long history cheap to fit.
+    label = F.col("is_late").cast("double").alias("label")
+    examples = past.groupBy(*BOOKING_FEATURES, label).count()
+    model = Pipeline(stages=[hasher, regression]).fit(examples)
     return model.transform(coming).withColumn("late_probability", vector_to_array("probability")[1])
 
 

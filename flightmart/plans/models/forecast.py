@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import is_calendar_month
-from flightmart.functions.measures import clamp, percentage, sums
+from flightmart.functions.measures import clamp, is_positive, percentage, sums
 from flightmart.operators.joins import lookup
 from flightmart.plans.monthly.cleaning import read_fact_rows
 from flightmart.schemas import REPORT_KEY
@@ -47,11 +47,12 @@ def forecast_ontime(facts: DataFrame, year: int) -> DataFrame:
 
 def _weighted_history(reports: DataFrame, year: int) -> DataFrame:
     """Flights and late flights of each series before ``year``; 0 for one that is new in it."""
-    age = year - 1 - F.col("year")
-    weight = F.when(age >= 0, F.pow(F.lit(YEARLY_DECAY), age)).otherwise(0.0)
-    late = clamp(F.col("arr_del15"), 0.0, F.col("arr_flights"))
+    age, flights = year - 1 - F.col("year"), F.col("arr_flights")
+    weight = F.when((age >= 0) & is_positive(flights), F.pow(F.lit(YEARLY_DECAY), age))
+    late = clamp(F.col("arr_del15"), 0.0, flights)
     return reports.groupBy(_SERIES).agg(
-        F.sum(weight * F.col("arr_flights")).alias("flights"), F.sum(weight * late).alias("late")
+        F.zeroifnull(F.sum(weight * flights)).alias("flights"),
+        F.zeroifnull(F.sum(weight * late)).alias("late"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.dates import is_calendar_month, month_index, year_month
 from flightmart.functions.measures import sums
-from flightmart.operators.graph import connected_components
+from flightmart.operators.components import connected_components
 from flightmart.operators.joins import lookup
 from flightmart.operators.ranking import first_per_group
 from flightmart.plans.monthly.cleaning import complete_rows

@@ -37,6 +37,13 @@ def land_csv(spark: SparkSession, path: str, run_date: dt.date, landing_dir: str
     return _land_lines(lines, [str(run_date)], landing_dir)
 
 
+def summarize_rejections(rejected: DataFrame) -> DataFrame:
+    """The quarantined ``lines`` per run date, file and reason, with one as an ``example``."""
+    return rejected.groupBy("run_date", "file_id", "reason").agg(
+        F.count("*").alias("lines"), F.min("line").alias("example")
+    )
+
+
 def _land_lines(lines: DataFrame, run_dates: Sequence[str], landing_dir: str) -> Landed:
     return land(monthly_csv.parse_lines(lines), MONTHLY_DELAYS.names, run_dates, landing_dir)
 
@@ -45,3 +52,12 @@ def monthly_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Land the downloaded CSV files and return the stored snapshots."""
     csv_files = read_table(spark, data_dir, "monthly_files")
     return land_downloads(csv_files, output_dir or new_folder(spark)).accepted()
+
+
+def monthly_rejected_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land the downloaded CSV files and report which of them lost lines, and why."""
+    csv_files = read_table(spark, data_dir, "monthly_files")
+    landed = land_downloads(csv_files, output_dir or new_folder(spark))
+    return summarize_rejections(landed.rejected())

@@ -18,15 +18,16 @@ def run(land: Callable[[str], Landed], lake_dir: str, warehouse: Warehouse) -> s
     """Land a delivery, then model and publish its latest snapshot. Returns that run date.
 
     ``land`` puts the delivery into the folder it is given. The later stages take their date from
-    it, never from the clock. A stage that keeps failing stops those after it, and every stage
-    replaces its output, so the job is restarted by running it again.
+    it, never from the clock, and the warehouse ends up mirroring that snapshot even if it is
+    empty. A stage that keeps failing stops those after it. Every stage replaces its output, so
+    the job is restarted by running it again.
     """
     star_dir = f"{lake_dir}/star"
     landed = run_stage("landing", lambda: land(f"{lake_dir}/landing"))
-    run_date = max(landed.run_dates, default=None)
-    run_stage("star build", lambda: star.write_star(landed.snapshots.read([run_date]), star_dir))
+    latest = landed.run_dates[-1:]
+    run_stage("star build", lambda: star.write_star(landed.snapshots.read(latest), star_dir))
     run_stage("warehouse load", lambda: star.publish(star_dir, warehouse))
-    return run_date
+    return latest[0] if latest else None
 
 
 def monthly_end_to_end(

@@ -92,17 +92,18 @@ UNION ALL SELECT 'city_tab_dim', count(DISTINCT [city]), 1 FROM clean
 UNION ALL SELECT 'flight_fact_tab', count(airport_name), 28 FROM clean"""
 
 _BOUND = ", ".join(f"fields[list_position(header, '{n}')] AS {n}" for n in MONTHLY_DELAYS.names)
-_NUMBERS_VALID = " AND ".join(
-    [rf"regexp_full_match(coalesce({name}, '0'), ' *[+-]?\d+ *')" for name in ("year", "month")]
-    + [f"isfinite(TRY_CAST(coalesce({name}, '0') AS DOUBLE))" for name in MEASURES]
-)
+_NUMBER_TESTS = {
+    **{n: rf"regexp_full_match({n}, ' *[+-]?\d+ *')" for n in ("year", "month")},
+    **{n: f"({n} IS NULL OR isfinite(TRY_CAST({n} AS DOUBLE)) IS TRUE)" for n in MEASURES},
+}
+_BAD_NUMBER = " ".join(f"WHEN NOT {ok} THEN 'bad_number:{n}'" for n, ok in _NUMBER_TESTS.items())
 _TYPED = ", ".join(
     [f"TRY_CAST({name} AS BIGINT) AS {name}" for name in ("year", "month")]
     + [*_TEXTS]
     + [f"TRY_CAST({name} AS DOUBLE) AS {name}" for name in MEASURES]
 )
 
-LANDED_SNAPSHOTS = rf"""
+_CHECKED_LINES = rf"""
 WITH files AS (
     SELECT *, timezone('America/Denver', downloaded_at)::DATE AS run_date,
            list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '') AS lines
@@ -116,12 +117,19 @@ split AS (
         lambda f: if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)) AS texts
     FROM lines),
 paired AS (
-    SELECT d.run_date, h.texts AS header, list_transform(d.texts, lambda f: if(
+    SELECT d.*, h.texts AS header, list_transform(d.texts, lambda f: if(
         f IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, f)
     ) AS fields
     FROM split d JOIN split h ON d.file_id = h.file_id AND h.number = 1 AND d.number > 1),
-bound AS (SELECT run_date, {_BOUND} FROM paired WHERE len(fields) <= len(header))
-SELECT run_date, {_TYPED} FROM bound WHERE {_NUMBERS_VALID}"""
+bound AS (SELECT *, {_BOUND} FROM paired)
+SELECT *, CASE WHEN len(fields) > len(header) THEN 'too_many_fields' {_BAD_NUMBER} END AS reason
+FROM bound"""
+
+LANDED_SNAPSHOTS = f"SELECT run_date, {_TYPED} FROM ({_CHECKED_LINES}) WHERE reason IS NULL"
+
+REJECTED_LINES = f"""
+SELECT run_date, file_id, reason, count(*) AS lines, min(line) AS example
+FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL GROUP BY ALL"""
 
 PUBLISHED_FACT = _resolved_fact(f"""(
     SELECT * FROM ({LANDED_SNAPSHOTS}) WHERE run_date = (
@@ -174,7 +182,7 @@ RULE_FAILURES = f"WITH snapshot AS {_without_nan('monthly_delays')}\n" + "\nUNIO
 )
 
 ROW_ACCOUNTS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, {_COMPLETE} AS complete, {_STATE_AND_NAME}[2] IS NOT NULL AS parsed
     FROM {_without_nan("monthly_delays")})
 SELECT year, carrier, count(*) AS raw_rows, count(*) FILTER (NOT complete) AS incomplete_rows,
@@ -182,7 +190,7 @@ SELECT year, carrier, count(*) AS raw_rows, count(*) FILTER (NOT complete) AS in
        count(*) FILTER (complete AND parsed) AS fact_rows,
        coalesce(sum(arr_flights), 0) AS raw_flights,
        coalesce(sum(arr_flights) FILTER (complete AND parsed), 0) AS fact_flights
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 NAME_HISTORY = f"""
 WITH months AS (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.flights import has_status
 from flightmart.functions.text import is_known
 from flightmart.operators import graph
+from flightmart.operators.components import connected_components
 from flightmart.operators.joins import lookup
 from flightmart.plans.flights.cleaning import flights_clean, read_records
 from flightmart.plans.flights.latest import latest_flights
@@ -19,8 +20,8 @@ def as_links(flights: DataFrame) -> DataFrame:
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each linked airport with its group, named after the least code in it, and the group's size."""
-    components = graph.connected_components(as_links(flights_clean(spark, data_dir)))
+    """The groups of airports that flights link together, each named after its least code."""
+    components = connected_components(as_links(flights_clean(spark, data_dir)))
     sizes = components.groupBy("component").agg(F.count("*").alias("component_size"))
     return lookup(components, sizes, ["component"]).withColumnRenamed("node", "icao")
 

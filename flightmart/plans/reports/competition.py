@@ -51,7 +51,7 @@ def market_shares(facts: DataFrame) -> DataFrame:
 
 
 def carrier_versus_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carriers judged against the others at the same airports in the same months."""
+    """Carriers measured against the others at the same airports in the same months."""
     return compare_with_peers(read_fact_rows(spark, data_dir))
 
 

@@ -1,10 +1,11 @@
-"""What late and cancelled flights mean for the travellers on them."""
+"""What late and cancelled flights mean for the flights and travellers that follow."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import MINUTE, epoch_seconds
 from flightmart.functions.flights import MIN_CONNECTION_MINUTES, has_status, is_late
+from flightmart.functions.measures import percent
 from flightmart.functions.text import is_known
 from flightmart.operators.timeline import count_before, next_after
 from flightmart.plans.flights.cleaning import read_records
@@ -14,6 +15,8 @@ from flightmart.sources.scratch import materialize
 
 # A departure later than this after an arrival is no longer a connection.
 MAX_CONNECTION_MINUTES = 240
+# A flight number that leaves again within this time is taken to be the same aircraft.
+MAX_TURN_MINUTES = 360
 
 
 def endangered_connections(records: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def endangered_connections(records: DataFrame) -> DataFrame:
         .select("*", F.explode(_connection_bounds()).alias("bound", "instant"))
     )
     # A flight that returns to where it left is no connection of its own.
-    itself = (F.col("departure_icao") == F.col("arrival_icao")) & (F.col("departs") < F.col("instant"))
+    itself = F.expr("departure_icao = arrival_icao AND departs < instant")
     others = F.col("departures") - F.when(itself, 1).otherwise(0)
 
     def before(bound: str) -> Column:
@@ -82,6 +85,48 @@ def next_flights(records: DataFrame) -> DataFrame:
     )
 
 
+def knock_on_delays(records: DataFrame) -> DataFrame:
+    """Per airline and airport, how often the next leg of a flight number leaves late.
+
+    A *turn* is a landed flight whose number is scheduled to leave its arrival airport again
+    within a few hours, and did take off. Comparing the turns after late and after punctual
+    arrivals shows where timetables pass delays on instead of absorbing them.
+    """
+    flights = materialize(
+        latest_flights(
+            records,
+            "flight_status",
+            "airline_icao",
+            "arrival_icao",
+            "departure_delay",
+            "arrival_delay",
+            departs=epoch_seconds("departure_scheduled"),
+            arrives=epoch_seconds("arrival_scheduled"),
+        ).where(has_status("active", "landed", "diverted"))
+    )
+    inbound = flights.where(has_status("landed") & F.col("arrives").isNotNull())
+    outbound = flights.where(F.col("departs").isNotNull())
+    turns = next_after(
+        inbound.withColumnsRenamed({"arrival_icao": "icao", "arrives": "instant"}),
+        outbound.withColumnsRenamed({"departure_icao": "icao", "departs": "instant"}),
+        keys=["flight_icao", "icao"],
+        time="instant",
+        ties=["flight_date", "departure_delay"],
+        name="next",
+    ).where(F.col("next.instant") - F.col("instant") <= MAX_TURN_MINUTES * MINUTE)
+
+    def late_per(after: Column) -> Column:
+        return percent(F.count_if(after & is_late("next.departure_delay")), F.count_if(after))
+
+    came_late = is_late("arrival_delay")
+    return turns.groupBy("airline_icao", "icao").agg(
+        F.count("*").alias("turns"),
+        F.count_if(came_late).alias("late_arrivals"),
+        late_per(came_late).alias("late_after_late_per"),
+        late_per(~came_late).alias("late_after_punctual_per"),
+    )
+
+
 def connections_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The onward connections that each late arrival puts at risk."""
     return endangered_connections(read_records(spark, data_dir))
@@ -90,3 +135,8 @@ def connections_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_next_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next flight for the travellers of each cancelled one."""
     return next_flights(read_records(spark, data_dir))
+
+
+def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a late arrival makes the same aircraft's next departure late too."""
+    return knock_on_delays(read_records(spark, data_dir))

@@ -194,14 +194,14 @@ FROM (SELECT *, TRY_CAST(left(departure_text, 19) AS TIMESTAMP) AS local FROM ({
 WHERE flight_status IN ('active', 'landed', 'diverted') AND departs IS NOT NULL GROUP BY ALL"""
 
 CHRONICALLY_LATE_FLIGHTS = f"""
-WITH judged AS (
+WITH rated AS (
     SELECT *, NOT (flight_status = 'landed' AND arrival_delay < 15) AS bad
     FROM ({FLIGHTS}) WHERE {_FINISHED}),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY flight_icao, departure_icao ORDER BY flight_date)
             - row_number() OVER (PARTITION BY flight_icao, departure_icao, bad ORDER BY flight_date)
               AS island
-    FROM judged),
+    FROM rated),
 streaks AS (
     SELECT *, count(*) OVER (PARTITION BY flight_icao, departure_icao, bad, island) AS streak
     FROM islands)
@@ -234,6 +234,21 @@ WHERE c.flight_status = 'cancelled'
 QUALIFY row_number() OVER (
     PARTITION BY c.page_id, c.pos ORDER BY n.departs, n.flight_icao, n.flight_date) = 1"""
 
+KNOCK_ON_DELAYS = f"""
+WITH flights AS ({FLIGHTS}),
+turns AS (
+    SELECT a.airline_icao, a.arrival_icao AS icao, a.arrival_delay >= 15 AS came_late,
+           if(d.departure_delay >= 15, 100, 0) AS left_late
+    FROM flights a JOIN flights d
+      ON d.flight_icao = a.flight_icao AND d.departure_icao = a.arrival_icao
+     AND d.departs - a.arrives BETWEEN 1 AND 360 * 60
+    WHERE a.flight_status = 'landed' AND d.flight_status IN ('active', 'landed', 'diverted')
+    QUALIFY row_number() OVER (PARTITION BY a.page_id, a.pos ORDER BY d.departs, d.flight_date) = 1)
+SELECT airline_icao, icao, count(*) AS turns, count(*) FILTER (came_late) AS late_arrivals,
+       avg(left_late) FILTER (came_late) AS late_after_late_per,
+       avg(left_late) FILTER (NOT came_late) AS late_after_punctual_per
+FROM turns GROUP BY ALL"""
+
 LIVE_VERSUS_HISTORY = f"""
 WITH records AS (
     SELECT record ->> '$.airline.iata' AS carrier, record ->> '$.arrival.iata' AS airport,

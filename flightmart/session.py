@@ -4,10 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins on hot keys rely on adaptive execution. No result depends on any setting.
+# No result depends on these settings.
 _SETTINGS = {
+    # Adaptive execution splits skewed joins and writes. In a shuffle with thousands of partitions
+    # it only sees the skew if the sizes of unusually large blocks are recorded.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Loads, micro-batches and graph passes repeat their plans, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

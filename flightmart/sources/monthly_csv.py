@@ -52,9 +52,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     lines = lines.where(F.col("line") != "")
-    place = F.struct("split", F.monotonically_increasing_id())
     headers = (
-        lines.withColumn("place", place)
+        lines.where(F.col("split") == 0)
+        .withColumn("place", F.monotonically_increasing_id())
         .groupBy("file_id")
         .agg(F.min_by("line", "place").alias("header"))
     )

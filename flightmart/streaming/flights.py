@@ -28,7 +28,11 @@ CONFIRMATION_HOURS = 24
 
 _FLIGHT = schemas.struct(flight_day=DATE, **dict.fromkeys(FLIGHT_KEY, STRING))
 _HISTORY = schemas.struct(
-    version=INT, flight_status=STRING, previous_status=STRING, valid_from=TIMESTAMP, valid_to=TIMESTAMP
+    version=INT,
+    flight_status=STRING,
+    previous_status=STRING,
+    valid_from=TIMESTAMP,
+    valid_to=TIMESTAMP,
 )
 _CONFIRMATIONS = schemas.struct(
     active_at=TIMESTAMP, confirmed_at=TIMESTAMP, confirmed_status=STRING, arrival_delay=DOUBLE

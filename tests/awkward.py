@@ -35,6 +35,7 @@ _STATUSES = [
     *["active", "cancelled"] * 3,
     *["scheduled", "diverted", "unknown", "Unknown", "LANDED"],
 ]
+_DATES = [*[f"2023-11-{day:02}" for day in range(1, 17)], "2023/11/05", ""]
 _DELAYS = [0.0, -0.0, -7.0, 14.99, 15.0, 15.0, 30.0, 45.5, 60.0, 195.0, 900.0, NAN, None]
 _BAD_TIMES = [
     "",
@@ -119,12 +120,14 @@ def _record(random: Random) -> dict:
         return random.choice(_BAD_TIMES) if random.random() < 0.1 else text
 
     departs = _START + dt.timedelta(days=random.choice([0, 7]), minutes=15 * random.randrange(130))
+    arrives = departs + dt.timedelta(minutes=random.choice([-60, 0, 45, 90]))
+    hours = random.choice([0, 1, 2, 2.5, 4]) * random.randrange(25)
     row = record(
-        fetched_at=_START + dt.timedelta(hours=random.choice([0, 1, 2, 2.5, 4]) * random.randrange(25)),
-        flight_date=random.choice([f"2023-11-{random.randint(1, 16):02}"] * 15 + ["2023/11/05", ""]),
+        fetched_at=_START + dt.timedelta(hours=hours),
+        flight_date=random.choice(_DATES),
         flight_status=random.choice(_STATUSES),
         departure_scheduled=scheduled(departs),
-        arrival_scheduled=scheduled(departs + dt.timedelta(minutes=random.choice([-60, 0, 45, 90]))),
+        arrival_scheduled=scheduled(arrives),
         airline_name=random.choice(["Zephyr Air", "", "empty", "Empty", "Unknown"]),
         airline_icao=random.choice(["ZZZ", "ZZZ", "YYY", "YYY", ""]),
         flight_icao=random.choice(["ZZZ1", "ZZZ1", "ZZZ2", "YYY1", "YYY10", "YYY2", ""]),

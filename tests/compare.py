@@ -17,7 +17,8 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         for name in INPUT_SCHEMAS:
             path = Path(table_path(data_dir, name))
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+                parts = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(parts)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -27,7 +28,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same typed columns and rows. Sums of doubles may differ in their last digits."""
+    """Both have the same typed columns and rows. Doubles may differ in their last digits."""
     actual, expected = _as_table(actual), _as_table(expected)
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows

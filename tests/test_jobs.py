@@ -33,7 +33,8 @@ def sizes(warehouse: Warehouse, *names: str) -> dict[str, int]:
 
 
 def test_a_load_replaces_its_own_tables_and_reads_only_parquet(spark, warehouse, tmp_path):
-    warehouse.load_star(store(spark, tmp_path / "old", a=5, other=7, fact=9), ["a", "other"], "fact")
+    old = store(spark, tmp_path / "old", a=5, other=7, fact=9)
+    warehouse.load_star(old, ["a", "other"], "fact")
     new = store(spark, tmp_path / "new", a=0, fact=2)
     (tmp_path / "new" / "fact" / "notes.txt").write_text("not Parquet")
     warehouse.load_star(new, ["a"], "fact")
@@ -62,7 +63,7 @@ def test_a_database_name_must_be_a_plain_word(spark):
         Warehouse(spark, "a.b c", "anywhere")
 
 
-def test_a_failing_monthly_stage_stops_the_job_until_it_is_rerun(spark, tiny_dir, warehouse, tmp_path):
+def test_a_failed_monthly_stage_stops_the_job_until_a_rerun(spark, tiny_dir, warehouse, tmp_path):
     land = partial(land_downloads, read_table(spark, tiny_dir, "monthly_files"))
     with stopped_at(monthly_star, "overwrite", when=lambda rows, path: path.endswith("fact_tab")):
         monthly_job.run(land, str(tmp_path), warehouse)

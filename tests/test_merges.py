@@ -74,7 +74,7 @@ def test_a_partition_lost_while_it_was_being_replaced_comes_back(spark, totals):
     assert totals.read() == {1: 11, 2: 22}
 
 
-def test_flights_merged_newest_first_and_twice_keep_their_latest_state(spark, awkward_dir, tmp_path):
+def test_polls_may_be_merged_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     first, second, third = successive_loads(read_records(spark, awkward_dir))
     table = LatestFlights(spark, str(tmp_path))
     for load in (third, first, second, first):

@@ -12,7 +12,7 @@ from flightmart.plans.flights.sql import FLIGHT, FLIGHTS
 from flightmart.plans.models import airport_types, arrivals, forecast
 from flightmart.plans.monthly.cleaning import fact_rows, read_fact_rows
 from flightmart.plans.reports.sql import scorecard, totals
-from flightmart.schemas import CAUSE_MINUTES
+from flightmart.schemas import CAUSE_MINUTES, CAUSES
 from tests.compare import assert_matches_sql, assert_same, duck, values
 from tests.rows import frame, record, records, report, snapshot
 
@@ -62,7 +62,7 @@ def test_predictions_ignore_the_outcome_of_the_predicted_flights(spark, tiny_dir
 @pytest.mark.parametrize("past_delays", [[], [0.0], [90.0], [0.0, 90.0]])
 def test_unseen_codes_are_scored_after_hardly_any_training(spark, past_delays):
     past = [record(pos=n, flight_icao=f"Z{n}", arrival_delay=d) for n, d in enumerate(past_delays)]
-    new = record(page_id=2, airline_icao=None, arrival_icao="XNEW", departure_scheduled="2024-01-01")
+    new = record(pos=9, airline_icao=None, arrival_icao="XNEW", departure_scheduled="2024-01-01")
     scored = arrivals.predict_late_arrivals(records(spark, *past, new), dt.date(2024, 1, 1))
     [chance] = values(scored, "late_probability")
     assert 0 < chance < 1
@@ -80,7 +80,11 @@ def test_a_line_needs_departure_delays_that_vary(spark):
         for n, (x, y) in enumerate(pairs)
     ]
     lines = arrivals.fit_delay_carryover(records(spark, *rows))
-    expected = [("FLAT", 3, 0.1, 0.0, None), ("LINE", 2, 3.0, 2.0, 1.0), ("SAME", 3, None, None, None)]
+    expected = [
+        ("FLAT", 3, 0.1, 0.0, None),
+        ("LINE", 2, 3.0, 2.0, 1.0),
+        ("SAME", 3, None, None, None),
+    ]
     assert_same(lines, frame(spark, lines.schema, expected))
 
 
@@ -124,7 +128,7 @@ def test_a_first_year_is_forecast_without_any_history(spark):
 def test_airports_get_their_shares_and_stable_clusters(spark, data_dir):
     airports = airport_types.airport_delay_clusters(spark, data_dir)
     total = " + ".join(CAUSE_MINUTES)
-    shares = ", ".join(f"{m} / ({total}) AS {s}" for m, s in zip(CAUSE_MINUTES, airport_types.SHARES))
+    shares = ", ".join(f"{cause}_delay / ({total}) AS {cause}_share" for cause in CAUSES)
     sql = f"SELECT airport, {shares} FROM {totals('airport')} WHERE {total} > 0"
     assert_matches_sql(airports.drop("cluster"), data_dir, sql)
     rows = airports.toPandas()

@@ -37,11 +37,13 @@ def test_lookup_matches_nulls_and_tells_keys_with_equal_hashes_apart(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
-    rows = frame(spark, "key string, n int", [(key, n) for key in KEYS for n in range(50)] + [("c", 0)])
+    crowded = [(key, n) for key in KEYS for n in range(50)]
+    rows = frame(spark, "key string, n int", [*crowded, ("c", 0)])
     table = frame(spark, "key string, found int", [("hot", 1), (None, 2), ("c", 3)])
     hot = joins.hot_keys(rows, ["key"])
     assert len(hot) == 5
-    assert_same(joins.lookup(rows, table, ["key"], how, hot), joins.lookup(rows, table, ["key"], how))
+    salted = joins.lookup(rows, table, ["key"], how, hot)
+    assert_same(salted, joins.lookup(rows, table, ["key"], how))
 
 
 def test_salting_spreads_exact_copies_over_the_tasks(spark):
@@ -96,7 +98,7 @@ def test_timeline_answers_match_a_scan_of_all_events(spark, event_count):
 def test_runs_are_the_same_by_window_and_by_slices(spark, monkeypatch, hot_key_rows):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
     random = Random(1)
-    rows = [(random.choice(KEYS), time, random.choice(["x", "x", "y", None])) for time in range(600)]
+    rows = [(random.choice(KEYS), n, random.choice(["x", "x", "y", None])) for n in range(600)]
     expected = []
     for key in set(KEYS):
         group = [row for row in rows if row[0] == key]

@@ -35,7 +35,8 @@ SHUFFLES = {
 
 @pytest.fixture
 def plan_of(configure, capsys):
-    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "99"})
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    configure({"spark.sql.debug.maxToStringFields": "99"})
 
     def explain(rows) -> str:
         rows.explain()
@@ -53,7 +54,8 @@ def test_reports_scan_once_and_stay_in_the_jvm(spark, tiny_dir, plan_of, name):
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, tiny_dir, plan_of):
-    [schema] = re.findall("ReadSchema: .*", plan_of(QUERIES["airline_daily_status"](spark, tiny_dir)))
+    plan = plan_of(QUERIES["airline_daily_status"](spark, tiny_dir))
+    [schema] = re.findall("ReadSchema: .*", plan)
     assert "airline_icao" in schema
     assert not re.search("airline_name|scheduled|departure_delay", schema)
 

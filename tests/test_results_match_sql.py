@@ -14,6 +14,7 @@ from tests.compare import assert_matches_sql
 
 SQL = {
     "monthly_ingest": monthly_sql.LANDED_SNAPSHOTS,
+    "monthly_rejected_lines": monthly_sql.REJECTED_LINES,
     "monthly_clean": monthly_sql.CLEAN_ROWS,
     "monthly_preview": monthly_sql.PREVIEW_ROWS,
     "monthly_dimensions": monthly_sql.DIMENSION_MEMBERS,
@@ -62,6 +63,7 @@ SQL = {
     "chronically_late_flights": reports_sql.CHRONICALLY_LATE_FLIGHTS,
     "connections_at_risk": reports_sql.CONNECTIONS_AT_RISK,
     "cancellation_next_flight": reports_sql.NEXT_FLIGHTS,
+    "delay_propagation": reports_sql.KNOCK_ON_DELAYS,
     "live_versus_history": reports_sql.LIVE_VERSUS_HISTORY,
     "route_network_components": network_sql.COMPONENTS,
     "earliest_arrivals": network_sql.EARLIEST_ARRIVALS,

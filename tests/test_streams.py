@@ -24,7 +24,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_in_any_order_with_a_replay_give_the_whole_result(spark, tmp_path, monkeypatch, name):
+def test_shuffled_and_replayed_batches_give_the_whole_result(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
     source, expected = STREAMS[name]
     inputs = awkward.tables()
@@ -75,7 +75,8 @@ def test_a_late_record_bridges_episodes_of_different_days(spark, tmp_path):
 
 def test_an_earlier_sighting_can_undo_a_confirmation(spark, tmp_path):
     def confirmed_after(status: str, instant: str) -> list:
-        write_table(tmp_path, "flight_records", [record(flight_status=status, fetched_at=at(instant))])
+        poll = record(flight_status=status, fetched_at=at(instant))
+        write_table(tmp_path, "flight_records", [poll])
         stored = flights.stream_landing_confirmations(spark, str(tmp_path), f"{tmp_path}/state")
         return values(stored, "confirmed_status")
 
