@@ -20,6 +20,7 @@ from flightmart.plans.monthly import star as monthly_star
 from flightmart.plans.network.trips import trip_recommendations
 from flightmart.session import build_session
 from flightmart.sources.feed_json import read_responses
+from flightmart.sources.landing import Landed
 from flightmart.sources.warehouse import Warehouse
 
 
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _monthly_land(args: Namespace) -> None:
     """Land CSV files as the monthly snapshot of a run date."""
-    monthly_ingest.land_csv(build_session(), args.csv, args.run_date, args.landing)
+    _land_download(args, args.landing)
 
 
 def _monthly_star(args: Namespace) -> None:
@@ -48,13 +49,12 @@ def _monthly_publish(args: Namespace) -> None:
 
 def _monthly_run(args: Namespace) -> None:
     """Land CSV files, build the monthly star and publish it."""
-    land = partial(monthly_ingest.land_csv, build_session(), args.csv, args.run_date)
-    monthly_job.run(land, args.lake, _warehouse(args))
+    monthly_job.run(partial(_land_download, args), args.lake, _warehouse(args))
 
 
 def _flights_land(args: Namespace) -> None:
     """Land saved feed responses as dated snapshots."""
-    flights_ingest.land_responses(read_responses(build_session(), args.json), args.landing)
+    _land_responses(args, args.landing)
 
 
 def _flights_star(args: Namespace) -> None:
@@ -69,7 +69,7 @@ def _flights_publish(args: Namespace) -> None:
 
 def _flights_run(args: Namespace) -> None:
     """Land saved feed responses, build the flight star and publish it."""
-    flights_job.run(read_responses(build_session(), args.json), args.lake, _warehouse(args))
+    flights_job.run(partial(_land_responses, args), args.lake, _warehouse(args))
 
 
 def _query(args: Namespace) -> None:
@@ -93,6 +93,15 @@ def _list(args: Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _land_download(args: Namespace, landing_dir: str) -> Landed:
+    return monthly_ingest.land_csv(build_session(), args.csv, args.run_date, landing_dir)
+
+
+def _land_responses(args: Namespace, landing_dir: str) -> Landed:
+    responses = read_responses(build_session(), args.json)
+    return flights_ingest.land_responses(responses, landing_dir, args.limit)
+
+
 def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.database, args.warehouse)
 
@@ -110,10 +119,10 @@ _COMMANDS = {
     "monthly-star": (_monthly_star, "--snapshots", "--run-date", "--star", "--preview"),
     "monthly-publish": (_monthly_publish, "--star", *_WAREHOUSE),
     "monthly-run": (_monthly_run, "--csv", "--run-date", "--lake", *_WAREHOUSE),
-    "flights-land": (_flights_land, "--json", "--landing"),
+    "flights-land": (_flights_land, "--json", "--limit", "--landing"),
     "flights-star": (_flights_star, "--snapshots", "--run-date", "--star"),
     "flights-publish": (_flights_publish, "--star", *_WAREHOUSE),
-    "flights-run": (_flights_run, "--json", "--lake", *_WAREHOUSE),
+    "flights-run": (_flights_run, "--json", "--limit", "--lake", *_WAREHOUSE),
     "query": (_query, "name", "--data", "--save", "--output-dir", "--every"),
     "trip": (_trip, "origin", "destination", "--data", "--save"),
     "list": (_list,),
@@ -142,6 +151,7 @@ def _arguments() -> dict[str, dict]:
             "default": today(),
             "help": f"YYYY-MM-DD; today in {RUN_ZONE} by default",
         },
+        "--limit": {"type": int, "help": "land only the first so many records of each run date"},
         "--preview": {"action": "store_true", "help": "show some cleaned rows first"},
         "--save": {"help": "a new folder for the result; without it the first rows are shown"},
         "--output-dir": {"help": "where a job or stream keeps its tables; scratch by default"},

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import lookup
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.measures import any_of
 from flightmart.operators.joins import lookup
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 # Steps chained into one query before the state is stored. They share one shuffle of the links.
 STEPS_PER_PASS = 8

@@ -1,6 +1,6 @@
 """The many-to-one join that every job uses, and its defences against hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ HOT_KEY_ROWS = 50_000
 # At most this many keys are salted. Any other holds under a thousandth of the rows, and adaptive
 # execution splits it if that is still too much for one task.
 SALTED_KEYS = 1000
+# A hot key is cut into pieces of at least about this size. Each costs one copy of its table row.
+_PIECE_ROWS = 1000
+
+# The number of rows of each hot key, by the key's hash.
+HotKeys = Mapping[int, int]
 
 
 def lookup(
@@ -17,13 +22,13 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key. Null matches null.
 
     Nothing is broadcast by hint. Spark broadcasts the table if its size is under the session's
     threshold, and otherwise shuffles both sides. The rows of the ``hot`` keys, as found by
-    ``hot_keys``, are then spread over all tasks, and their table rows copied to each.
+    ``hot_keys``, are then spread over many tasks, and their table rows copied to each.
 
     Rows meet by a hash of the key, and the columns themselves only weed out collisions. A merge
     join then sorts one number instead of several strings. And no aggregate or window next to the
@@ -42,14 +47,15 @@ def lookup(
     return joined.drop("_hash", "_their_hash", *theirs.values())
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of the keys that are hot in ``rows``. Only hashes and counts are shuffled."""
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
+    """The keys that are hot in ``rows``. Only hashes and counts are shuffled."""
     return hottest(rows.groupBy(F.xxhash64(*on).alias("hash")).count())
 
 
-def hottest(sizes: DataFrame) -> list[int]:
+def hottest(sizes: DataFrame) -> HotKeys:
     """Like ``hot_keys``, for a table that already has each key's ``hash`` and ``count``."""
-    return [row["hash"] for row in sizes.where(is_hot()).orderBy(F.desc("count")).take(SALTED_KEYS)]
+    largest_first = sizes.where(is_hot()).select("hash", "count").orderBy(F.desc("count"))
+    return dict(largest_first.take(SALTED_KEYS))
 
 
 def is_hot() -> Column:
@@ -66,10 +72,12 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
-def _salted(rows: DataFrame, table: DataFrame, hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-    ways = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.col("_hash")
-    copies = F.when(key_hash.isin(*hot), ways).otherwise(1)
+def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Pieces fall on tasks by chance, so they must be small or several per task to even out.
+    pieces = [min(8 * tasks, 2 + count // _PIECE_ROWS) for count in hot.values()]
+    key_hash, pieces_of = F.col("_hash"), F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))
+    copies = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
     # The partition tells exact copies apart, and unlike a random salt it is the same on a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), copies)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

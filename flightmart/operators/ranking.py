@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import lookup
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 Order = Sequence[Column | str]
 

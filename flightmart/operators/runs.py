@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.joins import is_hot, lookup, never_broadcast
 from flightmart.operators.ranking import number_rows
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 # Adds _place, the row's number in its group, and _neighbour, a struct holding one column of the
 # row that lies a given offset away; null if there is no such row.

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import hottest, lookup, never_broadcast
+from flightmart.operators.joins import HotKeys, hottest, lookup, never_broadcast
 from flightmart.operators.ranking import number_rows
 
 
@@ -82,7 +82,7 @@ def as_members(tables: Mapping[Dimension, DataFrame]) -> DataFrame:
 
 def hot_members(
     members: DataFrame, dimensions: Sequence[Dimension], scope: Sequence[str] = ()
-) -> list[int]:
+) -> HotKeys:
     """The members of large dimensions that so many rows point to that their join needs salt."""
     hashes = [
         F.when(F.col("dimension") == dimension.name, F.xxhash64(*scope, *dimension.columns))
@@ -96,7 +96,7 @@ def attach_keys(
     rows: DataFrame,
     tables: Mapping[Dimension, DataFrame],
     scope: Sequence[str] = (),
-    hot: Sequence[int] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each row the key of its member in every dimension that has keys."""
     for dimension, table in tables.items():

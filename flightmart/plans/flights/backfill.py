@@ -11,8 +11,8 @@ from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.ingest import with_run_date
 from flightmart.plans.flights.loads import fetched_between
 from flightmart.plans.flights.star import DATED_FACT, DIMENSIONS, FACT_TABLE, keyed_members
+from flightmart.scratch import new_folder, scratch_scope
 from flightmart.sources.partitioned import PartitionedTable, partition_values
-from flightmart.sources.scratch import new_folder, scratch_scope
 
 _SCOPE = ("run_date",)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart import schemas
+from flightmart import files, schemas
 from flightmart.execution import concurrently
 from flightmart.functions.dates import exact_date
 from flightmart.operators import star
@@ -15,9 +15,8 @@ from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.ingest import with_run_date
 from flightmart.plans.flights.loads import successive_loads
 from flightmart.plans.flights.star import DATED_FACT, DIMENSIONS, FACT_TABLE, position
-from flightmart.sources import files
+from flightmart.scratch import materialize, new_folder, scratch_scope
 from flightmart.sources.partitioned import PartitionedTable, partition_values
-from flightmart.sources.scratch import materialize, new_folder, scratch_scope
 from flightmart.sources.tables import overwrite
 
 

@@ -1,17 +1,16 @@
 """Landing saved feed responses as flat, dated snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightmart.functions.dates import run_date_of
 from flightmart.functions.measures import nan_as_null
 from flightmart.operators.parallelism import fill_cores
 from flightmart.operators.ranking import top_per_group
 from flightmart.schemas import FEED
+from flightmart.scratch import new_folder
 from flightmart.sources import feed_json
 from flightmart.sources.landing import Landed, land
 from flightmart.sources.partitioned import partition_values
-from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import read_table
 
 LANDED_COLUMNS = ("response_id", "pos", *FEED.names)
@@ -25,10 +24,17 @@ def with_run_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", run_date_of("fetched_at"))
 
 
-def land_responses(responses: DataFrame, landing_dir: str) -> Landed:
-    """Land the responses. They must be all those of their run dates, which they replace."""
+def land_responses(responses: DataFrame, landing_dir: str, limit: int | None = None) -> Landed:
+    """Land the responses. They must be all those of their run dates, which they replace.
+
+    With a ``limit``, a snapshot holds only its first so many records in flight date order.
+    """
     run_dates = partition_values(with_run_date(responses), "run_date")
     rows = feed_json.flatten(with_run_date(fill_cores(responses, "response_id")))
+    if limit is not None:
+        records, unusable = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
+        first = top_per_group(records, ["run_date"], ["flight_date", "response_id", "pos"], limit)
+        rows = first.drop("place").unionByName(unusable)
     return land(rows, LANDED_COLUMNS, run_dates, landing_dir)
 
 

@@ -1,22 +1,27 @@
 """The whole flight job: land, model, publish."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.execution import run_stage
 from flightmart.plans.flights import ingest, star
-from flightmart.sources.scratch import new_folder
+from flightmart.scratch import new_folder
+from flightmart.sources.landing import Landed
 from flightmart.sources.tables import read_table
 from flightmart.sources.warehouse import Warehouse
 
 
-def run(responses: DataFrame, lake_dir: str, warehouse: Warehouse) -> None:
-    """Land the responses, then model and publish all their records as one star.
+def run(land: Callable[[str], Landed], lake_dir: str, warehouse: Warehouse) -> None:
+    """Land a delivery of responses, then model and publish all its records as one star.
 
-    A failed stage is tried once more and then stops those after it. Every stage replaces its
-    output, so the job is restarted by running it again.
+    ``land`` puts the delivery into the folder it is given. A failed stage is tried once more and
+    then stops those after it. Every stage replaces its output, so the job is restarted by running
+    it again.
     """
     star_dir = f"{lake_dir}/star"
-    landed = run_stage("landing", lambda: ingest.land_responses(responses, f"{lake_dir}/landing"))
+    landed = run_stage("landing", lambda: land(f"{lake_dir}/landing"))
     run_stage("star build", lambda: star.write_star(landed.accepted(), star_dir, "response_id"))
     run_stage("warehouse load", lambda: star.publish(star_dir, warehouse))
 
@@ -27,5 +32,6 @@ def flights_end_to_end(
     """Run the flight job on the saved responses and return the published fact."""
     root = output_dir or new_folder(spark)
     warehouse = Warehouse.inside(spark, root)
-    run(read_table(spark, data_dir, "flight_responses"), root, warehouse)
+    responses = read_table(spark, data_dir, "flight_responses")
+    run(partial(ingest.land_responses, responses), root, warehouse)
     return warehouse.table(star.FACT_TABLE)

@@ -8,8 +8,8 @@ from flightmart.operators.ranking import last_per_group
 from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.loads import successive_loads
 from flightmart.schemas import CLEAN_FEED, DATE, FLIGHT_KEY, INT, LONG, POLL_ORDER, TIMESTAMP
+from flightmart.scratch import new_folder
 from flightmart.sources.merged import MergedTable
-from flightmart.sources.scratch import new_folder
 
 _STORED = schemas.concat(
     CLEAN_FEED, schemas.struct(page_id=LONG, pos=INT, fetched_at=TIMESTAMP, flight_day=DATE)

@@ -12,8 +12,8 @@ from flightmart.plans.flights import cleaning
 from flightmart.plans.flights.cleaning import read_records
 from flightmart.plans.flights.ingest import with_run_date
 from flightmart.schemas import FEED
+from flightmart.scratch import materialize
 from flightmart.sources import feed_json
-from flightmart.sources.scratch import materialize
 from flightmart.sources.tables import read_table
 
 

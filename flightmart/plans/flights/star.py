@@ -14,8 +14,8 @@ from flightmart.operators import star
 from flightmart.operators.star import Dimension
 from flightmart.plans.flights.cleaning import clean, flights_clean
 from flightmart.schemas import FEED
+from flightmart.scratch import new_folder, scratch_scope
 from flightmart.sources.landing import read_snapshot
-from flightmart.sources.scratch import new_folder, scratch_scope
 from flightmart.sources.tables import overwrite, table_path
 from flightmart.sources.warehouse import Warehouse
 

@@ -7,7 +7,7 @@ from flightmart.functions.measures import is_positive, sums, total_of
 from flightmart.operators.clustering import k_means
 from flightmart.plans.monthly.cleaning import read_fact_rows
 from flightmart.schemas import CAUSE_MINUTES, CAUSES
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 SHARES = tuple(f"{cause}_share" for cause in CAUSES)
 

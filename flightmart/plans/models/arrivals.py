@@ -16,7 +16,7 @@ from flightmart.functions.text import is_known
 from flightmart.plans.flights.cleaning import DELAYS, read_records
 from flightmart.plans.flights.latest import latest_flights
 from flightmart.schemas import FEED, FLIGHT_KEY, ROUTE
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 FIRST_PREDICTED_DAY = dt.date(2023, 11, 10)
 

@@ -13,7 +13,7 @@ from flightmart.functions.measures import clamp, is_positive, percentage, sums
 from flightmart.operators.joins import lookup
 from flightmart.plans.monthly.cleaning import read_fact_rows
 from flightmart.schemas import REPORT_KEY
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 FORECAST_YEAR = 2023
 

@@ -9,7 +9,7 @@ from flightmart.operators.components import connected_components
 from flightmart.operators.joins import lookup
 from flightmart.operators.ranking import first_per_group
 from flightmart.plans.monthly.cleaning import complete_rows
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 from flightmart.sources.tables import read_table
 
 # Codes and names are nodes of one graph. Codes sort first, so a component's least node is a code.

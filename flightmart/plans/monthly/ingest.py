@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.dates import run_date_of
 from flightmart.schemas import MONTHLY_DELAYS
+from flightmart.scratch import new_folder
 from flightmart.sources import monthly_csv
 from flightmart.sources.landing import Landed, land
-from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import read_table
 
 

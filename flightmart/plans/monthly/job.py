@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from flightmart.execution import run_stage
 from flightmart.plans.monthly import ingest, star
+from flightmart.scratch import new_folder
 from flightmart.sources.landing import Landed
-from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import read_table
 from flightmart.sources.warehouse import Warehouse
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.measures import any_of, is_missing, nan_as_null, total_of
 from flightmart.functions.text import label_parts
 from flightmart.schemas import CAUSE_MINUTES, MEASURES, MONTHLY_DELAYS, REPORT_KEY
-from flightmart.sources.scratch import new_folder
+from flightmart.scratch import new_folder
 from flightmart.sources.tables import overwrite, read_table
 
 # How far the total minutes may lie from the sum over the causes.
@@ -16,14 +16,21 @@ MINUTES_TOLERANCE = 0.5
 def quality_report(snapshot: DataFrame) -> DataFrame:
     """For every rule, how many of the rows fail it. NaN counts as null throughout."""
     rows = snapshot.withColumns(nan_as_null(MONTHLY_DELAYS))
-    rules = _row_rules()
-    failures = [F.count_if(fails).alias(rule) for rule, fails in rules.items()]
+    whole_rows = _count_failures(rows, "repeated_row", _row_rules())
+    return whole_rows.unionByName(_count_failures(rows.select(*REPORT_KEY), "repeated_key", {}))
+
+
+def _count_failures(rows: DataFrame, repeat_rule: str, rules: dict[str, Column]) -> DataFrame:
+    """Count the repeats among ``rows`` and, in the same scan, the rows that fail ``rules``."""
+    copies = F.col("count")
+    failed = {rule: F.when(fails, copies) for rule, fails in rules.items()}
+    counted = {"total_rows": copies, **failed, repeat_rule: copies - 1}
     return (
-        rows.agg(F.count("*").alias("total_rows"), *failures)
-        .unpivot("total_rows", list(rules), "rule", "failed_rows")
+        rows.groupBy(rows.columns)
+        .count()
+        .agg(*[F.zeroifnull(F.sum(count)).alias(name) for name, count in counted.items()])
+        .unpivot("total_rows", None, "rule", "failed_rows")
         .select("rule", "failed_rows", "total_rows")
-        .unionByName(_repeats(rows, "repeated_row"))
-        .unionByName(_repeats(rows.select(*REPORT_KEY), "repeated_key"))
     )
 
 
@@ -45,16 +52,6 @@ def _names_no_airport() -> Column:
     return label_parts("airport_name")["airport_name"].isNull()
 
 
-def _repeats(rows: DataFrame, rule: str) -> DataFrame:
-    total = F.zeroifnull(F.sum("count"))
-    copies = rows.groupBy(rows.columns).count()
-    return copies.agg(
-        F.lit(rule).alias("rule"),
-        (total - F.count("*")).alias("failed_rows"),
-        total.alias("total_rows"),
-    )
-
-
 def reconcile(snapshot: DataFrame, output_dir: str) -> DataFrame:
     """Account for every row and flight by year and carrier, and quarantine the dropped rows.
 

@@ -1,8 +1,6 @@
 """Keeping the stored monthly statistics up to date with restated and late reports."""
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart import schemas
@@ -10,8 +8,8 @@ from flightmart.functions.measures import any_of, nan_as_null
 from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.ranking import last_per_group
 from flightmart.schemas import MONTHLY_DELAYS, MONTHLY_REVISIONS, REPORT_KEY
+from flightmart.scratch import new_folder
 from flightmart.sources.merged import MergedTable
-from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import overwrite, read_table
 
 _REVISION_ORDER = ("issued_at", "revision_id")
@@ -20,6 +18,20 @@ _STORED = schemas.concat(
 )
 
 
+def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """The last issued revision of each report, among those that say which report they revise."""
+    return last_per_group(revisions.where(~_lacks_key()), REPORT_KEY, _REVISION_ORDER)
+
+
+def with_report_year(rows: DataFrame) -> DataFrame:
+    """Add the ``report_year`` that a row is stored under.
+
+    Null and absurd years share the year 0, so that dirty data cannot multiply the folders.
+    """
+    is_plausible = F.col("year").between(1900, 2199)
+    return rows.withColumn("report_year", F.when(is_plausible, F.col("year")).otherwise(0))
+
+
 class RevisedStatistics:
     """A snapshot stored by year, into which revisions are merged.
 
@@ -36,38 +48,32 @@ class RevisedStatistics:
         if not self._table.is_started():
             self._table.merge(_as_stored(snapshot, in_snapshot=True), _apply, "snapshot")
 
-    def revise(self, revisions: DataFrame, batch_id: int) -> list[str]:
-        """Merge a batch of revisions and return the years that it touched.
-
-        Revisions that do not say which report they revise are quarantined under ``batch_id``.
-        """
+    def revise(self, revisions: DataFrame, batch_id: int) -> None:
+        """Merge a batch of revisions. Those with a null key are quarantined under ``batch_id``."""
         if not self._table.is_started():
             raise RuntimeError("Store a snapshot before merging revisions into it.")
-        keyless = any_of(F.col(name).isNull() for name in REPORT_KEY)
-        rejected = revisions.where(keyless).withColumn("reason", F.lit("null_key"))
+        rejected = revisions.where(_lacks_key()).withColumn("reason", F.lit("null_key"))
         overwrite(rejected, f"{self._quarantine}/batch_id={batch_id}")
-        newest = last_per_group(revisions.where(~keyless), REPORT_KEY, _REVISION_ORDER)
-        return self._table.merge(_as_stored(newest, in_snapshot=False), _apply)
-
-    def years(self) -> list[str]:
-        """The stored years."""
-        return self._table.rows.partitions()
+        self._table.merge(_as_stored(newest_revisions(revisions), in_snapshot=False), _apply)
 
-    def read(self, years: Collection[str] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current rows, with ``revision_id`` and their ``outcome`` against the snapshot."""
         outcome = (
             F.when(F.col("revision_id").isNull(), "kept")
             .when(F.col("in_snapshot"), "replaced")
             .otherwise("inserted")
         )
-        return self._table.rows.read(years).withColumn("outcome", outcome)
+        rows = self._table.rows.read()
+        return rows.select(*MONTHLY_DELAYS.names, "revision_id", outcome.alias("outcome"))
+
+
+def _lacks_key() -> Column:
+    return any_of(F.col(name).isNull() for name in REPORT_KEY)
 
 
 def _as_stored(rows: DataFrame, in_snapshot: bool) -> DataFrame:
-    # Null and absurd years share folder 0, so that dirty data cannot multiply the folders.
-    report_year = F.when(F.col("year").between(1900, 2199), F.col("year")).otherwise(0)
-    added = {"in_snapshot": F.lit(in_snapshot), "report_year": report_year}
-    return rows.withColumns(nan_as_null(MONTHLY_DELAYS) | added).to(_STORED)
+    marked = with_report_year(rows).withColumn("in_snapshot", F.lit(in_snapshot))
+    return marked.withColumns(nan_as_null(MONTHLY_DELAYS)).to(_STORED)
 
 
 def _apply(stored: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -94,4 +100,4 @@ def monthly_revision_merge(
     statistics = RevisedStatistics(spark, output_dir or new_folder(spark))
     statistics.start_from(read_table(spark, data_dir, "monthly_delays"))
     statistics.revise(read_table(spark, data_dir, "monthly_revisions"), batch_id=0)
-    return statistics.read().select(*MONTHLY_DELAYS.names, "revision_id", "outcome")
+    return statistics.read()

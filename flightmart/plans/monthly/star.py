@@ -13,8 +13,8 @@ from flightmart.operators import star
 from flightmart.operators.star import Dimension
 from flightmart.plans.monthly import cleaning
 from flightmart.schemas import MONTHLY_DELAYS
+from flightmart.scratch import new_folder, scratch_scope
 from flightmart.sources.landing import read_snapshot
-from flightmart.sources.scratch import new_folder, scratch_scope
 from flightmart.sources.tables import overwrite, read_table, table_path
 from flightmart.sources.warehouse import Warehouse
 

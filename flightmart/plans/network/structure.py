@@ -10,7 +10,7 @@ from flightmart.operators.components import connected_components
 from flightmart.operators.joins import lookup
 from flightmart.plans.flights.cleaning import flights_clean, read_records
 from flightmart.plans.flights.latest import latest_flights
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 
 def as_links(flights: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from flightmart.operators.timeline import count_before, next_after
 from flightmart.plans.flights.cleaning import read_records
 from flightmart.plans.flights.latest import latest_flights
 from flightmart.schemas import FLIGHT_KEY, ROUTE
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 # A departure later than this after an arrival is no longer a connection.
 MAX_CONNECTION_MINUTES = 240

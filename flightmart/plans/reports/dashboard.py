@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.measures import percentage, sums
 from flightmart.plans.monthly.cleaning import read_fact_rows
-from flightmart.sources.scratch import new_folder
+from flightmart.scratch import new_folder
 from flightmart.sources.tables import overwrite
 
 _MEASURES = ("arr_flights", "arr_del15", "arr_cancelled", "arr_diverted", "arr_delay")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flightmart.functions.text import is_known
 from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.ingest import with_run_date
+from flightmart.scratch import new_folder
 from flightmart.sources.partitioned import PartitionedTable
-from flightmart.sources.scratch import new_folder
 
 # 2**13 registers: about 8 KB per sketch at most, and a standard error near 1.2%.
 SKETCH_BITS = 13

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.sources.files import OwnFolder
+from flightmart.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 

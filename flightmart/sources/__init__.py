@@ -1 +1 @@
-"""Readers and sinks: CSV, JSON, partitioned Parquet, catalog tables and shared scratch space."""
+"""Readers and sinks: CSV, JSON, partitioned and merged Parquet, and catalog tables."""

@@ -7,9 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightmart.sources import files
+from flightmart import files
+from flightmart.scratch import materialize, scratch_scope
 from flightmart.sources.partitioned import PartitionedTable, partition_values
-from flightmart.sources.scratch import materialize, scratch_scope
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Reach = Callable[[DataFrame], list[str]]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 from flightmart.operators.joins import lookup
 from flightmart.operators.parallelism import evaluated_once, spread
 from flightmart.schemas import DOUBLE, LONG, MONTHLY_DELAYS
-from flightmart.sources.scratch import materialize
+from flightmart.scratch import materialize
 
 # The spellings of a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightmart import schemas
-from flightmart.sources import files
+from flightmart import files, schemas
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:

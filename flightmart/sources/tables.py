@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightmart import schemas
-from flightmart.sources import files
+from flightmart import files, schemas
 
 INPUT_SCHEMAS = {
     "monthly_files": schemas.MONTHLY_FILES,

@@ -9,8 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart import files
 from flightmart.execution import concurrently
-from flightmart.sources import files
 
 
 @dataclass(frozen=True)

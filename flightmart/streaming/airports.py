@@ -8,9 +8,9 @@ from flightmart.functions.flights import has_status, is_late
 from flightmart.functions.measures import sums
 from flightmart.functions.text import is_known
 from flightmart.plans.flights.cleaning import clean
+from flightmart.scratch import new_folder
 from flightmart.sources.merged import MergedTable
 from flightmart.sources.partitioned import partition_values
-from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import stream_table
 from flightmart.streaming.batches import for_each_batch
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from flightmart.sources.scratch import scratch_scope
+from flightmart.scratch import scratch_scope
 
 
 def for_each_batch(

@@ -18,8 +18,8 @@ from flightmart.operators.ranking import first_per_group
 from flightmart.operators.runs import run_starts
 from flightmart.plans.flights.cleaning import clean
 from flightmart.schemas import DATE, DOUBLE, FLIGHT_KEY, INT, POLL_ORDER, STRING, TIMESTAMP
+from flightmart.scratch import new_folder
 from flightmart.sources.partitioned import BatchLog, PartitionedTable, partition_values
-from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import stream_table
 from flightmart.streaming.batches import for_each_batch
 

@@ -10,9 +10,9 @@ from flightmart.operators.ranking import first_per_group
 from flightmart.plans.flights.cleaning import clean, is_usable, tidy
 from flightmart.plans.flights.ingest import LANDED_COLUMNS, with_run_date
 from flightmart.schemas import FEED
+from flightmart.scratch import new_folder
 from flightmart.sources import feed_json, landing
 from flightmart.sources.partitioned import BatchLog, append_batch, partition_values
-from flightmart.sources.scratch import new_folder
 from flightmart.sources.tables import stream_table
 from flightmart.streaming.batches import for_each_batch
 

@@ -1,25 +1,30 @@
-"""A carrier scorecard that follows the stream of restated and late monthly reports."""
+"""A carrier scorecard that follows the stream of restated and late monthly reports.
+
+Revisions are scattered over the whole history, so the snapshot's counts are stored once and never
+rewritten. The newest revision of each report is kept beside them and takes their place when the
+totals are summed. Nothing is ever subtracted, so a replay cannot count twice and rounding errors
+cannot pile up.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart import schemas
+from flightmart import files
 from flightmart.functions.measures import sums
+from flightmart.operators.joins import lookup
 from flightmart.plans.monthly.cleaning import fact_rows
-from flightmart.plans.monthly.revisions import RevisedStatistics
+from flightmart.plans.monthly.revisions import newest_revisions, with_report_year
 from flightmart.plans.reports.scorecards import COUNTS, scorecard
-from flightmart.schemas import DOUBLE, LONG, STRING
-from flightmart.sources import files
+from flightmart.schemas import REPORT_KEY
+from flightmart.scratch import new_folder
+from flightmart.sources.merged import MergedTable
 from flightmart.sources.partitioned import PartitionedTable
-from flightmart.sources.scratch import materialize, new_folder, scratch_scope
 from flightmart.sources.tables import overwrite, read_table, stream_table
 from flightmart.streaming.batches import for_each_batch
 
 _CARRIER = ("carrier", "carrier_name")
-_YEARLY_TOTALS = schemas.struct(
-    report_year=LONG, **dict.fromkeys(_CARRIER, STRING), **dict.fromkeys(COUNTS, DOUBLE)
-)
+_YEAR = "report_year"
 
 
 def keep_scorecard(
@@ -27,31 +32,42 @@ def keep_scorecard(
 ) -> DataFrame:
     """Keep the carrier scorecard of ``snapshot`` current under a stream of ``revisions``.
 
-    After a batch is merged, the carriers' totals are summed afresh for the years it touched, and
-    the scorecard from all yearly totals. Nothing is ever subtracted, so a replay cannot count
-    twice and rounding errors cannot pile up.
+    After each batch the carriers' totals are summed afresh for the years that it touched, and the
+    scorecard from the totals of all years.
     """
     spark, scorecard_dir = snapshot.sparkSession, f"{state_dir}/scorecard"
-    statistics = RevisedStatistics(spark, f"{state_dir}/statistics")
-    totals = PartitionedTable(spark, f"{state_dir}/yearly_totals", _YEARLY_TOTALS, "report_year")
+    revisions = with_report_year(revisions)
+    reports = _counts(fact_rows(with_report_year(snapshot)), *REPORT_KEY, "carrier_name")
+    original = PartitionedTable.like(reports, f"{state_dir}/original", _YEAR)
+    newest = MergedTable(spark, f"{state_dir}/revisions", revisions.schema, _YEAR)
+    totals = PartitionedTable.like(_counts(reports, *_CARRIER), f"{state_dir}/totals", _YEAR)
 
     def refresh(years: Collection[str]) -> None:
-        carriers = fact_rows(statistics.read(years)).groupBy("report_year", *_CARRIER)
-        with scratch_scope():
-            totals.replace(materialize(carriers.agg(*sums(*COUNTS))), years)
+        revised = newest.rows.read(years)
+        kept = lookup(original.read(years), revised.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+        current = kept.unionByName(fact_rows(revised).select(kept.columns))
+        totals.replace(_counts(current, *_CARRIER), years)
         overwrite(scorecard(totals.read(), *_CARRIER), scorecard_dir)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        refresh(statistics.revise(batch, batch_id))
+        refresh(newest.merge(newest_revisions(batch), _keep_newest, batch_id))
 
     if not files.exists(spark, started := f"{state_dir}/started"):
-        statistics.start_from(snapshot)
-        refresh(statistics.years())
+        original.overwrite(reports)
+        refresh(original.partitions())
         files.write_text(spark, started)
     for_each_batch(revisions, revise, state_dir, every)
     return spark.read.parquet(scorecard_dir)
 
 
+def _counts(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(_YEAR, *keys).agg(*sums(*COUNTS))
+
+
+def _keep_newest(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    return newest_revisions(stored.unionByName(revisions))
+
+
 def stream_revised_scorecard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from flightmart.sources.scratch import scratch_scope
+from flightmart.scratch import scratch_scope
 from flightmart.streaming import batches
 
 

@@ -64,6 +64,14 @@ def test_landing_a_date_again_replaces_it_and_no_other(spark, tmp_path):
     assert list(map(str, values(landed.snapshots.read(), "run_date"))) == ["2023-10-19"]
 
 
+def test_a_limit_bounds_the_snapshot_but_not_the_quarantine(spark, tmp_path):
+    late, early = record(flight_date="2023-10-21"), record(flight_date="2023-10-19")
+    bodies = responses(spark, body([late, early]), body([early, early]), "", "", "")
+    landed = land_responses(bodies, str(tmp_path), limit=2)
+    assert values(landed.accepted(), "response_id", "pos") == [(0, 1), (1, 0)]
+    assert landed.rejected().count() == 3
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_an_extract_of_any_size_takes_the_first_records(spark, limit):
     rows = [record(pos=pos) for pos in range(1500)] + [record(pos=1500, flight_date=None)]

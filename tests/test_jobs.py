@@ -7,6 +7,7 @@ import pytest
 from flightmart.plans.flights import job as flights_job
 from flightmart.plans.flights import sql as flights_sql
 from flightmart.plans.flights import star as flights_star
+from flightmart.plans.flights.ingest import land_responses
 from flightmart.plans.monthly import job as monthly_job
 from flightmart.plans.monthly import sql as monthly_sql
 from flightmart.plans.monthly import star as monthly_star
@@ -83,7 +84,8 @@ def test_a_flight_stage_is_tried_twice(spark, tiny_dir, warehouse, tmp_path, mon
         write_star(*args)
 
     monkeypatch.setattr(flights_star, "write_star", flaky)
-    run = partial(flights_job.run, read_table(spark, tiny_dir, "flight_responses"), str(tmp_path))
+    land = partial(land_responses, read_table(spark, tiny_dir, "flight_responses"))
+    run = partial(flights_job.run, land, str(tmp_path))
     if failures == 2:
         with pytest.raises(Stopped):
             run(warehouse)

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightmart import files
 from flightmart.plans.flights import sql as flights_sql
 from flightmart.plans.flights.cleaning import read_records
 from flightmart.plans.flights.latest import LatestFlights
 from flightmart.plans.flights.loads import successive_loads
 from flightmart.plans.monthly import sql as monthly_sql
 from flightmart.plans.monthly.revisions import RevisedStatistics
-from flightmart.schemas import MONTHLY_DELAYS, REPORT_KEY
-from flightmart.sources import files
+from flightmart.schemas import REPORT_KEY
 from flightmart.sources.merged import MergedTable
 from flightmart.sources.partitioned import PartitionedTable, no_rows
 from flightmart.sources.tables import read_table
@@ -92,8 +92,7 @@ def test_revisions_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path)
         statistics.start_from(snapshot)
         statistics.revise(revisions.where(F.day("issued_at") == day), batch_id=day)
 
-    merged = statistics.read().select(*MONTHLY_DELAYS.names, "revision_id", "outcome")
-    assert_matches_sql(merged, awkward_dir, monthly_sql.REVISED_ROWS)
+    assert_matches_sql(statistics.read(), awkward_dir, monthly_sql.REVISED_ROWS)
     keyless = revisions.exceptAll(revisions.dropna(subset=list(REPORT_KEY)))
     quarantined = values(spark.read.parquet(f"{tmp_path}/quarantine"), "revision_id")
     assert quarantined and quarantined == values(keyless, "revision_id")

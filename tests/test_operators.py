@@ -50,11 +50,11 @@ def test_salting_spreads_exact_copies_over_the_tasks(spark):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(200_000, numPartitions=64).select(key)
 
-    def largest_task(hot: list[int]) -> int:
+    def largest_task(hot: joins.HotKeys) -> int:
         joined = joins.lookup(rows, rows.distinct(), ["key"], hot=hot)
         return max(values(joined.groupBy(F.spark_partition_id()).count(), "count"))
 
-    assert largest_task([]) > 100_000
+    assert largest_task({}) > 100_000
     assert largest_task(joins.hot_keys(rows, ["key"])) < 50_000
 
 

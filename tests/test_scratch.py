@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from flightmart.execution import concurrently
-from flightmart.sources.scratch import materialize, new_folder, scratch_scope, shared_root
+from flightmart.scratch import materialize, new_folder, scratch_scope, shared_root
 
 
 def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
