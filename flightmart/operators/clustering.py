@@ -37,8 +37,11 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
 
 
 def _best_start(points: DataFrame, columns: Sequence[str], k: int) -> list[Point]:
+    # The block solver, which is the default for dense points, fails on fewer than k distinct ones.
+    trainers = [
+        KMeans(k=k, seed=seed, maxIter=100, tol=SETTLED_DISTANCE, solver="row") for seed in SEEDS
+    ]
     with cached(points.select(array_to_vector(F.array(*columns)).alias("features"))) as vectors:
-        trainers = [KMeans(k=k, seed=seed, maxIter=100, tol=SETTLED_DISTANCE) for seed in SEEDS]
         models = concurrently(points.sparkSession, [partial(t.fit, vectors) for t in trainers])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -36,8 +36,7 @@ def clean(snapshot: DataFrame, renames: Mapping[str, str] | None = None) -> Data
 
 def preview(snapshot: DataFrame) -> DataFrame:
     """The first few cleaned rows in column order, the same on every run, for a look by eye."""
-    rows = complete_rows(snapshot)
-    return with_percentages(rows.orderBy(rows.columns).limit(PREVIEW_ROWS))
+    return clean(snapshot).orderBy(*MONTHLY_DELAYS.names, "city", "state").limit(PREVIEW_ROWS)
 
 
 def read_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

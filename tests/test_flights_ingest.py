@@ -1,5 +1,8 @@
 """Reading and landing feed responses. The broken bodies are made up for the tests."""
 
+import json
+from random import Random
+
 import pytest
 
 from flightmart.plans.flights.ingest import bounded_extract, land_responses
@@ -57,6 +60,27 @@ def test_only_complete_objects_with_a_data_array_are_usable(spark, tmp_path):
     assert values(landed.rejected(), "response_id", "reason") == outcomes[3:]
 
 
+def test_damaged_bodies_are_classified_as_by_pythons_parser(spark):
+    def by_python(text: str) -> tuple[str, int]:
+        try:
+            data = json.loads(text).get("data")
+        except (ValueError, AttributeError):
+            return "malformed", 0
+        if not isinstance(data, list):
+            return "no_data", 0
+        return "ok" if data else "empty", len(data)
+
+    whole = r'{"a": {"b": [-1.5e3, true]}, "data": [{"c": "\u00e9\n"}, null, 20], "z": "\""}'
+    random, bodies = Random(1), [whole[:length] for length in range(len(whole) + 1)]
+    for _ in range(3000):
+        start = random.randrange(len(whole) + 1)
+        inserted = random.choice(["", *'{}[]",:\\/ \n0e.x'])
+        bodies.append(whole[:start] + inserted + whole[start + random.randrange(3) :])
+    audit = audit_responses(responses(spark, *bodies))
+    audited = values(audit, "response_id", "outcome", "records")
+    assert {bodies[n]: tuple(rest) for n, *rest in audited} == {b: by_python(b) for b in bodies}
+
+
 def test_landing_a_date_again_replaces_it_and_no_other(spark, tmp_path):
     land_responses(responses(spark, body([record()]), fetched="2023-10-19T20:00"), str(tmp_path))
     land_responses(responses(spark, body([record(), record()])), str(tmp_path))

@@ -14,7 +14,7 @@ from flightmart.plans.monthly.cleaning import fact_rows, read_fact_rows
 from flightmart.plans.reports.sql import scorecard, totals
 from flightmart.schemas import CAUSE_MINUTES, CAUSES
 from tests.compare import assert_matches_sql, assert_same, duck, values
-from tests.rows import frame, record, records, report, snapshot
+from tests.rows import frame, record, records, report, snapshot, write_table
 
 REPORTS = f"""
 SELECT * FROM ({scorecard("carrier, airport, year, month")})
@@ -142,6 +142,14 @@ def test_airport_clusters_explain_over_half_of_the_spread(spark, sample_dir):
     assert within.to_numpy().sum() <= 0.5 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 4])
+def test_a_few_airports_each_get_their_own_cluster(spark, tmp_path, count):
+    rows = [report(airport=f"A{number}", nas_delay=100.0 * number) for number in range(count)]
+    write_table(tmp_path, "monthly_delays", rows)
+    airports = airport_types.airport_delay_clusters(spark, str(tmp_path))
+    assert values(airports, "cluster") == list(range(count))
+
+
 @pytest.mark.parametrize(
     "xs", [[0.1], [0.1] * 7 + [0.3] * 7 + [0.7], [0.1] * 200 + [0.1000001, 0.1000002, 1e3]]
 )

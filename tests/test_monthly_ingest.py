@@ -2,13 +2,15 @@
 
 import csv
 import datetime as dt
+from contextlib import suppress
 from random import Random
 
 import pytest
 
 from flightmart.plans.monthly.ingest import land_csv, land_downloads
-from flightmart.schemas import MONTHLY_DELAYS, MONTHLY_FILES
-from flightmart.sources.monthly_csv import MISSING_TOKENS
+from flightmart.schemas import MEASURES, MONTHLY_DELAYS, MONTHLY_FILES
+from flightmart.sources.monthly_csv import MISSING_TOKENS, lines_of, parse_lines
+from flightmart.sources.tables import read_table
 from tests.compare import assert_same, values
 from tests.rows import at, csv_text, frame, report, snapshot
 
@@ -44,6 +46,21 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path):
     assert landed.rejected().isEmpty()
 
 
+def test_the_sample_files_read_as_with_pythons_csv_module(spark, sample_dir):
+    def typed(name: str, text: str | None):
+        convert = int if name in ("year", "month") else float if name in MEASURES else str
+        return None if text is None or text in MISSING_TOKENS else convert(text)
+
+    files, expected = read_table(spark, sample_dir, "monthly_files"), []
+    for content in filter(None, values(files, "content")):
+        for row in csv.DictReader(content.split("\n"), restkey="surplus"):
+            if "surplus" not in row:
+                with suppress(ValueError):
+                    expected.append({name: typed(name, row[name]) for name in MONTHLY_DELAYS.names})
+    accepted = parse_lines(lines_of(files)).where("reason IS NULL")
+    assert_same(accepted.select(MONTHLY_DELAYS.names), snapshot(spark, *expected))
+
+
 def test_missing_tokens_and_absent_fields_are_null(spark, tmp_path):
     lines = [f'2023,{token},"{token}"' for token in MISSING_TOKENS]
     content = "\n".join(["year,carrier,arr_flights", *lines, "", "2023"])

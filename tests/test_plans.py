@@ -15,6 +15,7 @@ from flightmart.sources.tables import read_table
 # The shuffles that each single-scan report needs.
 SHUFFLES = {
     "monthly_clean": 0,
+    "monthly_preview": 0,
     "flights_clean": 0,
     "carrier_scorecard": 1,
     "delay_causes": 1,
