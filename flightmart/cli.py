@@ -89,8 +89,8 @@ def _trip(args: Namespace) -> None:
 
 def _list(args: Namespace) -> None:
     """List what the query command can run."""
-    for name, query in QUERIES.items():
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    print("\n".join(f"{name:30}{purpose}" for name, purpose in purposes.items()))
 
 
 def _land_download(args: Namespace, landing_dir: str) -> Landed:

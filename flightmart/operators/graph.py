@@ -116,7 +116,8 @@ def _nodes(links: DataFrame) -> DataFrame:
 
 def _start_at(links: DataFrame, origin: str | None, **labels: Column) -> DataFrame:
     start = {"node": F.lit(origin).cast("string"), **labels, "changed": F.lit(True)}
-    return links.sparkSession.range(1).withColumns(start).drop("id")
+    # Left as a constant, the node would be folded into the join and leave it without a key.
+    return materialize(links.sparkSession.range(1, numPartitions=1).withColumns(start).drop("id"))
 
 
 def _step(labels: Mapping[str, Column], changed: Column, sends: Column) -> _Step:

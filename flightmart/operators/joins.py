@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,14 +73,29 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def origin(rows: DataFrame) -> Column:
+    """A number that tells exact copies apart and, unlike a random one, is the same on a retry.
+
+    It is the row's place in its Parquet file, or else its partition. Before a chain of salted
+    lookups, keep it in a column named ``_origin``.
+    """
+    if "_origin" in rows.columns:
+        return F.col("_origin")
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(place)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return place
+
+
 def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Pieces fall on tasks by chance, so they must be small or several per task to even out.
     pieces = [min(8 * tasks, 2 + count // _PIECE_ROWS) for count in hot.values()]
     key_hash, pieces_of = F.col("_hash"), F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))
     copies = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
-    # The partition tells exact copies apart, and unlike a random salt it is the same on a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), copies)
+    salt = F.pmod(F.xxhash64(origin(rows), *rows.columns), copies)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return (
         rows.withColumn("_hash", key_hash.bitwiseXOR(salt)),

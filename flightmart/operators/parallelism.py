@@ -19,8 +19,8 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def fill_cores(rows: DataFrame, *columns: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. A large one is not shuffled."""
-    return spread(rows, *columns) if _splits(rows) < _cores(rows) else rows
+    """Spread a scan that would leave most cores idle. A large one is not shuffled."""
+    return spread(rows, *columns) if 2 * _splits(rows) < _cores(rows) else rows
 
 
 def _splits(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import HotKeys, hottest, lookup, never_broadcast
+from flightmart.operators.joins import HotKeys, hottest, lookup, never_broadcast, origin
 from flightmart.operators.ranking import number_rows
 
 
@@ -99,13 +99,15 @@ def attach_keys(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each row the key of its member in every dimension that has keys."""
+    if hot:
+        rows = rows.withColumn("_origin", origin(rows))
     for dimension, table in tables.items():
         on = [*scope, *dimension.columns]
         if dimension.large:
             rows = lookup(rows, never_broadcast(table), on, hot=hot)
         elif dimension.key:
             rows = lookup(rows, table, on)
-    return rows
+    return rows.drop("_origin")
 
 
 def resolve_keys(fact: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:

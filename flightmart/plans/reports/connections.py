@@ -7,6 +7,7 @@ from flightmart.functions.dates import MINUTE, epoch_seconds
 from flightmart.functions.flights import MIN_CONNECTION_MINUTES, has_status, is_late
 from flightmart.functions.measures import percent
 from flightmart.functions.text import is_known
+from flightmart.operators.joins import lookup
 from flightmart.operators.timeline import count_before, next_after
 from flightmart.plans.flights.cleaning import read_records
 from flightmart.plans.flights.latest import latest_flights
@@ -105,11 +106,16 @@ def knock_on_delays(records: DataFrame) -> DataFrame:
         ).where(has_status("active", "landed", "diverted"))
     )
     inbound = flights.where(has_status("landed") & F.col("arrives").isNotNull())
+    inbound = inbound.withColumnsRenamed({"arrival_icao": "icao", "arrives": "instant"})
     outbound = flights.where(F.col("departs").isNotNull())
+    outbound = outbound.withColumnsRenamed({"departure_icao": "icao", "departs": "instant"})
+    # Few numbers fly on from where they land, so most flights can be set aside at once.
+    stop = ["flight_icao", "icao"]
+    stops = materialize(inbound.select(stop).distinct().intersect(outbound.select(stop).distinct()))
     turns = next_after(
-        inbound.withColumnsRenamed({"arrival_icao": "icao", "arrives": "instant"}),
-        outbound.withColumnsRenamed({"departure_icao": "icao", "departs": "instant"}),
-        keys=["flight_icao", "icao"],
+        lookup(inbound, stops, stop, "left_semi"),
+        lookup(outbound, stops, stop, "left_semi"),
+        keys=stop,
         time="instant",
         ties=["flight_date", "departure_delay"],
         name="next",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightmart.sources.partitioned import PartitionedTable, write_partitions
+from flightmart.sources.partitioned import PartitionedTable, rebalanced, write_partitions
 from flightmart.sources.tables import read_parquet
 
 SNAPSHOTS, QUARANTINE = "snapshots", "quarantine"
@@ -36,9 +36,10 @@ class Landed:
         return self.quarantine.read(self.run_dates)
 
 
-def with_area(rows: DataFrame) -> DataFrame:
-    """Add each row's ``area``: the quarantine if it has a ``reason``, otherwise the snapshots."""
-    return rows.withColumn("area", F.nvl2("reason", F.lit(QUARANTINE), F.lit(SNAPSHOTS)))
+def sorted_into_areas(rows: DataFrame) -> DataFrame:
+    """The rows ready to be written. Those with a ``reason`` are bound for the quarantine."""
+    placed = rows.withColumn("area", F.nvl2("reason", F.lit(QUARANTINE), F.lit(SNAPSHOTS)))
+    return rebalanced(placed, *PARTITIONING)
 
 
 def area(landing_dir: str, name: str, like: DataFrame) -> PartitionedTable:
@@ -57,7 +58,7 @@ def land(
     snapshots = area(landing_dir, SNAPSHOTS, like=rows.select("run_date", *columns))
     quarantine = area(landing_dir, QUARANTINE, like=rows)
     with snapshots.replacing(run_dates), quarantine.replacing(run_dates):
-        write_partitions(with_area(rows), landing_dir, PARTITIONING)
+        write_partitions(sorted_into_areas(rows), landing_dir, PARTITIONING)
     snapshots.create_missing(run_dates)
     return Landed(snapshots, quarantine, run_dates)
 

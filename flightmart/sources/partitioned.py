@@ -23,17 +23,19 @@ def partition_values(rows: DataFrame, column: str) -> list[str]:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(0).select(nulls).where(F.lit(False))
+
+
+def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows for a write: a small partition into one file, a large one over many tasks."""
+    return rows.hint("rebalance", *columns)
 
 
 def write_partitions(
     rows: DataFrame, path: str, columns: Sequence[str], keep_others: bool = True
 ) -> None:
-    """Overwrite the partitions that ``rows`` fall into.
-
-    Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
+    """Overwrite the partitions that ``rows`` fall into."""
+    writer = rows.write.partitionBy(*columns).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
 
 
@@ -72,12 +74,12 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the whole table hold exactly ``rows``."""
-        write_partitions(rows, self.path, [self.column], keep_others=False)
+        write_partitions(rebalanced(rows, self.column), self.path, [self.column], keep_others=False)
 
     def replace(self, rows: DataFrame, values: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into and those in ``values``, and no others."""
         with self.replacing(values):
-            write_partitions(rows, self.path, [self.column])
+            write_partitions(rebalanced(rows, self.column), self.path, [self.column])
 
     @contextmanager
     def replacing(self, values: Collection[str]) -> Iterator[None]:
@@ -114,7 +116,7 @@ class BatchLog:
         self._table = PartitionedTable(spark, path, with_batch, column)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
+        """Store the rows of one batch as they lie, without a shuffle."""
         append_batch(rows, self._table.path, [self._table.column], batch_id)
 
     def read(self, values: Collection[str] | None = None, before: int | None = None) -> DataFrame:

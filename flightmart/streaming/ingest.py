@@ -12,7 +12,7 @@ from flightmart.plans.flights.ingest import LANDED_COLUMNS, with_run_date
 from flightmart.schemas import FEED
 from flightmart.scratch import new_folder
 from flightmart.sources import feed_json, landing
-from flightmart.sources.partitioned import BatchLog, append_batch, partition_values
+from flightmart.sources.partitioned import BatchLog, append_batch, partition_values, rebalanced
 from flightmart.sources.tables import stream_table
 from flightmart.streaming.batches import for_each_batch
 
@@ -26,7 +26,7 @@ def ingest_responses(responses: DataFrame, state_dir: str, every: str | None = N
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = _clean_or_rejected(fill_cores(batch, "response_id"))
-        append_batch(landing.with_area(rows), landing_dir, landing.PARTITIONING, batch_id)
+        append_batch(landing.sorted_into_areas(rows), landing_dir, landing.PARTITIONING, batch_id)
 
     for_each_batch(responses, append, state_dir, every)
     records = _clean_or_rejected(responses).select("run_date", *LANDED_COLUMNS)
@@ -50,7 +50,7 @@ def pass_new_records(records: DataFrame, state_dir: str, every: str | None = Non
         seen = passed.read(partition_values(batch, "flight_day"), before=batch_id)
         distinct = first_per_group(batch, FEED.names, ["page_id", "pos"])
         unseen = lookup(distinct, never_broadcast(seen.select(FEED.names)), FEED.names, "left_anti")
-        passed.append(unseen, batch_id)
+        passed.append(rebalanced(unseen, "flight_day"), batch_id)
 
     for_each_batch(cleaned, append_unseen, state_dir, every)
     return passed.read().drop("flight_day")

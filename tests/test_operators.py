@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import joins, ranking, runs, timeline
+from flightmart.scratch import materialize
 from tests.compare import assert_same, values
 from tests.rows import frame
 
@@ -46,9 +47,12 @@ def test_salting_changes_no_result(spark, monkeypatch, how):
     assert_same(salted, joins.lookup(rows, table, ["key"], how))
 
 
-def test_salting_spreads_exact_copies_over_the_tasks(spark):
+@pytest.mark.parametrize("in_one_file", [False, True])
+def test_salting_spreads_exact_copies_over_the_tasks(spark, in_one_file):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
-    rows = spark.range(200_000, numPartitions=64).select(key)
+    rows = spark.range(200_000, numPartitions=1 if in_one_file else 64).select(key)
+    if in_one_file:
+        rows = materialize(rows)
 
     def largest_task(hot: joins.HotKeys) -> int:
         joined = joins.lookup(rows, rows.distinct(), ["key"], hot=hot)

@@ -54,6 +54,20 @@ def test_reports_scan_once_and_stay_in_the_jvm(spark, tiny_dir, plan_of, name):
     assert not re.search("Python|SinglePartition|Join", plan)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SHUFFLES])
+def test_no_step_pairs_all_rows_or_runs_python(spark, tiny_dir, plan_of, monkeypatch, name):
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def explain_and_write(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(explain_and_write))
+    plans.append(plan_of(QUERIES[name](spark, tiny_dir)))
+    assert not re.findall("NestedLoop|Cartesian|Python|Pandas", "".join(plans))
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, tiny_dir, plan_of):
     plan = plan_of(QUERIES["airline_daily_status"](spark, tiny_dir))
     [schema] = re.findall("ReadSchema: .*", plan)
