@@ -17,7 +17,7 @@ from flightmart.schemas import FEED
 from flightmart.scratch import new_folder, scratch_scope
 from flightmart.sources.landing import read_snapshot
 from flightmart.sources.tables import overwrite, table_path
-from flightmart.sources.warehouse import Warehouse
+from flightmart.sources.warehouse import Warehouse, rebuilding
 
 _FLIGHT = ("flight_date", "flight_status", "flight_icao")
 _DEPARTURE = ("departure_airport", "departure_icao", "departure_delay", "departure_scheduled")
@@ -65,13 +65,13 @@ def keyed_members(
 def write_star(snapshot: DataFrame, star_dir: str, page: str = "page_id") -> None:
     """Overwrite the six folders. The fact takes its keys from the dimensions as stored."""
     spark, records = snapshot.sparkSession, clean(snapshot)
-    with scratch_scope():
+    with rebuilding(spark, star_dir), scratch_scope():
         write_clean = partial(overwrite, records.select(FEED.names), f"{star_dir}/{CLEAN_TABLE}")
         cleaned, members = concurrently(spark, [write_clean, partial(keyed_members, records, page)])
         writes = [partial(overwrite, d.of(members), f"{star_dir}/{d.table}") for d in DIMENSIONS]
         stored = dict(zip(DIMENSIONS, concurrently(spark, writes)))
-        hot = star.hot_members(members, DIMENSIONS)
-    overwrite(star.attach_keys(cleaned, stored, hot=hot), f"{star_dir}/{FACT_TABLE}")
+        fact = star.attach_keys(cleaned, stored, hot=star.hot_members(members, DIMENSIONS))
+        overwrite(fact, f"{star_dir}/{FACT_TABLE}")
 
 
 def build_star(

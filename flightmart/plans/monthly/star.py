@@ -16,7 +16,7 @@ from flightmart.schemas import MONTHLY_DELAYS
 from flightmart.scratch import new_folder, scratch_scope
 from flightmart.sources.landing import read_snapshot
 from flightmart.sources.tables import overwrite, read_table, table_path
-from flightmart.sources.warehouse import Warehouse
+from flightmart.sources.warehouse import Warehouse, rebuilding
 
 # Table names, column names and their order are the interface that dashboards read.
 DIMENSIONS = (
@@ -65,12 +65,13 @@ def keyed_members(snapshot: DataFrame) -> DataFrame:
 
 def write_star(snapshot: DataFrame, star_dir: str) -> None:
     """Overwrite the six folders. The fact takes its keys from the dimensions as stored."""
-    with scratch_scope():
+    spark = snapshot.sparkSession
+    with rebuilding(spark, star_dir), scratch_scope():
         members = keyed_members(snapshot)
         writes = [partial(overwrite, d.of(members), f"{star_dir}/{d.table}") for d in DIMENSIONS]
-        stored = dict(zip(DIMENSIONS, concurrently(snapshot.sparkSession, writes)))
-    fact = cleaning.with_percentages(star.attach_keys(cleaning.fact_rows(snapshot), stored))
-    overwrite(fact.select(*FACT_COLUMNS), f"{star_dir}/{FACT_TABLE}")
+        stored = dict(zip(DIMENSIONS, concurrently(spark, writes)))
+        fact = cleaning.with_percentages(star.attach_keys(cleaning.fact_rows(snapshot), stored))
+        overwrite(fact.select(*FACT_COLUMNS), f"{star_dir}/{FACT_TABLE}")
 
 
 def build_star(

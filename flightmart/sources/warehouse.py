@@ -2,7 +2,8 @@
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,6 +13,20 @@ from pyspark.sql import functions as F
 from flightmart import files
 from flightmart.execution import concurrently
 
+_STATUS, _UNFINISHED, _COMPLETE = "_STATUS", "unfinished", "complete"
+
+
+@contextmanager
+def rebuilding(spark: SparkSession, star_dir: str) -> Iterator[None]:
+    """Mark a star as unfinished until the block ends without an error.
+
+    A build that stopped halfway leaves new dimensions beside an old fact. Its keys then point to
+    the wrong members, so the warehouse refuses to load it.
+    """
+    files.write_text(spark, f"{star_dir}/{_STATUS}", _UNFINISHED)
+    yield
+    files.write_text(spark, f"{star_dir}/{_STATUS}", _COMPLETE)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -41,6 +56,8 @@ class Warehouse:
         The fact goes last, and only if every dimension loaded. Other tables are left alone, and
         a load that stopped halfway can simply be run again.
         """
+        if files.read_text(self.spark, f"{star_dir}/{_STATUS}") == _UNFINISHED:
+            raise RuntimeError(f"The star in {star_dir} is unfinished. Build it again first.")
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
             {"database": self.database, "location": files.absolute(self.spark, self.location)},

@@ -8,36 +8,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from flightmart import schemas
 from flightmart.functions.dates import HOUR
 from flightmart.functions.flights import flight_day, has_status, identifies_flight
 from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.ranking import first_per_group
 from flightmart.operators.runs import run_starts
 from flightmart.plans.flights.cleaning import clean
-from flightmart.schemas import DATE, DOUBLE, FLIGHT_KEY, INT, POLL_ORDER, STRING, TIMESTAMP
+from flightmart.schemas import FLIGHT_KEY, POLL_ORDER
 from flightmart.scratch import new_folder
-from flightmart.sources.partitioned import BatchLog, PartitionedTable, partition_values
+from flightmart.sources.partitioned import BatchLog, PartitionedTable, no_rows, partition_values
 from flightmart.sources.tables import stream_table
 from flightmart.streaming.batches import for_each_batch
 
 # How long after a flight is first seen in the air a report still confirms its landing.
 CONFIRMATION_HOURS = 24
 
-_FLIGHT = schemas.struct(flight_day=DATE, **dict.fromkeys(FLIGHT_KEY, STRING))
-_HISTORY = schemas.struct(
-    version=INT,
-    flight_status=STRING,
-    previous_status=STRING,
-    valid_from=TIMESTAMP,
-    valid_to=TIMESTAMP,
-)
-_CONFIRMATIONS = schemas.struct(
-    active_at=TIMESTAMP, confirmed_at=TIMESTAMP, confirmed_status=STRING, arrival_delay=DOUBLE
-)
-
 
 def status_history(polls: DataFrame) -> DataFrame:
     """One row per flight and run of equal status, with the time in which it was valid."""
@@ -71,14 +57,14 @@ def confirmations(polls: DataFrame) -> DataFrame:
 def keep_status_history(records: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:
     """Keep the status history of every flight, correcting it when a record comes late."""
     polls = _polls(records, "flight_status")
-    return _keep_per_flight(polls, status_history, _HISTORY, state_dir, every)
+    return _keep_per_flight(polls, status_history, state_dir, every)
 
 
 def keep_confirmations(records: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:
     """Keep the table of flights seen in the air, confirmed as landed or not."""
     polls = _polls(records, "flight_status", "arrival_delay")
     relevant = polls.where(has_status("active", "landed", "diverted"))
-    return _keep_per_flight(relevant, confirmations, _CONFIRMATIONS, state_dir, every)
+    return _keep_per_flight(relevant, confirmations, state_dir, every)
 
 
 def _polls(records: DataFrame, *columns: str) -> DataFrame:
@@ -87,20 +73,19 @@ def _polls(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _keep_per_flight(
-    polls: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-    columns: StructType,
-    state_dir: str,
-    every: str | None,
+    polls: DataFrame, derive: Callable[[DataFrame], DataFrame], state_dir: str, every: str | None
 ) -> DataFrame:
-    spark, schema = polls.sparkSession, schemas.concat(_FLIGHT, columns)
+    def derived(logged: DataFrame) -> DataFrame:
+        return derive(logged.drop("flight_day")).withColumn("flight_day", flight_day())
+
+    spark = polls.sparkSession
     log = BatchLog(spark, f"{state_dir}/polls", polls.schema, "flight_day")
-    table = PartitionedTable(spark, f"{state_dir}/flights", schema, "flight_day")
+    empty = derived(no_rows(spark, polls.schema))
+    table = PartitionedTable.like(empty, f"{state_dir}/flights", "flight_day")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
-        touched = log.read(partition_values(batch, "flight_day")).drop("flight_day")
-        table.replace(derive(touched).withColumn("flight_day", flight_day()))
+        table.replace(derived(log.read(partition_values(batch, "flight_day"))))
 
     for_each_batch(polls, refresh, state_dir, every)
     return table.read().drop("flight_day")

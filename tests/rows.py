@@ -116,4 +116,6 @@ def write_table(data_dir: Path, name: str, rows: Sequence[dict]) -> None:
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")

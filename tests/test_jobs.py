@@ -68,6 +68,8 @@ def test_a_failed_monthly_stage_stops_the_job_until_a_rerun(spark, tiny_dir, war
     land = partial(land_downloads, read_table(spark, tiny_dir, "monthly_files"))
     with stopped_at(monthly_star, "overwrite", when=lambda rows, path: path.endswith("fact_tab")):
         monthly_job.run(land, str(tmp_path), warehouse)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        monthly_star.publish(f"{tmp_path}/star", warehouse)
     assert not spark.catalog.databaseExists(warehouse.database)
     published = monthly_job.monthly_end_to_end(spark, tiny_dir, str(tmp_path))
     assert_matches_sql(published, tiny_dir, monthly_sql.PUBLISHED_FACT)

@@ -1,5 +1,8 @@
 """Streams fed in several batches, out of time order, with a stop and a restart in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flightmart.catalog import QUERIES
@@ -45,6 +48,30 @@ def test_shuffled_and_replayed_batches_give_the_whole_result(spark, tmp_path, mo
     assert_matches_sql(result, str(tmp_path), expected)
 
 
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    write_table(tmp_path, "flight_records", [record()])
+    arguments = (spark, str(tmp_path), f"{tmp_path}/state", "100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(airports.stream_airport_delay_windows, *arguments)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_table(tmp_path, "flight_records", [record(pos=1)])
+            # The first wait can end with a trigger that listed the folder before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "records") == [2, 2, 2]
+
+
+def test_a_stream_fails_on_a_table_that_is_not_there(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="flight_records"):
+        ingest.stream_new_records(spark, str(tmp_path))
+
+
 def test_each_new_record_keeps_the_place_of_one_of_its_copies(spark, data_dir):
     passed = ingest.stream_new_records(spark, data_dir)
     assert_matches_sql(passed.select(FEED.names), data_dir, sql.DISTINCT_RECORDS)
