@@ -70,7 +70,10 @@ def two_places(value: Column) -> Column:
     nearest = F.rint(hundredths)
     is_clear = (F.abs(hundredths - nearest) < 0.499) & (F.abs(value) < 1e9)
     # Adding 0.0 turns -0.0 into 0.0.
-    return F.when(is_clear, nearest / 100 + 0.0).otherwise(F.round(value, 2))
+    rounded = F.when(is_clear, nearest / 100 + 0.0).otherwise(F.round(value, 2))
+    # A repeated expression gets a generated method of its own. Eight inlined ones would make the
+    # stage so long that the JVM interprets it instead of compiling it, at a sixth of the speed.
+    return F.greatest(rounded, rounded)
 
 
 def percent(part: Column, whole: Column | str) -> Column:

@@ -63,22 +63,22 @@ def _aggregate_before(
     aggregate: Callable[[str], Column],
     combine: Callable[[str, str], Column],
 ) -> DataFrame:
-    def running(groups: Sequence[str], order: str) -> Column:
-        window = Window.partitionBy(*groups).orderBy(order)
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def reduced(rows: DataFrame, *groups: str) -> DataFrame:
+        probed = F.bool_or("_probed").alias("_probed")
+        return rows.groupBy(*groups).agg(aggregate(value).alias(value), probed)
+
+    def running(rows: DataFrame, groups: Sequence[str], order: str, name: str) -> DataFrame:
+        before = Window.partitionBy(*groups).orderBy(order)
+        total = aggregate(value).over(before.rowsBetween(Window.unboundedPreceding, -1))
+        return rows.withColumn(name, total).where("_probed").select(*groups, order, name)
 
     second, day = [*keys, "_second"], [*keys, "_day"]
-    seconds = (
-        events.select(*second, value)
-        .unionByName(probes.select(second), allowMissingColumns=True)
-        .groupBy(second)
-        .agg(aggregate(value).alias(value))
-        .withColumn("_day", F.floor(F.col("_second") / DAY))
-    )
-    days = seconds.groupBy(day).agg(aggregate(value).alias(value))
+    marks = probes.select(*second, F.lit(True).alias("_probed"))
+    timeline = events.select(*second, value).unionByName(marks, allowMissingColumns=True)
+    seconds = reduced(timeline, *second).withColumn("_day", F.floor(F.col("_second") / DAY))
     answers = lookup(
-        seconds.withColumn("_same_day", running(day, "_second")),
-        days.select(*day, running(keys, "_day").alias("_other_days")),
+        running(seconds, day, "_second", "_same_day"),
+        running(reduced(seconds, *day), keys, "_day", "_other_days"),
         day,
     ).select(*second, combine("_same_day", "_other_days").alias(value))
     return lookup(probes, answers, second).drop("_second")

@@ -1,21 +1,32 @@
 """Cleaning a monthly snapshot: complete rows, parsed airport labels and delay percentages."""
 
+import math
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.measures import PERCENTAGE_COUNTS, percentage, two_places
 from flightmart.functions.text import label_parts
-from flightmart.schemas import MONTHLY_DELAYS
+from flightmart.schemas import MEASURES, MONTHLY_DELAYS
 from flightmart.sources.tables import read_table
 
 PREVIEW_ROWS = 20
 
 
+def is_complete() -> Column:
+    """True for a monthly row without a null or NaN, and otherwise false or null."""
+    labelled = [F.col(name).isNotNull() for name in MONTHLY_DELAYS.names if name not in MEASURES]
+    # One test covers all measures, since a sum is null or NaN as soon as one of its terms is.
+    measured = sum(map(F.abs, MEASURES)) <= math.inf
+    return reduce(and_, labelled, measured)
+
+
 def complete_rows(snapshot: DataFrame) -> DataFrame:
     """The rows without a null or NaN, with the label split into city, state and airport name."""
-    return snapshot.dropna(subset=MONTHLY_DELAYS.names).withColumns(label_parts("airport_name"))
+    return snapshot.where(is_complete()).withColumns(label_parts("airport_name"))
 
 
 def fact_rows(snapshot: DataFrame) -> DataFrame:
@@ -25,8 +36,7 @@ def fact_rows(snapshot: DataFrame) -> DataFrame:
 
 def with_percentages(rows: DataFrame) -> DataFrame:
     """Add the eight percentages, rounded half up to two places; null where no flight arrived."""
-    exact = rows.withColumns({name: percentage(name) for name in PERCENTAGE_COUNTS})
-    return exact.withColumns({name: two_places(F.col(name)) for name in PERCENTAGE_COUNTS})
+    return rows.withColumns({name: two_places(percentage(name)) for name in PERCENTAGE_COUNTS})
 
 
 def clean(snapshot: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.functions.measures import any_of, is_missing, nan_as_null, total_of
+from flightmart.functions.measures import nan_as_null, total_of
 from flightmart.functions.text import label_parts
+from flightmart.plans.monthly.cleaning import is_complete
 from flightmart.schemas import CAUSE_MINUTES, MEASURES, MONTHLY_DELAYS, REPORT_KEY
 from flightmart.scratch import new_folder
 from flightmart.sources.tables import overwrite, read_table
@@ -59,12 +60,8 @@ def reconcile(snapshot: DataFrame, output_dir: str) -> DataFrame:
     go to ``quarantine/`` with that ``reason``.
     """
     reason = F.col("reason")
-    rows = snapshot.withColumn(
-        "reason",
-        F.when(any_of(map(is_missing, MONTHLY_DELAYS)), "incomplete").when(
-            _names_no_airport(), "unparsed"
-        ),
-    )
+    unparsed = F.when(_names_no_airport(), "unparsed")
+    rows = snapshot.withColumn("reason", F.when(is_complete(), unparsed).otherwise("incomplete"))
     overwrite(rows.where(reason.isNotNull()), f"{output_dir}/quarantine")
     flights = F.nanvl("arr_flights", F.lit(0.0))
     return rows.groupBy("year", "carrier").agg(

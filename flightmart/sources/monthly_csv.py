@@ -79,7 +79,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(F.size("fields") > F.col("layout.width"), "too_many_fields")
     for field in MONTHLY_DELAYS:
         if field.dataType in _NUMBER_FORMS:
-            unread = F.col(field.name).isNull() & ~_is_missing(F.col(f"{field.name}_text"))
+            unread = F.col(field.name).isNull() & F.col(f"{field.name}_text").isNotNull()
             reason = reason.when(unread, f"bad_number:{field.name}")
     return (
         lines.withColumn("fields", evaluated_once(_fields(F.col("line"))))
@@ -99,20 +99,18 @@ def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), _unquoted)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), _value)
 
 
-def _unquoted(field: Column) -> Column:
+def _value(field: Column) -> Column:
+    """A field without its quotes, or null if it spells a missing value."""
+    quoted_or_not = [form for token in MISSING_TOKENS for form in (token, f'"{token}"')]
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
-def _is_missing(text: Column) -> Column:
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return F.when(field.isin(quoted_or_not), None).when(field.like('"%"'), inner).otherwise(field)
 
 
 def _typed(field: StructField) -> Column:
     text = F.col(f"{field.name}_text")
-    if field.dataType in _NUMBER_FORMS:
-        return F.when(text.rlike(_NUMBER_FORMS[field.dataType]), text.try_cast(field.dataType))
-    return F.when(~_is_missing(text), text)
+    if field.dataType not in _NUMBER_FORMS:
+        return text
+    return F.when(text.rlike(_NUMBER_FORMS[field.dataType]), text.try_cast(field.dataType))
