@@ -23,6 +23,7 @@ from flightmart.plans.reports import (
     connections,
     dashboard,
     flight_numbers,
+    integrity,
     live,
     operations,
     routes,
@@ -45,6 +46,7 @@ _QUERIES = (
     monthly_job.monthly_end_to_end,
     revisions.monthly_revision_merge,
     changes.monthly_snapshot_changes,
+    changes.revision_impact,
     monthly_quality.monthly_quality_report,
     monthly_quality.monthly_reconciliation,
     carriers.carrier_name_history,
@@ -63,6 +65,7 @@ _QUERIES = (
     flights_quality.response_audit,
     flights_quality.airport_name_variants,
     flights_quality.run_date_check,
+    integrity.star_integrity,
     scorecards.carrier_scorecard,
     scorecards.location_scorecard,
     scorecards.travel_months,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.measures import any_of
 from flightmart.operators.joins import lookup
-from flightmart.scratch import materialize
+from flightmart.scratch import materialize, one_row
 
 # Steps chained into one query before the state is stored. They share one shuffle of the links.
 STEPS_PER_PASS = 8
@@ -115,9 +115,7 @@ def _nodes(links: DataFrame) -> DataFrame:
 
 
 def _start_at(links: DataFrame, origin: str | None, **labels: Column) -> DataFrame:
-    start = {"node": F.lit(origin).cast("string"), **labels, "changed": F.lit(True)}
-    # Left as a constant, the node would be folded into the join and leave it without a key.
-    return materialize(links.sparkSession.range(1, numPartitions=1).withColumns(start).drop("id"))
+    return one_row(links.sparkSession, node=F.lit(origin).cast("string"), changed=True, **labels)
 
 
 def _step(labels: Mapping[str, Column], changed: Column, sends: Column) -> _Step:

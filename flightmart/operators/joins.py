@@ -11,8 +11,9 @@ HOT_KEY_ROWS = 50_000
 # At most this many keys are salted. Any other holds under a thousandth of the rows, and adaptive
 # execution splits it if that is still too much for one task.
 SALTED_KEYS = 1000
-# A hot key is cut into pieces of at least about this size. Each costs one copy of its table row.
-_PIECE_ROWS = 1000
+# Hot keys are cut into pieces that fall on tasks by chance, so it takes several per task to even
+# out. A piece costs one copy of a table row, so the tasks bound those copies, not the data.
+_PIECES_PER_TASK, _MIN_PIECE_ROWS = 8, 1000
 
 # The number of rows of each hot key, by the key's hash.
 HotKeys = Mapping[int, int]
@@ -91,8 +92,8 @@ def origin(rows: DataFrame) -> Column:
 
 def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Pieces fall on tasks by chance, so they must be small or several per task to even out.
-    pieces = [min(8 * tasks, 2 + count // _PIECE_ROWS) for count in hot.values()]
+    piece_rows = max(_MIN_PIECE_ROWS, sum(hot.values()) // (_PIECES_PER_TASK * tasks))
+    pieces = [2 + count // piece_rows for count in hot.values()]
     key_hash, pieces_of = F.col("_hash"), F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))
     copies = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
     salt = F.pmod(F.xxhash64(origin(rows), *rows.columns), copies)

@@ -1,11 +1,16 @@
-"""What each download of the monthly statistics changed."""
+"""What each download of the monthly statistics changed, and what the revisions did."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.functions.measures import percent, sums
+from flightmart.plans.monthly.cleaning import fact_rows
 from flightmart.plans.monthly.ingest import monthly_ingest
+from flightmart.plans.monthly.revisions import newest_revisions
 from flightmart.schemas import MONTHLY_DELAYS, REPORT_KEY
+from flightmart.scratch import materialize
 from flightmart.sources.partitioned import partition_values
+from flightmart.sources.tables import read_table
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
@@ -48,8 +53,48 @@ def _sides(run_dates: list[str]) -> Column:
     )
 
 
+def compare_with_revised(snapshot: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Flights and on-time rate before and after the revisions, per revised carrier and year.
+
+    A revision that is itself no fact row takes its report out of the figures.
+    """
+
+    def counts(rows: DataFrame, side: str) -> DataFrame:
+        flights, ontime = F.col("arr_flights"), F.col("arr_flights") - F.col("arr_del15")
+        both = [flights.alias(f"{side}_flights"), ontime.alias(f"{side}_ontime")]
+        return fact_rows(rows).select(*REPORT_KEY, *both)
+
+    def after(count: str) -> Column:
+        return F.sum(F.nvl2("revised", f"new_{count}", f"old_{count}"))
+
+    newest = materialize(newest_revisions(revisions))
+    marks = newest.select(*REPORT_KEY, F.lit(1).alias("revised"))
+    return (
+        counts(snapshot, "old")
+        .unionByName(counts(newest, "new"), allowMissingColumns=True)
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy(*REPORT_KEY)
+        .agg(*sums("old_flights", "old_ontime", "new_flights", "new_ontime", "revised"))
+        .groupBy("carrier", "year")
+        .agg(
+            F.count("revised").alias("revised_reports"),
+            F.zeroifnull(F.sum("old_flights")).alias("old_flights"),
+            F.zeroifnull(after("flights")).alias("new_flights"),
+            percent(F.sum("old_ontime"), F.sum("old_flights")).alias("old_ontime_per"),
+            percent(after("ontime"), after("flights")).alias("new_ontime_per"),
+        )
+        .where(F.col("revised_reports") > 0)
+    )
+
+
 def monthly_snapshot_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the downloads and list the reports that each one added, removed or restated."""
     return snapshot_changes(monthly_ingest(spark, data_dir, output_dir))
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the revisions moved each carrier's yearly flights and on-time rate."""
+    snapshot = read_table(spark, data_dir, "monthly_delays")
+    return compare_with_revised(snapshot, read_table(spark, data_dir, "monthly_revisions"))

@@ -163,6 +163,19 @@ SELECT {_COLUMNS}, revision_id, 'replaced' FROM winners SEMI JOIN monthly_delays
 UNION ALL
 SELECT {_COLUMNS}, revision_id, 'inserted' FROM winners ANTI JOIN monthly_delays USING ({_KEY})"""
 
+_YEARLY = """SELECT carrier, year, sum(arr_flights) AS flights,
+    sum(arr_flights - arr_del15) * 100 / nullif(sum(arr_flights), 0) AS ontime_per"""
+
+REVISION_IMPACT = f"""
+WITH merged AS ({REVISED_ROWS}),
+revised AS (SELECT carrier, year, count(revision_id) AS revised_reports FROM merged GROUP BY ALL),
+o AS ({_YEARLY} FROM {fact_rows_of("monthly_delays")} GROUP BY ALL),
+n AS ({_YEARLY} FROM {fact_rows_of("merged")} GROUP BY ALL)
+SELECT revised.*, coalesce(o.flights, 0) AS old_flights, coalesce(n.flights, 0) AS new_flights,
+       o.ontime_per AS old_ontime_per, n.ontime_per AS new_ontime_per
+FROM revised LEFT JOIN o USING (carrier, year) LEFT JOIN n USING (carrier, year)
+WHERE revised_reports > 0"""
+
 _FAILURES = {
     **{f"missing_{name}": f"count(*) - count({name})" for name in MONTHLY_DELAYS.names},
     "bad_month": "count(*) FILTER (month < 1 OR month > 12)",

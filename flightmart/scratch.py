@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.files import OwnFolder
 
@@ -56,3 +57,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{new_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A stored row to join with. Plain constants would be folded in and leave the join no key."""
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    return materialize(spark.range(1, numPartitions=1).select(columns))

@@ -23,6 +23,7 @@ SQL = {
     "monthly_end_to_end": monthly_sql.PUBLISHED_FACT,
     "monthly_revision_merge": monthly_sql.REVISED_ROWS,
     "monthly_snapshot_changes": monthly_sql.SNAPSHOT_CHANGES,
+    "revision_impact": monthly_sql.REVISION_IMPACT,
     "monthly_quality_report": monthly_sql.RULE_FAILURES,
     "monthly_reconciliation": monthly_sql.ROW_ACCOUNTS,
     "carrier_name_history": monthly_sql.NAME_HISTORY,
