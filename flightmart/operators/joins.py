@@ -75,19 +75,20 @@ def never_broadcast(table: DataFrame) -> DataFrame:
 
 
 def origin(rows: DataFrame) -> Column:
-    """A number that tells exact copies apart and, unlike a random one, is the same on a retry.
+    """A number that scatters the rows of a key and, unlike a random one, is the same on a retry.
 
-    It is the row's place in its Parquet file, or else its partition. Before a chain of salted
-    lookups, keep it in a column named ``_origin``.
+    It comes from the row's partition and its place in its Parquet file, which also tells exact
+    copies apart. Before a chain of salted lookups, keep it in a column named ``_origin``.
     """
     if "_origin" in rows.columns:
         return F.col("_origin")
     try:
-        place = rows.metadataColumn("_metadata")["row_index"]
-        rows.select(place)
+        marks = [rows.metadataColumn("_metadata")["row_index"]]
+        rows.select(marks)
     except AnalysisException:
-        return F.spark_partition_id()
-    return place
+        # The rows do not come straight from Parquet, so their values have to do.
+        marks = rows.columns
+    return F.xxhash64(F.spark_partition_id(), *marks)
 
 
 def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +97,7 @@ def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame,
     pieces = [2 + count // piece_rows for count in hot.values()]
     key_hash, pieces_of = F.col("_hash"), F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))
     copies = F.when(key_hash.isin(*hot), pieces_of[key_hash]).otherwise(1)
-    salt = F.pmod(F.xxhash64(origin(rows), *rows.columns), copies)
+    salt = F.pmod(origin(rows), copies)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return (
         rows.withColumn("_hash", key_hash.bitwiseXOR(salt)),
