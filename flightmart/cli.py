@@ -76,8 +76,8 @@ def _query(args: Namespace) -> None:
     """Run a job, report or stream over the tables of a data folder."""
     query = QUERIES[args.name]
     options = {name: getattr(args, name) for name in ("output_dir", "every") if getattr(args, name)}
-    for name in options.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{args.name} does not take --{name.replace('_', '-')}")
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
     _deliver(query(build_session(), args.data, **options), args)
 
 

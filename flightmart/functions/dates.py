@@ -31,6 +31,12 @@ def run_date_of(instant: Column | str, zone: str = RUN_ZONE) -> Column:
     return F.date_from_unix_date(F.floor(local_seconds / DAY).cast("int"))
 
 
+def start_of(run_date: Column) -> Column:
+    """The instant at which a run date begins."""
+    local_seconds = F.unix_date(run_date).cast("long") * DAY
+    return F.to_utc_timestamp(F.timestamp_seconds(local_seconds), RUN_ZONE)
+
+
 def exact_date(text: Column | str) -> Column:
     """The date of a text that is a valid ``yyyy-MM-dd`` and nothing else, otherwise null."""
     return F.when(F.rlike(text, F.lit(_DATE + r"\z")), F.try_to_date(text))

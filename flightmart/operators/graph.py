@@ -33,7 +33,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
 
     This iterates ``score = 1 + damping * received`` and scales the result, which equals letting
     nodes without links pass their score to all. If no score moved by more than some amount, none
-    is further than that fraction from its limit. Scaling can a little more than double the error.
+    is further than that fraction from its limit. Scaling at worst about doubles that error.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (F.col("weight") / F.col("total")).alias("share")

@@ -2,12 +2,11 @@
 
 import datetime as dt
 import math
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import RUN_ZONE
+from flightmart.functions.dates import start_of
 from flightmart.plans.flights.ingest import with_run_date
 from flightmart.sources.partitioned import partition_values
 
@@ -17,9 +16,7 @@ BACKLOG_LOADS = 3
 
 def fetched_between(records: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """The records of the run dates ``first`` to ``last``, by a filter that reaches the scan."""
-    midnight = dt.time(tzinfo=ZoneInfo(RUN_ZONE))
-    start = dt.datetime.combine(first, midnight)
-    end = dt.datetime.combine(last + dt.timedelta(days=1), midnight)
+    start, end = start_of(F.lit(first)), start_of(F.date_add(F.lit(last), 1))
     return records.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
 
 

@@ -19,7 +19,7 @@ from flightmart.sources.partitioned import PartitionedTable, no_rows
 from flightmart.sources.tables import read_table
 from tests.compare import assert_matches_sql, values
 from tests.failures import stopped_at
-from tests.rows import frame
+from tests.rows import at, frame, record, records
 
 
 class Totals:
@@ -74,6 +74,20 @@ def test_a_partition_lost_while_it_was_being_replaced_comes_back(spark, totals):
     assert totals.read() == {1: 11, 2: 22}
 
 
+def test_loads_are_cut_exactly_at_midnight_also_when_the_clocks_change(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    days = [
+        ["1969-12-31T12:00"],
+        ["2023-11-05T05:59:59.999999"],
+        ["2023-11-05T06:00", "2023-11-06T06:59:59.999999"],
+        ["2023-11-06T07:00"],
+        ["9999-12-31T23:59"],
+    ]
+    rows = [record(pos=n, fetched_at=at(text)) for n, day in enumerate(days) for text in day]
+    loads = successive_loads(records(spark, *rows), count=len(days))
+    assert [values(load, "pos") for load in loads] == [[0], [1], [2, 2], [3], [4]]
+
+
 def test_polls_may_be_merged_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     first, second, third = successive_loads(read_records(spark, awkward_dir))
     table = LatestFlights(spark, str(tmp_path))
