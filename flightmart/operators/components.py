@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import lookup
-from flightmart.scratch import materialize
+from flightmart.scratch import Succession
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     high, low = F.greatest("source", "target"), F.least("source", "target")
     edges = links.select(high.alias("high"), low.alias("low")).where("high != low")
-    edges = materialize(edges.distinct())
+    passes = Succession(links.sparkSession)
+    edges = passes.advance(edges.distinct)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = passes.advance(_small_star(_large_star(edges)).distinct)
     nodes = F.explode(F.array("high", "low"))
     return edges.select(nodes.alias("node"), F.col("low").alias("component")).distinct()
 

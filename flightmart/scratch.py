@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,10 +25,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A fresh shared folder. It lasts as long as the enclosing scope, or else the application."""
-    folder = OwnFolder(spark, shared_root(spark))
-    if (folders := _scope.get()) is not None:
-        folders.append(folder)
-    return folder.path
+    return _scoped_folder(spark).path
 
 
 @contextmanager
@@ -54,12 +51,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     This computes them once, cuts their lineage and tells the planner their real size, so a
     later join broadcasts them only if they are in fact small.
     """
-    path = f"{new_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scoped_folder(rows.sparkSession))
+
+
+class Succession:
+    """The states of a loop, of which only the latest takes up scratch space."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: OwnFolder | None = None
+
+    def advance(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store the next state, then remove the one before and whatever ``build`` stored."""
+        folder = _scoped_folder(self._spark)
+        with scratch_scope():
+            state = _store(build(), folder)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return state
 
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A stored row to join with. Plain constants would be folded in and leave the join no key."""
     columns = [F.lit(value).alias(name) for name, value in values.items()]
     return materialize(spark.range(1, numPartitions=1).select(columns))
+
+
+def _scoped_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, shared_root(spark))
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
