@@ -86,14 +86,14 @@ class FuzzyLexicon:
                     yield from ((later + " ", edits + 1) for later in swapped)
 
     def _state(self, reached: list[tuple[str, int]]) -> _State:
-        """The state of these nodes and of those that letters left out of the word lead to."""
+        """The state of these nodes, with those beyond a left-out letter or a stem's mark."""
         edits_at: dict[str, int] = {}
         while reached:
             node, edits = reached.pop()
             if edits <= self._allowance[node.rstrip()] and edits < edits_at.get(node, edits + 1):
                 edits_at[node] = edits
-                if node != _ROOT:
-                    reached += [(child, edits + 1) for child in self._children.get(node, ())]
+                children = self._children.get(node, ()) if node != _ROOT else ()
+                reached += [(child, edits + (child[-1] != STEM_MARK)) for child in children]
         key = frozenset(edits_at.items())
         if key not in self._states:
             ends = [(edits, node) for node, edits in edits_at.items() if node in self._terms]
