@@ -95,7 +95,7 @@ def fit_quality(
         slopes = model.gradients(features, errors / weight[rows].sum())
         return [slope + 2e-4 * values for slope, values in zip(slopes, parameters)]
 
-    descend(parameters, gradients, len(sparse), steps=150 + len(sparse) // 25, rate=0.03)
+    descend(parameters, gradients, len(sparse), steps=400 + len(sparse) // 25, rate=0.03)
     return model
 
 
