@@ -15,10 +15,11 @@ class Pattern(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_MAILBOX = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
 _LABEL = r"[\p{L}\p{N}-]{1,63}"
 
 PATTERNS = (
-    Pattern("email", rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}+"),
+    Pattern("email", rf"{_MAILBOX}@(?:{_LABEL}\.){{1,8}}\p{{L}}+"),
     Pattern(
         "secret",
         r"(?=[A-Za-z_+/.-]{0,40}\d|[\w+/-]{20})[\w+/.-]{7,}[\w+/]",

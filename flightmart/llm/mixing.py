@@ -86,7 +86,7 @@ def plan_mixture(
     volume: float = 1.0,
     max_rate: float = MAX_RATE,
 ) -> DataFrame:
-    """Add ``n_tokens`` (words), the ``posterior``, its likeliest ``domain``, ``rate`` and ``copies``.
+    """Add ``n_tokens`` (words), ``posterior``, its likeliest ``domain``, ``rate`` and ``copies``.
 
     The mixture has ``volume`` times the tokens of the corpus. Domains without a target keep their
     present share, and the others divide the rest by their weights. Rates lie from 0 to

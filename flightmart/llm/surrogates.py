@@ -151,11 +151,11 @@ def _number(place: Column, below: Column | int) -> Column:
 def _redraw(text: Column, classes: Sequence[tuple[str, str]]) -> Column:
     """Replace every character by one of its class. Those of no class stay."""
 
+    def pick(pool: str, place: Column) -> Column:
+        return F.substring(F.lit(pool), _number(place, len(pool)) + 1, 1)
+
     def replace(character: Column, place: Column) -> Column:
-        drawn = [
-            F.when(character.rlike(pattern), F.substring(F.lit(pool), _number(place, len(pool)) + 1, 1))
-            for pattern, pool in classes
-        ]
+        drawn = [F.when(character.rlike(pattern), pick(pool, place)) for pattern, pool in classes]
         return F.coalesce(*drawn, character)
 
     return F.array_join(F.transform(F.split(text, ""), replace), "")
