@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.corpus import read_documents
+from flightmart.llm.corpus import read_documents, unused_name
 from flightmart.llm.entities import canonical, has_mentions, mention_pattern, parsed
 from flightmart.llm.surrogates import assign_surrogates, written_like
 from flightmart.operators.joins import hot_keys, lookup
@@ -40,9 +40,11 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     through scratch space, and what is derived from the key shows in query plans: protect both.
     """
     docs = docs.drop("spans").withColumn("text", F.col("text").cast("string"))
-    text = F.col("text")
+    text, flag = F.col("text"), unused_name(docs, "_has_mentions")
+    flagged = docs.withColumn(flag, evaluated_once(has_mentions(text)))
     cut = materialize(
-        docs.where(has_mentions(text))
+        flagged.where(flag)
+        .drop(flag)
         .select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
         .withColumn("pattern", evaluated_once(mention_pattern(text)))
         .select(
@@ -60,7 +62,7 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
         .select("row.*", "spans")
     )
     no_spans = F.array().cast(changed.schema["spans"].dataType)
-    return docs.where(~has_mentions(text)).withColumn("spans", no_spans).union(changed)
+    return flagged.where(~F.col(flag)).drop(flag).withColumn("spans", no_spans).union(changed)
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
