@@ -1,6 +1,7 @@
 """The catalog tables that dashboards read."""
 
 import hashlib
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightmart import files
 from flightmart.execution import concurrently
@@ -30,7 +32,11 @@ def rebuilding(spark: SparkSession, star_dir: str) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A catalog database whose tables keep their files under ``location``."""
+    """A catalog database whose tables keep their files under ``location``.
+
+    Each table has two folders that take turns. A load fills the one that is not live, and the
+    catalog is pointed there only afterwards, so readers see the old rows or the new, never a part.
+    """
 
     spark: SparkSession
     database: str
@@ -50,11 +56,15 @@ class Warehouse:
         """A published table."""
         return self.spark.table(f"{self.database}.{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether the catalog has the table."""
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
     def load_star(self, star_dir: str, dimensions: Sequence[str], fact: str) -> None:
         """Replace a star's tables from its folders, creating those that are missing.
 
-        The fact goes last, and only if every dimension loaded. Other tables are left alone, and
-        a load that stopped halfway can simply be run again.
+        No table changes until all are copied. Then the dimensions switch, and the fact last.
+        Other tables are left alone, and a load that stopped halfway can simply be run again.
         """
         if files.read_text(self.spark, f"{star_dir}/{_STATUS}") == _UNFINISHED:
             raise RuntimeError(f"The star in {star_dir} is unfinished. Build it again first.")
@@ -62,18 +72,38 @@ class Warehouse:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
             {"database": self.database, "location": files.absolute(self.spark, self.location)},
         )
-        concurrently(self.spark, [partial(self._load, star_dir, name) for name in dimensions])
-        self._load(star_dir, fact)
+        names = [*dimensions, fact]
+        copies = concurrently(self.spark, [partial(self._load, star_dir, name) for name in names])
+        for name, (path, schema) in zip(names, copies):
+            self._switch(name, path, schema)
 
     def describe(self, names: Sequence[str]) -> DataFrame:
         """``table_name``, ``row_count`` and ``column_count`` of each of the tables."""
         return reduce(DataFrame.unionByName, map(self._describe, names))
 
-    def _load(self, star_dir: str, name: str) -> None:
+    def _load(self, star_dir: str, name: str) -> tuple[str, StructType]:
+        """Copy a table of the star to the folder that is not live."""
         stored = self.spark.read.parquet(f"{star_dir}/{name}", pathGlobFilter="*.parquet")
-        # Unlike a managed table, one with a path can be created over the files of a stopped load.
-        path = files.absolute(self.spark, f"{self.location}/{name}")
-        stored.write.saveAsTable(f"{self.database}.{name}", "parquet", "overwrite", path=path)
+        turn = "b" if self._live_folder(name).endswith("/a") else "a"
+        path = files.absolute(self.spark, f"{self.location}/{name}_copies/{turn}")
+        stored.write.mode("overwrite").parquet(path)
+        return path, stored.schema
+
+    def _live_folder(self, name: str) -> str:
+        if not self.has(name):
+            return ""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.database}.{name} AS JSON").first()[0]
+        return json.loads(details)["location"]
+
+    def _switch(self, name: str, path: str, schema: StructType) -> None:
+        table = f"{self.database}.{name}"
+        if self.has(name) and self.table(name).schema == schema:
+            literal = re.sub(r"['\\]", r"\\\g<0>", path)
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{literal}'")
+        else:
+            # Other columns need a new catalog entry. Dropping an external table keeps its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, path, "parquet", schema)
 
     def _describe(self, name: str) -> DataFrame:
         table = self.table(name)

@@ -51,6 +51,24 @@ def test_the_fact_is_not_loaded_unless_every_dimension_is(spark, warehouse, tmp_
     assert sizes(warehouse, "a", "b", "fact") == {"a": 1, "b": 2, "fact": 3}
 
 
+def test_a_load_that_fails_midway_leaves_every_table_as_it_was(spark, warehouse, tmp_path):
+    for size in (1, 2):
+        warehouse.load_star(store(spark, tmp_path / str(size), a=size, fact=size), ["a"], "fact")
+    broken = store(spark, tmp_path / "broken", a=3, fact=3)
+    # The damaged file is made up for the test.
+    (tmp_path / "broken" / "fact" / "part-99999.parquet").write_text("not Parquet at all")
+    with pytest.raises(Exception, match="part-99999"):
+        warehouse.load_star(broken, ["a"], "fact")
+    assert sizes(warehouse, "a", "fact") == {"a": 2, "fact": 2}
+
+
+def test_a_load_may_bring_other_columns(spark, warehouse, tmp_path):
+    warehouse.load_star(store(spark, tmp_path / "old", fact=3), [], "fact")
+    spark.range(2).toDF("renamed").write.parquet(f"{tmp_path}/new/fact")
+    warehouse.load_star(f"{tmp_path}/new", [], "fact")
+    assert values(warehouse.table("fact"), "renamed") == [0, 1]
+
+
 def test_a_load_works_over_files_that_the_catalog_does_not_know(spark, warehouse, tmp_path):
     folder = store(spark, tmp_path / "star", fact=3)
     warehouse.load_star(folder, [], "fact")
