@@ -75,7 +75,8 @@ def _flights_run(args: Namespace) -> None:
 def _query(args: Namespace) -> None:
     """Run a job, report or stream over the tables of a data folder."""
     query = QUERIES[args.name]
-    options = {name: getattr(args, name) for name in ("output_dir", "every") if getattr(args, name)}
+    given = {name: getattr(args, name) for name in ("output_dir", "every", "between", "until")}
+    options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
     _deliver(query(build_session(), args.data, **options), args)
@@ -94,12 +95,13 @@ def _list(args: Namespace) -> None:
 
 
 def _land_download(args: Namespace, landing_dir: str) -> Landed:
-    return monthly_ingest.land_csv(build_session(), args.csv, args.run_date, landing_dir)
+    strict = not args.allow_missing_columns
+    return monthly_ingest.land_csv(build_session(), args.csv, args.run_date, landing_dir, strict)
 
 
 def _land_responses(args: Namespace, landing_dir: str) -> Landed:
     responses = read_responses(build_session(), args.json)
-    return flights_ingest.land_responses(responses, landing_dir, args.limit)
+    return flights_ingest.land_responses(responses, landing_dir, args.limit, args.run_date)
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -114,16 +116,19 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 _WAREHOUSE = ("--database", "--warehouse")
+_DOWNLOAD = ("--csv", "--run-date", "--allow-missing-columns")
+_RESPONSES = ("--json", "--run-date", "--limit")
+_QUERY_OPTIONS = ("--output-dir", "--every", "--between", "--until")
 _COMMANDS = {
-    "monthly-land": (_monthly_land, "--csv", "--run-date", "--landing"),
+    "monthly-land": (_monthly_land, *_DOWNLOAD, "--landing"),
     "monthly-star": (_monthly_star, "--snapshots", "--run-date", "--star", "--preview"),
     "monthly-publish": (_monthly_publish, "--star", *_WAREHOUSE),
-    "monthly-run": (_monthly_run, "--csv", "--run-date", "--lake", *_WAREHOUSE),
-    "flights-land": (_flights_land, "--json", "--limit", "--landing"),
+    "monthly-run": (_monthly_run, *_DOWNLOAD, "--lake", *_WAREHOUSE),
+    "flights-land": (_flights_land, *_RESPONSES, "--landing"),
     "flights-star": (_flights_star, "--snapshots", "--run-date", "--star"),
     "flights-publish": (_flights_publish, "--star", *_WAREHOUSE),
-    "flights-run": (_flights_run, "--json", "--limit", "--lake", *_WAREHOUSE),
-    "query": (_query, "name", "--data", "--save", "--output-dir", "--every"),
+    "flights-run": (_flights_run, *_RESPONSES, "--lake", *_WAREHOUSE),
+    "query": (_query, "name", "--data", "--save", *_QUERY_OPTIONS),
     "trip": (_trip, "origin", "destination", "--data", "--save"),
     "list": (_list,),
 }
@@ -151,6 +156,17 @@ def _arguments() -> dict[str, dict]:
             "default": today(),
             "help": f"YYYY-MM-DD; today in {RUN_ZONE} by default",
         },
+        "--allow-missing-columns": {
+            "action": "store_true",
+            "help": "land a column that a file lacks as nulls, instead of refusing the download",
+        },
+        "--between": {
+            "type": dt.date.fromisoformat,
+            "nargs": 2,
+            "metavar": ("FIRST", "LAST"),
+            "help": "the run dates that a backfill rebuilds; by default those that need it",
+        },
+        "--until": {"type": dt.date.fromisoformat, "help": "the last scheduled run to serve"},
         "--limit": {"type": int, "help": "land only the first so many records of each run date"},
         "--preview": {"action": "store_true", "help": "show some cleaned rows first"},
         "--save": {"help": "a new folder for the result; without it the first rows are shown"},

@@ -1,6 +1,10 @@
 """Landing saved feed responses as flat, dated snapshots."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.functions.dates import run_date_of
 from flightmart.functions.measures import nan_as_null
@@ -24,13 +28,29 @@ def with_run_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", run_date_of("fetched_at"))
 
 
-def land_responses(responses: DataFrame, landing_dir: str, limit: int | None = None) -> Landed:
-    """Land the responses. They must be all those of their run dates, which they replace.
+def land_responses(
+    responses: DataFrame,
+    landing_dir: str,
+    limit: int | None = None,
+    run_date: dt.date | None = None,
+) -> Landed:
+    """Land the responses under ``run_date``, or else each under the date on which it was fetched.
 
-    With a ``limit``, a snapshot holds only its first so many records in flight date order.
+    They must be all those of their run dates, which they replace. With a ``limit``, a snapshot
+    holds only its first so many records in flight date order.
     """
-    run_dates = partition_values(with_run_date(responses), "run_date")
-    rows = feed_json.flatten(with_run_date(fill_cores(responses, "response_id")))
+    if run_date is not None:
+        dated = responses.withColumn("run_date", F.lit(run_date))
+        return land_dated(dated, [str(run_date)], landing_dir, limit)
+    dated = with_run_date(responses)
+    return land_dated(dated, partition_values(dated, "run_date"), landing_dir, limit)
+
+
+def land_dated(
+    responses: DataFrame, run_dates: Sequence[str], landing_dir: str, limit: int | None = None
+) -> Landed:
+    """Replace the snapshots of ``run_dates`` with responses that each have their ``run_date``."""
+    rows = feed_json.flatten(fill_cores(responses, "response_id"))
     if limit is not None:
         records, unusable = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
         first = top_per_group(records, ["run_date"], ["flight_date", "response_id", "pos"], limit)

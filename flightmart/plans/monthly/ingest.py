@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import run_date_of
@@ -31,16 +31,40 @@ def land_downloads(csv_files: DataFrame, landing_dir: str) -> Landed:
     return _land_lines(monthly_csv.lines_of(current), sorted(last_downloads), landing_dir)
 
 
-def land_csv(spark: SparkSession, path: str, run_date: dt.date, landing_dir: str) -> Landed:
-    """Land the CSV file, folder or glob at ``path`` as the download of ``run_date``."""
+def land_csv(
+    spark: SparkSession, path: str, run_date: dt.date, landing_dir: str, strict: bool = False
+) -> Landed:
+    """Land the CSV file, folder or glob at ``path`` as the download of ``run_date``.
+
+    A column that a file lacks lands as nulls, and the cleaning then drops all rows of that file.
+    If ``strict``, such a download raises a ``ValueError`` before anything is written.
+    """
+    if strict:
+        lacking = monthly_csv.missing_columns(monthly_csv.read_headers(spark, path))
+        if first := lacking.select(complaint()).orderBy("complaint").first():
+            raise ValueError(first.complaint)
     lines = monthly_csv.read_lines(spark, path).withColumn("run_date", F.lit(run_date))
     return _land_lines(lines, [str(run_date)], landing_dir)
 
 
-def summarize_rejections(rejected: DataFrame) -> DataFrame:
-    """The quarantined ``lines`` per run date, file and reason, with one as an ``example``."""
-    return rejected.groupBy("run_date", "file_id", "reason").agg(
-        F.count("*").alias("lines"), F.min("line").alias("example")
+def complaint() -> Column:
+    """A sentence that names a ``file_id`` and its ``missing`` columns."""
+    names = F.array_join("missing", ", ")
+    return F.format_string("File %s lacks the columns %s", "file_id", names).alias("complaint")
+
+
+def audit_lines(csv_files: DataFrame) -> DataFrame:
+    """The rejected ``lines`` per file and reason, with an ``example``, of superseded files too.
+
+    ``is_loss`` is false for repeated headers, which hold no data.
+    """
+    dated = csv_files.select(run_date_of("downloaded_at").alias("run_date"), "file_id", "content")
+    return (
+        monthly_csv.parse_lines(monthly_csv.lines_of(dated))
+        .where("reason IS NOT NULL")
+        .groupBy("run_date", "file_id", "reason")
+        .agg(F.count("*").alias("lines"), F.min("line").alias("example"))
+        .withColumn("is_loss", F.col("reason") != monthly_csv.REPEATED_HEADER)
     )
 
 
@@ -54,10 +78,6 @@ def monthly_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return land_downloads(csv_files, output_dir or new_folder(spark)).accepted()
 
 
-def monthly_rejected_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Land the downloaded CSV files and report which of them lost lines, and why."""
-    csv_files = read_table(spark, data_dir, "monthly_files")
-    landed = land_downloads(csv_files, output_dir or new_folder(spark))
-    return summarize_rejections(landed.rejected())
+def monthly_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report which files of any download have lines that cannot be landed, and why."""
+    return audit_lines(read_table(spark, data_dir, "monthly_files"))

@@ -106,10 +106,12 @@ _TYPED = ", ".join(
 _CHECKED_LINES = rf"""
 WITH files AS (
     SELECT *, timezone('America/Denver', downloaded_at)::DATE AS run_date,
-           list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '') AS lines
-    FROM monthly_files QUALIFY downloaded_at = max(downloaded_at) OVER (PARTITION BY run_date)),
+           list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '') AS lines,
+           downloaded_at = max(downloaded_at) OVER (PARTITION BY run_date) AS is_last
+    FROM monthly_files),
 lines AS (
-    SELECT run_date, file_id, generate_subscripts(lines, 1) AS number, unnest(lines) AS line
+    SELECT run_date, downloaded_at, is_last, file_id,
+           generate_subscripts(lines, 1) AS number, unnest(lines) AS line
     FROM files),
 split AS (
     SELECT *, list_transform(
@@ -117,7 +119,8 @@ split AS (
         lambda f: if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)) AS texts
     FROM lines),
 paired AS (
-    SELECT d.*, h.texts AS header, list_transform(d.texts, lambda f: if(
+    SELECT d.*, h.texts AS header, d.line = h.line AS is_header,
+    list_transform(d.texts, lambda f: if(
         f IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, f)
     ) AS fields
     FROM split d JOIN split h ON d.file_id = h.file_id AND h.number = 1 AND d.number > 1),
@@ -125,11 +128,13 @@ bound AS (SELECT *, {_BOUND} FROM paired)
 SELECT *, CASE WHEN len(fields) > len(header) THEN 'too_many_fields' {_BAD_NUMBER} END AS reason
 FROM bound"""
 
-LANDED_SNAPSHOTS = f"SELECT run_date, {_TYPED} FROM ({_CHECKED_LINES}) WHERE reason IS NULL"
+LANDED_SNAPSHOTS = f"""
+SELECT run_date, {_TYPED} FROM ({_CHECKED_LINES}) WHERE is_last AND reason IS NULL"""
 
 REJECTED_LINES = f"""
-SELECT run_date, file_id, reason, count(*) AS lines, min(line) AS example
-FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL GROUP BY ALL"""
+SELECT run_date, file_id, if(is_header, 'repeated_header', reason) AS reason,
+       count(*) AS lines, min(line) AS example, NOT is_header AS is_loss
+FROM (FROM ({_CHECKED_LINES}) WHERE reason IS NOT NULL) GROUP BY ALL"""
 
 PUBLISHED_FACT = _resolved_fact(f"""(
     SELECT * FROM ({LANDED_SNAPSHOTS}) WHERE run_date = (
@@ -234,3 +239,31 @@ linked AS (SELECT carrier, carrier_name, min(code) AS lineage FROM reach GROUP B
 SELECT carrier, carrier_name, lineage, count(*) OVER (PARTITION BY lineage) AS members,
        sum(flights) OVER (PARTITION BY lineage) AS lineage_flights
 FROM pairs JOIN linked USING (carrier, carrier_name)"""
+
+_ALL_DOWNLOADS = f"(SELECT downloaded_at, {_TYPED} FROM ({_CHECKED_LINES}) WHERE reason IS NULL)"
+
+RELEASE_LOG = rf"""
+WITH RECURSIVE headers AS (
+    SELECT downloaded_at, string_split(replace(
+        list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '')[1], '"', ''), ','
+    ) AS names FROM monthly_files),
+sizes AS MATERIALIZED (
+    SELECT downloaded_at, count(*) AS size, sum(arr_flights) AS flights
+    FROM {fact_rows_of(_ALL_DOWNLOADS)} GROUP BY ALL),
+downloads AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY downloaded_at) AS number
+    FROM (SELECT downloaded_at, bool_or(NOT list_has_all(names, {MONTHLY_DELAYS.names})) AS lacks
+          FROM headers GROUP BY ALL)
+    LEFT JOIN sizes USING (downloaded_at)),
+offers(number, outcome, live) AS (
+    SELECT 0::BIGINT, '', 0::BIGINT
+    UNION ALL
+    SELECT d.number,
+           CASE WHEN d.lacks THEN 'missing_column' WHEN d.size IS NULL THEN 'empty'
+                WHEN d.size < 0.9 * l.size THEN 'shrunk' ELSE 'published' END AS verdict,
+           if(verdict = 'published', d.number, o.live)
+    FROM offers o JOIN downloads d ON d.number = o.number + 1
+    LEFT JOIN downloads l ON l.number = o.live)
+SELECT d.downloaded_at, coalesce(d.size, 0) AS fact_rows, outcome,
+       l.downloaded_at AS live_download, l.size AS live_rows, l.flights AS live_flights
+FROM offers o JOIN downloads d ON d.number = o.number LEFT JOIN downloads l ON l.number = o.live"""

@@ -16,6 +16,7 @@ from flightmart.scratch import materialize
 
 # The spellings of a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
+REPEATED_HEADER = "repeated_header"
 
 # A field and its comma. The quantifiers never backtrack, so a long field needs no stack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -40,28 +41,35 @@ def lines_of(csv_files: DataFrame) -> DataFrame:
     return spread(numbered.where("line_number > 0"), "file_id", "line_number").drop("line_number")
 
 
+def headers_of(csv_files: DataFrame) -> DataFrame:
+    """Whole files with their first non-empty line as ``header``, in place of their content."""
+    header = F.regexp_extract("content", r"(?d)\A(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1)
+    return csv_files.withColumn("header", header).where("header != ''").drop("content")
+
+
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The ``header`` of each CSV file at ``path``, with the file's URI as its ``file_id``."""
+    return _first_lines(_text_lines(spark, path)).drop("header_place")
+
+
+def missing_columns(headers: DataFrame) -> DataFrame:
+    """The rows whose ``header`` lacks declared columns, with their names as ``missing``."""
+    missing = F.array_except(F.lit(MONTHLY_DELAYS.names), _fields(F.col("header")))
+    return headers.withColumn("missing", missing).where(F.size("missing") > 0).drop("header")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of the CSV files at ``path``, with each file's URI as its ``file_id``.
 
-    Files are read in splits like any text, so they may be of any size. A line that repeats its
-    file's header is no data line.
+    Files are read in splits like any text, so they may be of any size.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
-    lines = lines.where(F.col("line") != "")
-    headers = (
-        lines.where(F.col("split") == 0)
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file_id")
-        .agg(F.min_by("line", "place").alias("header"))
-    )
+    lines = _text_lines(spark, path)
+    headers = materialize(_with_layout(_first_lines(lines), F.col("header")))
+    placed = _in_first_split(lines).unionByName(lines.where("split > 0"), allowMissingColumns=True)
     return (
-        lookup(lines, materialize(_with_layout(headers, F.col("header"))), ["file_id"])
-        .where(F.col("line") != F.col("header"))
-        .drop("split", "header")
+        lookup(placed, headers, ["file_id"])
+        .where(~F.col("place").eqNullSafe(F.col("header_place")))
+        .select("file_id", "layout", "line")
     )
 
 
@@ -69,7 +77,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 21 typed columns, and a ``reason`` that is null unless the line is rejected.
 
     A line is rejected if it has more fields than its header or text in a number column. Fields
-    that it or its header lacks are null. Only rejected lines keep their text in ``line``.
+    that it or its header lacks are null. Only rejected lines keep their text in ``line``. One that
+    merely repeats the header has the reason ``REPEATED_HEADER``: no data is lost with it.
     """
     kept = [name for name in lines.columns if name not in ("layout", "line")]
     texts = {
@@ -81,20 +90,45 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         if field.dataType in _NUMBER_FORMS:
             unread = F.col(field.name).isNull() & F.col(f"{field.name}_text").isNotNull()
             reason = reason.when(unread, f"bad_number:{field.name}")
+    is_header = F.col("reason").isNotNull() & (F.xxhash64("line") == F.col("layout.hash"))
     return (
         lines.withColumn("fields", evaluated_once(_fields(F.col("line"))))
         .withColumns(texts)
         .withColumns({field.name: _typed(field) for field in MONTHLY_DELAYS})
         .withColumn("reason", reason)
+        .withColumn("reason", F.when(is_header, REPEATED_HEADER).otherwise(F.col("reason")))
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .select(*kept, *MONTHLY_DELAYS.names, "reason", "line")
     )
 
 
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
+    return lines.where(F.col("line") != "")
+
+
+def _in_first_split(lines: DataFrame) -> DataFrame:
+    """Those lines with a ``place``. It comes straight from the scan, so every read agrees on it."""
+    return lines.where("split = 0").withColumn("place", F.monotonically_increasing_id())
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    header, place = F.min_by("line", "place").alias("header"), F.min("place").alias("header_place")
+    return _in_first_split(lines).groupBy("file_id").agg(header, place)
+
+
 def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
-    """Add the header's ``layout``: its width, and the place of each declared column or -1."""
+    """Add the header's ``layout``: its hash and width, and each declared column's place or -1."""
     places = [(F.array_position("names", name) - 1).cast("int") for name in MONTHLY_DELAYS.names]
-    layout = F.struct(F.size("names").alias("width"), F.array(places).alias("places"))
+    layout = F.struct(
+        F.xxhash64(header).alias("hash"),
+        F.size("names").alias("width"),
+        F.array(places).alias("places"),
+    )
     return rows.withColumn("names", _fields(header)).withColumn("layout", layout).drop("names")
 
 

@@ -8,6 +8,7 @@ import pytest
 from flightmart.plans.flights.ingest import bounded_extract, land_responses
 from flightmart.plans.flights.quality import audit_responses
 from flightmart.schemas import FEED, FLIGHT_RESPONSES
+from flightmart.sources.feed_json import read_responses
 from tests.compare import assert_same, values
 from tests.rows import at, body, frame, record, records
 
@@ -47,6 +48,10 @@ def test_only_complete_objects_with_a_data_array_are_usable(spark, tmp_path):
         '{"data": [{}]}}': "malformed",
         '{"data": [{}]}{"data": []}': "malformed",
         '{"data": [{},]}': "malformed",
+        '{"data": [{}]},"pagination": {"limit": 100}': "malformed",
+        '{"data": [{}]},{"data": [{}]}': "malformed",
+        '{"data": [{}]},{"seal": "0"}],"x": [1': "malformed",
+        '{}],"parts": [{},{"data": [{}]}': "malformed",
         "{'data': [{}]}": "malformed",
         '[{"data": [{}]}]': "malformed",
         "null": "malformed",
@@ -101,3 +106,12 @@ def test_an_extract_of_any_size_takes_the_first_records(spark, limit):
     rows = [record(pos=pos) for pos in range(1500)] + [record(pos=1500, flight_date=None)]
     extract = bounded_extract(records(spark, *rows), limit)
     assert values(extract, "place", "pos") == list(enumerate([1500, *range(limit - 1)], start=1))
+
+
+@pytest.mark.parametrize("folder", ["here", "elsewhere"])
+def test_saved_files_are_numbered_by_name_in_any_folder(spark, tmp_path, folder):
+    (tmp_path / folder).mkdir()
+    for name in "dbeac":
+        (tmp_path / folder / f"{name}.json").write_text(name)
+    saved = read_responses(spark, str(tmp_path / folder))
+    assert values(saved, "response_id", "body") == list(enumerate("abcde", start=1))

@@ -74,7 +74,7 @@ def test_rejected_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
         "2023,1,": "too_many_fields",
         "2023.5,1": "bad_number:year",
         "99999999999999999999,1": "bad_number:year",
-        "year,nas_ct": "bad_number:year",
+        "year,nas_ct": "repeated_header",
         '2023,"1,5"': "bad_number:nas_ct",
         "2023,12d": "bad_number:nas_ct",
         "2023,inf": "bad_number:nas_ct",
@@ -108,3 +108,9 @@ def test_files_on_disk_are_read_in_splits_under_their_own_headers(spark, configu
     assert_same(landed.accepted().drop("run_date"), snapshot(spark, *rows * 2))
     [(file_id, line)] = values(landed.rejected(), "file_id", "line")
     assert file_id.endswith("b.csv") and line == "x"
+
+
+def test_a_header_repeated_in_a_file_on_disk_is_quarantined_as_such(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\nyear\n2023\nyear\n")
+    landed = land_csv(spark, f"{tmp_path}/a.csv", dt.date(2023, 10, 1), f"{tmp_path}/landing")
+    assert values(landed.rejected(), "line", "reason") == [("year", "repeated_header")]
