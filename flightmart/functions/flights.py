@@ -13,7 +13,8 @@ LATE_MINUTES = 15
 # The least time in which a traveller can change planes.
 MIN_CONNECTION_MINUTES = 45
 
-# The folder for flights whose flight_date is no date.
+# The years in which a date of the feed can be real, and the folder for all other dates.
+_PLAUSIBLE_YEARS = (2000, 2099)
 _UNDATED = dt.date(1970, 1, 1)
 
 
@@ -42,6 +43,11 @@ def landed_on_time() -> Column:
     return has_status("landed") & ~is_late("arrival_delay")
 
 
+def storage_day(day: Column) -> Column:
+    """A date to store a row under. Null and absurd ones share one, so they multiply no folders."""
+    return F.when(F.year(day).between(*_PLAUSIBLE_YEARS), day).otherwise(F.lit(_UNDATED))
+
+
 def flight_day() -> Column:
     """The date under which a flight is stored. All records of a flight share it."""
-    return F.coalesce(exact_date("flight_date"), F.lit(_UNDATED))
+    return storage_day(exact_date("flight_date"))

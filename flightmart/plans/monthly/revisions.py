@@ -3,19 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart import schemas
+from flightmart.functions.dates import run_date_of
 from flightmart.functions.measures import any_of, nan_as_null
-from flightmart.operators.joins import hot_keys, lookup
+from flightmart.operators.joins import lookup
 from flightmart.operators.ranking import last_per_group
 from flightmart.schemas import MONTHLY_DELAYS, MONTHLY_REVISIONS, REPORT_KEY
 from flightmart.scratch import new_folder
-from flightmart.sources.merged import MergedTable
-from flightmart.sources.tables import overwrite, read_table
+from flightmart.sources.batch_log import BatchLog
+from flightmart.sources.partitioned import no_rows
+from flightmart.sources.progress import Progress, checksum
+from flightmart.sources.tables import overwrite, read_parquet, read_table
 
 _REVISION_ORDER = ("issued_at", "revision_id")
-_STORED = schemas.concat(
-    MONTHLY_REVISIONS, schemas.struct(in_snapshot=schemas.BOOLEAN, report_year=schemas.LONG)
-)
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
@@ -23,74 +22,76 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
     return last_per_group(revisions.where(~_lacks_key()), REPORT_KEY, _REVISION_ORDER)
 
 
-def with_report_year(rows: DataFrame) -> DataFrame:
-    """Add the ``report_year`` that a row is stored under.
+class RevisionLog:
+    """The winning revisions of each batch, stored by the month in which they were issued.
 
-    Null and absurd years share the year 0, so that dirty data cannot multiply the folders.
+    A batch is only appended, so it costs what it holds. Which revision of a report wins over all
+    batches is settled on reading, and they may come in any order and any number of times.
     """
-    is_plausible = F.col("year").between(1900, 2199)
-    return rows.withColumn("report_year", F.when(is_plausible, F.col("year")).otherwise(0))
 
+    def __init__(self, spark: SparkSession, path: str):
+        schema = _with_issue_month(no_rows(spark, MONTHLY_REVISIONS)).schema
+        self._log = BatchLog(spark, path, schema, "issue_month")
 
-class RevisedStatistics:
-    """A snapshot stored by year, into which revisions are merged.
+    def append(self, revisions: DataFrame, batch_id: int) -> None:
+        """Store one batch, in place of an earlier attempt at it."""
+        self._log.prepare(_with_issue_month(revisions), batch_id)
+        self._log.append(_with_issue_month(newest_revisions(revisions)), batch_id)
 
-    A revised row remembers when it was issued, so revisions may come in any order and any number
-    of times. Only the years that a batch revises are rewritten.
-    """
+    def newest(self) -> DataFrame:
+        """The winning revision of every report."""
+        return newest_revisions(self._log.read().drop("issue_month"))
+
+
+class RevisedStatistics:
+    """A stored snapshot that is never rewritten, with its revisions in a small table beside it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = MergedTable(spark, root, _STORED, "report_year")
-        self._quarantine = f"{root}/quarantine"
+        self._spark, self._root = spark, root
+        self._revisions = RevisionLog(spark, f"{root}/revisions")
+        # The checksums of the merged deliveries; None until the snapshot is stored.
+        self._deliveries = Progress(spark, root, initial=None)
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Store the snapshot as it is, uncleaned, unless an earlier run has done so."""
-        if not self._table.is_started():
-            self._table.merge(_as_stored(snapshot, in_snapshot=True), _apply, "snapshot")
+        if self._deliveries.value is None:
+            overwrite(snapshot, f"{self._root}/snapshot")
+            self._deliveries.save([])
+
+    def revise(self, revisions: DataFrame) -> None:
+        """Merge a delivery, unless the very same was merged before.
 
-    def revise(self, revisions: DataFrame, batch_id: int) -> None:
-        """Merge a batch of revisions. Those with a null key are quarantined under ``batch_id``."""
-        if not self._table.is_started():
+        Its revisions with a null key go to a quarantine folder of its own, ``delivery=<n>``.
+        """
+        merged = self._deliveries.value
+        if merged is None:
             raise RuntimeError("Store a snapshot before merging revisions into it.")
-        rejected = revisions.where(_lacks_key()).withColumn("reason", F.lit("null_key"))
-        overwrite(rejected, f"{self._quarantine}/batch_id={batch_id}")
-        self._table.merge(_as_stored(newest_revisions(revisions), in_snapshot=False), _apply)
+        if (delivery := revisions.agg(checksum("revision_id")).first()[0]) not in merged:
+            rejected = revisions.where(_lacks_key()).withColumn("reason", F.lit("null_key"))
+            overwrite(rejected, f"{self._root}/quarantine/delivery={len(merged)}")
+            self._revisions.append(revisions, len(merged))
+            self._deliveries.save([*merged, delivery])
 
     def read(self) -> DataFrame:
         """The current rows, with ``revision_id`` and their ``outcome`` against the snapshot."""
-        outcome = (
-            F.when(F.col("revision_id").isNull(), "kept")
-            .when(F.col("in_snapshot"), "replaced")
-            .otherwise("inserted")
-        )
-        rows = self._table.rows.read()
-        return rows.select(*MONTHLY_DELAYS.names, "revision_id", outcome.alias("outcome"))
+        snapshot = read_parquet(self._spark, f"{self._root}/snapshot", MONTHLY_DELAYS)
+        winners = self._revisions.newest().drop("issued_at")
+        keys = winners.select(*REPORT_KEY)
+        kept = lookup(snapshot, keys, REPORT_KEY, "left_anti").withColumn("outcome", F.lit("kept"))
+        replaced = lookup(snapshot.select(*REPORT_KEY), keys, REPORT_KEY, "left_semi").distinct()
+        replaced = replaced.withColumn("outcome", F.lit("replaced"))
+        revised = lookup(winners, replaced, REPORT_KEY, "left").fillna({"outcome": "inserted"})
+        rows = kept.unionByName(revised, allowMissingColumns=True)
+        rows = rows.withColumns(nan_as_null(MONTHLY_DELAYS))
+        return rows.select(*MONTHLY_DELAYS.names, "revision_id", "outcome")
 
 
 def _lacks_key() -> Column:
     return any_of(F.col(name).isNull() for name in REPORT_KEY)
 
 
-def _as_stored(rows: DataFrame, in_snapshot: bool) -> DataFrame:
-    marked = with_report_year(rows).withColumn("in_snapshot", F.lit(in_snapshot))
-    return marked.withColumns(nan_as_null(MONTHLY_DELAYS)).to(_STORED)
-
-
-def _apply(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Reduce every revised report to its newest row. A snapshot row is older than any revision."""
-    values = [name for name in _STORED.names if name not in (*REPORT_KEY, "in_snapshot")]
-    keys, hot = revisions.select(*REPORT_KEY), hot_keys(stored, REPORT_KEY)
-    revised = (
-        lookup(stored, keys, REPORT_KEY, "left_semi", hot)
-        .unionByName(revisions)
-        .groupBy(*REPORT_KEY)
-        .agg(
-            F.max_by(F.struct(*values), F.struct(*_REVISION_ORDER)).alias("newest"),
-            F.bool_or("in_snapshot").alias("in_snapshot"),
-        )
-        .select(*REPORT_KEY, "newest.*", "in_snapshot")
-    )
-    return lookup(stored, keys, REPORT_KEY, "left_anti", hot).unionByName(revised)
+def _with_issue_month(revisions: DataFrame) -> DataFrame:
+    return revisions.withColumn("issue_month", F.trunc(run_date_of("issued_at"), "month"))
 
 
 def monthly_revision_merge(
@@ -99,5 +100,5 @@ def monthly_revision_merge(
     """Store the monthly snapshot, merge the revisions into it and return the result."""
     statistics = RevisedStatistics(spark, output_dir or new_folder(spark))
     statistics.start_from(read_table(spark, data_dir, "monthly_delays"))
-    statistics.revise(read_table(spark, data_dir, "monthly_revisions"), batch_id=0)
+    statistics.revise(read_table(spark, data_dir, "monthly_revisions"))
     return statistics.read()

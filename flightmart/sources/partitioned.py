@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightmart import files, schemas
+from flightmart import files
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
@@ -70,7 +70,7 @@ class PartitionedTable:
         if not wanted:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, wanted)).select(self.schema.names)
+        return reader.parquet(*map(self.folder, wanted)).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the whole table hold exactly ``rows``."""
@@ -89,7 +89,7 @@ class PartitionedTable:
         It never reuses a file name, so a partition was passed over if an old file is still there.
         """
         stored = set(values).intersection(self.partitions())
-        old_files = {value: files.any_child(self.spark, self._folder(value)) for value in stored}
+        old_files = {value: files.any_child(self.spark, self.folder(value)) for value in stored}
         yield
         self._write_empty(
             value for value, path in old_files.items() if path and files.exists(self.spark, path)
@@ -99,29 +99,11 @@ class PartitionedTable:
         """Store an empty partition for each value without one: it arrived, but had no rows."""
         self._write_empty(set(values).difference(self.partitions()))
 
-    def _folder(self, value: str) -> str:
+    def folder(self, value: str) -> str:
+        """Where one partition lies."""
         return f"{self.path}/{self.column}={value}"
 
     def _write_empty(self, values: Iterable[str]) -> None:
         for value in values:
             empty = no_rows(self.spark, self.schema).drop(self.column)
-            empty.write.mode("overwrite").parquet(self._folder(value))
-
-
-class BatchLog:
-    """A partitioned table that grows by numbered batches, each of which may be replayed."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
-        with_batch = schemas.concat(schema, schemas.struct(batch_id=schemas.LONG))
-        self._table = PartitionedTable(spark, path, with_batch, column)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch as they lie, without a shuffle."""
-        append_batch(rows, self._table.path, [self._table.column], batch_id)
-
-    def read(self, values: Collection[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of the given partitions, optionally only from batches before one."""
-        rows = self._table.read(values)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.drop("batch_id")
+            empty.write.mode("overwrite").parquet(self.folder(value))

@@ -1,7 +1,8 @@
 """Streams that follow single flights: their status history, and whether they were seen to land.
 
 A late record can change what earlier ones meant. So each job logs the few columns it needs, and
-after every batch derives its table afresh for the flight days that the batch mentions.
+after every batch derives afresh the rows of the flights in that batch, and of no others. They are
+appended to its table, where they replace those flights' earlier rows.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,8 @@ from flightmart.operators.runs import run_starts
 from flightmart.plans.flights.cleaning import clean
 from flightmart.schemas import FLIGHT_KEY, POLL_ORDER
 from flightmart.scratch import new_folder
-from flightmart.sources.partitioned import BatchLog, PartitionedTable, no_rows, partition_values
+from flightmart.sources.batch_log import BatchLog
+from flightmart.sources.partitioned import no_rows
 from flightmart.sources.tables import stream_table
 from flightmart.streaming.batches import for_each_batch
 
@@ -80,12 +82,14 @@ def _keep_per_flight(
 
     spark = polls.sparkSession
     log = BatchLog(spark, f"{state_dir}/polls", polls.schema, "flight_day")
-    empty = derived(no_rows(spark, polls.schema))
-    table = PartitionedTable.like(empty, f"{state_dir}/flights", "flight_day")
+    schema = derived(no_rows(spark, polls.schema)).schema
+    table = BatchLog(spark, f"{state_dir}/flights", schema, "flight_day", replace_by=FLIGHT_KEY)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        table.prepare(batch, batch_id)
+        earlier = log.matching(batch, batch_id, FLIGHT_KEY)
+        table.append(derived(batch.unionByName(earlier)), batch_id)
         log.append(batch, batch_id)
-        table.replace(derived(log.read(partition_values(batch, "flight_day"))))
 
     for_each_batch(polls, refresh, state_dir, every)
     return table.read().drop("flight_day")

@@ -12,7 +12,8 @@ from flightmart.plans.flights.ingest import LANDED_COLUMNS, with_run_date
 from flightmart.schemas import FEED
 from flightmart.scratch import new_folder
 from flightmart.sources import feed_json, landing
-from flightmart.sources.partitioned import BatchLog, append_batch, partition_values, rebalanced
+from flightmart.sources.batch_log import BatchLog
+from flightmart.sources.partitioned import append_batch
 from flightmart.sources.tables import stream_table
 from flightmart.streaming.batches import for_each_batch
 
@@ -41,16 +42,17 @@ def _clean_or_rejected(responses: DataFrame) -> DataFrame:
 def pass_new_records(records: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:
     """Append each distinct clean record to ``records/`` once, however late its copies come.
 
-    Copies share their flight date, so a batch is checked only against the days it mentions.
+    Copies share their flight date, so a batch reads only the days it mentions, and of those it
+    shuffles only the records that it may repeat.
     """
     cleaned = clean(records).select(*FEED.names, "page_id", "pos", flight_day().alias("flight_day"))
     passed = BatchLog(records.sparkSession, f"{state_dir}/records", cleaned.schema, "flight_day")
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        seen = passed.read(partition_values(batch, "flight_day"), before=batch_id)
+        seen = passed.matching(batch, batch_id, FEED.names)
         distinct = first_per_group(batch, FEED.names, ["page_id", "pos"])
         unseen = lookup(distinct, never_broadcast(seen.select(FEED.names)), FEED.names, "left_anti")
-        passed.append(rebalanced(unseen, "flight_day"), batch_id)
+        passed.append(unseen, batch_id)
 
     for_each_batch(cleaned, append_unseen, state_dir, every)
     return passed.read().drop("flight_day")

@@ -4,68 +4,70 @@ Revisions are scattered over the whole history, so the snapshot's counts are sto
 rewritten. The newest revision of each report is kept beside them and takes their place when the
 totals are summed. Nothing is ever subtracted, so a replay cannot count twice and rounding errors
 cannot pile up.
-"""
 
-from collections.abc import Collection
+Totals are kept per *cell*, a hash of carrier and year. The counts are stored in the order of their
+cells, so a batch reads and sums only those of the carriers and years that it revises.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightmart import files
 from flightmart.functions.measures import sums
 from flightmart.operators.joins import lookup
 from flightmart.plans.monthly.cleaning import fact_rows
-from flightmart.plans.monthly.revisions import newest_revisions, with_report_year
+from flightmart.plans.monthly.revisions import RevisionLog
 from flightmart.plans.reports.scorecards import COUNTS, scorecard
 from flightmart.schemas import REPORT_KEY
 from flightmart.scratch import new_folder
-from flightmart.sources.merged import MergedTable
-from flightmart.sources.partitioned import PartitionedTable
+from flightmart.sources.progress import Progress
 from flightmart.sources.tables import overwrite, read_table, stream_table
 from flightmart.streaming.batches import for_each_batch
 
 _CARRIER = ("carrier", "carrier_name")
-_YEAR = "report_year"
+# This bounds the list of cells that a batch collects.
+_CELLS = 2**14
 
 
 def keep_scorecard(
     snapshot: DataFrame, revisions: DataFrame, state_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Keep the carrier scorecard of ``snapshot`` current under a stream of ``revisions``.
-
-    After each batch the carriers' totals are summed afresh for the years that it touched, and the
-    scorecard from the totals of all years.
-    """
-    spark, scorecard_dir = snapshot.sparkSession, f"{state_dir}/scorecard"
-    revisions = with_report_year(revisions)
-    reports = _counts(fact_rows(with_report_year(snapshot)), *REPORT_KEY, "carrier_name")
-    original = PartitionedTable.like(reports, f"{state_dir}/original", _YEAR)
-    newest = MergedTable(spark, f"{state_dir}/revisions", revisions.schema, _YEAR)
-    totals = PartitionedTable.like(_counts(reports, *_CARRIER), f"{state_dir}/totals", _YEAR)
-
-    def refresh(years: Collection[str]) -> None:
-        revised = newest.rows.read(years)
-        kept = lookup(original.read(years), revised.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-        current = kept.unionByName(fact_rows(revised).select(kept.columns))
-        totals.replace(_counts(current, *_CARRIER), years)
-        overwrite(scorecard(totals.read(), *_CARRIER), scorecard_dir)
+    """Keep the carrier scorecard of ``snapshot`` current under a stream of ``revisions``."""
+    spark = snapshot.sparkSession
+    log = RevisionLog(spark, f"{state_dir}/revisions")
+    # New totals are made from the old, so two folders take turns. This names the current one.
+    current = Progress(spark, state_dir, initial=None)
+
+    def publish(totals: DataFrame) -> None:
+        turn = "b" if current.value == "a" else "a"
+        stored = overwrite(totals, f"{state_dir}/totals/{turn}")
+        overwrite(scorecard(stored, *_CARRIER), f"{state_dir}/scorecard")
+        current.save(turn)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        refresh(newest.merge(newest_revisions(batch), _keep_newest, batch_id))
-
-    if not files.exists(spark, started := f"{state_dir}/started"):
-        original.overwrite(reports)
-        refresh(original.partitions())
-        files.write_text(spark, started)
+        log.append(batch, batch_id)
+        cells = [str(cell) for (cell,) in batch.select(_cell()).distinct().collect()]
+        touched = F.expr(f"cell IN ({', '.join(cells)})" if cells else "false")
+        revised = log.newest().withColumn("cell", _cell()).where(touched)
+        original = spark.read.parquet(f"{state_dir}/original").where(touched)
+        kept = lookup(original, revised.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+        summed = _counts(kept.unionByName(fact_rows(revised).select(kept.columns)), *_CARRIER)
+        others = spark.read.parquet(f"{state_dir}/totals/{current.value}").where(~touched)
+        publish(others.unionByName(summed).hint("rebalance"))
+
+    if current.value is None:
+        facts = fact_rows(snapshot).withColumn("cell", _cell())
+        reports = _counts(facts, *REPORT_KEY, "carrier_name").orderBy("cell", "airport")
+        publish(_counts(overwrite(reports, f"{state_dir}/original"), *_CARRIER))
     for_each_batch(revisions, revise, state_dir, every)
-    return spark.read.parquet(scorecard_dir)
+    return spark.read.parquet(f"{state_dir}/scorecard")
 
 
-def _counts(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(_YEAR, *keys).agg(*sums(*COUNTS))
+def _cell() -> Column:
+    return F.pmod(F.xxhash64("carrier", "year"), F.lit(_CELLS))
 
 
-def _keep_newest(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    return newest_revisions(stored.unionByName(revisions))
+def _counts(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy("cell", *keys).agg(*sums(*COUNTS))
 
 
 def stream_revised_scorecard(

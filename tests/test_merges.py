@@ -101,12 +101,15 @@ def test_revisions_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path)
     revisions = read_table(spark, awkward_dir, "monthly_revisions")
     statistics = RevisedStatistics(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="Store a snapshot"):
-        statistics.revise(revisions, 0)
+        statistics.revise(revisions)
+    statistics.start_from(snapshot)
+    snapshot_files = set((tmp_path / "snapshot").iterdir())
     for day in (5, 6, 4, 5):
         statistics.start_from(snapshot)
-        statistics.revise(revisions.where(F.day("issued_at") == day), batch_id=day)
+        statistics.revise(revisions.where(F.day("issued_at") == day))
 
     assert_matches_sql(statistics.read(), awkward_dir, monthly_sql.REVISED_ROWS)
+    assert set((tmp_path / "snapshot").iterdir()) == snapshot_files
     keyless = revisions.exceptAll(revisions.dropna(subset=list(REPORT_KEY)))
     quarantined = values(spark.read.parquet(f"{tmp_path}/quarantine"), "revision_id")
     assert quarantined and quarantined == values(keyless, "revision_id")
