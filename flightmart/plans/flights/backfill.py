@@ -1,9 +1,11 @@
 """One flight star per run date, rebuilt for any span of days at once."""
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.execution import concurrently
 from flightmart.operators import star
@@ -12,7 +14,8 @@ from flightmart.plans.flights.ingest import with_run_date
 from flightmart.plans.flights.loads import fetched_between
 from flightmart.plans.flights.star import DATED_FACT, DIMENSIONS, FACT_TABLE, keyed_members
 from flightmart.scratch import new_folder, scratch_scope
-from flightmart.sources.partitioned import PartitionedTable, partition_values
+from flightmart.sources.partitioned import PartitionedTable
+from flightmart.sources.progress import Progress, checksum
 
 _SCOPE = ("run_date",)
 
@@ -20,33 +23,54 @@ _SCOPE = ("run_date",)
 def rebuild_daily_stars(
     records: DataFrame, stars_dir: str, between: tuple[dt.date, dt.date] | None = None
 ) -> DataFrame:
-    """Rebuild the star of every run date in ``records``, or of those ``between`` two dates.
+    """Rebuild the stars of run dates that are new, changed or unfinished; returns ``daily_facts``.
 
-    Each date has its own members and keys, as if it had been built alone, yet all are built in
-    one pass. Other stored dates stay intact. Returns all stored daily facts.
+    With ``between``, it rebuilds all dates of that span and no others. Each date has its own
+    members and keys, as if it had been built alone, yet all are built in one pass.
     """
-    spark = records.sparkSession
+    finished = Progress(records.sparkSession, stars_dir, initial={})
     dated = with_run_date(fetched_between(records, *between) if between else records)
-    cleaned, run_dates = clean(dated), partition_values(dated, "run_date")
+    found = dated.groupBy("run_date").agg(checksum(*records.columns)).collect()
+    due = {str(day): now for day, now in found if between or finished.value.get(str(day)) != now}
+    if due:
+        finished.save({day: then for day, then in finished.value.items() if day not in due})
+        _rebuild(records, sorted(due), stars_dir)
+        finished.save(finished.value | due)
+    return daily_facts(records.sparkSession, stars_dir)
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        table = PartitionedTable.like(rows, f"{stars_dir}/{name}", "run_date")
-        table.replace(rows, run_dates)
-        return table.read(run_dates)
+
+def daily_facts(spark: SparkSession, stars_dir: str) -> DataFrame:
+    """The stored facts, without dates whose rebuild stopped halfway and whose keys may be wrong."""
+    return _fact_table(spark, stars_dir).read(Progress(spark, stars_dir, initial={}).value)
+
+
+def _fact_table(spark: SparkSession, stars_dir: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{stars_dir}/{FACT_TABLE}", DATED_FACT, "run_date")
+
+
+def _rebuild(records: DataFrame, run_dates: Sequence[str], stars_dir: str) -> None:
+    spark, days = records.sparkSession, list(map(dt.date.fromisoformat, run_dates))
+    dated = with_run_date(fetched_between(records, days[0], days[-1]))
+    cleaned = clean(dated.where(F.col("run_date").isin(days)))
+
+    def store(rows: DataFrame, name: str) -> None:
+        PartitionedTable.like(rows, f"{stars_dir}/{name}", "run_date").replace(rows, run_dates)
 
     with scratch_scope():
         members = keyed_members(cleaned, scope=_SCOPE)
-        writes = [partial(store, d.of(members, _SCOPE), d.table) for d in DIMENSIONS]
-        stored = dict(zip(DIMENSIONS, concurrently(spark, writes)))
+        tables = {dimension: dimension.of(members, _SCOPE) for dimension in DIMENSIONS}
         hot = star.hot_members(members, DIMENSIONS, _SCOPE)
-    keyed = star.attach_keys(cleaned, stored, _SCOPE, hot)
-    facts = PartitionedTable(spark, f"{stars_dir}/{FACT_TABLE}", DATED_FACT, "run_date")
-    facts.replace(keyed.select(DATED_FACT.names), run_dates)
-    return facts.read()
+        facts = star.attach_keys(cleaned, tables, _SCOPE, hot).select(DATED_FACT.names)
+        writes = [partial(store, rows, dimension.table) for dimension, rows in tables.items()]
+        concurrently(spark, [partial(store, facts, FACT_TABLE), *writes])
 
 
 def flights_daily_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    between: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """Rebuild the daily flight star of every run date and return all the daily facts."""
-    return rebuild_daily_stars(read_records(spark, data_dir), output_dir or new_folder(spark))
+    records = read_records(spark, data_dir)
+    return rebuild_daily_stars(records, output_dir or new_folder(spark), between)

@@ -1,107 +1,172 @@
-"""One flight star that grows from day to day, while its stored keys never change."""
+"""One flight star that grows from day to day, while its stored keys stay as they are."""
 
+import datetime as dt
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart import files, schemas
+from flightmart import schemas
 from flightmart.execution import concurrently
 from flightmart.functions.dates import exact_date
+from flightmart.functions.flights import storage_day
 from flightmart.operators import star
 from flightmart.operators.joins import lookup, never_broadcast
 from flightmart.operators.star import Dimension
 from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.ingest import with_run_date
-from flightmart.plans.flights.loads import successive_loads
+from flightmart.plans.flights.loads import BACKLOG_LOADS, fetched_between, spans
 from flightmart.plans.flights.star import DATED_FACT, DIMENSIONS, FACT_TABLE, position
 from flightmart.scratch import materialize, new_folder, scratch_scope
-from flightmart.sources.partitioned import PartitionedTable, partition_values
-from flightmart.sources.tables import overwrite
+from flightmart.sources.partitioned import PartitionedTable, no_rows, write_partitions
+from flightmart.sources.progress import Progress, checksum
+
+_IDENTITY = ["dimension", *star.attributes(DIMENSIONS)]
+
+
+class LateRecords(ValueError):
+    """Records belong before the end of what is loaded, so the keys after them would change."""
 
 
 class GrowingStar:
     """A stored flight star that is added to in run date order.
 
-    A load writes its new members to a ``load=<n>`` folder of each dimension and its facts to
-    their run dates. It counts only once ``loads/`` names its last date. Until then this class
-    ignores its files, and the next load overwrites them.
+    A load writes its facts to their run dates, and its new members to ``load=<n>/week=<monday>`` of
+    each dimension, by the date that the member itself holds. It looks for known members only in the
+    weeks that its records mention. A load counts once the star's progress lists it. Until then this
+    class ignores its files, and the next load overwrites them.
     """
 
     def __init__(self, spark: SparkSession, star_dir: str):
         self._spark = spark
         self._star_dir = star_dir
         self._facts = PartitionedTable(spark, f"{star_dir}/{FACT_TABLE}", DATED_FACT, "run_date")
-
-    def append(self, records: DataFrame) -> None:
-        """Load uncleaned records of whole run dates. Dates that are already loaded are skipped."""
-        cleaned, loaded = clean(with_run_date(records)), self._loaded_dates()
-        dates = sorted(set(partition_values(cleaned, "run_date")).difference(loaded))
-        if not dates:
-            return
-        if loaded and dates[0] < loaded[-1]:
-            raise ValueError(f"Run date {dates[0]} cannot be loaded after {loaded[-1]}.")
-        unfinished = set(self._facts.partitions()).difference(loaded)
-        with scratch_scope():
-            facts = self._keyed(cleaned.where(F.col("run_date") >= dates[0]))
-            self._facts.replace(facts.select(DATED_FACT.names), unfinished)
-        files.write_text(self._spark, f"{self._star_dir}/loads/{dates[-1]}")
+        # Per load: a checksum of each run date, the weeks mentioned, and each last key.
+        self._loads = Progress(spark, star_dir, initial=[])
+
+    def append(self, records: DataFrame, loads: int = 1, reload_late: bool = False) -> None:
+        """Load uncleaned records of whole run dates, in up to so many ``loads``.
+
+        A date that is loaded with the same records is skipped. If one has other records now, or is
+        new but earlier than a loaded one, this raises ``LateRecords``. With ``reload_late`` it
+        redoes the loads from that date on instead, and ``records`` must then hold all their dates.
+        """
+        dates, loaded = _summary(records), self._checksums()
+        pending = sorted(date for date in dates if dates[date].checksum != loaded.get(date))
+        if pending and pending[0] <= max(loaded, default=""):
+            kept = [load for load in self._loads.value if max(load["dates"]) < pending[0]]
+            undone = set(loaded).difference(*(load["dates"] for load in kept))
+            if not reload_late or not undone.issubset(dates):
+                raise LateRecords(
+                    f"Run date {pending[0]} differs from what is loaded. Pass all records from "
+                    f"{min(pending[0], *undone)} on, with reload_late=True."
+                )
+            self._roll_back(kept)
+            pending = sorted(undone.union(pending))
+        for span in spans(pending, loads):
+            self._load(records, {date: dates[date] for date in span})
 
     def fact(self) -> DataFrame:
         """The facts of all finished loads."""
-        return self._facts.read(self._loaded_dates())
+        return self._facts.read(self._checksums())
 
-    def dimension(self, dimension: Dimension) -> DataFrame:
-        """A dimension's members of all finished loads."""
+    def dimension(self, dimension: Dimension, weeks: Collection[str] | None = None) -> DataFrame:
+        """A dimension's members of all finished loads, or only those stored under some weeks."""
         types = {name: DATED_FACT[name].dataType for name in (*dimension.columns, dimension.key)}
-        schema = schemas.struct(**types, load=schemas.LONG)
+        schema = schemas.struct(**types, load=schemas.LONG, week=schemas.DATE)
         table = PartitionedTable(self._spark, f"{self._star_dir}/{dimension.table}", schema, "load")
-        return table.read({str(load) for load in range(len(self._loads()))}).drop("load")
-
-    def _loads(self) -> list[str]:
-        return files.child_names(self._spark, f"{self._star_dir}/loads")
-
-    def _loaded_dates(self) -> list[str]:
-        last = max(self._loads(), default="")
-        return [date for date in self._facts.partitions() if date <= last]
-
-    def _keyed(self, records: DataFrame) -> DataFrame:
-        """Store the records' unseen members, and return the records with their keys."""
+        numbers = [
+            str(number)
+            for number, load in enumerate(self._loads.value)
+            if weeks is None or not set(weeks).isdisjoint(load["weeks"])
+        ]
+        members = table.read(numbers)
+        if weeks is not None:
+            members = members.where(F.col("week").cast("string").isin(*weeks))
+        return members.drop("load", "week")
+
+    def _checksums(self) -> dict[str, str]:
+        return {date: value for load in self._loads.value for date, value in load["dates"].items()}
+
+    def _roll_back(self, kept: list[dict]) -> None:
+        stale = range(len(kept), len(self._loads.value))
+        self._loads.save(kept)
+        for dimension in DIMENSIONS:
+            nothing = no_rows(self._spark, self.dimension(dimension).schema)
+            for number in stale:
+                self._write(nothing, dimension, number)
+
+    def _load(self, records: DataFrame, dates: Mapping[str, Row]) -> None:
+        first, last = (dt.date.fromisoformat(end(dates)) for end in (min, max))
+        records = clean(with_run_date(fetched_between(records, first, last)))
+        weeks = sorted({week for summary in dates.values() for week in summary.weeks})
+        unfinished = set(self._facts.partitions()).difference(self._checksums())
+        with scratch_scope():
+            members = self._with_stored_keys(records, weeks)
+            seen = members.where(F.col("dim_key").isNotNull())
+            unseen = star.assign_keys(members.where(F.col("dim_key").isNull()), ["first_seen"])
+            actions = [partial(self._add, dimension, unseen) for dimension in DIMENSIONS]
+            actions.append(partial(star.hot_members, members, DIMENSIONS))
+            *added, hot = concurrently(self._spark, actions)
+            keys = {d: d.of(seen).unionByName(new) for d, (new, _) in zip(DIMENSIONS, added)}
+            facts = star.attach_keys(records, keys, hot=hot)
+            self._facts.replace(facts.select(DATED_FACT.names), unfinished)
+        load = {
+            "dates": {date: summary.checksum for date, summary in dates.items()},
+            "weeks": weeks,
+            "last_keys": {d.name: last_key for d, (_, last_key) in zip(DIMENSIONS, added)},
+        }
+        self._loads.save([*self._loads.value, load])
+
+    def _with_stored_keys(self, records: DataFrame, weeks: Sequence[str]) -> DataFrame:
         members = star.distinct_members(records, DIMENSIONS, position(by_run_date=True))
-        stored = star.as_members({dimension: self.dimension(dimension) for dimension in DIMENSIONS})
-        candidates = never_broadcast(stored.where(_may_occur_in(records)))
-        identity = ["dimension", *star.attributes(DIMENSIONS)]
-        members = materialize(lookup(members, candidates, identity, "left"))
-
-        seen = members.where(F.col("dim_key").isNotNull())
-        unseen = star.assign_keys(members.where(F.col("dim_key").isNull()), ["first_seen"])
-        added = concurrently(self._spark, [partial(self._add, d, unseen) for d in DIMENSIONS])
-        keys = {d: d.of(seen).unionByName(new) for d, new in zip(DIMENSIONS, added)}
-        return star.attach_keys(records, keys, hot=star.hot_members(members, DIMENSIONS))
-
-    def _add(self, dimension: Dimension, unseen: DataFrame) -> DataFrame:
-        # Keys have no gaps, so the number of stored members is also the last key in use.
-        key = F.col(dimension.key) + self.dimension(dimension).count()
-        folder = f"{self._star_dir}/{dimension.table}/load={len(self._loads())}"
-        return overwrite(dimension.of(unseen).withColumn(dimension.key, key), folder)
-
-
-def _may_occur_in(records: DataFrame) -> Column:
-    """Whether a stored member is undated, or dated on a day that the records mention.
-
-    A load mentions few days, so this keeps nearly all of the history out of its join.
-    """
-    dates = [exact_date("flight_date"), F.col("departure_scheduled"), F.col("arrival_scheduled")]
-    mentioned = records.select(F.explode(F.array_compact(F.array(*dates))).alias("day"))
-    days = [F.lit(day).cast("date") for day in partition_values(mentioned, "day")]
-    return F.coalesce(*dates).isNull() | F.coalesce(*dates).isin(days)
+        stored = {d: self.dimension(d, weeks if d.large else None) for d in DIMENSIONS}
+        known = never_broadcast(star.as_members(stored))
+        return materialize(lookup(members, known, _IDENTITY, "left"))
+
+    def _add(self, dimension: Dimension, unseen: DataFrame) -> tuple[DataFrame, int]:
+        """Store a dimension's unseen members. Returns them, and its last key."""
+        loads, added = self._loads.value, Observation()
+        last_key = loads[-1]["last_keys"][dimension.name] if loads else 0
+        new = dimension.of(unseen).withColumn(dimension.key, F.col(dimension.key) + last_key)
+        stored = self._write(new.observe(added, F.count("*").alias("rows")), dimension, len(loads))
+        return stored, last_key + added.get["rows"]
+
+    def _write(self, members: DataFrame, dimension: Dimension, load: int) -> DataFrame:
+        folder = f"{self._star_dir}/{dimension.table}/load={load}"
+        dated = members.withColumn("week", _week(dimension))
+        write_partitions(dated, folder, ["week"], keep_others=False)
+        return PartitionedTable.like(dated, folder, "week").read().drop("week")
+
+
+def _week(dimension: Dimension) -> Column:
+    days = {
+        "flight": exact_date("flight_date"),
+        "departure": F.col("departure_scheduled"),
+        "arrival": F.col("arrival_scheduled"),
+    }
+    return F.trunc(storage_day(days.get(dimension.name, F.lit(None).cast("date"))), "week")
+
+
+def _summary(records: DataFrame) -> dict[str, Row]:
+    """For each run date: a ``checksum`` of its clean records' places, and the ``weeks`` in them."""
+    weeks = [F.collect_set(_week(dimension)) for dimension in DIMENSIONS if dimension.large]
+    by_date = clean(with_run_date(records)).groupBy("run_date")
+    summaries = by_date.agg(
+        checksum("page_id", "pos").alias("checksum"),
+        F.concat(*weeks).cast("array<string>").alias("weeks"),
+    )
+    return {str(row.run_date): row for row in summaries.collect()}
 
 
 def flights_star_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the records to one growing flight star, load by load, and return its fact."""
+    """Add the records to one growing flight star, load by load, and return its fact.
+
+    Run again on a table that has grown, it adds the new dates and reloads from any late record on.
+    """
     growing = GrowingStar(spark, output_dir or new_folder(spark))
-    for records in successive_loads(read_records(spark, data_dir)):
-        growing.append(records)
+    growing.append(read_records(spark, data_dir), BACKLOG_LOADS, reload_late=True)
     return growing.fact()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ def fetched_between(records: DataFrame, first: dt.date, last: dt.date) -> DataFr
 def successive_loads(records: DataFrame, count: int = BACKLOG_LOADS) -> list[DataFrame]:
     """At most ``count`` loads of whole run dates, oldest first, that hold every record once."""
     dates = list(map(dt.date.fromisoformat, partition_values(with_run_date(records), "run_date")))
+    return [fetched_between(records, span[0], span[-1]) for span in spans(dates, count)]
+
+
+def spans[T](dates: Sequence[T], count: int) -> list[Sequence[T]]:
+    """Sorted dates, cut into at most ``count`` runs of about equal length."""
     size = max(1, math.ceil(len(dates) / count))
-    spans = [dates[start : start + size] for start in range(0, len(dates), size)]
-    return [fetched_between(records, span[0], span[-1]) for span in spans]
+    return [dates[start : start + size] for start in range(0, len(dates), size)]

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart import files
 from flightmart.execution import concurrently
 from flightmart.operators.star import Dimension
 from flightmart.plans.flights import star as flights
@@ -46,14 +47,16 @@ def _check_keys(fact: DataFrame, members: DataFrame, dimension: Dimension) -> Da
 
 
 def star_integrity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both stars and count their repeated keys, orphaned facts and unused members."""
+    """Count the repeated keys, orphaned facts and unused members of both stored stars.
+
+    The stars in ``monthly/`` and ``flights/`` of the output folder are read as they are. Only one
+    that is not there at all is built first.
+    """
     root = output_dir or new_folder(spark)
     monthly_dir, flights_dir = f"{root}/monthly", f"{root}/flights"
-    builds = [
-        partial(monthly.monthly_star_build, spark, data_dir, monthly_dir),
-        partial(flights.flights_star_build, spark, data_dir, flights_dir),
-    ]
-    concurrently(spark, builds)
+    builders = {monthly_dir: monthly.monthly_star_build, flights_dir: flights.flights_star_build}
+    absent = [folder for folder in builders if files.any_child(spark, folder) is None]
+    concurrently(spark, [partial(builders[folder], spark, data_dir, folder) for folder in absent])
 
     def stored(star_dir: str) -> Callable[[str], DataFrame]:
         return lambda name: spark.read.parquet(f"{star_dir}/{name}")
