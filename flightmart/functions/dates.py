@@ -57,6 +57,12 @@ def local_hour(text: Column | str) -> Column:
     return F.substring(text, 12, 2).try_cast("int")
 
 
+def local_minute(text: Column | str) -> Column:
+    """The minute of the day as written, for a text that ``epoch_seconds`` reads; otherwise null."""
+    minute = 60 * local_hour(text) + F.substring(text, 15, 2).try_cast("int")
+    return F.when(epoch_seconds(text).isNotNull(), minute)
+
+
 def is_calendar_month() -> Column:
     """Whether the ``month`` column lies in 1 to 12."""
     return F.col("month").between(1, 12)
