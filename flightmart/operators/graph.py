@@ -6,13 +6,14 @@ combined before the shuffle. The state is stored after every few steps, which cu
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.measures import any_of
 from flightmart.operators.joins import lookup
-from flightmart.scratch import materialize, one_row
+from flightmart.scratch import Succession, materialize, one_row
 
 # Steps chained into one query before the state is stored. They share one shuffle of the links.
 STEPS_PER_PASS = 8
@@ -42,7 +43,12 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
 
     score = 1 + damping * F.zeroifnull(F.sum(F.col("score") * F.col("share")))
     changed = F.abs(score - _held("score")) > tolerance / 2.5
-    start = _nodes(links).withColumn("score", F.lit(1 / (1 - damping)))
+    # Scores in proportion to a node's traffic are near the limit, however large its hubs are.
+    inflow = F.zeroifnull(F.sum("weight")).alias("inflow")
+    inflows = _with_stays(links).groupBy(F.col("target").alias("node")).agg(inflow)
+    relative = F.try_divide("inflow", inflows.agg(F.avg("inflow")).scalar())
+    guess = 1 + damping / (1 - damping) * F.zeroifnull(relative)
+    start = inflows.select("node", guess.alias("score"))
     scores = _until_settled(start, shares, _step({"score": score}, changed, sends=F.lit(True)))
     total = scores.agg(F.sum("score")).scalar()
     return scores.select("node", (F.col("score") / total).alias("score"))
@@ -80,7 +86,7 @@ def earliest_arrival_times(legs: DataFrame, origin: str | None, layover: int) ->
         # After the first pass nearly the whole timetable lands too late to improve anything.
         best = state.select(F.col("node").alias("target"), "arrival")
         too_late = F.coalesce(F.col("arrives") >= F.col("arrival"), F.lit(False))
-        return materialize(lookup(legs, best, ["target"], "left").where(~too_late).drop("arrival"))
+        return lookup(legs, best, ["target"], "left").where(~too_late).drop("arrival")
 
     connects = F.col("departs") >= F.col("arrival") + layover
     step = _relaxation(arrival=F.when(connects, F.col("arrives")))
@@ -143,11 +149,11 @@ def _until_settled(
     state: DataFrame, links: DataFrame, step: _Step, prune: _Step | None = None
 ) -> DataFrame:
     steps = STEPS_BEFORE_PRUNING if prune else STEPS_PER_PASS
+    states, pruned = Succession(links.sparkSession), Succession(links.sparkSession)
     while True:
-        for _ in range(steps):
-            state = step(state, links)
-        state, steps = materialize(state), STEPS_PER_PASS
+        state = states.advance(partial(reduce, step, [links] * steps, state))
+        steps = STEPS_PER_PASS
         if state.where("changed").isEmpty():
             return state
         if prune:
-            links = prune(state, links)
+            links = pruned.advance(partial(prune, state, links))

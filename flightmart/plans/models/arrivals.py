@@ -20,10 +20,10 @@ from flightmart.scratch import materialize
 
 FIRST_PREDICTED_DAY = dt.date(2023, 11, 10)
 
-# All that is known at booking. Hashing keeps the model's size fixed however many codes there are,
-# and lets it pass over a code that is null or new.
+# All that is known at booking. Hashing lets the model pass over a code that is null or new.
 BOOKING_FEATURES = ("airline_icao", "flight_icao", *ROUTE, "weekday", "hour")
-HASHED_FEATURES = 2**16
+# With this many weights for each value of a feature, few values have to share one.
+WEIGHTS_PER_VALUE = 16
 # The penalty on a weight, in flights: a code needs many times this many to move its prediction.
 PENALTY_FLIGHTS = 30.0
 
@@ -50,12 +50,13 @@ def predict_late_arrivals(records: DataFrame, first_day: dt.date) -> DataFrame:
 
 
 def _with_late_probability(past: DataFrame, coming: DataFrame) -> DataFrame:
-    flights, late = past.agg(F.count("*"), F.count_if("is_late")).first()
+    distinct = sum(map(F.approx_count_distinct, BOOKING_FEATURES))
+    flights, late, values = past.agg(F.count("*"), F.count_if("is_late"), distinct).first()
     if late in (0, flights):
         # With one outcome or none there is nothing to tell apart, so use the smoothed base rate.
         return coming.withColumn("late_probability", F.lit((late + 1) / (flights + 2)))
     hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES,
+        numFeatures=WEIGHTS_PER_VALUE * values,
         inputCols=BOOKING_FEATURES,
         categoricalCols=BOOKING_FEATURES,
         outputCol="features",

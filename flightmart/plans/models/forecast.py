@@ -13,7 +13,7 @@ from flightmart.functions.measures import clamp, is_positive, percentage, sums
 from flightmart.operators.joins import lookup
 from flightmart.plans.monthly.cleaning import read_fact_rows
 from flightmart.schemas import REPORT_KEY
-from flightmart.scratch import materialize
+from flightmart.scratch import Succession, materialize
 
 FORECAST_YEAR = 2023
 
@@ -61,8 +61,9 @@ def _late_rates(history: DataFrame) -> DataFrame:
     series = history.withColumn("late_rate", F.coalesce(overall, F.lit(DEFAULT_LATE_RATE)))
     expected = F.sum(F.col("late_rate") * F.col("flights"))
     factor = (F.sum("late") + PRIOR_LATE_FLIGHTS) / (expected + PRIOR_LATE_FLIGHTS)
+    passes = Succession(history.sparkSession)
     for keys in GROUPINGS:
-        series = materialize(series)
+        series = passes.advance(lambda: series)
         series = (
             lookup(series, series.groupBy(keys).agg(factor.alias("factor")), keys)
             .withColumn("late_rate", F.col("late_rate") * F.col("factor"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.measures import sums
-from flightmart.operators.joins import lookup
 from flightmart.plans.monthly.cleaning import read_fact_rows
 
 
@@ -19,7 +18,7 @@ def compare_with_peers(facts: DataFrame) -> DataFrame:
     markets = cells.groupBy(market).agg(*[F.sum(name).alias(f"all_{name}") for name in counts])
     peer_flights, peer_late = (F.col(f"all_{name}") - F.col(name) for name in counts)
     return (
-        lookup(cells, markets, market)
+        cells.join(markets, market)
         .where((F.col("arr_flights") > 0) & (peer_flights > 0))
         .groupBy("carrier", "year")
         .agg(

@@ -7,7 +7,6 @@ from flightmart import schemas
 from flightmart.functions.dates import exact_date
 from flightmart.functions.flights import has_status, is_late
 from flightmart.functions.measures import percent, sums
-from flightmart.operators.joins import lookup
 from flightmart.plans.monthly.cleaning import read_fact_rows
 from flightmart.schemas import DOUBLE, STRING
 from flightmart.sources import feed_json
@@ -39,7 +38,7 @@ def compare_with_history(responses: DataFrame, facts: DataFrame) -> DataFrame:
         )
     )
     history = facts.groupBy(keys).agg(*sums("arr_flights", "arr_del15"))
-    return lookup(live, history, keys, "left").select(
+    return live.join(history, keys, "left").select(
         *live.columns,
         F.zeroifnull("arr_flights").alias("history_flights"),
         percent(F.col("arr_del15"), "arr_flights").alias("history_late_per"),

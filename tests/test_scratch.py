@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from flightmart.execution import concurrently
-from flightmart.scratch import materialize, new_folder, scratch_scope, shared_root
+from flightmart.scratch import Succession, materialize, new_folder, scratch_scope, shared_root
 
 
 def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
@@ -32,3 +32,11 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert shared_root(unconfigured("local[2]")).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(unconfigured("yarn"))
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    root, states = Path(spark.conf.get("spark.checkpoint.dir")), Succession(spark)
+    before = set(root.iterdir())
+    first = states.advance(lambda: spark.range(3))
+    second = states.advance(lambda: materialize(first.where("id > 0")))
+    assert len(set(root.iterdir()) - before) == 1 and second.count() == 2
