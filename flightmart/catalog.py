@@ -4,14 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from flightmart.plans.flights import backfill, growing_star, latest
+from flightmart.plans.combined import dimensions, history
+from flightmart.plans.flights import (
+    backfill,
+    compaction,
+    growing_star,
+    latest,
+    polling,
+    schedule,
+    timetable,
+)
 from flightmart.plans.flights import cleaning as flights_cleaning
 from flightmart.plans.flights import ingest as flights_ingest
 from flightmart.plans.flights import job as flights_job
 from flightmart.plans.flights import quality as flights_quality
 from flightmart.plans.flights import star as flights_star
 from flightmart.plans.models import airport_types, arrivals, forecast
-from flightmart.plans.monthly import carriers, changes, revisions
+from flightmart.plans.monthly import carriers, changes, release, revisions
 from flightmart.plans.monthly import cleaning as monthly_cleaning
 from flightmart.plans.monthly import ingest as monthly_ingest
 from flightmart.plans.monthly import job as monthly_job
@@ -31,6 +40,7 @@ from flightmart.plans.reports import (
     trends,
 )
 from flightmart.streaming import airports as airport_streams
+from flightmart.streaming import estimates as estimate_stream
 from flightmart.streaming import flights as flight_streams
 from flightmart.streaming import ingest as ingest_streams
 from flightmart.streaming import scorecard as scorecard_stream
@@ -44,6 +54,7 @@ _QUERIES = (
     monthly_star.monthly_star_build,
     monthly_star.monthly_warehouse_load,
     monthly_job.monthly_end_to_end,
+    release.monthly_gated_release,
     revisions.monthly_revision_merge,
     changes.monthly_snapshot_changes,
     changes.revision_impact,
@@ -58,6 +69,8 @@ _QUERIES = (
     flights_star.flights_star_build,
     flights_star.flights_warehouse_load,
     flights_job.flights_end_to_end,
+    schedule.flights_scheduled_runs,
+    compaction.flights_landing_compaction,
     backfill.flights_daily_backfill,
     growing_star.flights_star_append,
     latest.flights_latest_merge,
@@ -65,6 +78,10 @@ _QUERIES = (
     flights_quality.response_audit,
     flights_quality.airport_name_variants,
     flights_quality.run_date_check,
+    polling.feed_polling_gaps,
+    timetable.flight_timetable,
+    dimensions.conformed_dimensions,
+    history.unified_monthly_history,
     integrity.star_integrity,
     scorecards.carrier_scorecard,
     scorecards.location_scorecard,
@@ -108,6 +125,7 @@ _QUERIES = (
     flight_streams.stream_status_changes,
     flight_streams.stream_landing_confirmations,
     scorecard_stream.stream_revised_scorecard,
+    estimate_stream.stream_arrival_estimates,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _QUERIES}

@@ -196,3 +196,56 @@ FROM (SELECT page_id, {RUN_DATE}::VARCHAR AS landing_date,
              (timezone('UTC', fetched_at) - INTERVAL 7 HOUR)::DATE::VARCHAR AS fixed_date
       FROM flight_records)
 GROUP BY landing_date, fixed_date"""
+
+POLLING_SLOTS = """
+WITH polled AS (
+    SELECT floor(epoch(fetched_at) / 1800)::BIGINT AS slot, count(DISTINCT page_id) AS pages
+    FROM flight_records GROUP BY ALL),
+slots AS (
+    SELECT *, to_timestamp(1800 * slot) AS slot_start, count(pages) OVER (ORDER BY slot) AS gap
+    FROM (SELECT unnest(generate_series(min(slot), max(slot))) AS slot FROM polled)
+    LEFT JOIN polled USING (slot))
+SELECT slot_start, timezone('America/Denver', slot_start)::DATE AS run_date,
+       coalesce(slots.pages, 0) AS pages, slots.pages IS NULL AS is_missing,
+       if(is_missing, min(slot_start) OVER same_gap, NULL) AS gap_start,
+       if(is_missing, count(*) OVER same_gap, NULL) AS gap_slots
+FROM slots WINDOW same_gap AS (PARTITION BY gap, slots.pages IS NULL)"""
+
+_SERVICE = "flight_icao, departure_icao, arrival_icao, departs, block_minutes"
+
+RECURRING_SERVICES = f"""
+WITH days AS (
+    SELECT DISTINCT flight_icao, departure_icao, arrival_icao, departure_text[12:16] AS departs,
+           (f.arrives - f.departs) // 60 AS block_minutes, departure_scheduled AS day
+    FROM ({FLIGHTS}) f WHERE {known("arrival_icao")} AND f.arrives > f.departs),
+weeks AS (
+    SELECT {_SERVICE}, date_trunc('week', day)::DATE AS monday, min(day) AS first, max(day) AS last,
+           string_agg(isodow(day)::VARCHAR, '' ORDER BY day) AS weekdays
+    FROM days GROUP BY ALL),
+breaks AS (
+    SELECT *, (lag(monday) OVER w + 7, lag(weekdays) OVER w)
+              IS DISTINCT FROM (monday, weekdays) AS is_break
+    FROM weeks WINDOW w AS (PARTITION BY {_SERVICE} ORDER BY monday))
+SELECT {_SERVICE}, min(first) AS first_day, max(last) AS last_day, weekdays,
+       sum(length(weekdays))::BIGINT AS days
+FROM (SELECT *, count_if(is_break) OVER (PARTITION BY {_SERVICE} ORDER BY monday) AS run
+      FROM breaks)
+GROUP BY {_SERVICE}, weekdays, run"""
+
+RUN_LOG = f"""
+WITH taken AS (
+    SELECT greatest(run_date, DATE '2023-11-01') AS day, count(*) AS responses,
+           count_if(outcome IN ('malformed', 'no_data')) AS unusable
+    FROM ({RESPONSE_OUTCOMES}) GROUP BY ALL),
+landed AS (
+    SELECT greatest(run_date, DATE '2023-11-01') AS day, count(*) AS n, count_if({_KEPT}) AS clean
+    FROM ({LANDED_RECORDS}) GROUP BY ALL),
+runs AS (
+    SELECT DATE '2023-11-01'
+           + unnest(generate_series(coalesce(max(day) - DATE '2023-11-01', 0)))::INT AS day
+    FROM taken)
+SELECT day AS run_date, coalesce(responses, 0) AS responses,
+       coalesce(unusable, 0)::BIGINT AS unusable, coalesce(n, 0) AS records,
+       coalesce(clean, 0)::BIGINT AS clean_records, if(n > 0, 'landed', 'failed') AS outcome,
+       if(day = (SELECT max(day) FROM landed), clean_records, NULL) AS published_rows
+FROM runs LEFT JOIN taken USING (day) LEFT JOIN landed USING (day)"""

@@ -4,6 +4,7 @@ import pytest
 
 from flightmart.catalog import QUERIES
 from flightmart.operators import joins
+from flightmart.plans.combined import sql as combined_sql
 from flightmart.plans.flights import sql as flights_sql
 from flightmart.plans.models import sql as models_sql
 from flightmart.plans.monthly import sql as monthly_sql
@@ -42,6 +43,12 @@ SQL = {
     "response_audit": flights_sql.RESPONSE_OUTCOMES,
     "airport_name_variants": flights_sql.NAME_VARIANTS,
     "run_date_check": flights_sql.CLOCK_DATES,
+    "monthly_gated_release": monthly_sql.RELEASE_LOG,
+    "flights_scheduled_runs": flights_sql.RUN_LOG,
+    "feed_polling_gaps": flights_sql.POLLING_SLOTS,
+    "flight_timetable": flights_sql.RECURRING_SERVICES,
+    "conformed_dimensions": combined_sql.CONFORMED_MEMBERS,
+    "unified_monthly_history": combined_sql.UNIFIED_HISTORY,
     "carrier_scorecard": reports_sql.CARRIER_SCORECARD,
     "location_scorecard": reports_sql.LOCATION_SCORECARD,
     "travel_months": reports_sql.TRAVEL_MONTHS,

@@ -1,5 +1,6 @@
 """Streams fed in several batches, out of time order, with a stop and a restart in between."""
 
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,12 +9,12 @@ import pytest
 from flightmart.catalog import QUERIES
 from flightmart.plans.flights.cleaning import flights_clean
 from flightmart.schemas import FEED
-from flightmart.sources import tables
-from flightmart.streaming import airports, flights, ingest, scorecard, sql
+from flightmart.sources import batch_log, tables
+from flightmart.streaming import airports, estimates, flights, ingest, scorecard, sql
 from tests import awkward
 from tests.compare import assert_matches_sql, values
-from tests.failures import stopped_before_batch_commit
-from tests.rows import at, body, record, report, write_table
+from tests.failures import stopped_at, stopped_before_batch_commit
+from tests.rows import at, body, frame, record, report, write_table
 
 STREAMS = {
     "stream_flights_ingest": ("flight_responses", sql.INGESTED_RECORDS),
@@ -29,6 +30,7 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_and_replayed_batches_give_the_whole_result(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(batch_log, "MAX_BATCHES", 2)
     source, expected = STREAMS[name]
     inputs = awkward.tables()
     write_table(tmp_path, "monthly_delays", inputs["monthly_delays"])
@@ -121,3 +123,71 @@ def test_a_carrier_whose_only_report_is_withdrawn_leaves_the_scorecard(spark, tm
     write_table(tmp_path, "monthly_revisions", [withdrawn])
     after = scorecard.stream_revised_scorecard(spark, str(tmp_path), f"{tmp_path}/state")
     assert values(after, "carrier") == ["ZB"]
+
+
+def test_one_more_poll_costs_one_flight_and_not_its_day(spark, tmp_path, monkeypatch, capsys):
+    busy_day = [record(pos=n, flight_icao=f"F{n}") for n in range(3000)]
+    write_table(tmp_path, "flight_records", busy_day)
+    flights.stream_status_changes(spark, str(tmp_path), f"{tmp_path}/state")
+    derive, inputs = flights.status_history, []
+
+    def counted(polls):
+        inputs.append(polls.count())
+        polls.explain()
+        return derive(polls)
+
+    monkeypatch.setattr(flights, "status_history", counted)
+    earlier = record(page_id=0, flight_icao="F7", flight_status="active")
+    write_table(tmp_path, "flight_records", [earlier])
+    history = flights.stream_status_changes(spark, str(tmp_path), f"{tmp_path}/state")
+    assert max(inputs) == 2 and "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/state/flights").where("batch_id = 1").count() == 2
+    assert history.count() == 3001
+
+
+def test_a_log_keeps_few_folders_and_survives_a_stopped_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "MAX_BATCHES", 3)
+
+    def append(batch_id: int) -> batch_log.BatchLog:
+        rows = frame(spark, "day long, key long, value long", [(1, batch_id % 4, batch_id)])
+        log = batch_log.BatchLog(spark, f"{tmp_path}/log", rows.schema, "day", replace_by=["key"])
+        log.prepare(rows, batch_id)
+        log.append(rows, batch_id)
+        return log
+
+    for batch_id in range(7):
+        if batch_id == 3:
+            with stopped_at(batch_log, "write_partitions"):
+                append(batch_id)
+        log = append(batch_id)
+        assert len(list(tmp_path.glob("log/day=1/*/*.parquet"))) <= 3
+        assert values(log.read(), "value") == list(range(batch_id + 1))[-4:]
+
+
+def test_arrival_estimates_use_the_stored_model_and_count_each_record_once(spark, tmp_path):
+    past = [
+        record(page_id=page, pos=n, flight_icao=f"F{n}", flight_status=status, arrival_delay=delay)
+        for n in range(1, 101)
+        for page, status, delay in ((1, "active", None), (2, "landed", 3.0 + n))
+    ]
+
+    def run_after(*rows: dict):
+        write_table(tmp_path, "flight_records", rows)
+        return estimates.stream_arrival_estimates(spark, str(tmp_path), f"{tmp_path}/state")
+
+    def under_way(pos: int, **changes) -> dict:
+        now = {"page_id": 3, "pos": pos, "fetched_at": at("2023-11-10T00:00")}
+        return record(**now, flight_status="active", arrival_delay=None) | changes
+
+    run_after(*past, under_way(0), under_way(0), under_way(1, arrival_delay=0.0))
+    unseen = under_way(2, airline_icao="NEW", departure_delay=math.inf)
+    with stopped_before_batch_commit():
+        run_after(under_way(0), unseen, *[row | {"page_id": 4, "arrival_delay": 0} for row in past])
+    found = values(run_after(), "pos", "low_delay", "estimated_delay", "high_delay")
+    assert found == [(0, 13, 53, 93), (2, 10, 50, 90)]
+
+
+def test_arrival_estimates_are_finite_and_ordered_with_any_history(spark, data_dir):
+    stored = estimates.stream_arrival_estimates(spark, data_dir)
+    for low, estimate, high in values(stored, "low_delay", "estimated_delay", "high_delay"):
+        assert -math.inf < low <= estimate <= high < math.inf
