@@ -12,6 +12,21 @@ from flightmart.sources.tables import INPUT_SCHEMAS
 from tests import awkward
 from tests.rows import write_table
 
+# Tests run thousands of tiny jobs. Their time goes into compiling code and into the process that
+# Hadoop starts for every local file, so skip the slow compiler and the checksum files.
+QUICK_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g "
+    "-XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+SLOW_MODULES = "cli jobs merges models network plans releases results_match_sql stars streams trips"
+
+
+def pytest_collection_modifyitems(items) -> None:
+    for item in items:
+        if item.path.stem.removeprefix("test_") in SLOW_MODULES.split():
+            item.add_marker("slow")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -24,6 +39,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            **QUICK_SMALL_JOBS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
