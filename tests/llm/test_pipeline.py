@@ -15,7 +15,7 @@ SIZES = {"en": 120, "de": 30, "fr": 30, "es": 20}
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
     rows = [(n, f"{text} jo@example.org", *rest) for n, text, *rest in multilingual(SIZES)]
-    rows += [(1000 + n, text.upper(), *rest) for n, text, *rest in rows[::5]]
+    rows += [(1000 + n, text.replace("e", "E"), *rest) for n, text, *rest in rows[::5]]
     rows += [(2000, None, "en", "web", 0), (2001, "1 2 3", "en", "web", 5)]
     folder = str(tmp_path_factory.mktemp("corpus"))
     frame(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
