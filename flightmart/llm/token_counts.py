@@ -23,9 +23,10 @@ from flightmart.operators.joins import never_broadcast
 from flightmart.scratch import materialize
 
 CONTEXT_TOKENS = 4096
-# At most this many pre-tokens, each of at most this many bytes, are sent to every task.
-COMMON_PRE_TOKENS, _COMMON_BYTES = 2**19, 32
+# The common pre-tokens that are sent to every task take at most this many bytes in all.
+COMMON_BYTES = 10 * 2**20
 
+_ENTRY_BYTES = 12
 _SPACE_MARK = "▁"
 # A noncharacter. It is in no piece, so it keeps the model's leading space from what follows it.
 _FENCE = "\U0010ffff"
@@ -33,9 +34,7 @@ _TALLY_BYTES = 16 * 2**20
 _FREQUENCIES = "doc_id long, text_hash long, n_bytes long, pre_token binary, count long"
 
 
-def count_tokens(
-    docs: DataFrame, model_path: str, common_pre_tokens: int = COMMON_PRE_TOKENS
-) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, without begin or end tokens.
 
     Null and empty texts have no tokens, and long ones are counted whole. Repeated rows and null
@@ -57,11 +56,11 @@ def count_tokens(
         .agg(F.sum("uses").alias("uses"))
         .mapInArrow(partial(_count_pieces, model), "pre_token binary, uses long, pieces long")
     )
-    common = _most_used(vocabulary, common_pre_tokens)
+    common = _most_used(vocabulary, common_bytes)
     frequencies = texts.mapInArrow(partial(_frequencies, joinable, common), _FREQUENCIES)
 
-    # A document's subtotal has no pre-token. Its hash stands in, so that null is no hot key.
-    key = F.coalesce("pre_token", F.col("text_hash").cast("string").cast("binary"))
+    # A document's subtotal has no pre-token. A key of its own keeps it from joining a hot one.
+    key = F.coalesce("pre_token", F.xxhash64("doc_id", "text_hash").cast("string").cast("binary"))
     pieces = never_broadcast(vocabulary.select(F.col("pre_token").alias("key"), "pieces"))
     tokens = F.col("count") * F.when(F.isnull("pre_token"), 1).otherwise(F.col("pieces"))
     return (
@@ -141,14 +140,15 @@ def _count_pieces(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
 
-def _most_used(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """Up to ``limit`` short pre-tokens with their pieces, cut off by a histogram of their uses."""
-    short = vocabulary.where(F.length("pre_token") <= _COMMON_BYTES)
-    short = short.withColumn("level", F.floor(4 * F.log2("uses")))
-    levels = sorted(short.groupBy("level").count().collect(), reverse=True)
-    totals = np.cumsum([count for _, count in levels])
-    fitting = [level for (level, _), total in zip(levels, totals) if total <= limit]
-    return short.where(F.col("level").isin(fitting)).select("pre_token", "pieces").toArrow()
+def _most_used(vocabulary: DataFrame, max_bytes: int) -> pa.Table:
+    """The pre-tokens that fit in ``max_bytes``, cut off by a histogram of their uses."""
+    small = vocabulary.withColumns(
+        {"level": F.floor(4 * F.log2("uses")), "bytes": F.length("pre_token") + _ENTRY_BYTES}
+    ).where(F.col("bytes") <= max_bytes / 16)
+    levels = sorted(small.groupBy("level").sum("bytes").collect(), reverse=True)
+    totals = np.cumsum([size for _, size in levels])
+    fitting = [level for (level, _), total in zip(levels, totals) if total <= max_bytes]
+    return small.where(F.col("level").isin(fitting)).select("pre_token", "pieces").toArrow()
 
 
 def _frequencies(

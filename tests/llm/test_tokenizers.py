@@ -77,7 +77,7 @@ def test_unknown_and_null_ids_decode_to_null(spark):
     assert by_id(decoded, "decoded") == [b"a", None, None, None, b"", b"b"]
 
 
-@pytest.mark.parametrize("common", [0, 20, 10**6])
+@pytest.mark.parametrize("common", [0, 400, 10**7])
 def test_counts_are_exact_however_many_pre_tokens_are_broadcast(spark, common):
     path = tokenizer_file("piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
