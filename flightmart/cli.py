@@ -14,6 +14,7 @@ from flightmart.functions.dates import RUN_ZONE, today
 from flightmart.plans.flights import ingest as flights_ingest
 from flightmart.plans.flights import job as flights_job
 from flightmart.plans.flights import star as flights_star
+from flightmart.plans.flights.compaction import LandedFeed
 from flightmart.plans.monthly import ingest as monthly_ingest
 from flightmart.plans.monthly import job as monthly_job
 from flightmart.plans.monthly import star as monthly_star
@@ -72,6 +73,11 @@ def _flights_run(args: Namespace) -> None:
     flights_job.run(partial(_land_responses, args), args.lake, _warehouse(args))
 
 
+def _flights_compact(args: Namespace) -> None:
+    """Merge the small files of landed feed records, and drop pages that were stored twice."""
+    LandedFeed(build_session(), args.records).compact()
+
+
 def _query(args: Namespace) -> None:
     """Run a job, report or stream over the tables of a data folder."""
     query = QUERIES[args.name]
@@ -128,6 +134,7 @@ _COMMANDS = {
     "flights-star": (_flights_star, "--snapshots", "--run-date", "--star"),
     "flights-publish": (_flights_publish, "--star", *_WAREHOUSE),
     "flights-run": (_flights_run, *_RESPONSES, "--lake", *_WAREHOUSE),
+    "flights-compact": (_flights_compact, "--records"),
     "query": (_query, "name", "--data", "--save", *_QUERY_OPTIONS),
     "trip": (_trip, "origin", "destination", "--data", "--save"),
     "list": (_list,),
@@ -147,6 +154,7 @@ def _arguments() -> dict[str, dict]:
         "--data": required("folder of the input tables"),
         "--landing": required("folder for area=snapshots and area=quarantine"),
         "--snapshots": required("folder of the run_date=... snapshots"),
+        "--records": required("folder of landed feed records, partitioned by run_date"),
         "--star": required("folder of the star's tables"),
         "--lake": required("folder for this job's landing/ and star/"),
         "--database": required("catalog database to publish to"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.dates import HOUR
 from flightmart.functions.flights import flight_day, has_status, identifies_flight
-from flightmart.operators.joins import hot_keys, lookup
+from flightmart.operators.joins import hot_keys, lookup, never_broadcast
 from flightmart.operators.ranking import first_per_group
 from flightmart.operators.runs import run_starts
 from flightmart.plans.flights.cleaning import clean
@@ -45,7 +45,8 @@ def confirmations(polls: DataFrame) -> DataFrame:
     airborne = airborne.agg(F.min("fetched_at").alias("active_at"))
     waited = F.unix_micros("fetched_at") - F.unix_micros("active_at")
     reports = polls.where(has_status("landed", "diverted"))
-    reports = lookup(reports, airborne, FLIGHT_KEY, hot=hot_keys(reports, FLIGHT_KEY))
+    hot = hot_keys(reports, FLIGHT_KEY)
+    reports = lookup(reports, never_broadcast(airborne), FLIGHT_KEY, hot=hot)
     in_time = reports.where(waited.between(0, CONFIRMATION_HOURS * HOUR * 1_000_000))
     first = first_per_group(in_time, FLIGHT_KEY, POLL_ORDER).select(
         *FLIGHT_KEY,
@@ -53,7 +54,7 @@ def confirmations(polls: DataFrame) -> DataFrame:
         F.col("flight_status").alias("confirmed_status"),
         "arrival_delay",
     )
-    return lookup(airborne, first, FLIGHT_KEY, "left")
+    return lookup(airborne, never_broadcast(first), FLIGHT_KEY, "left")
 
 
 def keep_status_history(records: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:

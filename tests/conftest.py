@@ -12,11 +12,10 @@ from flightmart.sources.tables import INPUT_SCHEMAS
 from tests import awkward
 from tests.rows import write_table
 
-# Tests run thousands of tiny jobs. Their time goes into compiling code and into the process that
-# Hadoop starts for every local file, so skip the slow compiler and the checksum files.
+# Tests run thousands of tiny jobs. Give their generated code room, and spare them the checksum
+# files, for each of which Hadoop starts a process.
 QUICK_SMALL_JOBS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g "
-    "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 SLOW_MODULES = "cli jobs merges models network plans releases results_match_sql stars streams trips"
@@ -65,6 +64,38 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plan_of(configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    configure({"spark.sql.debug.maxToStringFields": "99"})
+
+    def explain(rows, mode: str = "simple") -> str:
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def explained(spark, plan_of, monkeypatch):
+    """Run a query, and return it with the plans of its result and of every table that it writes."""
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def run(query, data_dir: str, mode: str = "simple"):
+        plans = []
+
+        def explain_and_write(rows):
+            plans.append(plan_of(rows, mode))
+            return writer_of(rows)
+
+        monkeypatch.setattr(frame_type, "write", property(explain_and_write))
+        result = query(spark, data_dir)
+        return result, "".join([*plans, plan_of(result, mode)])
+
+    return run
+
+
 @pytest.fixture(autouse=True)
 def retry_at_once(monkeypatch) -> None:
     monkeypatch.setattr(execution, "RETRY_DELAY_SECONDS", 0)

@@ -11,6 +11,7 @@ from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.loads import successive_loads
 from flightmart.sources import feed_json, monthly_csv
 from flightmart.sources.tables import read_table
+from tests.test_results_match_sql import SQL, UNSCALABLE
 
 # The shuffles that each single-scan report needs.
 SHUFFLES = {
@@ -34,38 +35,6 @@ SHUFFLES = {
 }
 
 
-@pytest.fixture
-def plan_of(configure, capsys):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    configure({"spark.sql.debug.maxToStringFields": "99"})
-
-    def explain(rows, mode: str = "simple") -> str:
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.fixture
-def all_plans_of(spark, tiny_dir, plan_of, monkeypatch):
-    """The plans of a query's result and of every table that it writes on the way."""
-    frame_type = type(spark.range(0))
-    writer_of = frame_type.write.fget
-
-    def explain(name: str, mode: str = "simple") -> str:
-        plans = []
-
-        def explain_and_write(rows):
-            plans.append(plan_of(rows, mode))
-            return writer_of(rows)
-
-        monkeypatch.setattr(frame_type, "write", property(explain_and_write))
-        plans.append(plan_of(QUERIES[name](spark, tiny_dir), mode))
-        return "".join(plans)
-
-    return explain
-
-
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_reports_scan_once_and_stay_in_the_jvm(spark, tiny_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, tiny_dir))
@@ -74,15 +43,18 @@ def test_reports_scan_once_and_stay_in_the_jvm(spark, tiny_dir, plan_of, name):
     assert not re.search("Python|SinglePartition|Join", plan)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SHUFFLES])
-def test_no_step_pairs_all_rows_or_runs_python(all_plans_of, name):
-    assert not re.findall("NestedLoop|Cartesian|Python|Pandas", all_plans_of(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+def test_no_step_pairs_all_rows_or_runs_python(explained, tiny_dir, name):
+    """Queries with SQL get the same check where they are compared with it."""
+    _, plans = explained(QUERIES[name], tiny_dir)
+    assert not re.findall(UNSCALABLE, plans)
 
 
 @pytest.mark.parametrize("name", ["monthly_end_to_end", "flights_end_to_end"])
-def test_generated_methods_are_short_enough_for_the_jvm_to_compile(all_plans_of, configure, name):
+def test_generated_methods_are_short_enough_to_be_compiled(explained, tiny_dir, configure, name):
     configure({"spark.sql.adaptive.enabled": "false"})
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", all_plans_of(name, "codegen"))
+    _, code = explained(QUERIES[name], tiny_dir, "codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", code)
     assert max(map(int, sizes)) < 8000
 
 

@@ -1,5 +1,7 @@
 """Every result that SQL can state, compared with DuckDB's."""
 
+import re
+
 import pytest
 
 from flightmart.catalog import QUERIES
@@ -13,6 +15,9 @@ from flightmart.plans.reports import sql as reports_sql
 from flightmart.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
 
+# Steps that pair all rows or run Python.
+UNSCALABLE = "NestedLoop|Cartesian|Python|Pandas"
+
 SQL = {
     "monthly_ingest": monthly_sql.LANDED_SNAPSHOTS,
     "monthly_rejected_lines": monthly_sql.REJECTED_LINES,
@@ -86,8 +91,10 @@ SQL = {
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, SQL[name])
+def test_on_the_sample_tables(explained, sample_dir, name):
+    result, plans = explained(QUERIES[name], sample_dir)
+    assert_matches_sql(result, sample_dir, SQL[name])
+    assert not re.findall(UNSCALABLE, plans)
 
 
 @pytest.mark.parametrize("name", SQL)
