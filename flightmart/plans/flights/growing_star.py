@@ -106,16 +106,22 @@ class GrowingStar:
             members = self._with_stored_keys(records, weeks)
             seen = members.where(F.col("dim_key").isNotNull())
             unseen = star.assign_keys(members.where(F.col("dim_key").isNull()), ["first_seen"])
-            actions = [partial(self._add, dimension, unseen) for dimension in DIMENSIONS]
-            actions.append(partial(star.hot_members, members, DIMENSIONS))
-            *added, hot = concurrently(self._spark, actions)
-            keys = {d: d.of(seen).unionByName(new) for d, (new, _) in zip(DIMENSIONS, added)}
-            facts = star.attach_keys(records, keys, hot=hot)
-            self._facts.replace(facts.select(DATED_FACT.names), unfinished)
+            new = {
+                d: d.of(unseen).withColumn(d.key, F.col(d.key) + self._last_key(d))
+                for d in DIMENSIONS
+            }
+
+            def store_facts() -> None:
+                keys = {d: d.of(seen).unionByName(new[d]) for d in DIMENSIONS}
+                facts = star.attach_keys(records, keys, hot=star.hot_members(members, DIMENSIONS))
+                self._facts.replace(facts.select(DATED_FACT.names), unfinished)
+
+            writes = [partial(self._write, new[d], d, len(self._loads.value)) for d in DIMENSIONS]
+            _, *added = concurrently(self._spark, [store_facts, *writes])
         load = {
             "dates": {date: summary.checksum for date, summary in dates.items()},
             "weeks": weeks,
-            "last_keys": {d.name: last_key for d, (_, last_key) in zip(DIMENSIONS, added)},
+            "last_keys": {d.name: self._last_key(d) + n for d, n in zip(DIMENSIONS, added)},
         }
         self._loads.save([*self._loads.value, load])
 
@@ -125,19 +131,16 @@ class GrowingStar:
         known = never_broadcast(star.as_members(stored))
         return materialize(lookup(members, known, _IDENTITY, "left"))
 
-    def _add(self, dimension: Dimension, unseen: DataFrame) -> tuple[DataFrame, int]:
-        """Store a dimension's unseen members. Returns them, and its last key."""
-        loads, added = self._loads.value, Observation()
-        last_key = loads[-1]["last_keys"][dimension.name] if loads else 0
-        new = dimension.of(unseen).withColumn(dimension.key, F.col(dimension.key) + last_key)
-        stored = self._write(new.observe(added, F.count("*").alias("rows")), dimension, len(loads))
-        return stored, last_key + added.get["rows"]
-
-    def _write(self, members: DataFrame, dimension: Dimension, load: int) -> DataFrame:
-        folder = f"{self._star_dir}/{dimension.table}/load={load}"
-        dated = members.withColumn("week", _week(dimension))
+    def _last_key(self, dimension: Dimension) -> int:
+        return self._loads.value[-1]["last_keys"][dimension.name] if self._loads.value else 0
+
+    def _write(self, members: DataFrame, dimension: Dimension, load: int) -> int:
+        """Store the members that a load adds to a dimension, and return their number."""
+        folder, written = f"{self._star_dir}/{dimension.table}/load={load}", Observation()
+        counted = members.observe(written, F.count("*").alias("rows"))
+        dated = counted.withColumn("week", _week(dimension))
         write_partitions(dated, folder, ["week"], keep_others=False)
-        return PartitionedTable.like(dated, folder, "week").read().drop("week")
+        return written.get["rows"]
 
 
 def _week(dimension: Dimension) -> Column:
