@@ -51,20 +51,8 @@ def difference(left: Column, right: Column) -> Column:
     for place, (score, most) in enumerate(_HEADER_SCORES):
         steps = F.abs(_number(left, 2 * place, 2) - _number(right, 2 * place, 2))
         header += score * F.least(steps, F.lit(most))
-
-    def add_sixteen_buckets(total: Column, start: Column) -> Column:
-        ours = _number(left, start, 8)
-        unequal = ours.bitwiseXOR(_number(right, start, 8))
-        low, high = unequal.bitwiseAND(_LOW_BITS), F.shiftright(unequal, 1).bitwiseAND(_LOW_BITS)
-        both = low.bitwiseAND(high)
-        # Both bits differ between the middle quartiles, which score 1, and the outer ones, 6.
-        middle = both.bitwiseAND(ours.bitwiseXOR(F.shiftright(ours, 1)))
-        scores = ((1, low), (2, high), (3, both), (-5, middle))
-        return total + sum(score * F.bit_count(bits) for score, bits in scores)
-
-    first = 2 * len(_HEADER_SCORES)
-    starts = F.sequence(F.lit(first), F.lit(first + BUCKETS // 2 - 8), F.lit(8))
-    total = F.aggregate(starts, header, add_sixteen_buckets)
+    scores = F.zip_with(_bucket_groups(left), _bucket_groups(right), _group_difference)
+    total = F.aggregate(scores, header, lambda so_far, score: so_far + score)
     return F.when(left.isNotNull() & right.isNotNull(), F.least(total, F.lit(MAX_DIFFERENCE)))
 
 
@@ -73,8 +61,27 @@ def likeness(left: Column, right: Column) -> Column:
     return 1 - difference(left, right) / MAX_DIFFERENCE
 
 
+def _bucket_groups(digest: Column) -> Column:
+    """The quartiles of a digest, sixteen to a number."""
+    first = 2 * len(_HEADER_SCORES)
+    starts = F.sequence(F.lit(first), F.lit(first + BUCKETS // 2 - 8), F.lit(8))
+    return F.transform(starts, lambda start: _number(digest, start, 8))
+
+
+def _group_difference(ours: Column, theirs: Column) -> Column:
+    unequal = ours.bitwiseXOR(theirs)
+    low, high = unequal.bitwiseAND(_LOW_BITS), F.shiftright(unequal, 1).bitwiseAND(_LOW_BITS)
+    both = low.bitwiseAND(high)
+    # Both bits differ between the middle quartiles, which score 1, and the outer ones, 6.
+    middle = both.bitwiseAND(ours.bitwiseXOR(F.shiftright(ours, 1)))
+    scores = ((1, low), (2, high), (3, both), (-5, middle))
+    return sum(score * F.bit_count(bits) for score, bits in scores)
+
+
 def _number(digest: Column, start: Column | int, digits: int) -> Column:
-    return F.conv(F.substring(digest, start + 1, digits), 16, 10).cast("long")
+    # Unlike a string, bytes are cut without counting the characters before the cut.
+    cut = F.substring(digest.cast("binary"), start + 1, digits)
+    return F.conv(cut.cast("string"), 16, 10).cast("long")
 
 
 def _digests(texts: pa.Array) -> pa.Array:
