@@ -54,15 +54,16 @@ def drop_near_duplicates(
     It is that of the least id, null last. A hash of the rows decides between those of one id.
     """
     grouped = _with_leaders(_fingerprinted(docs, shingle_words), max_distance)
-    key, place = unused_name(docs, "_identity"), unused_name(docs, "_place")
-    leaders = grouped.where("identity = leader.identity").select(F.col("identity").alias(key))
-    repeats = Window.partitionBy(key).orderBy(place)
+    *key, place = (unused_name(docs, name) for name in ("_id", "_hash", "_place"))
+    leaders = grouped.where("identity = leader.identity").select("identity.*").toDF(*key)
+    # With plain columns as the key, the window and the join share one shuffle of the texts.
+    values = identity()["id"], identity()["hash"], F.xxhash64(F.struct("*").cast("string"))
     return (
-        docs.withColumns({key: identity(), place: F.xxhash64(F.struct("*").cast("string"))})
-        .withColumn(place, F.row_number().over(repeats))
+        docs.withColumns(dict(zip([*key, place], values)))
+        .withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(place)))
         .where(F.col(place) == 1)
         .join(never_broadcast(leaders.distinct()), key, "left_semi")
-        .drop(key, place)
+        .drop(*key, place)
     )
 
 
