@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from flightmart.llm.batches import offsets_of
 
-SPARSE_ROW = "struct<index: array<int>, value: array<float>>"
+SPARSE_ROW = "struct<index: array<smallint>, value: array<float>>"
 
 _MINIBATCH = 64
 
@@ -25,19 +25,20 @@ def unit_rows(counts: np.ndarray) -> np.ndarray:
 
 
 def to_sparse(matrix: np.ndarray) -> pa.StructArray:
-    """The nonzero entries of each row, as ``SPARSE_ROW``."""
+    """The nonzero entries of each row, as ``SPARSE_ROW``. It has room for 2^15 columns."""
     rows, columns = np.nonzero(matrix)
     offsets = offsets_of(np.bincount(rows, minlength=len(matrix)))
-    parts = columns.astype(np.int32), matrix[rows, columns].astype(np.float32)
+    parts = columns.astype(np.int16), matrix[rows, columns].astype(np.float32)
     lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
     return pa.StructArray.from_arrays(lists, ["index", "value"])
 
 
-def to_dense(rows: pa.StructArray, width: int) -> np.ndarray:
-    """The matrix that ``to_sparse`` was given."""
-    index, value = rows.flatten()
+def to_dense(table: pa.ChunkedArray, rows: np.ndarray, width: int) -> np.ndarray:
+    """Some rows of the matrices that ``to_sparse`` was given, without copying the others."""
     matrix = np.zeros((len(rows), width), np.float32)
-    matrix[index.value_parent_indices().to_numpy(), index.flatten().to_numpy()] = value.flatten()
+    for dense, row in zip(matrix, rows.tolist()):
+        index, value = (part.values.to_numpy() for part in table[row].values())
+        dense[index] = value
     return matrix
 
 

@@ -5,6 +5,7 @@ Each language has a codeword, and one linear classifier over hashed byte n-grams
 far as it was right for that language in training (Escalera, Pujol and Radeva, 2010).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_letters
 
@@ -38,6 +39,9 @@ _LETTERS_ONLY = bytes(b if b > 127 or chr(b) in ascii_letters else 0 for b in ra
 _EXCERPT_WORDS = 8
 _PREDICTION = "struct<lang_pred: string, score: double, margin: double, ambiguous: boolean>"
 
+# Gives the n-gram profiles of some training examples.
+_Profiles = Callable[[np.ndarray | slice], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -93,11 +97,14 @@ def fit_languages(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> L
         .where(F.col("text").rlike(r"\p{L}"))
         .select("doc_id", "part", "label", profile("text").alias("profile"))
         .toArrow()
-        .sort_by([("doc_id", "ascending"), ("part", "ascending")])
     )
-    languages, language = np.unique(examples["label"].to_pylist(), return_inverse=True)
+    order = np.lexsort([examples["part"].to_numpy(), examples["doc_id"].to_numpy()])
+
+    def profiles(rows: np.ndarray | slice) -> np.ndarray:
+        return to_dense(examples["profile"], order[rows], 2**_BUCKET_BITS)
+
+    languages, language = np.unique(examples["label"].take(order).to_pylist(), return_inverse=True)
     code = codewords(max(len(languages), 1))
-    profiles = examples["profile"].combine_chunks()
     weights = _fit_bits(profiles, code[language])
     trust = _bit_trust(profiles, language, code, weights)
     return LanguageModel(languages.tolist() or [UNDETERMINED], code, weights, trust)
@@ -138,12 +145,12 @@ def _excerpt(text: Column) -> Column:
     return F.array_join(F.slice(words(text), start.cast("int"), length.cast("int")), " ")
 
 
-def _fit_bits(profiles: pa.StructArray, bits: np.ndarray) -> np.ndarray:
+def _fit_bits(profiles: _Profiles, bits: np.ndarray) -> np.ndarray:
     """One logistic regression per column of ``bits``."""
     weights = np.zeros((2**_BUCKET_BITS, bits.shape[1]), np.float32)
 
     def gradients(rows: np.ndarray) -> list[np.ndarray]:
-        features = to_dense(profiles.take(rows), len(weights))
+        features = profiles(rows)
         errors = sigmoid(features @ weights) - (bits[rows] > 0)
         return [features.T @ errors / len(rows) + 1e-5 * weights]
 
@@ -152,12 +159,12 @@ def _fit_bits(profiles: pa.StructArray, bits: np.ndarray) -> np.ndarray:
 
 
 def _bit_trust(
-    profiles: pa.StructArray, language: np.ndarray, code: np.ndarray, weights: np.ndarray
+    profiles: _Profiles, language: np.ndarray, code: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     """How often each bit is right for each language, scaled to total one per language."""
     right = np.ones_like(code)
     for start in range(0, len(language), BATCH_ROWS):
         rows = slice(start, start + BATCH_ROWS)
-        logits = to_dense(profiles[rows], len(weights)) @ weights
+        logits = profiles(rows) @ weights
         np.add.at(right, language[rows], logits * code[language[rows]] > 0)
     return right / right.sum(axis=1, keepdims=True)

@@ -112,8 +112,8 @@ def _closure(moves: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
 
 
 def _code_point_classes() -> np.ndarray:
-    categories = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
-    major = np.frombuffer(categories[::2].encode(), "S1")
+    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    major = np.fromiter(categories, "S1")
     classes = np.full(len(major), OTHER, np.uint8)
     for letter, kind in ((b"L", LETTER), (b"N", NUMBER), (b"Z", WHITE)):
         classes[major == letter] = kind

@@ -81,21 +81,21 @@ def fit_quality(
         training_sample(columns, labels, max_documents)
         .select("doc_id", "label", "weight", featurise(whole_text(), "metadata").alias("features"))
         .toArrow()
-        .sort_by("doc_id")
     )
-    sparse = examples["features"].combine_chunks()
+    order = np.argsort(examples["doc_id"].to_numpy())
     is_good, weight = examples["label"].to_numpy() == 1, examples["weight"].to_numpy()
     factors = np.random.default_rng(0).normal(0, 0.01, (_FEATURES, FACTORS))
     model = FactorisationMachine(np.zeros(1), np.zeros(_FEATURES), factors, tuple(metadata))
     parameters = [model.bias, model.weights, model.factors]
 
-    def gradients(rows: np.ndarray) -> list[np.ndarray]:
-        features = to_dense(sparse.take(rows), _FEATURES).astype(np.float64)
+    def gradients(places: np.ndarray) -> list[np.ndarray]:
+        rows = order[places]
+        features = to_dense(examples["features"], rows, _FEATURES).astype(np.float64)
         errors = (sigmoid(model.logits(features)) - is_good[rows]) * weight[rows]
         slopes = model.gradients(features, errors / weight[rows].sum())
         return [slope + 2e-4 * values for slope, values in zip(slopes, parameters)]
 
-    descend(parameters, gradients, len(sparse), steps=400 + len(sparse) // 25, rate=0.03)
+    descend(parameters, gradients, len(order), steps=400 + len(order) // 25, rate=0.03)
     return model
 
 
