@@ -2,13 +2,13 @@
 
 The steps turn each component into a star around its least node. The number of passes grows with
 the logarithm of a component's size rather than with its diameter, and each step is a minimum and
-a many-to-one join, so a hub's neighbours are never gathered in one place.
+a many-to-one join that is salted for hubs, so their neighbours are never gathered in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import HotKeys, hot_groups, is_hot, lookup
 from flightmart.scratch import Succession
 
 
@@ -22,22 +22,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(high.alias("high"), low.alias("low")).where("high != low")
     passes = Succession(links.sparkSession)
     edges = passes.advance(edges.distinct)
-    while not _are_stars(edges):
-        edges = passes.advance(_small_star(_large_star(edges)).distinct)
+    # In a star, a node that has a lesser neighbour has no other.
+    breaks_star = F.col("has_lesser") & (F.col("count") > 1)
+    while True:
+        degrees = _degrees(edges)
+        unfinished, has_hubs = degrees.agg(F.bool_or(breaks_star), F.bool_or(is_hot())).first()
+        if not unfinished:
+            break
+        hubs = hot_groups(degrees, ["node"]) if has_hubs else {}
+        edges = passes.advance(_small_star(_large_star(edges, hubs), hubs).distinct)
     nodes = F.explode(F.array("high", "low"))
     return edges.select(nodes.alias("node"), F.col("low").alias("component")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
-    joined = lookup(edges, _least_neighbours(edges).toDF("low", "least"), ["low"], "left")
+    joined = lookup(edges, _least_neighbours(edges).toDF("low", "least"), ["low"], "left", hubs)
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand every node's lesser neighbours over to the least of them."""
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = lookup(edges, _least_neighbours(edges), ["high"])
+    joined = lookup(edges, _least_neighbours(edges), ["high"], hot=hubs)
     return joined.select(high.alias("high"), F.col("least").alias("low"))
 
 
@@ -45,12 +52,10 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other."""
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with the ``count`` of its neighbours, and whether it ``has_lesser`` ones."""
     return (
         edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
         .groupBy("node")
-        .agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-        .where("is_high = 1 AND edges > 1")
-        .isEmpty()
+        .agg(F.bool_or(F.col("is_high") == 1).alias("has_lesser"), F.count("*").alias("count"))
     )

@@ -2,7 +2,8 @@
 
 Links have a ``source`` and a ``target``, and should be stored since they are read many times. A
 step joins them to the state of their sources and aggregates by target, so messages to a hub are
-combined before the shuffle. The state is stored after every few steps, which cuts its lineage.
+combined before the shuffle, and the links from a hub are salted. The state is stored after every
+few steps, which cuts its lineage.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.measures import any_of
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import HotKeys, hot_keys, lookup
 from flightmart.scratch import Succession, materialize, one_row
 
 # Steps chained into one query before the state is stored. They share one shuffle of the links.
@@ -23,8 +24,10 @@ STEPS_BEFORE_PRUNING = 2
 # The arrival time of a traveller at the start of the journey: early enough for any leg.
 _LONG_AGO = -(2**62)
 
-# A function of the state and the links.
-_Step = Callable[[DataFrame, DataFrame], DataFrame]
+# Gives the next state from the hot sources, the state and the links.
+_Step = Callable[[HotKeys, DataFrame, DataFrame], DataFrame]
+# Gives the links that are still needed from the state and the links.
+_Prune = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -128,8 +131,8 @@ def _step(labels: Mapping[str, Column], changed: Column, sends: Column) -> _Step
     """A step that aggregates each node's new ``labels`` over the links where ``sends`` holds."""
     results = [*[label.alias(name) for name, label in labels.items()], changed.alias("changed")]
 
-    def step(state: DataFrame, links: DataFrame) -> DataFrame:
-        messages = lookup(links, state.withColumnRenamed("node", "source"), ["source"])
+    def step(hubs: HotKeys, state: DataFrame, links: DataFrame) -> DataFrame:
+        messages = lookup(links, state.withColumnRenamed("node", "source"), ["source"], hot=hubs)
         return messages.where(sends).groupBy(F.col("target").alias("node")).agg(*results)
 
     return step
@@ -146,12 +149,13 @@ def _relaxation(**offers: Column) -> _Step:
 
 
 def _until_settled(
-    state: DataFrame, links: DataFrame, step: _Step, prune: _Step | None = None
+    state: DataFrame, links: DataFrame, step: _Step, prune: _Prune | None = None
 ) -> DataFrame:
     steps = STEPS_BEFORE_PRUNING if prune else STEPS_PER_PASS
     states, pruned = Succession(links.sparkSession), Succession(links.sparkSession)
+    salted_step = partial(step, hot_keys(links, ["source"]))
     while True:
-        state = states.advance(partial(reduce, step, [links] * steps, state))
+        state = states.advance(partial(reduce, salted_step, [links] * steps, state))
         steps = STEPS_PER_PASS
         if state.where("changed").isEmpty():
             return state

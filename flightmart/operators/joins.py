@@ -54,6 +54,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     return hottest(rows.groupBy(F.xxhash64(*on).alias("hash")).count())
 
 
+def hot_groups(sizes: DataFrame, on: Sequence[str]) -> HotKeys:
+    """Like ``hot_keys``, for a table that already has one row per key with its ``count``."""
+    return hottest(sizes.select(F.xxhash64(*on).alias("hash"), "count"))
+
+
 def hottest(sizes: DataFrame) -> HotKeys:
     """Like ``hot_keys``, for a table that already has each key's ``hash`` and ``count``."""
     largest_first = sizes.where(is_hot()).select("hash", "count").orderBy(F.desc("count"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.dates import is_calendar_month, month_index, year_month
 from flightmart.functions.measures import sums
 from flightmart.operators.components import connected_components
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.ranking import first_per_group
 from flightmart.plans.monthly.cleaning import complete_rows
 from flightmart.scratch import materialize
@@ -57,7 +57,8 @@ def lineages(rows: DataFrame) -> DataFrame:
     totals = members.groupBy("lineage").agg(
         F.count("*").alias("members"), F.sum("arr_flights").alias("lineage_flights")
     )
-    return lookup(members.select("carrier", "carrier_name", "lineage"), totals, ["lineage"])
+    names = members.select("carrier", "carrier_name", "lineage")
+    return lookup(names, totals, ["lineage"], hot=hot_keys(names, ["lineage"]))
 
 
 def carrier_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from flightmart.functions.flights import has_status
 from flightmart.functions.text import is_known
 from flightmart.operators import graph
 from flightmart.operators.components import connected_components
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hot_keys, lookup
 from flightmart.plans.flights.cleaning import flights_clean, read_records
 from flightmart.plans.flights.latest import latest_flights
 from flightmart.scratch import materialize
@@ -23,7 +23,8 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of airports that flights link together, each named after its least code."""
     components = connected_components(as_links(flights_clean(spark, data_dir)))
     sizes = components.groupBy("component").agg(F.count("*").alias("component_size"))
-    return lookup(components, sizes, ["component"]).withColumnRenamed("node", "icao")
+    sized = lookup(components, sizes, ["component"], hot=hot_keys(components, ["component"]))
+    return sized.withColumnRenamed("node", "icao")
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
