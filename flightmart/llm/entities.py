@@ -17,6 +17,9 @@ class Pattern(NamedTuple):
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _MAILBOX = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
 _LABEL = r"[\p{L}\p{N}-]{1,63}"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+# How global, link-local and private IPv6 addresses begin, which tells them from code like a::b.
+_NETWORK = r"(?i:[23]\p{XDigit}{3}|fe80|f[cd]\p{XDigit}{2})"
 
 PATTERNS = (
     Pattern("email", rf"{_MAILBOX}@(?:{_LABEL}\.){{1,8}}\p{{L}}+"),
@@ -28,7 +31,8 @@ PATTERNS = (
     Pattern("secret", r"[\w-]{16,}", r"(?:AKIA|gh[opsu]_|sk[_-]|xox[abp]-|Bearer )"),
     Pattern("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2}(?: ?\d{4}){1,5}(?: ?\d{1,3})?"),
     Pattern("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Pattern("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}"),
+    Pattern("ipv6", rf"\p{{XDigit}}{{1,4}}+{_HEXTET}{{7}}"),
+    Pattern("ipv6", rf"{_NETWORK}{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}}"),
     Pattern("card", r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Pattern("ssn", r"\d{3}-\d{2}-\d{4}"),
     Pattern("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
@@ -58,9 +62,13 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _GIVEN = "(?:{})".format("|".join(" ".join(GIVEN_NAMES.values()).split()))
 _TITLE = r"(?:{})\.? ".format("|".join(_TITLES.split()))
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
-# A title or a known given name, then any further given names, then the surname.
+_INITIALS = r"(?:(?![IVX])\p{Lu}\. ){0,3}+"
+_NEXT_PERSON = rf"{_TITLE}|{_GIVEN} \p{{Lu}}"
+# A title or a known given name, any further given names, and then one or two more names, since a
+# surname may be double or follow an unlisted given name. Roman numerals are no initials.
 _PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN} \p{{Lu}}))"
-_PERSON += rf"((?:{_GIVEN} (?=\p{{Lu}})){{0,3}}+{_NAME}){_END}"
+_PERSON += rf"((?:{_GIVEN} (?=\p{{Lu}})){{0,3}}+{_INITIALS}{_NAME}"
+_PERSON += rf"(?: (?!{_NEXT_PERSON}){_INITIALS}{_NAME})?){_END}"
 _STRUCTURED = "|".join(f"{pattern.lead}(?:{pattern.value})" for pattern in PATTERNS)
 
 
@@ -76,9 +84,11 @@ def mention_pattern(text: Column) -> Column:
     """The regex for one text: the ``PATTERNS``, and each word of the names it gives in full.
 
     So ``Smith`` alone is found too, in a text that has ``Mary Smith`` or ``Mrs Smith`` anywhere.
+    Initials stay. A capitalised word right after a name is taken as part of it, since replacing a
+    word too many does less harm than leaving a surname.
     """
     people = F.regexp_extract_all(text, F.lit(_PERSON), 1)
-    names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
+    names = F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME), 0))
     choices = F.concat_ws("|", F.lit(_STRUCTURED), F.sort_array(names, asc=False))
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 

@@ -22,6 +22,7 @@ MENTIONS = [
     ("415-555-0100", "phone", r"\d{3}-\d{3}-\d{4}"),
     ("192.0.2.17", "ipv4", r"\d{3}\.\d\.\d\.\d\d"),
     ("2001:db8:0:0:0:ff00:42:8329", "ipv6", r"\d{4}:[a-f]{2}\d(:\d){3}:[a-f]{2}\d\d:\d\d:\d{4}"),
+    ("2001:db8::8a2e:7334", "ipv6", r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{4}"),
     ("4111 1111 1111 1111", "card", r"4\d{3}( \d{4}){3}"),
     ("000-12-3456", "ssn", r"\d{3}-\d\d-\d{4}"),
     ("DE89 3704 0044 0532 0130 00", "iban", r"DE\d\d( \d{4}){4} \d\d"),
@@ -68,6 +69,18 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("[А-Я][а-я]{3}ова", family) and family != "Иванова"
 
 
+def test_no_surname_is_left_after_an_unlisted_given_name_or_an_initial(spark):
+    forms = {
+        "Mrs Helga Brandt left, said Brandt.": r"Mrs (?!Helga)\w+ (?!Brandt)(\w+) left, said \1\.",
+        "John F. Miller met Miller.": r"(?!John )\w+ F\. (?!Miller)(\w+) met \1\.",
+        "Carmen García López vino.": r"(?!Carmen)\w+ (?!García)\w+ (?!López)\w+ vino\.",
+        "Mary Stone John Baker": r"(?!Mary)\w+ (?!Stone)\w+ (?!John )\w+ (?!Baker)\w+",
+        "Charles I. The end of feed::add.": r"Charles I\. The end of feed::add\.",
+    }
+    for (text, _), form in zip(replaced(spark, list(forms)), forms.values(), strict=True):
+        assert re.fullmatch(form, text)
+
+
 def test_one_entity_has_one_surrogate_however_written_and_however_common(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     samples = ["415-555-0100 AB@EXAMPLE.ORG", *["(415) 555 0100 ab@example.org"] * 50]
