@@ -8,6 +8,7 @@ the least-squares sense. Rates stay in a distributed table, and a step collects
 Only built-in DataFrame functions run on the executors.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -36,6 +37,10 @@ MAX_RATE = 4.0
 _WEIGHTS, _MAX_BUCKETS = 2**20, 2**16
 _MAX_STEPS, _TOLERANCE = 60, 1e-4
 _STEPS_PER_TABLE = 10
+# A domain that misses its target by more than this share of the mixture is worth a warning.
+_NOTABLE_MISS = 0.01
+
+_log = logging.getLogger(__name__)
 
 
 class DomainModel(NamedTuple):
@@ -90,8 +95,8 @@ def plan_mixture(
 
     The mixture has ``volume`` times the tokens of the corpus. Domains without a target keep their
     present share, and the others divide the rest by their weights. Rates lie from 0 to
-    ``max_rate``; targets that they cannot reach are met as nearly as possible. ``copies`` is the
-    rate rounded up or down by a hash of the document.
+    ``max_rate``; targets that they cannot reach are met as nearly as possible, with a warning in
+    the log. ``copies`` is the rate rounded up or down by a hash of the document.
 
     A null or blank text has no tokens and an even posterior, and a tie goes to the first domain.
     Repeated rows all count and get the same result. Long texts, other columns and empty tables are
@@ -102,7 +107,10 @@ def plan_mixture(
     members = materialize(_posteriors(docs, model))
     supply = _sums(members, _domain_tokens(len(model.domains), F.lit(1.0)))
     wanted = [volume * tokens for tokens in _target_tokens(model.domains, supply, targets)]
-    rated = _fit_rates(members, supply, wanted, min(volume, max_rate), max_rate)
+    rated, reached = _fit_rates(members, supply, wanted, min(volume, max_rate), max_rate)
+    for name, have, want in zip(model.domains, reached, wanted):
+        if abs(have - want) > _NOTABLE_MISS * sum(wanted):
+            _log.warning("The domain %s gets %.0f tokens instead of %.0f.", name, have, want)
 
     names, rate = F.lit(model.domains), F.round("rate", 9)
     plan = F.struct(
@@ -193,8 +201,8 @@ def _target_tokens(
 
 def _fit_rates(
     members: DataFrame, supply: list[float], wanted: list[float], start: float, max_rate: float
-) -> DataFrame:
-    """Add the ``rate`` that minimises the sum of (tokens - wanted)^2 / supply over the domains.
+) -> tuple[DataFrame, list[float]]:
+    """Add the ``rate`` that minimises the sum of (tokens - wanted)^2 / supply; return those tokens.
 
     With each document's slope divided by its tokens, a step of length 1 never overshoots. Longer
     steps are tried by the rule of Barzilai and Borwein (1988), and shortened if they do worse.
@@ -225,4 +233,4 @@ def _fit_rates(
             break
         if step % _STEPS_PER_TABLE == 0:
             members, rate = materialize(members.withColumn("rate", rate)), F.col("rate")
-    return members.withColumn("rate", rate)
+    return members.withColumn("rate", rate), totals

@@ -34,10 +34,13 @@ def test_soft_members_meet_targets_that_rates_per_domain_would_miss(spark):
     assert rows[2].domain == "first"
 
 
-def test_an_unreachable_target_stops_at_the_greatest_rate_and_others_keep_their_share(spark):
+def test_an_unreachable_target_stops_at_the_greatest_rate_and_others_keep_their_share(
+    spark, caplog
+):
     samples = [" ".join(word * 100) for word in "aaaaaaabcc"]
     planned = plan(spark, samples, {"first": 1, "second": 1, "absent": 5}, max_rate=2)
     assert by_id(planned, "rate") == pytest.approx([4 / 7] * 7 + [2, 1, 1], abs=1e-3)
+    assert caplog.messages == ["The domain second gets 200 tokens instead of 400."]
 
 
 def test_the_drawn_copies_follow_the_rates(spark):
