@@ -20,7 +20,7 @@ from flightmart.llm.batches import batch_udf
 from flightmart.llm.corpus import identity, read_documents, unused_name, whole_text
 from flightmart.llm.golay import GolayKeys
 from flightmart.operators.components import connected_components
-from flightmart.operators.joins import hottest, lookup, never_broadcast
+from flightmart.operators.joins import hot_groups, lookup, never_broadcast
 from flightmart.scratch import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE = 3, 3
@@ -113,15 +113,11 @@ def _with_leaders(docs: DataFrame, max_distance: int) -> DataFrame:
     leaders = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("leader")
     )
-    return lookup(docs, leaders, ["fingerprint"], hot=_hot(distinct, "fingerprint"))
+    return lookup(docs, leaders, ["fingerprint"], hot=hot_groups(distinct, ["fingerprint"]))
 
 
 def _spread_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, table.drop("count"), [key], hot=_hot(table, key))
-
-
-def _hot(sizes: DataFrame, key: str) -> dict[int, int]:
-    return hottest(sizes.select(F.xxhash64(key).alias("hash"), "count"))
+    return lookup(rows, table.drop("count"), [key], hot=hot_groups(table, [key]))
 
 
 def _tiled_links(keys: DataFrame, max_distance: int) -> DataFrame:
