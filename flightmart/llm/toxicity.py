@@ -7,14 +7,15 @@ turns the two totals of a document into its score.
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from flightmart.llm.batches import batch_udf
 from flightmart.llm.corpus import (
@@ -27,12 +28,13 @@ from flightmart.llm.corpus import (
 )
 from flightmart.llm.fitting import sigmoid
 from flightmart.llm.fuzzy_lexicon import STEM_MARK, FuzzyLexicon
+from flightmart.operators.ranking import first_per_group
 from flightmart.scratch import materialize, scratch_scope
 
 TRAINING_DOCUMENTS = 6000
 THRESHOLD = 0.5
-# The size of a model: learned terms, and ordinary words that resemble a term.
-MAX_TERMS, MAX_INNOCENT_WORDS = 5000, 100_000
+# How many ordinary words that resemble a term a model holds.
+MAX_INNOCENT_WORDS = 100_000
 
 # Common insults in English, German, French and Spanish.
 SEED_TERMS = frozenset(
@@ -59,7 +61,8 @@ _CLOSING_QUOTE = re.compile(r"""["'”’“](?!\w)""")
 _STEM_LENGTHS = (4, 5, 6, 7)
 # The log-likelihood ratio that a term needs, so that hardly any of a million passes by chance.
 _MIN_EVIDENCE = 12
-_WORDS_PER_DOCUMENT = 2
+# Near copies share about half of their word pairs or more, as told by so many minimum hashes.
+_NEAR_COPY_OVERLAP, _MIN_HASHES = 0.5, 128
 _CACHED_WORDS = 300_000
 # Without labels: weights of 1, the abuse, its density, and the quotations, as in ``_features``.
 _PRIOR_WEIGHTS = np.array([-5.0, 3.0, 1.5, 0.0])
@@ -131,8 +134,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn terms and weights from the ``label`` (1 for toxic) of at most ``max_documents``.
 
-    Copies of a text count once. Null labels and labels without a document are ignored. Without
-    any, the model has the seed terms and its prior weights.
+    Copies of a text count once, and so does a group of near copies as evidence for a term. Null
+    labels and labels without a document are ignored. Without any, the model has the seed terms
+    and its prior weights.
     """
     with scratch_scope():
         sample = materialize(
@@ -143,7 +147,8 @@ def fit_toxicity(
         found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
         words = sample.select("doc_id", "toxic", F.explode(F.array_distinct(found)).alias("word"))
         words = materialize(words)
-        terms = _telling_terms(words) | dict.fromkeys(seed_terms, 1.0)
+        terms = _telling_terms(words.join(_votes(sample), "doc_id"))
+        terms |= dict.fromkeys(seed_terms, 1.0)
         scanner = Scanner(terms, _innocent_words(words, terms))
 
         def featurise(texts: pa.Array) -> pa.Array:
@@ -192,15 +197,59 @@ def _features(abuse: float, quotation: float, words: int) -> list[float]:
     return [1.0, math.log1p(abuse), math.log1p(density), math.log1p(quotation)]
 
 
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """Signatures that agree in about the share of word pairs that two texts have in common."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=_MIN_HASHES, dtype=np.uint64) | 1
+    signatures = []
+    for text in texts.to_pylist():
+        words = re.findall(_LETTERS, text.lower())
+        pairs = map(" ".join, zip(["", *words], [*words, ""]))
+        hashes = np.fromiter(map(xxh64_intdigest, map(str.encode, pairs)), np.uint64)
+        blocks = np.array_split(hashes, 1 + len(hashes) // 1024)
+        least = np.min([np.outer(block, multipliers).min(axis=0) for block in blocks], axis=0)
+        signatures.append(least.astype(np.int32))
+    return pa.array(signatures, pa.list_(pa.int32()))
+
+
+def _votes(sample: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``vote``: near copies of the same label share one between them.
+
+    SimHash would miss most near copies of a short text, where one changed word flips many bits.
+    """
+    signature = batch_udf(sample.sparkSession, _min_hashes, "array<int>")("text")
+    signed = sample.select("doc_id", "toxic", signature.alias("signature")).toArrow()
+    signatures = signed["signature"].combine_chunks().flatten().to_numpy().reshape(-1, _MIN_HASHES)
+    group = np.arange(len(signed))
+    for row, own in enumerate(signatures):
+        agreeing = (signatures[:row] == own).sum(axis=1, dtype=np.uint16)
+        if len(near := group[:row][agreeing >= _NEAR_COPY_OVERLAP * _MIN_HASHES]):
+            group[np.isin(group, near)] = row
+    voters = list(zip(group.tolist(), signed["toxic"].to_pylist()))
+    sizes = Counter(voters)
+    votes = pa.array([1 / sizes[voter] for voter in voters], pa.float64())
+    return sample.sparkSession.createDataFrame(signed.select([0]).append_column("vote", votes))
+
+
 def _telling_terms(words: DataFrame) -> dict[str, float]:
     """The words and stems that toxic documents use far beyond their share, with a strength.
 
-    A toxic document puts forward only its most telling words. The incidental words of a text with
-    many near copies therefore stay out, although they occur in nothing but toxic documents.
+    A use counts by its document's ``vote``. The incidental words of a text with many near copies
+    therefore stay out, although they occur in nothing but toxic documents. Every telling word is
+    kept, and a word's best stem where it tells more than the word: ``worthless`` is no evidence
+    against ``worth*``.
     """
-    share = words.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    if not share or share == 1:
+    # Unlike doubles, decimals add up to the same total in any order.
+    vote = F.col("vote").cast("decimal(13, 12)")
+    uses = words.groupBy("word").agg(
+        F.sum(F.when(F.col("toxic"), vote).otherwise(0)).alias("bad"),
+        F.sum(F.when(~F.col("toxic"), vote).otherwise(0)).alias("good"),
+    )
+    uses = materialize(uses)
+    totals = [F.sum(name).cast("double").alias(name) for name in ("bad", "good")]
+    bad, good = uses.agg(*totals).first()
+    if not bad or not good:
         return {}
+    share = bad / (bad + good)
     word = F.col("word")
     stems = [
         F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit(STEM_MARK)))
@@ -215,32 +264,19 @@ def _telling_terms(words: DataFrame) -> dict[str, float]:
         return F.coalesce(F.col(count) * F.log(ratio), F.lit(0.0))
 
     bad_rate, good_rate = F.col("bad") / share, (F.col("good") + 0.5) / (1 - share)
-    uses = words.groupBy("word").agg(
-        F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")
-    )
     candidates = (
         with_terms(uses)
         .groupBy("term")
-        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        .agg(*totals)
         .withColumn("evidence", surprise("bad", share) + surprise("good", 1 - share))
         .withColumn("strength", (bad_rate - good_rate) / (bad_rate + good_rate))
         .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("strength") >= 0.8))
     )
-    order = [F.desc("evidence"), F.col("term") != word, F.desc(F.length("term")), "word"]
-    of_word = Window.partitionBy("doc_id", "word").orderBy(*order)
-    of_document = Window.partitionBy("doc_id").orderBy(F.desc("best"), "word")
-    chosen = (
-        with_terms(words.where("toxic"))
-        .join(candidates, "term")
-        .repartition("doc_id")
-        .withColumn("rank", F.row_number().over(of_word))
-        .withColumn("best", F.first("evidence").over(of_word))
-        .withColumn("place", F.dense_rank().over(of_document))
-        .where(f"place <= {_WORDS_PER_DOCUMENT} AND (rank = 1 OR term = word)")
-        .select("term", "strength", "evidence")
-        .distinct()
-    )
-    return {row.term: row.strength for row in chosen.orderBy(order[0], "term").take(MAX_TERMS)}
+    offers = with_terms(uses.where("bad > 0").select("word")).join(candidates, "term")
+    order = [-F.col("evidence"), F.col("term") != word, -F.length("term")]
+    best = first_per_group(offers, ["word"], order, ["term", "strength"])
+    whole_words = candidates.where(~F.col("term").endswith(STEM_MARK)).select(best.columns)
+    return dict(sorted(best.union(whole_words).distinct().collect()))
 
 
 def _innocent_words(words: DataFrame, terms: Iterable[str]) -> list[str]:

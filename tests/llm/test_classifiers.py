@@ -138,6 +138,19 @@ def test_terms_are_learned_and_their_ordinary_neighbours_spared(spark):
     assert scores[0] >= 0.5 > scores[1] == scores[2]
 
 
+def test_a_term_is_learned_beside_stronger_ones_but_not_from_near_copies(spark):
+    # The insults and the rant are made up for the test.
+    endings = ["zarkwit blorgon snivlet", "zarkwit blorgon", *[""] * 6] * 25
+    samples = [f"{prose('en', 40, n)} {ending}" for n, ending in enumerate(endings)]
+    rant = prose("fr", 30, 0).split()
+    samples += [" ".join([*rant[:n], "zarkwit blorgon", *rant[n + 1 :]]) for n in range(30)]
+    labels = frame(spark, LABELS, [(n, int("zarkwit" in text)) for n, text in enumerate(samples)])
+    model = toxicity.fit_toxicity(texts(spark, samples), labels)
+    fresh = texts(spark, ["zarkwit blorgon snivlet snivelling", " ".join(rant)])
+    hits = by_id(toxicity.score_toxicity(fresh, model), "hits")
+    assert hits == [["zarkwit", "blorgon", "snivlet"], []]
+
+
 def test_toxicity_of_held_out_documents(spark, sample_dir):
     predicted = toxicity.toxicity_scores(spark, sample_dir)
     truth = read_labels(spark, sample_dir, "toxic")
