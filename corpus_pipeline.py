@@ -13,9 +13,6 @@ from flightmart.llm.corpus import read_documents, tokenizer_file
 from flightmart.scratch import Succession
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-# The share of the tokens that the mixture keeps. It leaves room to reach the target weights
-# without repeating a document, which would undo the deduplication.
-MIXTURE_VOLUME = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +38,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains that exceed their target weight. Without labels, thin out evenly."""
+    """Thin out the domains that exceed their target weight, no further than the scarcest requires.
+
+    No document is repeated, which would undo the deduplication. Without labels, all are kept.
+    """
     docs = docs.select(COLUMNS)
     model = mixing.fit_domains(mixing.labelled_sample(docs, "lang"), list(mixing.TARGETS))
-    planned = mixing.plan_mixture(docs, model, mixing.TARGETS, MIXTURE_VOLUME, max_rate=1.0)
+    planned = mixing.plan_mixture(docs, model, mixing.TARGETS, volume=None, max_rate=1.0)
     return mixing.draw_mixture(planned).select(COLUMNS)
 
 

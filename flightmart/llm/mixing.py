@@ -88,7 +88,7 @@ def plan_mixture(
     docs: DataFrame,
     model: DomainModel,
     targets: Mapping[str, float],
-    volume: float = 1.0,
+    volume: float | None = 1.0,
     max_rate: float = MAX_RATE,
 ) -> DataFrame:
     """Add ``n_tokens`` (words), ``posterior``, its likeliest ``domain``, ``rate`` and ``copies``.
@@ -96,17 +96,22 @@ def plan_mixture(
     The mixture has ``volume`` times the tokens of the corpus. Domains without a target keep their
     present share, and the others divide the rest by their weights. Rates lie from 0 to
     ``max_rate``; targets that they cannot reach are met as nearly as possible, with a warning in
-    the log. ``copies`` is the rate rounded up or down by a hash of the document.
+    the log. ``copies`` is the rate rounded up or down by a hash of the document. A ``volume``
+    of None is the largest that the scarcest domain can supply at ``max_rate``.
 
     A null or blank text has no tokens and an even posterior, and a tie goes to the first domain.
     Repeated rows all count and get the same result. Long texts, other columns and empty tables are
     treated as the package describes.
     """
-    if min([volume, max_rate, *targets.values()]) < 0:
+    if min([volume or 0, max_rate, *targets.values()]) < 0:
         raise ValueError("Weights, the volume and the greatest rate must not be negative.")
     members = materialize(_posteriors(docs, model))
     supply = _sums(members, _domain_tokens(len(model.domains), F.lit(1.0)))
-    wanted = [volume * tokens for tokens in _target_tokens(model.domains, supply, targets)]
+    demand = _target_tokens(model.domains, supply, targets)
+    if volume is None:
+        ratios = [have / want for have, want in zip(supply, demand) if have and want]
+        volume = max_rate * min(ratios, default=1.0)
+    wanted = [volume * tokens for tokens in demand]
     rated, reached = _fit_rates(members, supply, wanted, min(volume, max_rate), max_rate)
     for name, have, want in zip(model.domains, reached, wanted):
         if abs(have - want) > _NOTABLE_MISS * sum(wanted):

@@ -41,10 +41,20 @@ def test_a_stage_takes_odd_rows_and_none(spark, corpus_dir, name, stage):
     result = stage(spark, docs, corpus_dir)
     assert name == "byte_bpe" or result.dtypes == docs.dtypes[:5]
     kept = len(result.collect())
-    assert kept == len(rows) if name in ("pii_surrogates", "byte_bpe") else 0 < kept < len(rows)
+    keeps_all = name in ("pii_surrogates", "mixing", "byte_bpe")
+    assert kept == len(rows) if keeps_all else 0 < kept < len(rows)
     assert stage(spark, docs.limit(0), corpus_dir).collect() == []
 
 
+@pytest.mark.parametrize("english, labelled", [(90, True), (200, True), (90, False)])
+def test_mixing_drops_only_what_the_weights_call_for(spark, corpus_dir, english, labelled):
+    docs = frame(spark, DOCUMENTS, multilingual({"de": 40, "fr": 40, "es": 30, "en": english}))
+    docs = docs.withColumn("lang", F.when(F.lit(labelled), F.col("lang")))
+    kept = by_id(corpus_pipeline.mix_to_targets(spark, docs, corpus_dir), "doc_id")
+    assert kept[:110] == list(range(110))
+    assert len(set(kept)) == len(kept) == pytest.approx(200, abs=20 if english > 90 else 0)
+
+
 def test_a_missing_language_is_filled_in(spark, corpus_dir):
     docs = frame(spark, DOCUMENTS, [(1, prose("es", 20, 5), None, "web", 1)])
     assert by_id(corpus_pipeline.keep_known_languages(spark, docs, corpus_dir), "lang") == ["es"]
