@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +16,7 @@ from flightmart.functions.text import is_known
 from flightmart.plans.flights.cleaning import DELAYS, read_records
 from flightmart.plans.flights.latest import latest_flights
 from flightmart.schemas import FEED, FLIGHT_KEY, ROUTE
-from flightmart.scratch import materialize
+from flightmart.scratch import materialize, new_folder
 
 FIRST_PREDICTED_DAY = dt.date(2023, 11, 10)
 
@@ -67,10 +67,20 @@ def _with_late_probability(past: DataFrame, coming: DataFrame) -> DataFrame:
     # A timetable repeats every week, so counting equal flights keeps a long history cheap to fit.
     label = F.col("is_late").cast("double").alias("label")
     examples = past.groupBy(*BOOKING_FEATURES, label).count()
-    model = Pipeline(stages=[hasher, regression]).fit(examples)
+    model = _without_summary(Pipeline(stages=[hasher, regression]).fit(examples), past.sparkSession)
     return model.transform(coming).withColumn("late_probability", vector_to_array("probability")[1])
 
 
+def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model as saved. A fresh one has a training summary, which holds the session.
+
+    Scoring sends the model to the tasks, and a session that has observed a query cannot be sent.
+    """
+    path = f"{new_folder(spark)}/model"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def fit_delay_carryover(records: DataFrame) -> DataFrame:
     """Per airline, the least-squares line from departure delay to arrival delay.
 

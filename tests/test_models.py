@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flightmart.operators import clustering
@@ -68,6 +69,14 @@ def test_unseen_codes_are_scored_after_hardly_any_training(spark, past_delays):
     assert 0 < chance < 1
 
 
+def test_flights_are_scored_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    past = [record(pos=n, flight_icao=f"Z{n}", arrival_delay=90.0 * n) for n in range(2)]
+    new = record(pos=9, departure_scheduled="2024-01-01")
+    scored = arrivals.predict_late_arrivals(records(spark, *past, new), dt.date(2024, 1, 1))
+    assert values(scored, "late_probability") == [pytest.approx(0.5, abs=0.02)]
+
+
 def test_a_line_needs_departure_delays_that_vary(spark):
     points = {
         "FLAT": [(0.0, 0.1), (10.0, 0.1), (20.0, 0.1)],
