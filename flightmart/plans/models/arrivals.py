@@ -1,6 +1,7 @@
 """Predicting a flight's arrival: at booking, and once it is under way."""
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,7 @@ from flightmart.functions.dates import local_hour
 from flightmart.functions.flights import has_status, is_late
 from flightmart.functions.measures import any_of, is_missing
 from flightmart.functions.text import is_known
+from flightmart.operators.joins import lookup, never_broadcast
 from flightmart.plans.flights.cleaning import DELAYS, read_records
 from flightmart.plans.flights.latest import latest_flights
 from flightmart.schemas import FEED, FLIGHT_KEY, ROUTE
@@ -26,6 +28,11 @@ BOOKING_FEATURES = ("airline_icao", "flight_icao", *ROUTE, "weekday", "hour")
 WEIGHTS_PER_VALUE = 16
 # The penalty on a weight, in flights: a code needs many times this many to move its prediction.
 PENALTY_FLIGHTS = 30.0
+# The optimizer holds dozens of copies of the weights in one process. A feature whose values would
+# take more than these has its weights fitted and kept in a table instead, one for every value.
+JOINT_WEIGHTS = 2**17
+# The steps of a bisection for a weight between -16 and 16.
+_STEPS = [2.0**power for power in range(3, -11, -1)]
 
 
 def predict_late_arrivals(records: DataFrame, first_day: dt.date) -> DataFrame:
@@ -50,15 +57,31 @@ def predict_late_arrivals(records: DataFrame, first_day: dt.date) -> DataFrame:
 
 
 def _with_late_probability(past: DataFrame, coming: DataFrame) -> DataFrame:
-    distinct = sum(map(F.approx_count_distinct, BOOKING_FEATURES))
-    flights, late, values = past.agg(F.count("*"), F.count_if("is_late"), distinct).first()
+    distinct = map(F.approx_count_distinct, BOOKING_FEATURES)
+    flights, late, *counts = past.agg(F.count("*"), F.count_if("is_late"), *distinct).first()
     if late in (0, flights):
         # With one outcome or none there is nothing to tell apart, so use the smoothed base rate.
         return coming.withColumn("late_probability", F.lit((late + 1) / (flights + 2)))
+    joint, tabled = dict(zip(BOOKING_FEATURES, counts)), []
+    while WEIGHTS_PER_VALUE * sum(joint.values()) > JOINT_WEIGHTS:
+        tabled.append(max(joint, key=joint.get))
+        del joint[tabled[-1]]
+    model = _fit_jointly(past, joint, flights)
+    log_odds = vector_to_array("rawPrediction")[1].alias("log_odds")
+    past, coming = (model.transform(r).select(*r.columns, log_odds) for r in (past, coming))
+    for feature in reversed(tabled):
+        weights = materialize(_fit_weights(past, feature))
+        past, coming = (_with_weights(rows, weights, feature) for rows in (past, coming))
+    return coming.withColumn("late_probability", _chance(F.col("log_odds")))
+
+
+def _fit_jointly(past: DataFrame, values: Mapping[str, int], flights: int) -> PipelineModel:
+    """A logistic regression on some features, given with their numbers of ``values``."""
+    features = list(values)
     hasher = FeatureHasher(
-        numFeatures=WEIGHTS_PER_VALUE * values,
-        inputCols=BOOKING_FEATURES,
-        categoricalCols=BOOKING_FEATURES,
+        numFeatures=WEIGHTS_PER_VALUE * sum(values.values()),
+        inputCols=features,
+        categoricalCols=features,
         outputCol="features",
     )
     regression = LogisticRegression(
@@ -66,9 +89,8 @@ def _with_late_probability(past: DataFrame, coming: DataFrame) -> DataFrame:
     )
     # A timetable repeats every week, so counting equal flights keeps a long history cheap to fit.
     label = F.col("is_late").cast("double").alias("label")
-    examples = past.groupBy(*BOOKING_FEATURES, label).count()
-    model = _without_summary(Pipeline(stages=[hasher, regression]).fit(examples), past.sparkSession)
-    return model.transform(coming).withColumn("late_probability", vector_to_array("probability")[1])
+    examples = past.groupBy(*features, label).count()
+    return _without_summary(Pipeline(stages=[hasher, regression]).fit(examples), past.sparkSession)
 
 
 def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
@@ -81,6 +103,39 @@ def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel
     return PipelineModel.load(path)
 
 
+def _fit_weights(past: DataFrame, feature: str) -> DataFrame:
+    """For each value of a feature, the penalised ``weight`` that best corrects the ``log_odds``."""
+    # Rounding bounds the list of a value's cases, however many flights it has.
+    cases = (
+        past.where(F.isnotnull(feature))
+        .groupBy(feature, (F.rint(F.col("log_odds") * 20) / 20).alias("log_odds"))
+        .agg(F.count("*").alias("flights"), F.count_if("is_late").alias("late"))
+        .groupBy(feature)
+        .agg(
+            F.sum("late").alias("late"),
+            F.sort_array(F.collect_list(F.struct("log_odds", "flights"))).alias("cases"),
+        )
+    )
+
+    def bisect(weight: Column, step: Column) -> Column:
+        def add_expected(total: Column, case: Column) -> Column:
+            return total + case["flights"] * _chance(case["log_odds"] + weight)
+
+        slope = F.aggregate("cases", PENALTY_FLIGHTS * weight - F.col("late"), add_expected)
+        return weight - step * F.signum(slope)
+
+    return cases.select(feature, F.aggregate(F.lit(_STEPS), F.lit(0.0), bisect).alias("weight"))
+
+
+def _with_weights(flights: DataFrame, weights: DataFrame, feature: str) -> DataFrame:
+    weighed = lookup(flights, never_broadcast(weights), [feature], "left")
+    return weighed.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("weight")).drop("weight")
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def fit_delay_carryover(records: DataFrame) -> DataFrame:
     """Per airline, the least-squares line from departure delay to arrival delay.
 

@@ -77,6 +77,30 @@ def test_flights_are_scored_in_a_session_that_has_observed_a_query(spark):
     assert values(scored, "late_probability") == [pytest.approx(0.5, abs=0.02)]
 
 
+def test_many_flight_numbers_all_get_a_weight_but_leave_the_joint_model_small(spark, monkeypatch):
+    hasher, sizes = arrivals.FeatureHasher, []
+
+    def measured_hasher(**settings):
+        sizes.append(settings["numFeatures"])
+        return hasher(**settings)
+
+    monkeypatch.setattr(arrivals, "FeatureHasher", measured_hasher)
+    day = F.format_string("2023-10-%d", F.expr("10 + id DIV 20000"))
+    flights = {
+        "page_id": F.col("id"),
+        "flight_date": day,
+        "departure_scheduled": day,
+        "flight_icao": F.format_string("Z%d", F.col("id") % 20_000),
+        "arrival_delay": F.col("id") % 2 * 90.0,
+    }
+    polls = spark.range(60_000).crossJoin(records(spark, record())).withColumns(flights)
+    scored = arrivals.predict_late_arrivals(polls, dt.date(2023, 10, 12))
+    chances = scored.groupBy("is_late", F.round("late_probability", 3).alias("chance")).count()
+    # Two late flights of two give the weight w with 30 w = 2 / (1 + exp(w)), which is 0.0323.
+    assert values(chances, *chances.columns) == [(False, 0.492, 10_000), (True, 0.508, 10_000)]
+    assert max(sizes) < 20_000
+
+
 def test_a_line_needs_departure_delays_that_vary(spark):
     points = {
         "FLAT": [(0.0, 0.1), (10.0, 0.1), (20.0, 0.1)],
