@@ -25,6 +25,7 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key. Null matches null.
 
@@ -35,6 +36,8 @@ def lookup(
     Rows meet by a hash of the key, and the columns themselves only weed out collisions. A merge
     join then sorts one number instead of several strings. And no aggregate or window next to the
     join can share its shuffles, which adaptive execution needs in order to split a skewed key.
+
+    If both sides were placed by ``repartitionById`` on the column ``within``, neither moves again.
     """
     theirs = {name: f"_their_{name}" for name in on}
     keys = [F.col(theirs[name]).cast(rows.schema[name].dataType) for name in on]
@@ -45,8 +48,11 @@ def lookup(
     # The least of some booleans is their AND, in a form that Spark does not turn into join keys.
     same_key = F.least(F.lit(True), *[key.eqNullSafe(F.col(name)) for name, key in zip(on, keys)])
     matches = (F.col("_hash") == F.col("_their_hash")) & same_key
+    if within:
+        table = table.withColumnRenamed(within, "_their_part")
+        matches &= F.col(within) == F.col("_their_part")
     joined = rows.join(table.withColumnRenamed("_hash", "_their_hash"), matches, how)
-    return joined.drop("_hash", "_their_hash", *theirs.values())
+    return joined.drop("_hash", "_their_hash", "_their_part", *theirs.values())
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
@@ -87,13 +93,18 @@ def origin(rows: DataFrame) -> Column:
     """
     if "_origin" in rows.columns:
         return F.col("_origin")
+    # If the rows do not come straight from Parquet, their values have to do.
+    return F.xxhash64(F.spark_partition_id(), *(place_in_file(rows) or rows.columns))
+
+
+def place_in_file(rows: DataFrame) -> list[Column]:
+    """Each row's index in its Parquet file; nothing if the rows do not come straight from one."""
     try:
         marks = [rows.metadataColumn("_metadata")["row_index"]]
         rows.select(marks)
     except AnalysisException:
-        # The rows do not come straight from Parquet, so their values have to do.
-        marks = rows.columns
-    return F.xxhash64(F.spark_partition_id(), *marks)
+        return []
+    return marks
 
 
 def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:

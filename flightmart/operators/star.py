@@ -5,13 +5,14 @@ distinct tuple, with the other dimensions' columns null. That takes one scan and
 however many dimensions there are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.blocks import BLOCK, Blocks
 from flightmart.operators.joins import HotKeys, hottest, lookup, never_broadcast, origin
 from flightmart.operators.ranking import number_rows
 
@@ -45,24 +46,43 @@ def distinct_members(
     dimensions: Sequence[Dimension],
     position: Column | None = None,
     scope: Sequence[str] = (),
+    blocks: Blocks | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The members in ``rows``, with their row ``count`` and least ``position`` as ``first_seen``.
 
     Null is a value like any other. Each combination of the ``scope`` columns is a star of its own.
+    On request, each member also names the ``blocks`` of its rows, and the ``stored_key`` that it
+    has among the keyed members in ``stored``. Both come out of the same shuffle.
     """
     columns = attributes(dimensions)
-    names = [
-        F.when(F.grouping_id() == _grouping_id(dimension, columns), dimension.name)
-        for dimension in dimensions
-    ]
+
+    def per_dimension(value: Callable[[Dimension], Column | str]) -> Column:
+        cases = [F.when(F.grouping_id() == _grouping_id(d, columns), value(d)) for d in dimensions]
+        return F.coalesce(*cases)
+
+    def stored_key(dimension: Dimension) -> Column:
+        return F.max(F.when(F.col("_stored_in") == dimension.name, F.col("dim_key")))
+
+    rows = rows.withColumn("first_seen", F.lit(0) if position is None else position)
+    is_row, further = F.lit(True), []
+    if blocks:
+        rows = rows.withColumn(BLOCK, blocks.number)
+        further.append(blocks.occurrences())
+    if stored is not None:
+        stored = stored.withColumnRenamed("dimension", "_stored_in")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+        is_row = F.isnull("_stored_in")
+        further.append(per_dimension(stored_key).alias("stored_key"))
     return (
-        rows.withColumn("first_seen", F.lit(0) if position is None else position)
-        .groupingSets([[*scope, *dimension.columns] for dimension in dimensions], *scope, *columns)
+        rows.groupingSets([[*scope, *d.columns] for d in dimensions], *scope, *columns)
         .agg(
-            F.coalesce(*names).alias("dimension"),
-            F.count("*").alias("count"),
+            per_dimension(lambda dimension: dimension.name).alias("dimension"),
+            F.count_if(is_row).alias("count"),
             F.min("first_seen").alias("first_seen"),
+            *further,
         )
+        .where(F.col("count") > 0)
     )
 
 
@@ -97,17 +117,26 @@ def attach_keys(
     tables: Mapping[Dimension, DataFrame],
     scope: Sequence[str] = (),
     hot: HotKeys | None = None,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
-    """Add to each row the key of its member in every dimension that has keys."""
+    """Add to each row the key of its member in every dimension that has keys.
+
+    With the ``blocks`` that the members were found with, the rows are shuffled once for all
+    dimensions, and stay in those blocks. The tables then need the members' column ``blocks``.
+    """
     if hot:
         rows = rows.withColumn("_origin", origin(rows))
+    if blocks:
+        rows = blocks.gather(rows)
     for dimension, table in tables.items():
         on = [*scope, *dimension.columns]
-        if dimension.large:
+        if blocks and dimension.key:
+            rows = lookup(rows, blocks.deliver(table), on, within=BLOCK)
+        elif dimension.large:
             rows = lookup(rows, never_broadcast(table), on, hot=hot)
         elif dimension.key:
             rows = lookup(rows, table, on)
-    return rows.drop("_origin")
+    return rows.drop("_origin", BLOCK)
 
 
 def resolve_keys(fact: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:

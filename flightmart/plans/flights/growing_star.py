@@ -12,18 +12,23 @@ from flightmart.execution import concurrently
 from flightmart.functions.dates import exact_date
 from flightmart.functions.flights import storage_day
 from flightmart.operators import star
-from flightmart.operators.joins import lookup, never_broadcast
 from flightmart.operators.star import Dimension
 from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.ingest import with_run_date
 from flightmart.plans.flights.loads import BACKLOG_LOADS, fetched_between, spans
-from flightmart.plans.flights.star import DATED_FACT, DIMENSIONS, FACT_TABLE, position
-from flightmart.scratch import materialize, new_folder, scratch_scope
+from flightmart.plans.flights.star import (
+    DATED_FACT,
+    DIMENSIONS,
+    FACT_TABLE,
+    Layout,
+    extent,
+    keyed_facts,
+    lay_out,
+)
+from flightmart.scratch import new_folder, scratch_scope
 from flightmart.sources.partitioned import PartitionedTable, no_rows, write_partitions
 from flightmart.sources.progress import Progress, checksum
 
-_IDENTITY = ["dimension", *star.attributes(DIMENSIONS)]
-
 
 class LateRecords(ValueError):
     """Records belong before the end of what is loaded, so the keys after them would change."""
@@ -102,19 +107,14 @@ class GrowingStar:
         records = clean(with_run_date(fetched_between(records, first, last)))
         weeks = sorted({week for summary in dates.values() for week in summary.weeks})
         unfinished = set(self._facts.partitions()).difference(self._checksums())
+        layout = lay_out(records, by_run_date=True, extents=[day.extent for day in dates.values()])
         with scratch_scope():
-            members = self._with_stored_keys(records, weeks)
-            seen = members.where(F.col("dim_key").isNotNull())
-            unseen = star.assign_keys(members.where(F.col("dim_key").isNull()), ["first_seen"])
-            new = {
-                d: d.of(unseen).withColumn(d.key, F.col(d.key) + self._last_key(d))
-                for d in DIMENSIONS
-            }
+            members = self._keyed_members(records, layout, weeks)
+            new = {dimension: dimension.of(members.where("unseen")) for dimension in DIMENSIONS}
 
             def store_facts() -> None:
-                keys = {d: d.of(seen).unionByName(new[d]) for d in DIMENSIONS}
-                facts = star.attach_keys(records, keys, hot=star.hot_members(members, DIMENSIONS))
-                self._facts.replace(facts.select(DATED_FACT.names), unfinished)
+                facts = keyed_facts(records, members, layout)
+                self._facts.replace(facts.select(DATED_FACT.names), unfinished, shuffle=False)
 
             writes = [partial(self._write, new[d], d, len(self._loads.value)) for d in DIMENSIONS]
             _, *added = concurrently(self._spark, [store_facts, *writes])
@@ -125,11 +125,17 @@ class GrowingStar:
         }
         self._loads.save([*self._loads.value, load])
 
-    def _with_stored_keys(self, records: DataFrame, weeks: Sequence[str]) -> DataFrame:
-        members = star.distinct_members(records, DIMENSIONS, position(by_run_date=True))
-        stored = {d: self.dimension(d, weeks if d.large else None) for d in DIMENSIONS}
-        known = never_broadcast(star.as_members(stored))
-        return materialize(lookup(members, known, _IDENTITY, "left"))
+    def _keyed_members(self, records: DataFrame, layout: Layout, weeks: Sequence[str]) -> DataFrame:
+        """A load's members with their stored keys, or with the next ones if they are ``unseen``."""
+        tables = {d: self.dimension(d, weeks if d.large else None) for d in DIMENSIONS}
+        known = star.as_members(tables)
+        members = star.distinct_members(
+            records, DIMENSIONS, layout.position, blocks=layout.blocks, stored=known
+        ).withColumn("unseen", F.isnull("stored_key"))
+        numbered = star.assign_keys(members, ["first_seen"], scope=["unseen"])
+        last_keys = [F.when(F.col("dimension") == d.name, self._last_key(d)) for d in DIMENSIONS]
+        next_key = F.coalesce(*last_keys) + F.col("dim_key")
+        return numbered.withColumn("dim_key", F.coalesce("stored_key", next_key))
 
     def _last_key(self, dimension: Dimension) -> int:
         return self._loads.value[-1]["last_keys"][dimension.name] if self._loads.value else 0
@@ -153,12 +159,13 @@ def _week(dimension: Dimension) -> Column:
 
 
 def _summary(records: DataFrame) -> dict[str, Row]:
-    """For each run date: a ``checksum`` of its clean records' places, and the ``weeks`` in them."""
+    """Per run date: a ``checksum`` of its clean records' places, their ``weeks`` and extent."""
     weeks = [F.collect_set(_week(dimension)) for dimension in DIMENSIONS if dimension.large]
     by_date = clean(with_run_date(records)).groupBy("run_date")
     summaries = by_date.agg(
         checksum("page_id", "pos").alias("checksum"),
         F.concat(*weeks).cast("array<string>").alias("weeks"),
+        extent("run_date"),
     )
     return {str(row.run_date): row for row in summaries.collect()}
 

@@ -1,16 +1,19 @@
 """The flight star: four dimensions with first-seen keys, one fact and the cleaned records."""
 
 import datetime as dt
+import math
 from collections.abc import Sequence
-from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart import schemas
 from flightmart.execution import concurrently
+from flightmart.functions.flights import flight_day
 from flightmart.operators import star
+from flightmart.operators.blocks import Blocks
 from flightmart.operators.star import Dimension
 from flightmart.plans.flights.cleaning import clean, flights_clean
 from flightmart.schemas import FEED
@@ -42,26 +45,73 @@ DATED_FACT = schemas.concat(
 )
 
 
-def position(page: str = "page_id", by_run_date: bool = False) -> Column:
+class Layout(NamedTuple):
+    """A number that puts clean records in order, and the blocks in which they get their keys."""
+
+    position: Column
+    blocks: Blocks
+
+
+def extent(day: Column | str, page: str = "page_id") -> Column:
+    """An aggregate over one day's records: their ``rows``, and the ends of each range of places."""
+    places = {"day": F.unix_date(day), "page": F.col(page), "pos": F.col("pos")}
+    ends = [F.array(F.min(place), F.max(place)).alias(name) for name, place in places.items()]
+    return F.struct(F.count("*").alias("rows"), *ends).alias("extent")
+
+
+def position(extents: Sequence[Row], page: str = "page_id", by_run_date: bool = False) -> Column:
     """A number that orders records by page and ``pos``, optionally by run date before those.
 
     A struct would order them too, but only the minimum of a number can be found by hashing,
-    which is several times faster than the sort that a struct needs.
+    which is several times faster than the sort that a struct needs. The number is a long if the
+    records' ``extents`` allow it, since a decimal is slow to compare.
     """
-    place = F.col(page) * F.lit(Decimal(2**32)) + F.col("pos")
-    if by_run_date:
-        return F.unix_date("run_date").cast("decimal(7,0)") * F.lit(Decimal(2**96)) + place
-    return place
+    digits = {"day": F.unix_date("run_date")} if by_run_date else {}
+    digits |= {"page": F.col(page), "pos": F.col("pos")}
+    ends = {name: {end for day in extents for end in day[name]} - {None} or {0} for name in digits}
+    widths = {name: max(ends[name]) - min(ends[name]) + 1 for name in digits}
+    kind = "long" if math.prod(widths.values()) < 2**63 else "decimal(38, 0)"
+    number = F.lit(0).cast(kind)
+    for name, digit in digits.items():
+        number = number * F.lit(str(widths[name])).cast(kind) + (digit.cast(kind) - min(ends[name]))
+    return number
+
+
+def lay_out(
+    records: DataFrame,
+    page: str = "page_id",
+    by_run_date: bool = False,
+    extents: Sequence[Row] | None = None,
+) -> Layout:
+    """The layout of clean records, from the ``extent`` of each run date, or else flight day.
+
+    A day's records share many members, so blocks follow the days. The calendar bounds their list.
+    """
+    day = F.col("run_date") if by_run_date else flight_day()
+    if extents is None:
+        days = records.withColumn("_day", day).groupBy("_day").agg(extent("_day", page))
+        extents = [row.extent for row in days.collect()]
+    sizes = {found.day[0]: found.rows for found in extents}
+    blocks = Blocks.cut(records, F.unix_date(day), sizes, scatter=[page, "pos"])
+    return Layout(position(extents, page, by_run_date), blocks)
 
 
 def keyed_members(
     records: DataFrame, page: str = "page_id", scope: Sequence[str] = ()
 ) -> DataFrame:
     """The members of all four dimensions in clean records, keyed by first appearance."""
-    members = star.distinct_members(records, DIMENSIONS, position(page), scope)
+    members = star.distinct_members(records, DIMENSIONS, lay_out(records, page).position, scope)
     return star.assign_keys(members, ["first_seen"], scope)
 
 
+def keyed_facts(
+    records: DataFrame, members: DataFrame, layout: Layout, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Clean records with the keys of their ``members``, which were found with the same layout."""
+    tables = {dimension: dimension.of(members, [*scope, "blocks"]) for dimension in DIMENSIONS}
+    return star.attach_keys(records, tables, scope, blocks=layout.blocks)
+
+
 def write_star(snapshot: DataFrame, star_dir: str, page: str = "page_id") -> None:
     """Overwrite the six folders. The fact takes its keys from the dimensions as stored."""
     spark, records = snapshot.sparkSession, clean(snapshot)

@@ -76,10 +76,14 @@ class PartitionedTable:
         """Make the whole table hold exactly ``rows``."""
         write_partitions(rebalanced(rows, self.column), self.path, [self.column], keep_others=False)
 
-    def replace(self, rows: DataFrame, values: Collection[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into and those in ``values``, and no others."""
+    def replace(self, rows: DataFrame, values: Collection[str] = (), shuffle: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall into and those in ``values``, and no others.
+
+        Rows that already lie together by partition, in tasks of even size, need no ``shuffle``.
+        """
+        arranged = rebalanced(rows, self.column) if shuffle else rows
         with self.replacing(values):
-            write_partitions(rebalanced(rows, self.column), self.path, [self.column])
+            write_partitions(arranged, self.path, [self.column])
 
     @contextmanager
     def replacing(self, values: Collection[str]) -> Iterator[None]:
