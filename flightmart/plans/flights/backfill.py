@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.execution import concurrently
-from flightmart.operators import star
 from flightmart.plans.flights.cleaning import clean, read_records
 from flightmart.plans.flights.ingest import with_run_date
 from flightmart.plans.flights.loads import fetched_between
-from flightmart.plans.flights.star import DATED_FACT, DIMENSIONS, FACT_TABLE, keyed_members
+from flightmart.plans.flights.star import (
+    DATED_FACT,
+    DIMENSIONS,
+    FACT_TABLE,
+    keyed_facts,
+    keyed_members,
+    lay_out,
+)
 from flightmart.scratch import new_folder, scratch_scope
 from flightmart.sources.partitioned import PartitionedTable
 from flightmart.sources.progress import Progress, checksum
@@ -54,13 +60,15 @@ def _rebuild(records: DataFrame, run_dates: Sequence[str], stars_dir: str) -> No
     cleaned = clean(dated.where(F.col("run_date").isin(days)))
 
     def store(rows: DataFrame, name: str) -> None:
-        PartitionedTable.like(rows, f"{stars_dir}/{name}", "run_date").replace(rows, run_dates)
+        # Facts and members both come in the order of their run dates.
+        table = PartitionedTable.like(rows, f"{stars_dir}/{name}", "run_date")
+        table.replace(rows, run_dates, shuffle=False)
 
     with scratch_scope():
-        members = keyed_members(cleaned, scope=_SCOPE)
+        layout = lay_out(cleaned, by_run_date=True)
+        members = keyed_members(cleaned, layout, _SCOPE)
         tables = {dimension: dimension.of(members, _SCOPE) for dimension in DIMENSIONS}
-        hot = star.hot_members(members, DIMENSIONS, _SCOPE)
-        facts = star.attach_keys(cleaned, tables, _SCOPE, hot).select(DATED_FACT.names)
+        facts = keyed_facts(cleaned, members, layout, _SCOPE).select(DATED_FACT.names)
         writes = [partial(store, rows, dimension.table) for dimension, rows in tables.items()]
         concurrently(spark, [partial(store, facts, FACT_TABLE), *writes])
 

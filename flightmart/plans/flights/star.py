@@ -96,11 +96,9 @@ def lay_out(
     return Layout(position(extents, page, by_run_date), blocks)
 
 
-def keyed_members(
-    records: DataFrame, page: str = "page_id", scope: Sequence[str] = ()
-) -> DataFrame:
+def keyed_members(records: DataFrame, layout: Layout, scope: Sequence[str] = ()) -> DataFrame:
     """The members of all four dimensions in clean records, keyed by first appearance."""
-    members = star.distinct_members(records, DIMENSIONS, lay_out(records, page).position, scope)
+    members = star.distinct_members(records, DIMENSIONS, layout.position, scope, layout.blocks)
     return star.assign_keys(members, ["first_seen"], scope)
 
 
@@ -116,8 +114,9 @@ def write_star(snapshot: DataFrame, star_dir: str, page: str = "page_id") -> Non
     """Overwrite the six folders. The fact takes its keys from the dimensions as stored."""
     spark, records = snapshot.sparkSession, clean(snapshot)
     with rebuilding(spark, star_dir), scratch_scope():
+        find_members = partial(keyed_members, records, lay_out(records, page))
         write_clean = partial(overwrite, records.select(FEED.names), f"{star_dir}/{CLEAN_TABLE}")
-        cleaned, members = concurrently(spark, [write_clean, partial(keyed_members, records, page)])
+        cleaned, members = concurrently(spark, [write_clean, find_members])
         writes = [partial(overwrite, d.of(members), f"{star_dir}/{d.table}") for d in DIMENSIONS]
         stored = dict(zip(DIMENSIONS, concurrently(spark, writes)))
         fact = star.attach_keys(cleaned, stored, hot=star.hot_members(members, DIMENSIONS))
@@ -147,7 +146,8 @@ def publish(star_dir: str, warehouse: Warehouse) -> None:
 
 def flights_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight, departure, arrival and airline member in one list, with its key."""
-    return keyed_members(flights_clean(spark, data_dir)).select(
+    records = flights_clean(spark, data_dir)
+    return keyed_members(records, lay_out(records)).select(
         "dimension",
         "dim_key",
         "flight_date",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import blocks, star
+from flightmart.plans.flights.backfill import rebuild_daily_stars
 from flightmart.plans.flights.growing_star import GrowingStar
 from flightmart.scratch import materialize
 from tests.compare import values
@@ -62,3 +63,9 @@ def test_a_load_of_a_growing_star_shuffles_records_once(spark, polls, record_shu
     assert len(record_shuffles) == 2
     expected = [(f"F{n}", n + 1) for n in range(4) for _ in range(3)]
     assert values(growing.fact(), "flight_icao", "flight_key") == expected
+
+
+def test_a_backfill_shuffles_records_once(polls, record_shuffles, tmp_path):
+    fact = rebuild_daily_stars(polls, str(tmp_path))
+    assert len(record_shuffles) == 1
+    assert values(fact.where("flight_icao = 'F0'"), "flight_key") == [1, 1, 3]
