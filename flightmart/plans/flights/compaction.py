@@ -3,18 +3,19 @@
 import hashlib
 import math
 from collections.abc import Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart import files, schemas
+from flightmart.execution import concurrently
 from flightmart.functions.measures import nan_as_null
-from flightmart.operators.ranking import first_per_group
 from flightmart.plans.flights.cleaning import read_records
 from flightmart.plans.flights.ingest import with_run_date
 from flightmart.scratch import new_folder
-from flightmart.sources.partitioned import PartitionedTable, no_rows, rebalanced, write_partitions
+from flightmart.sources.partitioned import PartitionedTable, no_rows, write_partitions
 from flightmart.sources.progress import Progress, checksum
 from flightmart.sources.tables import overwrite
 
@@ -70,19 +71,26 @@ class LandedFeed:
         return self._table.read().withColumn("files", _by_run_date(counts))
 
     def _append(self, rows: DataFrame) -> None:
-        rebalanced(rows, "run_date").write.parquet(self._table.path, "append", "run_date")
+        rows.write.parquet(self._table.path, "append", "run_date")
 
     def _rewrite(self, dates: Mapping[str, _Contents], allowed: Mapping[str, int]) -> None:
-        distinct = first_per_group(self._table.read(dates), _PLACE, ["fetched_at"])
-        staged = overwrite(distinct, self._staged)
-        if _contents(staged) != {date: old._replace(copies=0) for date, old in dates.items()}:
+        staged = PartitionedTable(self._spark, self._staged, _STORED, "run_date")
+        staged.overwrite(_in_files(self._table.read(dates), allowed), shuffle=False)
+        expected = {date: old._replace(copies=0) for date, old in dates.items()}
+        if _contents(staged.read()) != expected:
             raise RuntimeError("The compacted records differ from the stored ones, which are kept.")
         self._progress.save(self._progress.value | {"replacing": True})
-        # All rows of a file meet in one task, so a date gets no more files than it is allowed.
-        file_number = F.pmod(F.xxhash64(*_PLACE), _by_run_date(allowed))
-        in_files = staged.repartition("run_date", file_number)
-        ordered = in_files.sortWithinPartitions("run_date", *_PLACE)
-        write_partitions(ordered, self._table.path, ["run_date"])
+        compacted = staged.read()
+
+        def publish(date: str) -> None:
+            rows = compacted.where(F.col("run_date") == F.lit(date).cast("date"))
+            write_partitions(rows, self._table.path, ["run_date"])
+            # A file of several row groups may have been copied by several tasks.
+            if len(self._data_files(date)) > allowed[date]:
+                write_partitions(_in_files(rows, allowed), self._table.path, ["run_date"])
+
+        # One write of all dates would sort many files' rows in each task, and spill them.
+        concurrently(self._spark, [partial(publish, date) for date in dates])
 
     def _data_files(self, date: str) -> Collection[str]:
         names = files.child_names(self._spark, self._table.folder(date))
@@ -93,6 +101,21 @@ class LandedFeed:
         return {date: hashlib.sha256(text.encode()).hexdigest() for date, text in names.items()}
 
 
+def _in_files(rows: DataFrame, allowed: Mapping[str, int]) -> DataFrame:
+    """The distinct records, placed so that a date is written to no more files than it is allowed.
+
+    All rows of a file meet in one task. Copies are bound for the same file, so one shuffle does.
+    """
+    numbered = rows.withColumn("_file", F.pmod(F.xxhash64(*_PLACE), _by_run_date(allowed)))
+    copies = Window.partitionBy("run_date", *_PLACE, "_file").orderBy("fetched_at")
+    return (
+        numbered.repartition("run_date", "_file")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .select(rows.columns)
+    )
+
+
 def _contents(rows: DataFrame) -> dict[str, _Contents]:
     places = rows.groupBy("run_date", *_PLACE).count()
     copies = F.sum(F.col("count") - 1)

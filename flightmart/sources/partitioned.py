@@ -72,9 +72,10 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, wanted)).select(self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make the whole table hold exactly ``rows``."""
-        write_partitions(rebalanced(rows, self.column), self.path, [self.column], keep_others=False)
+    def overwrite(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Make the whole table hold exactly ``rows``. For ``shuffle``, see ``replace``."""
+        arranged = rebalanced(rows, self.column) if shuffle else rows
+        write_partitions(arranged, self.path, [self.column], keep_others=False)
 
     def replace(self, rows: DataFrame, values: Collection[str] = (), shuffle: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into and those in ``values``, and no others.

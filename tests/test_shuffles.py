@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators import blocks, star
 from flightmart.plans.flights.backfill import rebuild_daily_stars
+from flightmart.plans.flights.compaction import LandedFeed
 from flightmart.plans.flights.growing_star import GrowingStar
 from flightmart.scratch import materialize
 from tests.compare import values
@@ -69,3 +70,24 @@ def test_a_backfill_shuffles_records_once(polls, record_shuffles, tmp_path):
     fact = rebuild_daily_stars(polls, str(tmp_path))
     assert len(record_shuffles) == 1
     assert values(fact.where("flight_icao = 'F0'"), "flight_key") == [1, 1, 3]
+
+
+def test_landing_and_compacting_shuffle_records_once(spark, polls, record_shuffles, tmp_path):
+    feed = LandedFeed(spark, f"{tmp_path}/feed")
+    feed.deliver(polls)
+    feed.deliver(polls)
+    feed.compact()
+    assert len(record_shuffles) == 1
+    assert values(feed.read(), "page_id", "files") == [(n, 1) for n in range(12)]
+
+
+def test_a_compacted_file_that_is_read_in_pieces_stays_one_file(spark, configure, tmp_path):
+    feed = LandedFeed(spark, f"{tmp_path}/feed")
+    feed.deliver(records(spark, *[record(page_id=n // 2) for n in range(800)]))
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    spark.conf.set("parquet.block.size", "1")
+    try:
+        feed.compact()
+    finally:
+        spark.conf.unset("parquet.block.size")
+    assert values(feed.read(), "page_id", "files") == [(n, 1) for n in range(400)]
