@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.blocks import BLOCK, Blocks
-from flightmart.operators.joins import HotKeys, hottest, lookup, never_broadcast, origin
+from flightmart.operators.joins import lookup, never_broadcast
 from flightmart.operators.ranking import number_rows
 
 
@@ -100,23 +100,10 @@ def as_members(tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def hot_members(
-    members: DataFrame, dimensions: Sequence[Dimension], scope: Sequence[str] = ()
-) -> HotKeys:
-    """The members of large dimensions that so many rows point to that their join needs salt."""
-    hashes = [
-        F.when(F.col("dimension") == dimension.name, F.xxhash64(*scope, *dimension.columns))
-        for dimension in dimensions
-        if dimension.large
-    ]
-    return hottest(members.select(F.coalesce(*hashes).alias("hash"), "count").dropna())
-
-
 def attach_keys(
     rows: DataFrame,
     tables: Mapping[Dimension, DataFrame],
     scope: Sequence[str] = (),
-    hot: HotKeys | None = None,
     blocks: Blocks | None = None,
 ) -> DataFrame:
     """Add to each row the key of its member in every dimension that has keys.
@@ -124,8 +111,6 @@ def attach_keys(
     With the ``blocks`` that the members were found with, the rows are shuffled once for all
     dimensions, and stay in those blocks. The tables then need the members' column ``blocks``.
     """
-    if hot:
-        rows = rows.withColumn("_origin", origin(rows))
     if blocks:
         rows = blocks.gather(rows)
     for dimension, table in tables.items():
@@ -133,10 +118,10 @@ def attach_keys(
         if blocks and dimension.key:
             rows = lookup(rows, blocks.deliver(table), on, within=BLOCK)
         elif dimension.large:
-            rows = lookup(rows, never_broadcast(table), on, hot=hot)
+            rows = lookup(rows, never_broadcast(table), on)
         elif dimension.key:
             rows = lookup(rows, table, on)
-    return rows.drop("_origin", BLOCK)
+    return rows.drop(BLOCK)
 
 
 def resolve_keys(fact: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -111,15 +111,16 @@ def keyed_facts(
 
 
 def write_star(snapshot: DataFrame, star_dir: str, page: str = "page_id") -> None:
-    """Overwrite the six folders. The fact takes its keys from the dimensions as stored."""
+    """Overwrite the six folders. The fact and the dimensions get keys from one stored table."""
     spark, records = snapshot.sparkSession, clean(snapshot)
     with rebuilding(spark, star_dir), scratch_scope():
-        find_members = partial(keyed_members, records, lay_out(records, page))
+        layout = lay_out(records, page)
         write_clean = partial(overwrite, records.select(FEED.names), f"{star_dir}/{CLEAN_TABLE}")
-        cleaned, members = concurrently(spark, [write_clean, find_members])
+        _, members = concurrently(spark, [write_clean, partial(keyed_members, records, layout)])
         writes = [partial(overwrite, d.of(members), f"{star_dir}/{d.table}") for d in DIMENSIONS]
-        stored = dict(zip(DIMENSIONS, concurrently(spark, writes)))
-        fact = star.attach_keys(cleaned, stored, hot=star.hot_members(members, DIMENSIONS))
+        concurrently(spark, writes)
+        columns = [*FEED.names, *(dimension.key for dimension in DIMENSIONS)]
+        fact = keyed_facts(records, members, layout).select(columns)
         overwrite(fact, f"{star_dir}/{FACT_TABLE}")
 
 

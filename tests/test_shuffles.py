@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import blocks, star
+from flightmart.plans.flights import star as flights
 from flightmart.plans.flights.backfill import rebuild_daily_stars
 from flightmart.plans.flights.compaction import LandedFeed
 from flightmart.plans.flights.growing_star import GrowingStar
@@ -91,3 +92,10 @@ def test_a_compacted_file_that_is_read_in_pieces_stays_one_file(spark, configure
     finally:
         spark.conf.unset("parquet.block.size")
     assert values(feed.read(), "page_id", "files") == [(n, 1) for n in range(400)]
+
+
+def test_building_a_star_shuffles_records_once(spark, polls, record_shuffles, tmp_path):
+    flights.write_star(polls, str(tmp_path))
+    assert len(record_shuffles) == 1
+    fact = spark.read.parquet(f"{tmp_path}/{flights.FACT_TABLE}")
+    assert values(fact, "flight_key") == sorted([1, 2, 3, 4] * 3)
