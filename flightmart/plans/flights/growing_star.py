@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from flightmart import schemas
 from flightmart.execution import concurrently
-from flightmart.functions.dates import exact_date
+from flightmart.functions.dates import exact_date, leading_date
 from flightmart.functions.flights import storage_day
 from flightmart.operators import star
+from flightmart.operators.joins import lookup
 from flightmart.operators.star import Dimension
-from flightmart.plans.flights.cleaning import clean, read_records
+from flightmart.plans.flights.cleaning import SCHEDULES, clean, is_usable, read_records
 from flightmart.plans.flights.ingest import with_run_date
 from flightmart.plans.flights.loads import BACKLOG_LOADS, fetched_between, spans
 from flightmart.plans.flights.star import (
@@ -25,7 +26,7 @@ from flightmart.plans.flights.star import (
     keyed_facts,
     lay_out,
 )
-from flightmart.scratch import new_folder, scratch_scope
+from flightmart.scratch import materialize, new_folder, scratch_scope
 from flightmart.sources.partitioned import PartitionedTable, no_rows, write_partitions
 from flightmart.sources.progress import Progress, checksum
 
@@ -160,14 +161,23 @@ def _week(dimension: Dimension) -> Column:
 
 def _summary(records: DataFrame) -> dict[str, Row]:
     """Per run date: a ``checksum`` of its clean records' places, their ``weeks`` and extent."""
-    weeks = [F.collect_set(_week(dimension)) for dimension in DIMENSIONS if dimension.large]
-    by_date = clean(with_run_date(records)).groupBy("run_date")
-    summaries = by_date.agg(
-        checksum("page_id", "pos").alias("checksum"),
-        F.concat(*weeks).cast("array<string>").alias("weeks"),
-        extent("run_date"),
+    usable = with_run_date(records).where(is_usable())
+    places = usable.groupBy("run_date").agg(
+        checksum("page_id", "pos").alias("checksum"), extent("run_date")
     )
-    return {str(row.run_date): row for row in summaries.collect()}
+    with scratch_scope():
+        summaries = lookup(places, _weeks_mentioned(usable), ["run_date"])
+        return {str(row.run_date): row for row in summaries.collect()}
+
+
+def _weeks_mentioned(records: DataFrame) -> DataFrame:
+    """Per run date, the ``weeks`` of uncleaned records. Only their few distinct days are parsed."""
+    day_texts = [F.substring(name, 1, 10).alias(name) for name in SCHEDULES]
+    # Unless they are stored, Spark drops the distinct as needless before a set.
+    written = materialize(records.select("run_date", "flight_date", *day_texts).distinct())
+    days = written.withColumns({name: leading_date(name) for name in SCHEDULES})
+    weeks = [F.collect_set(_week(dimension)) for dimension in DIMENSIONS if dimension.large]
+    return days.groupBy("run_date").agg(F.concat(*weeks).cast("array<string>").alias("weeks"))
 
 
 def flights_star_append(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import blocks, star
+from flightmart.plans.flights import growing_star
 from flightmart.plans.flights import star as flights
 from flightmart.plans.flights.backfill import rebuild_daily_stars
 from flightmart.plans.flights.compaction import LandedFeed
@@ -67,6 +68,23 @@ def test_a_load_of_a_growing_star_shuffles_records_once(spark, polls, record_shu
     assert values(growing.fact(), "flight_icao", "flight_key") == expected
 
 
+def test_a_growing_star_finds_weeks_per_day_and_not_per_record(spark, monkeypatch):
+    evaluations, week = spark.sparkContext.accumulator(0), growing_star._week
+
+    @F.udf("date")
+    def counted(day):
+        evaluations.add(1)
+        return day
+
+    monkeypatch.setattr(growing_star, "_week", lambda dimension: counted(week(dimension)))
+    times = [f"2023-10-23T11:{minute:02}:00-05:00" for minute in range(60)]
+    rows = [record(pos=pos, arrival_scheduled=time) for pos, time in enumerate(times)]
+    rows.append(record(flight_status="unknown", flight_date="2023-01-02"))
+    [summary] = growing_star._summary(records(spark, *rows)).values()
+    assert set(summary.weeks) == {"2023-10-16", "2023-10-23"} and summary.extent.rows == 60
+    assert evaluations.value == 3
+
+
 def test_a_backfill_shuffles_records_once(polls, record_shuffles, tmp_path):
     fact = rebuild_daily_stars(polls, str(tmp_path))
     assert len(record_shuffles) == 1
