cancellation_next_flight: search an ordinary route in one window

Symptom: Finding the next flights among 2.4 million records (0.03 GB) wrote 205 MB of shuffle and read 242 MB.
Evidence: Every route took the day-by-day search that only a hot one needs: four shuffles of 37, 39, 26 and 13 MB, the first read twice.
Fix: Routes are counted first. One of up to 50,000 flights is shuffled once and searched in a single window; larger ones still go day by day.
Effect: at 1 GB of input CPU 543 -> 455 s, shuffle 2.15 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.89 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1988 -> 1591 s, shuffle 14.29 -> 8.66 GB, spill 1.87 -> 0.00 GB, read 4.12 -> 6.01 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 414 -> 400 s, shuffle 2.15 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.89 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,6 +3,8 @@
 Events and probes are first reduced to one row per key and second. A running aggregate within
 each day is then completed by one over the days before it. So a window holds at most the seconds
 of a day or the days of the calendar, even if a single key has a third of all events.
+
+That takes four shuffles. A key that is known not to be hot fits into a window whole and needs one.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import DAY
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import SALTED_KEYS, HotKeys, lookup
 
 
 def count_before(
@@ -38,11 +40,15 @@ def next_after(
     time: str,
     ties: Sequence[str],
     name: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each probe the first event of its key that is strictly later, however far ahead.
 
     The new column is a struct of the event's ``time`` and ``ties`` columns, or null without one.
     Among events of the same second, the least by ``ties`` wins.
+
+    ``hot`` is what ``hot_keys`` found in probes and events together. Without it, every key is
+    treated as hot.
     """
     backwards = -F.col(time)
     return _aggregate_before(
@@ -52,6 +58,7 @@ def next_after(
         name,
         aggregate=F.min,
         combine=F.least,
+        hot=hot,
     )
 
 
@@ -62,7 +69,10 @@ def _aggregate_before(
     value: str,
     aggregate: Callable[[str], Column],
     combine: Callable[[str, str], Column],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
+    second, day = [*keys, "_second"], [*keys, "_day"]
+
     def reduced(rows: DataFrame, *groups: str) -> DataFrame:
         probed = F.bool_or("_probed").alias("_probed")
         return rows.groupBy(*groups).agg(aggregate(value).alias(value), probed)
@@ -72,13 +82,25 @@ def _aggregate_before(
         total = aggregate(value).over(before.rowsBetween(Window.unboundedPreceding, -1))
         return rows.withColumn(name, total).where("_probed").select(*groups, order, name)
 
-    second, day = [*keys, "_second"], [*keys, "_day"]
+    def day_by_day(rows: DataFrame) -> DataFrame:
+        seconds = reduced(rows, *second).withColumn("_day", F.floor(F.col("_second") / DAY))
+        return lookup(
+            running(seconds, day, "_second", "_same_window"),
+            running(reduced(seconds, *day), keys, "_day", "_other_days"),
+            day,
+        )
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        return running(reduced(rows.repartition(*keys), *second), keys, "_second", "_same_window")
+
     marks = probes.select(*second, F.lit(True).alias("_probed"))
     timeline = events.select(*second, value).unionByName(marks, allowMissingColumns=True)
-    seconds = reduced(timeline, *second).withColumn("_day", F.floor(F.col("_second") / DAY))
-    answers = lookup(
-        running(seconds, day, "_second", "_same_day"),
-        running(reduced(seconds, *day), keys, "_day", "_other_days"),
-        day,
-    ).select(*second, combine("_same_day", "_other_days").alias(value))
+    # A full list of hot keys may have left some out.
+    if hot is None or len(hot) >= SALTED_KEYS:
+        totals = day_by_day(timeline)
+    else:
+        is_hot = F.xxhash64(*keys).isin(list(hot))
+        ordinary = in_one_window(timeline.where(~is_hot))
+        totals = day_by_day(timeline.where(is_hot)).unionByName(ordinary, allowMissingColumns=True)
+    answers = totals.select(*second, combine("_same_window", "_other_days").alias(value))
     return lookup(probes, answers, second).drop("_second")

@@ -7,7 +7,7 @@ from flightmart.functions.dates import MINUTE, epoch_seconds
 from flightmart.functions.flights import MIN_CONNECTION_MINUTES, has_status, is_late
 from flightmart.functions.measures import percent
 from flightmart.functions.text import is_known
-from flightmart.operators.joins import lookup
+from flightmart.operators.joins import hot_keys, lookup
 from flightmart.operators.timeline import count_before, next_after
 from flightmart.plans.flights.cleaning import read_records
 from flightmart.plans.flights.latest import latest_flights
@@ -77,7 +77,8 @@ def next_flights(records: DataFrame) -> DataFrame:
     cancelled = flights.where(has_status("cancelled"))
     flying = flights.where(~has_status("cancelled"))
     ties = ["flight_icao", "flight_date"]
-    return next_after(cancelled, flying, ROUTE, "departs", ties, "next").select(
+    hot = hot_keys(flights, ROUTE)
+    return next_after(cancelled, flying, ROUTE, "departs", ties, "next", hot).select(
         *FLIGHT_KEY,
         "arrival_icao",
         F.col("next.flight_date").alias("next_flight_date"),

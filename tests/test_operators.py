@@ -1,5 +1,6 @@
 """The distributed building blocks, against brute force on rows with a hot key, ties and nulls."""
 
+import re
 from itertools import groupby
 from random import Random
 
@@ -98,6 +99,36 @@ def test_timeline_answers_match_a_scan_of_all_events(spark, event_count):
     ]
 
 
+@pytest.mark.parametrize(("hot_key_rows", "hot_count"), [(0, 5), (120, 1), (10_000, 0)])
+def test_the_next_event_is_the_same_whichever_keys_are_hot(
+    spark, monkeypatch, hot_key_rows, hot_count
+):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    probes, events = timeline_rows(1, 100) * 2, timeline_rows(2, 300)
+    tables = [frame(spark, "n int, key string, time long", rows) for rows in (probes, events)]
+    hot = joins.hot_keys(tables[0].union(tables[1]), ["key"])
+    assert len(hot) == hot_count
+    following = timeline.next_after(*tables, ["key"], "time", ["n"], "next", hot)
+    assert values(following, "n", "next") == [
+        (n, min(((t, m) for m, k, t in events if k == key and t > time), default=None))
+        for n, key, time in sorted(probes)
+    ]
+
+
+def test_no_hot_key_gets_one_window_for_all_its_days(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 75)
+    rows = materialize(frame(spark, "n int, key string, time long", timeline_rows(1, 300)))
+    [hashed] = hot = joins.hot_keys(rows, ["key"])
+
+    def whole_keys() -> str:
+        plan = plan_of(timeline.next_after(rows, rows, ["key"], "time", ["n"], "next", hot))
+        return plan.partition("REPARTITION_BY_COL")[2]
+
+    assert re.search(rf"NOT \(xxhash64\(key#\d+, 42\) = {hashed}\)", whole_keys())
+    monkeypatch.setattr(timeline, "SALTED_KEYS", 1)
+    assert not whole_keys()
+
+
 @pytest.mark.parametrize("hot_key_rows", [0, 150, 10_000])
 def test_runs_are_the_same_by_window_and_by_slices(spark, monkeypatch, hot_key_rows):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)

@@ -75,6 +75,16 @@ def test_the_extract_is_cut_down_before_its_shuffle(spark, tiny_dir, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*100, Partial", plan)
 
 
+def test_ordinary_routes_find_their_next_flights_in_one_shuffle(
+    spark, sample_dir, configure, plan_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(QUERIES["cancellation_next_flight"](spark, sample_dir))
+    # The other two shuffles carry only the cancelled flights and their answers.
+    assert plan.count("Exchange") == 3
+    assert plan.count("Window") == 1
+
+
 def test_filters_do_not_make_spark_parse_a_text_again(spark, tiny_dir, plan_of):
     records = clean(feed_json.flatten(read_table(spark, tiny_dir, "flight_responses")))
     assert plan_of(records.drop("reason")).count("from_json(") == 2
